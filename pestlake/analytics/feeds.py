@@ -1,4 +1,4 @@
-"""What a cursor on creation time misses, and how far silver has drifted from the source."""
+"""How far cursors lag, what they miss, and how far silver has drifted from the source."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestlake.functions.measures import rate
+from pestlake.functions.times import hours_between
 from pestlake.operators.cursors import (
     PAGE_SIZE,
     after_cursor,
+    backlog_extent,
+    cursor_status,
     in_lookback,
     is_ahead,
     paginate,
@@ -17,6 +20,20 @@ from pestlake.operators.cursors import (
 from pestlake.schemas import KEY, VERSION
 
 
+def feed_backlog(records: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Per feed, where its cursor stands and how many records and hours it is behind the source."""
+    behind = hours_between(F.col("last_created_at"), F.col("last.time"))
+    return cursor_status(cursors, backlog_extent(records, cursors)).select(
+        "feed",
+        "status",
+        "last_created_at",
+        "last_id",
+        F.zeroifnull("fetched").alias("waiting"),
+        F.zeroifnull(behind).alias("hours_behind"),
+        F.isnull("fetched").alias("gone_from_source"),
+    )
+
+
 def extract_edited_records(
     records: DataFrame, cursors: DataFrame, cursor_column: str = VERSION, page_size: int = PAGE_SIZE
 ) -> DataFrame:

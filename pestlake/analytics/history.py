@@ -26,19 +26,24 @@ from pestlake.schemas import KEY, RECORD, VERSION
 ARRIVAL = "arrival_id"
 
 
+def _keys(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(KEY).distinct()
+
+
 def _replay(
     stored: DataFrame, deliveries: DataFrame, fields: Sequence[str]
 ) -> tuple[DataFrame, SlicedWindow]:
-    """Line up each key's stored row and deliveries, with the `outcome` of merging them in turn.
+    """Line up each delivered key's stored row and deliveries, with the `outcome` of each in turn.
 
     The stored row has a null arrival and so comes first. The current version is the running
     maximum, unless the key's first row has none, in which case it stays null for good.
     """
     per_key = SlicedWindow.fit(deliveries, [KEY], [ARRIVAL])
     once = deliveries.select(*fields, ARRIVAL).distinct()
+    touched = stored.select(*fields).join(_keys(deliveries), KEY, "left_semi")
     version, current = F.col(VERSION), F.col("previous_updated_at")
     lined_up = per_key.add(
-        once.unionByName(stored.select(*fields), allowMissingColumns=True),
+        per_key.sliced(once.unionByName(touched, allowMissingColumns=True)),
         first=smallest(F.struct(ARRIVAL, VERSION), "before"),
         highest=largest(version, "before"),
     )
@@ -61,8 +66,7 @@ def upsert_outcomes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     Only 'inserted' and 'replaced' change silver. 'same_version' and 'older' are harmless repeats;
     'frozen' and 'unversioned' are updates blocked by a missing version.
     """
-    touched = stored.join(deliveries.select(KEY).distinct(), KEY, "left_semi")
-    judged, _ = _replay(touched, deliveries, [KEY, VERSION])
+    judged, _ = _replay(stored, deliveries, [KEY, VERSION])
     delivered = judged.where(F.col(ARRIVAL).isNotNull())
     return delivered.select(ARRIVAL, KEY, VERSION, "previous_updated_at", "outcome")
 
@@ -71,13 +75,14 @@ def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every version each record has had, valid from its `updated_at` until `valid_to`."""
     judged, per_key = _replay(stored, deliveries, list(RECORD))
     versions = per_key.add(
-        judged.where(F.col("outcome").isin("inserted", "replaced")).select(*RECORD, ARRIVAL),
+        judged.where(F.col("outcome").isin("inserted", "replaced")),
         earlier_versions=total(F.lit(1), "before"),
         valid_to=nearest(F.col(VERSION), "after"),
     )
-    return versions.select(
+    untouched = stored.select(*RECORD).join(_keys(deliveries), KEY, "left_anti")
+    return versions.unionByName(untouched, allowMissingColumns=True).select(
         *RECORD,
-        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),
         ARRIVAL,
         "valid_to",
         F.isnull("valid_to").alias("is_current"),

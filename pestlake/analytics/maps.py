@@ -20,7 +20,7 @@ def _cell_counts(inspections: DataFrame, cells_per_degree: int) -> DataFrame:
 def grid_hotspots(inspections: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Sites, counts and the infestation score of every cell that has been visited."""
     sites = bucket_counts(inspections.where(is_located()), SITE).withColumns(map_cell(cells_per_degree))
-    cells = roll_up(sites, MAP_CELL, F.count("*").alias("sites"))
+    cells = roll_up(sites.groupBy(*MAP_CELL), F.count("*").alias("sites"))
     return select_measures(cells, *MAP_CELL, "sites", TOTAL, "failed", "treated", SCORE, LAST_DATE)
 
 

@@ -14,10 +14,11 @@ from pestlake.operators.rollup import (
     SCORE,
     TOTAL,
     bucket_counts,
+    roll_up,
     select_measures,
-    summed_counts,
     with_month,
 )
+from pestlake.runtime import Scratch
 from pestlake.schemas import Columns
 
 
@@ -35,10 +36,14 @@ class Summary:
         """All columns with their types, in order."""
         return {**self.key, **self.measures}
 
+    @property
+    def is_known(self) -> str:
+        """The condition that a group must meet to be part of the summary."""
+        return " AND ".join(f"{name} IS NOT NULL" for name in self.required)
+
     def from_counts(self, counts: DataFrame) -> DataFrame:
         """The summary, given outcome counts that are already at its grain."""
-        known = counts.where(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
-        return select_measures(known, *self.columns)
+        return select_measures(counts.where(self.is_known), *self.columns)
 
     def of(self, inspections: DataFrame) -> DataFrame:
         """The summary of a table of inspections."""
@@ -81,6 +86,23 @@ BY_ZIP = Summary(
 SUMMARIES = (BY_BOROUGH, BY_MONTH, BY_ZIP)
 
 
+def all_summaries(inspections: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """All three summaries by name, from one scan that counts at their common grain."""
+    grain = list(dict.fromkeys(name for summary in SUMMARIES for name in summary.key))
+    columns = dict.fromkeys(name for summary in SUMMARIES for name in summary.columns)
+    finest = bucket_counts(with_month(inspections), grain)
+    grouped = finest.groupingSets([list(summary.key) for summary in SUMMARIES], *grain)
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in sorted(grain)])
+    counts = roll_up(grouped, grouped_by.alias("grouped_by"))
+    rows = scratch.save(select_measures(counts, "grouped_by", *columns))
+
+    def pick(summary: Summary) -> DataFrame:
+        own = f"grouped_by = '{','.join(sorted(summary.key))}' AND {summary.is_known}"
+        return rows.where(own).select(*summary.columns)
+
+    return {summary.name: pick(summary) for summary in SUMMARIES}
+
+
 def borough_summary(inspections: DataFrame) -> DataFrame:
     """Counts, outcome rates and the latest visit per borough."""
     return BY_BOROUGH.of(inspections)
@@ -111,5 +133,5 @@ def neighborhood_rollup(inspections: DataFrame) -> DataFrame:
     """
     places = ["borough", "community_board", "nta"]
     level = (len(places) - F.bit_count(F.grouping_id())).alias("level")
-    subtotals = bucket_counts(inspections, places).rollup(*places).agg(level, *summed_counts())
+    subtotals = roll_up(bucket_counts(inspections, places).rollup(*places), level)
     return select_measures(subtotals, "level", *places, *COUNTS, SCORE)

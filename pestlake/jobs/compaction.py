@@ -50,16 +50,16 @@ def _file_offsets(sizes: DataFrame) -> DataFrame:
     return window.add(sizes, offset=total(F.col("elements"), "before"))
 
 
-def _folder(path: str) -> Column:
-    return F.regexp_extract(path, "^(.*)/", 1).alias("folder")
+def _folder() -> Column:
+    return F.regexp_extract("path", "^(.*)/", 1).alias("folder")
 
 
 def _pages_beside(written: DataFrame, target: str) -> DataFrame:
     """The `path` of every page that now lies in a day folder that this run wrote to."""
     spark = written.sparkSession
     listing = list_files(spark, target, subfolders(spark, target, _MONTH_DEPTH), recursive=True)
-    pages = listing.where(F.col("path").rlike(rf"/page_\d+\{SUFFIX}\z")).select("path", _folder("path"))
-    return pages.join(written.select(_folder("path")).distinct(), "folder", "left_semi").select("path")
+    pages = listing.where(F.col("path").rlike(rf"/page_\d+\{SUFFIX}\z")).select("path", _folder())
+    return pages.join(written.select(_folder()).distinct(), "folder", "left_semi").select("path")
 
 
 def _clear_surplus_pages(written: DataFrame, target: str) -> None:
@@ -71,7 +71,7 @@ def _clear_surplus_pages(written: DataFrame, target: str) -> None:
 def _check_counts(originals: DataFrame, pages: DataFrame, target: str) -> None:
     read_back = count_elements(read_files(pages.withColumn("source_file", F.col("path")), target))
     expected = originals.select(day_folder(F.col("batch_day")).alias("folder"), "elements")
-    found = read_back.select(_folder("source_file"), -F.col("elements"))
+    found = read_back.select(_folder(), -F.col("elements"))
     balance = expected.union(found).groupBy("folder").agg(F.sum("elements").alias("missing"))
     if mismatch := balance.where("missing != 0").first():
         raise CompactionMismatch(f"{target}/{mismatch.folder} lacks {mismatch.missing} elements")

@@ -4,7 +4,7 @@ A *refresh* upserts by key, so rows keep their id and groups that have vanished
 replaces the tables outright. The two keep separate tables and can share a location.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -12,12 +12,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestlake.analytics.summaries import BY_BOROUGH, BY_MONTH, BY_ZIP, SUMMARIES, Summary
+from pestlake.analytics.summaries import (
+    BY_BOROUGH,
+    BY_MONTH,
+    BY_ZIP,
+    SUMMARIES,
+    Summary,
+    all_summaries,
+)
 from pestlake.functions.times import instant
 from pestlake.jobs.silver import read_silver
 from pestlake.operators.checks import Expect, check_constraints, run_checks
 from pestlake.operators.merge import upsert_summary
-from pestlake.operators.rollup import bucket_counts, roll_up, with_month
 from pestlake.runtime import Scratch, concurrently
 from pestlake.schemas import BOROUGHS
 from pestlake.sources.store import Store, Table
@@ -108,15 +114,11 @@ def read_gold(spark: SparkSession, gold: str, tables: Mapping[str, Table]) -> di
     return {name: store.read(table) for name, table in tables.items()}
 
 
-def _summaries(silver: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """All three summaries from one scan of silver, by way of counts at their common grain."""
-    grain = list(dict.fromkeys(name for summary in SUMMARIES for name in summary.key))
-    counts = scratch.save(bucket_counts(with_month(silver), grain))
-    return {each.name: each.from_counts(roll_up(counts, list(each.key))) for each in SUMMARIES}
-
+def _publish(store: Store, tables: Mapping[str, Table], content: Callable[[str], DataFrame]) -> None:
+    def write(name: str) -> None:
+        store.replace(tables[name], content(name))
 
-def _publish(store: Store, contents: Iterable[tuple[Table, DataFrame]]) -> None:
-    concurrently(store.spark, *[partial(store.replace, table, rows) for table, rows in contents])
+    concurrently(store.spark, *[partial(write, name) for name in tables])
     store.commit()
 
 
@@ -131,7 +133,7 @@ def refresh_gold(
     """
     store, stamp = Store(silver.sparkSession, gold), instant(now)
     with Scratch(store.spark) as scratch:
-        fresh = _summaries(silver, scratch)
+        fresh = all_summaries(silver, scratch)
         monthly = fresh["monthly"].where("year IS NOT NULL") if drop_undated else fresh["monthly"]
         fresh["monthly"] = monthly.withColumnsRenamed(REFRESHED_NAMES)
 
@@ -140,11 +142,11 @@ def refresh_gold(
         if any(audit.violations for audit in audits):
             raise ConstraintViolation(audits)
 
-        def upserted(table: Table) -> DataFrame:
-            stamped = fresh[table.name].withColumn("refreshed_at", stamp)
+        def upserted(name: str) -> DataFrame:
+            stamped, table = fresh[name].withColumn("refreshed_at", stamp), REFRESHED[name]
             return upsert_summary(store.read(table), stamped, table.key)
 
-        _publish(store, [(table, upserted(table)) for table in REFRESHED.values()])
+        _publish(store, REFRESHED, upserted)
     return audits
 
 
@@ -155,8 +157,8 @@ def rebuild_gold(spark: SparkSession, silver: str, gold: str) -> None:
     """
     store = Store(spark, gold)
     with Scratch(spark) as scratch:
-        fresh = _summaries(read_silver(spark, silver), scratch)
-        _publish(store, [(table, fresh[name]) for name, table in REBUILT.items()])
+        fresh = all_summaries(read_silver(spark, silver), scratch)
+        _publish(store, REBUILT, fresh.get)
 
 
 def check_gold(

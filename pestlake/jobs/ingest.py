@@ -39,7 +39,7 @@ def save_cursors(store: Store, drained: DataFrame, now: datetime | None = None)
 
     Raises `ConcurrentWriteError`, and changes nothing, if they have been written since.
     """
-    saved = store.replace(CURSORS, advance_cursors(store.read(CURSORS).drop("fetched"), drained, now))
+    saved = store.replace(CURSORS, advance_cursors(store.read(CURSORS), drained, now))
     store.commit()
     return saved
 

@@ -5,15 +5,17 @@ second time changes nothing, so a load that stops anywhere is simply run again.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.functions.measures import PERCENT
+from pestlake.operators.checks import check_constraints
 from pestlake.operators.merge import changed_rows, pending_changes
 from pestlake.operators.validation import is_accepted, is_rejected, load_metrics, validate_records
 from pestlake.runtime import Scratch, concurrently
-from pestlake.schemas import INSPECTIONS, KEY, RECORD, VERSION
+from pestlake.schemas import INSPECTIONS, KEY, RECORD, VERSION, empty
 from pestlake.sources.bronze import FeedTree, Inbox
 from pestlake.sources.files import read_files
 from pestlake.sources.json_batches import read_elements
@@ -37,8 +39,20 @@ PROCESSED = Table(
 )
 
 
+def silver_key_audit(rows: DataFrame) -> DataFrame:
+    """For each of silver's keys, `id` and `socrata_id`, the rows that break its constraints."""
+    by_id, by_key = (
+        check_constraints(rows, [name]).select(F.lit(name).alias("key_column"), "*")
+        for name in ("id", KEY)
+    )
+    return by_id.union(by_key).withColumn("passed", F.col("not_null") + F.col("unique") == 0)
+
+
 def create_silver(spark: SparkSession, silver: str, existing: str | None = None) -> None:
-    """Create the silver table unless it exists: empty, or on top of `existing` Parquet data."""
+    """Create the silver table unless it exists: empty, or on top of `existing` Parquet data.
+
+    That data must pass `silver_key_audit` and stay where it is. It is never written to.
+    """
     store = Store(spark, silver)
     if not store.has(SILVER):
         store.create(SILVER, existing)
@@ -72,57 +86,58 @@ def merge_records(records: DataFrame, silver: str, order: Sequence[str]) -> Data
     return changed
 
 
-def unprocessed(files: DataFrame, store: Store) -> DataFrame:
-    """The files that no load has finished yet."""
-    return files.join(store.read(PROCESSED), "source_file", "left_anti")
-
+def _ledger(spark: SparkSession, silver: str) -> Store:
+    return Store(spark, f"{silver}/ledger")
 
-def store_files(files: DataFrame, store: Store, error_folder: str, scratch: Scratch) -> DataFrame | None:
-    """The first half of a load: quarantine and merge. Returns counts per file, or None for no files.
 
-    The files are read and parsed once, into a scratch table that the later steps share.
-    """
-    judged = validate_records(read_elements(files, with_raw=True))
-    validated = scratch.save(judged.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
-    if validated.isEmpty():
-        return None
-    concurrently(
-        store.spark,
-        lambda: write_quarantine(validated.where(is_rejected()), error_folder),
-        lambda: stage_merge(store, validated.where(is_accepted()), ["arrival", "pos"]),
-    )
-    store.commit()
-    return load_metrics(validated)
+class SilverLoad:
+    """One load, in its two steps: `store` the rows of the new files, then `mark_processed`."""
 
+    def __init__(self, spark: SparkSession, silver: str, error_folder: str):
+        self._spark, self._error_folder = spark, error_folder
+        self._silver, self._ledger = Store(spark, silver), _ledger(spark, silver)
+        self._counts: DataFrame | None = None
 
-def load_files(files: DataFrame, store: Store, error_folder: str) -> DataFrame:
-    """Load files given as `source_file`, `arrival` and `body`, then mark them as processed."""
-    with Scratch(store.spark) as scratch:
-        counts = store_files(files, store, error_folder, scratch)
-        if counts is None:
-            return store.read(PROCESSED).limit(0)
-        marked = store.append(PROCESSED, counts)
-    store.commit()
-    return marked
+    def store(self, listing: DataFrame, root: str) -> Self:
+        """Quarantine and merge the listed files. Those already processed are not even opened.
 
+        The files are read and parsed once, into a scratch table that the three writes share.
+        """
+        new = listing.join(self._ledger.read(PROCESSED), "source_file", "left_anti")
+        files = read_files(new, root).select("source_file", "arrival", "body")
+        judged = validate_records(read_elements(files, with_raw=True))
+        with Scratch(self._spark) as scratch:
+            validated = scratch.save(judged.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
+            if validated.isEmpty():
+                return self
+            *_, self._counts = concurrently(
+                self._spark,
+                lambda: stage_merge(self._silver, validated.where(is_accepted()), ["arrival", "pos"]),
+                lambda: write_quarantine(validated.where(is_rejected()), self._error_folder),
+                lambda: self._ledger.append(PROCESSED, load_metrics(validated)),
+            )
+        self._silver.commit()
+        return self
 
-def new_files(inbox: Inbox | FeedTree, store: Store) -> DataFrame:
-    """The inbox's unprocessed files with their bodies. Processed ones are not even opened."""
-    return read_files(unprocessed(inbox.listing(store.spark), store), inbox.root)
+    def mark_processed(self) -> DataFrame:
+        """Record the stored files as done, and return their accepted and error counts."""
+        if self._counts is None:
+            return empty(self._spark, PROCESSED.columns)
+        self._ledger.commit()
+        return self._counts
 
 
 def load_silver(
     spark: SparkSession, inbox: str | Inbox | FeedTree, silver: str, error_folder: str
 ) -> DataFrame:
     """Load an inbox folder's new files into silver; return accepted and error counts per file."""
-    store = Store(spark, silver)
-    files = new_files(Inbox(inbox) if isinstance(inbox, str) else inbox, store)
-    return load_files(files, store, error_folder)
+    inbox = Inbox(inbox) if isinstance(inbox, str) else inbox
+    load = SilverLoad(spark, silver, error_folder)
+    return load.store(inbox.listing(spark), inbox.root).mark_processed()
 
 
 def processed_files(spark: SparkSession, silver: str) -> DataFrame:
     """Every file ever loaded, with its counts and the `current_rows` of silver that it supplied."""
-    store = Store(spark, silver)
-    supplied = store.read(SILVER).groupBy("source_file").agg(F.count("*").alias("current_rows"))
-    files = store.read(PROCESSED).join(supplied, "source_file", "left")
-    return files.withColumn("current_rows", F.zeroifnull("current_rows"))
+    supplied = read_silver(spark, silver, lineage=True).groupBy("source_file").count()
+    files = _ledger(spark, silver).read(PROCESSED).join(supplied, "source_file", "left")
+    return files.withColumn("current_rows", F.zeroifnull("count")).drop("count")

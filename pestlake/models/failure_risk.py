@@ -8,11 +8,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.analytics.sites import VISITED, along_sites, site_visits
+from pestlake.analytics.sites import VISITED, site_visits
 from pestlake.functions.geo import is_located
 from pestlake.functions.outcomes import has_outcome
 from pestlake.functions.times import instant
-from pestlake.operators.ordered import largest, total
+from pestlake.operators.ordered import SlicedWindow, nearest, total
 from pestlake.runtime import Scratch
 from pestlake.schemas import KEY, SITE
 
@@ -26,21 +26,27 @@ _DESCRIPTION = ("inspection_type", "borough", "zip_code")
 def _with_history(inspections: DataFrame) -> DataFrame:
     """The dated passes and failures, each with what its site had seen strictly earlier.
 
-    Every visit appears twice, first to ask for the history and then, after all others of the same
-    time, to become part of it. So visits at one time know nothing of each other.
+    Visits at one time must know nothing of each other, so they all take the history that the first
+    of them sees.
     """
-    is_check, is_event = has_outcome("passed", "failed"), F.col("is_event")
+    is_check, visited = has_outcome("passed", "failed"), F.col(VISITED)
     known = inspections.select(KEY, *SITE, VISITED, "result", *_DESCRIPTION)
-    twice = site_visits(known).withColumn("is_event", F.explode(F.lit([False, True])))
-    located = along_sites(
-        twice.where(is_event | is_check),
-        last_at_ties=is_event,
-        failures=total((is_event & has_outcome("failed")).cast("int"), "before"),
-        passes=total((is_event & has_outcome("passed")).cast("int"), "before"),
-        latest=largest(F.when(is_event, F.struct(VISITED, "result")), "before"),
+    per_site = SlicedWindow.fit(site_visits(known), SITE, [VISITED, "result", KEY])
+    walked = per_site.add(
+        per_site.sliced(site_visits(known)),
+        failures=total(has_outcome("failed").cast("int"), "before"),
+        passes=total(has_outcome("passed").cast("int"), "before"),
+        latest=nearest(F.struct(VISITED, "result"), "before"),
     )
-    unlocated = known.where(is_check & F.col(VISITED).isNotNull() & ~is_located().eqNullSafe(True))
-    return located.where(~is_event).unionByName(unlocated, allowMissingColumns=True)
+    is_first = ~F.col("latest")[VISITED].eqNullSafe(visited)
+    history = F.when(is_first, F.struct("failures", "passes", "latest"))
+    located = (
+        per_site.add(walked, shared=nearest(history, "before"))
+        .withColumn("history", F.coalesce(history, "shared"))
+        .select(*known.columns, "history.*")
+    )
+    unlocated = known.where(visited.isNotNull() & ~is_located().eqNullSafe(True))
+    return located.unionByName(unlocated, allowMissingColumns=True).where(is_check)
 
 
 def _traits() -> dict[str, Column]:

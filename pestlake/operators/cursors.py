@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pestlake.functions.times import EPOCH, days, instant
 from pestlake.operators.ordered import number_rows, top_k
-from pestlake.schemas import KEY
+from pestlake.schemas import FEED_CURSORS, KEY
 
 PAGE_SIZE = 1000
 MAX_PUSHED_CURSORS = 64
@@ -121,7 +121,7 @@ def cursor_status(cursors: DataFrame, feeds: DataFrame) -> DataFrame:
         "last_created_at": F.coalesce("last_created_at", instant(EPOCH)),
         "status": F.coalesce("status", F.lit(BACKFILLING)),
     }
-    return cursors.join(feeds, "feed", "full").withColumns(defaults)
+    return cursors.select(*FEED_CURSORS).join(feeds, "feed", "full").withColumns(defaults)
 
 
 def advance_cursors(cursors: DataFrame, drained: DataFrame, now: datetime | None = None) -> DataFrame:

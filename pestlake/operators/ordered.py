@@ -23,6 +23,8 @@ MAX_CUTS = 50_000
 SAMPLED_ROWS_PER_SLICE = 32
 TOP_K_FAN_IN = 256
 
+_SLICE = "_slice"
+
 Frame = Literal["before", "after", "all"]
 
 
@@ -64,12 +66,14 @@ def nearest(value: Column, frame: Literal["before", "after"]) -> Running:
 class SlicedWindow:
     """Groups in ascending order, nulls first, with the positions at which large groups are cut.
 
-    The order must tell the rows of a group apart: rows that tie cannot be put into different slices.
+    The order should tell the rows of a group apart, since rows that tie share a slice. `cuts` are
+    sorted JSON objects, and `cut_groups` the hashes of the groups that they fall in.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str] = ()
+    cut_groups: Sequence[int] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
@@ -78,80 +82,71 @@ class SlicedWindow:
         Only the cuts depend on a sample. They are then constants of the plan, so a retried task
         sees the same slices. Slices grow with the table to keep the cuts to about `MAX_CUTS`.
         """
-        uncut = cls(group, order)
         row_count = rows.count()
         slice_rows = _rows_per_slice(rows, row_count)
         if row_count <= 2 * slice_rows:
-            return uncut
+            return cls(group, order)
         step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         cuts = (
             rows.select(*group, *order)
             .sample(step / slice_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
             .where(F.col("_rank") % step == 0)
-            .select(F.to_json(uncut._position(), LOSSLESS_JSON))
+            .orderBy(*group, *order)
+            .select(F.to_json(F.struct(*group, *order), LOSSLESS_JSON), F.xxhash64(*group))
+            .collect()
         )
-        return cls(group, order, sorted({cut for (cut,) in cuts.collect()}))
+        return cls(group, order, [cut for cut, _ in cuts], sorted({digest for _, digest in cuts}))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice number, so that several calls of `add` can share one shuffle.
+
+        It is the number of cuts at or before the row. The binary search for it takes one column
+        expression per level of the search tree, which keeps it in generated code.
+        """
+        position, node = F.struct(*self.group, *self.order), F.col(_SLICE)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for height in reversed(range(len(self.cuts).bit_length())):
+            level = ",".join(self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            kind = rows.select(F.array(position)).schema[0].dataType.simpleString()
+            cut = F.get(F.parse_json(F.lit(f"[{level}]")).cast(kind), node)
+            rows = rows.withColumn(_SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
+        return rows
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with one more column for each running aggregate."""
-        nothing = F.lit(None)
-        if not self.cuts:
-            whole = {name: self._within(run, self.group) for name, run in columns.items()}
-            return rows.withColumns(
-                {name: run.merge(whole[name], nothing) for name, run in columns.items()}
-            )
-        sliced = rows.withColumns({"_group": F.struct(*self.group), "_slice": self._slice(rows)})
-        # A cut borders two slices, so the broadcast has at most twice as many rows as there are cuts.
-        carried = F.broadcast(self._carried(sliced, columns))
-        results = {}
-        for name, run in columns.items():
-            within, beyond = self._within(run, [*self.group, "_slice"]), F.col(f"_carried_{name}")
+        joined, partition = rows, self.group
+        if self.cuts:
+            sliced = rows if _SLICE in rows.columns else self.sliced(rows)
+            sliced = sliced.withColumn("_group", F.struct(*self.group))
+            # A cut borders two slices, which bounds the broadcast by twice the number of cuts.
+            carried = F.broadcast(self._carried(sliced, columns))
+            joined, partition = sliced.join(carried, ["_group", _SLICE], "left"), [*partition, _SLICE]
+
+        def result(name: str, run: Running) -> Column:
+            within = run.aggregate(run.value).over(_frame(partition, self.order, run.frame))
+            beyond = F.col(f"_carried_{name}") if self.cuts else F.lit(None)
             if run.frame == "all":
-                within, beyond = F.coalesce(beyond, within), nothing
-            results[name] = run.merge(within, beyond)
-        joined = sliced.join(carried, ["_group", "_slice"], "left")
-        return joined.withColumns(results).drop(*carried.columns)
-
-    def _position(self) -> Column:
-        return F.struct(F.struct(*self.group).alias("group"), F.struct(*self.order).alias("order"))
+                within, beyond = F.coalesce(beyond, within), F.lit(None)
+            return run.merge(within, beyond).alias(name)
 
-    def _within(self, run: Running, partition: Sequence[str]) -> Column:
-        return run.aggregate(run.value).over(_frame(partition, self.order, run.frame))
-
-    def _sorted_cuts(self, rows: DataFrame) -> Column:
-        schema = rows.select(F.array(self._position())).schema[0].dataType
-        return F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), schema, LOSSLESS_JSON))
-
-    def _slice(self, rows: DataFrame) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        cuts, position = self._sorted_cuts(rows), self._position()
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) <= position, step).otherwise(0)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return joined.select(*rows.columns, *[result(name, run) for name, run in columns.items()])
 
     def _carried(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a group that is cut, the aggregates over the slices in its frames."""
-        cut_groups = (
-            sliced.sparkSession.range(1, numPartitions=1)
-            .select(F.inline(self._sorted_cuts(sliced)))
-            .select(F.col("group").alias("_group"))
-        )
+        is_cut = f"xxhash64({', '.join(self.group)}) IN ({', '.join(map(str, self.cut_groups))})"
         summaries = (
-            sliced.join(F.broadcast(cut_groups), "_group", "left_semi")
-            .groupBy("_group", "_slice")
+            sliced.where(is_cut)
+            .groupBy("_group", _SLICE)
             .agg(*[self._summary(run).alias(name) for name, run in columns.items()])
         )
         across = [
             run.aggregate(F.col(name))
-            .over(_frame(["_group"], ["_slice"], run.frame))
+            .over(_frame(["_group"], [_SLICE], run.frame))
             .alias(f"_carried_{name}")
             for name, run in columns.items()
         ]
-        return summaries.select("_group", "_slice", *across)
+        return summaries.select("_group", _SLICE, *across)
 
     def _summary(self, run: Running) -> Column:
         if not run.needs_order:

@@ -5,8 +5,9 @@ adjusted by signed differences. Spark prunes whichever counts a report does not
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pestlake.functions.measures import rate, weighted_score
@@ -30,26 +31,32 @@ def with_month(inspections: DataFrame) -> DataFrame:
     return inspections.withColumns({"year": F.year(visited), "month": F.month(visited)})
 
 
-def outcome_counts() -> list[Column]:
+@cache
+def outcome_counts() -> tuple[Column, ...]:
     """Aggregates for the total and each bucket. Other results count in the total alone."""
     buckets = [F.count_if(has_outcome(bucket)).alias(bucket) for bucket in BUCKETS]
-    return [F.count("*").alias(TOTAL), *buckets]
+    return F.count("*").alias(TOTAL), *buckets
 
 
-def summed_counts() -> list[Column]:
+@cache
+def summed_counts() -> tuple[Column, ...]:
     """Aggregates that add up rows of `outcome_counts`."""
-    return [F.sum(name).alias(name) for name in COUNTS]
+    return tuple(F.sum(name).alias(name) for name in COUNTS)
+
+
+def latest_per_group(column: str = LAST_DATE) -> Column:
+    """The aggregate for the date of a group's latest visit, however implausible it is."""
+    return F.max(column).alias(LAST_DATE)
 
 
 def bucket_counts(inspections: DataFrame, group: Sequence[str | Column]) -> DataFrame:
     """Per group, the outcome counts and the date of the latest visit, in one pass."""
-    latest = F.max("inspection_date").alias(LAST_DATE)
-    return inspections.groupBy(*group).agg(*outcome_counts(), latest)
+    return inspections.groupBy(*group).agg(*outcome_counts(), latest_per_group("inspection_date"))
 
 
-def roll_up(counts: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
-    """Merge rows of `bucket_counts` into coarser groups, with any `more` aggregates over them."""
-    return counts.groupBy(*group).agg(*summed_counts(), F.max(LAST_DATE).alias(LAST_DATE), *more)
+def roll_up(counts: GroupedData, *more: Column) -> DataFrame:
+    """Merge grouped rows of `bucket_counts`, with any `more` aggregates over them."""
+    return counts.agg(*summed_counts(), latest_per_group(), *more)
 
 
 def signed_rows(changes: DataFrame, *keep: str) -> DataFrame:
@@ -75,12 +82,13 @@ def net_counts(signed: DataFrame, group: Sequence[str]) -> DataFrame:
     return signed.groupBy(*group).agg(F.sum(sign).alias(TOTAL), *buckets)
 
 
-def select_measures(counts: DataFrame, *names: str) -> DataFrame:
-    """Select columns by name, computing the rates and the score among them from the counts."""
+@cache
+def _measure(name: str) -> Column:
+    if name in RATES:
+        return rate(F.col(RATES[name]), F.col(TOTAL)).alias(name)
+    return weighted_score(F.col(TOTAL)).alias(name) if name == SCORE else F.col(name)
 
-    def measure(name: str) -> Column | str:
-        if name in RATES:
-            return rate(F.col(RATES[name]), F.col(TOTAL)).alias(name)
-        return weighted_score(F.col(TOTAL)).alias(name) if name == SCORE else name
 
-    return counts.select(*map(measure, names))
+def select_measures(counts: DataFrame, *names: str) -> DataFrame:
+    """Select columns by name, computing the rates and the score among them from the counts."""
+    return counts.select(*map(_measure, names))

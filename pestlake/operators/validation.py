@@ -103,6 +103,28 @@ def parse_timestamps(elements: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_effects(elements: DataFrame) -> DataFrame:
+    """Per field of the accepted records, how often cleaning `stripped` or `nulled` a given value.
+
+    These changes raise no error, so a source that starts to send junk coordinates shows only here.
+    """
+
+    def effects(name: str) -> Column:
+        value, cleaned = _projection()[_given(name)], F.col(name)
+        stripped = json_string(value) != cleaned if name in TEXT_FIELDS else F.lit(False)
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("records"),
+            F.count_if(~is_given(value)).alias("missing"),
+            F.count_if(stripped).alias("stripped"),
+            F.count_if(is_given(value) & cleaned.isNull()).alias("nulled"),
+        )
+
+    validated = validate_records(elements.withColumn("landed", F.col("fields")))
+    accepted = keep_judged(validated, is_accepted()).withColumnRenamed("landed", "fields")
+    return accepted.agg(F.array(*map(effects, RECORD)).alias("effects")).select(F.inline("effects"))
+
+
 def is_accepted() -> Column:
     """Whether a row of `validate_records` is a record that may enter silver."""
     return is_element() & F.col("error_type").isNull()

@@ -46,6 +46,11 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.clean_records(read_bronze_files(spark, data_dir)).select("source_file", "pos", *RECORD)
 
 
+def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cleaning silently strips or nulls each field of the accepted records."""
+    return validation.cleaning_effects(read_elements(read_bronze_files(spark, data_dir)))
+
+
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected records per file."""
     elements = read_elements(read_bronze_files(spark, data_dir))

@@ -1,20 +1,5 @@
 -- One row per landed object and schema field, with the value read as text, time and number.
-WITH schema (field, alias, family) AS (
-    VALUES
-        ('socrata_id', ':id', 'text'),
-        ('inspection_type', NULL, 'text'),
-        ('borough', NULL, 'text'),
-        ('zip_code', NULL, 'text'),
-        ('inspection_date', NULL, 'time'),
-        ('result', NULL, 'text'),
-        ('approved_date', NULL, 'time'),
-        ('latitude', NULL, 'number'),
-        ('longitude', NULL, 'number'),
-        ('nta', NULL, 'text'),
-        ('community_board', NULL, 'text'),
-        ('created_at', ':created_at', 'time'),
-        ('updated_at', ':updated_at', 'time')
-),
+WITH schema AS {{schema_fields}},
 objects AS MATERIALIZED (FROM {{read_json_batches}} WHERE kind = 'object'),
 given AS (
     SELECT
@@ -71,6 +56,7 @@ SELECT
     field,
     family,
     given_as IS NOT NULL AS present,
+    spelled,
     if(field = 'zip_code', nullif(bare, '0'), bare) AS as_text,
     if(year(moment) BETWEEN 1 AND 9999, moment, NULL) AS as_time,
     if(abs(number) < 1e-10, NULL, number) AS as_number,

@@ -34,6 +34,11 @@ def landed_records(spark: SparkSession, lake: Lake) -> DataFrame:
     return records.select(KEY, "feed", "folder", "page", "pos", *shown)
 
 
+def cursor_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feed's cursor is behind the source. Nothing is moved."""
+    return feeds.feed_backlog(*_source_and_cursors(spark, data_dir))
+
+
 def next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 1000 records after each feed's cursor."""
     return cursors.next_page(*_source_and_cursors(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pestlake.analytics import audits
 from pestlake.functions.outcomes import RESULTS
+from pestlake.jobs.silver import silver_key_audit
 from pestlake.operators import checks
 from pestlake.schemas import BOROUGHS, KEY, VERSION
 from pestlake.sources.datasets import read_table
@@ -52,3 +53,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
         {"borough": BOROUGHS, "result": RESULTS},
         F.min(KEY).alias("example_id"),
     )
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `inspections` keeps silver's two keys, as it must to be adopted as a silver table."""
+    return silver_key_audit(read_table(spark, data_dir, "inspections"))

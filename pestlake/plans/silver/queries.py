@@ -13,7 +13,6 @@ from pestlake.jobs import silver
 from pestlake.jobs.incremental import merge_and_restate
 from pestlake.jobs.lake import Lake
 from pestlake.plans import lake_with_silver
-from pestlake.runtime import Scratch
 from pestlake.sources.bronze import Inbox, restore_files
 from pestlake.sources.datasets import read_bronze_files, read_table
 from pestlake.sources.store import Store, Table
@@ -61,9 +60,7 @@ def load_silver_resume_after_stop(
     silver.load_silver(spark, inbox, lake.silver, lake.errors)
 
     restore_files(files.where(~early), lake.inbox)
-    with Scratch(spark) as scratch:
-        store = Store(spark, lake.silver)
-        silver.store_files(silver.new_files(inbox, store), store, lake.errors, scratch)
+    silver.SilverLoad(spark, lake.silver, lake.errors).store(inbox.listing(spark), inbox.root)
 
     silver.load_silver(spark, inbox, lake.silver, lake.errors)
     processed = silver.processed_files(spark, lake.silver)

@@ -43,9 +43,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) ->
             spark.conf.unset(name)
 
 
-def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds `location`, and the fully qualified path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def hadoop_path(spark: SparkSession, location: str) -> Any:
+    """The location as a Hadoop `Path`."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds the location, and the fully qualified path in it."""
+    path = hadoop_path(spark, location)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(path)
 
@@ -83,7 +88,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        filesystem, folder = hadoop_path(self._spark, self._folder)
+        filesystem, folder = locate(self._spark, self._folder)
         filesystem.delete(folder, True)
 
 

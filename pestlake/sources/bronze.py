@@ -132,6 +132,18 @@ class Inbox:
         arrival = F.struct(landed_at.alias("landed_at"), F.col("source_file").alias("name"))
         return files.withColumn("arrival", arrival).drop("modified_at", "landed_at")
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The batch files as a table of `source_file`, `batch_day`, `landed_at` and `body`.
+
+        This is the form that the bronze reports and compaction take. Outside a day folder, a file's
+        day is the day it landed.
+        """
+        folder = F.regexp_substr("path", F.lit(r"year=\d{4}/month=\d\d/day=\d\d"))
+        folder_day = F.to_date(folder, "'year='yyyy'/month='MM'/day='dd")
+        day = F.coalesce(folder_day, F.col("arrival.landed_at").cast("date")).alias("batch_day")
+        bodies = read_files(self.listing(spark), self.root)
+        return bodies.select("source_file", day, "arrival.landed_at", "body")
+
     def _folders(self) -> list[str]:
         if self.days is None:
             return [""]

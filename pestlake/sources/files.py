@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestlake.runtime import hadoop_path, parallelism
+from pestlake.runtime import locate, parallelism
 
 _BATCH_BYTES = 16 << 20
 _BATCH_NAMES = 100_000
@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def _uri(spark: SparkSession, root: str) -> str:
     """The folder as Spark resolves it, spelled the way Arrow names the same file system."""
-    scheme, rest = hadoop_path(spark, root)[1].toUri().toASCIIString().split(":", 1)
+    scheme, rest = locate(spark, root)[1].toUri().toASCIIString().split(":", 1)
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
@@ -65,7 +65,7 @@ def list_files(
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Replace each row's `path` with the `body` of that file below `root`."""
+    """Add the `body` of the file at each row's `path` below `root`."""
     spark = listing.sparkSession
     uri = _uri(spark, root)
 
@@ -78,11 +78,11 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     bodies.append(file.read())
                 size += len(bodies[-1])
                 if size >= _BATCH_BYTES or done == len(batch):
-                    rows = batch.slice(done - len(bodies), len(bodies)).drop_columns("path")
+                    rows = batch.slice(done - len(bodies), len(bodies))
                     yield rows.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, size = [], 0
 
-    schema = listing.drop("path").withColumn("body", F.lit(None).cast("binary")).schema
+    schema = listing.withColumn("body", F.lit(None).cast("binary")).schema
     files = listing.repartition(parallelism(spark), "path").mapInArrow(read, schema)
     return files.withColumn("body", F.col("body").cast("string"))
 

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pestlake.runtime import hadoop_path
+from pestlake.runtime import hadoop_path, locate
 from pestlake.schemas import Columns, conform, ddl, empty
 
 # A table's later parts are merged when it has more than MAX_PARTS. The first part, usually by far
@@ -43,7 +43,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._filesystem, _ = hadoop_path(spark, self.root)
+        self._filesystem, _ = locate(spark, self.root)
         self.version = self._latest_version()
         manifest = self._manifest(self.version) if self.version else {"parts": {}, "notes": {}}
         self._parts: dict[str, list[str]] = manifest["parts"]
@@ -67,7 +67,7 @@ class Store:
 
     def create(self, table: Table, existing: str | None = None) -> None:
         """Create the table unless it exists: empty, or from `existing` Parquet data, left in place."""
-        parts = [hadoop_path(self.spark, existing)[1].toString()] if existing else []
+        parts = [locate(self.spark, existing)[1].toString()] if existing else []
         self._parts.setdefault(table.name, parts)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -127,14 +127,14 @@ class Store:
         return part
 
     def _size(self, part: str) -> int:
-        filesystem, path = hadoop_path(self.spark, self._location(part))
+        filesystem, path = locate(self.spark, self._location(part))
         return filesystem.getContentSummary(path).getLength()
 
     def _location(self, name: str) -> str:
         return name if ":/" in name else f"{self.root}/{name}"
 
     def _path(self, name: str) -> Any:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self._location(name))
+        return hadoop_path(self.spark, self._location(name))
 
     def _exists(self, version: int) -> bool:
         return self._filesystem.exists(self._path(f"_versions/{version}/manifest.json"))

@@ -1,9 +1,11 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pestlake.jobs.lake import Lake
 from pestlake.operators.ordered import SLICE_ROWS_SETTING
 from pestlake.runtime import build_session
 
@@ -37,3 +39,8 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(SLICE_ROWS_SETTING, 7)
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def lake(tmp_path: Path) -> Lake:
+    return Lake.under(str(tmp_path))

@@ -1,9 +1,9 @@
 """Building small tables, and comparing results."""
 
 import json
-import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from pestlake.schemas import BRONZE_FILES, INSPECTIONS, Columns
+from pestlake.schemas import BRONZE_FILES, INSPECTIONS, Columns, ddl
 from pestlake.sources.datasets import TABLES, table_path
 
 PASSED, FAILED, BAITED = "Passed", "Failed for Rat Act", "Bait applied"
@@ -39,7 +39,7 @@ def arrow_table(columns: Columns, rows: Iterable[Mapping[str, Any]]) -> pa.Table
 
 def table(spark: SparkSession, columns: Columns, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A DataFrame of `rows`, with null for every column that a row leaves out."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def inspections(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -68,6 +68,14 @@ def batch_files(spark: SparkSession, bodies: Mapping[str, str | list[Any]]) -> D
     return table(spark, BRONZE_FILES, rows)
 
 
+def land(folder: str, name: str, elements: list[Any], at: float = 0) -> None:
+    """Put a JSON array file into a folder, as if it had arrived on `day(at)`."""
+    path, arrived = Path(folder, name), day(at).replace(tzinfo=UTC).timestamp()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(json.dumps(elements))
+    os.utime(path, (arrived, arrived))
+
+
 def files_below(folder: Path) -> dict[str, str]:
     """The text of every file below a folder, by its relative path."""
     found = sorted(path for path in folder.rglob("*") if path.is_file())
