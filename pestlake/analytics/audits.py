@@ -46,7 +46,9 @@ def duplicate_inspections(inspections: DataFrame) -> DataFrame:
         records, original=smallest(F.struct(*seniority), "all"), copies=total(F.lit(1), "all")
     )
     original_id = F.col("original")[KEY]
-    return compared.where(F.col(KEY) != original_id).select(KEY, original_id.alias("original_id"), "copies")
+    return compared.where(F.col(KEY) != original_id).select(
+        KEY, original_id.alias("original_id"), "copies"
+    )
 
 
 def zip_borough_conflicts(inspections: DataFrame) -> DataFrame:
@@ -73,14 +75,17 @@ def zip_borough_conflicts(inspections: DataFrame) -> DataFrame:
 
 
 def reconcile_gold_totals(silver: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Per borough, whether each rebuilt gold table plus the rows it leaves out adds up to silver."""
+    """Per borough, whether each rebuilt gold table plus the rows it omits adds up to silver."""
     in_silver = silver.groupBy("borough").agg(
         F.count("*").alias("silver_rows"),
         F.count_if(F.isnull("inspection_date")).alias("undated"),
         F.count_if(F.isnull("zip_code")).alias("without_zip"),
     )
     counted = {**gold, "monthly": gold["monthly"].where("year IS NOT NULL")}
-    in_gold = [rows.select("borough", F.col(TOTAL).alias(f"{name}_total")) for name, rows in counted.items()]
+    in_gold = [
+        rows.select("borough", F.col(TOTAL).alias(f"{name}_total"))
+        for name, rows in counted.items()
+    ]
     figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), in_gold, in_silver)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns if name != "borough"]
     expected = F.col("silver_rows")
@@ -99,7 +104,9 @@ def audit_sample(inspections: DataFrame, per_stratum: int = 50, seed: int = 0) -
     partitioning, and a record stays in it from one day to the next unless new ones push it out.
     """
     strata = inspections.withColumn("stratum", F.struct("borough", "result"))
-    lots = strata.select("stratum", KEY, "inspection_date", F.xxhash64(F.lit(seed), KEY).alias("lot"))
+    lots = strata.select(
+        "stratum", KEY, "inspection_date", F.xxhash64(F.lit(seed), KEY).alias("lot")
+    )
     drawn = top_k(lots, ["stratum"], ["lot", KEY], per_stratum, "draw")
     sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
     sample_rows = F.least("stratum_rows", F.lit(per_stratum))

@@ -46,7 +46,7 @@ def extract_edited_records(
 def lookback_coverage(
     records: DataFrame, cursors: DataFrame, lookbacks: Sequence[int] = (1, 7, 30, 90, 365)
 ) -> DataFrame:
-    """Per feed and lookback: the records it would read again, and the missed edits it would catch."""
+    """Per feed and lookback: the records it would read again and the edits it would catch."""
     edited = F.col(VERSION) > F.col("last_created_at")
     counted = (
         with_cursor(records.where("created_at IS NOT NULL"), cursors)
@@ -55,10 +55,14 @@ def lookback_coverage(
         .agg(
             F.count_if(edited).alias("edits"),
             F.array(*[F.count_if(in_lookback(days)) for days in lookbacks]).alias("reread"),
-            F.array(*[F.count_if(in_lookback(days) & edited) for days in lookbacks]).alias("caught"),
+            F.array(
+                *[F.count_if(in_lookback(days) & edited) for days in lookbacks]
+            ).alias("caught"),
         )
     )
-    options = cursors.select("feed", F.posexplode(F.lit(list(lookbacks))).alias("option", "lookback_days"))
+    options = cursors.select(
+        "feed", F.posexplode(F.lit(list(lookbacks))).alias("option", "lookback_days")
+    )
     edits, caught = F.zeroifnull("edits"), F.zeroifnull(F.get("caught", "option"))
     return options.join(counted, "feed", "left").select(
         "feed",
@@ -78,7 +82,9 @@ def reconcile_feed_with_silver(records: DataFrame, silver: DataFrame) -> DataFra
     records, so a row older than all of the source's is not reported as deleted.
     """
     theirs, ours = F.col("source_updated_at"), F.col("silver_updated_at")
-    served = records.select(KEY, F.col(VERSION).alias("source_updated_at"), F.lit(True).alias("served"))
+    served = records.select(
+        KEY, F.col(VERSION).alias("source_updated_at"), F.lit(True).alias("served")
+    )
     stored = silver.select(
         KEY, "created_at", F.col(VERSION).alias("silver_updated_at"), F.lit(True).alias("stored")
     )

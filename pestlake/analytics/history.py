@@ -91,7 +91,9 @@ def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def silver_change_feed(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The net inserts and updates of the merge, naming the fields that each update changes."""
-    changes = pending_changes(stored.select(*RECORD), deliveries.select(*RECORD, ARRIVAL), [ARRIVAL])
+    changes = pending_changes(
+        stored.select(*RECORD), deliveries.select(*RECORD, ARRIVAL), [ARRIVAL]
+    )
     before, after = F.col("before"), F.col("after")
     content = sorted(set(RECORD) - {KEY, VERSION})
     differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in content]
@@ -115,9 +117,14 @@ def borough_summary_as_of(
     """
     fields, group = [KEY, VERSION, "borough", "result"], ["as_of", "borough"]
     as_of = F.explode(F.lit(sorted(set(cutoffs))))
-    received = deliveries.withColumn("as_of", as_of).where(F.col("received_at").cast("date") < F.col("as_of"))
+    received = deliveries.withColumn("as_of", as_of).where(
+        F.col("received_at").cast("date") < F.col("as_of")
+    )
     changes = pending_changes(
-        stored.select(*fields), received.select(*fields, ARRIVAL, "as_of"), [ARRIVAL], within=["as_of"]
+        stored.select(*fields),
+        received.select(*fields, ARRIVAL, "as_of"),
+        [ARRIVAL],
+        within=["as_of"]
     )
     counts = (
         bucket_counts(stored, ["borough"])

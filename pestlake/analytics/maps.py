@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from pestlake.functions.geo import is_located, map_cell
 from pestlake.functions.measures import weighted_count
-from pestlake.operators.rollup import LAST_DATE, SCORE, TOTAL, bucket_counts, roll_up, select_measures
+from pestlake.operators.rollup import (
+    LAST_DATE,
+    SCORE,
+    TOTAL,
+    bucket_counts,
+    roll_up,
+    select_measures,
+)
 from pestlake.operators.tiles import cell_id, connected_components, smooth, touching_cells
 from pestlake.runtime import Scratch
 from pestlake.schemas import SITE
@@ -14,12 +21,16 @@ MAP_CELL = ("cell_y", "cell_x")
 
 
 def _cell_counts(inspections: DataFrame, cells_per_degree: int) -> DataFrame:
-    return bucket_counts(inspections.where(is_located()).withColumns(map_cell(cells_per_degree)), MAP_CELL)
+    return bucket_counts(
+        inspections.where(is_located()).withColumns(map_cell(cells_per_degree)), MAP_CELL
+    )
 
 
 def grid_hotspots(inspections: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Sites, counts and the infestation score of every cell that has been visited."""
-    sites = bucket_counts(inspections.where(is_located()), SITE).withColumns(map_cell(cells_per_degree))
+    sites = bucket_counts(inspections.where(is_located()), SITE).withColumns(
+        map_cell(cells_per_degree)
+    )
     cells = roll_up(sites.groupBy(*MAP_CELL), F.count("*").alias("sites"))
     return select_measures(cells, *MAP_CELL, "sites", TOTAL, "failed", "treated", SCORE, LAST_DATE)
 
@@ -54,4 +65,8 @@ def hotspot_areas(inspections: DataFrame, cells_per_degree: int = 1000) -> DataF
         F.sum("failed").alias("area_failed"),
     )
     # Once stored, the areas are broadcast if small; otherwise Spark can split a huge one's cells.
-    return members.select("component", *MAP_CELL).join(scratch.save(areas), "component").drop("component")
+    return (
+        members.select("component", *MAP_CELL)
+        .join(scratch.save(areas), "component")
+        .drop("component")
+    )

@@ -22,7 +22,9 @@ def site_visits(inspections: DataFrame) -> DataFrame:
     return inspections.where(is_located() & F.col(VISITED).isNotNull())
 
 
-def along_sites(visits: DataFrame, *, last_at_ties: Column | None = None, **columns: Running) -> DataFrame:
+def along_sites(
+    visits: DataFrame, *, last_at_ties: Column | None = None, **columns: Running
+) -> DataFrame:
     """Add running aggregates over each site's visits in order.
 
     Among visits at the same time, those for which `last_at_ties` holds are put after the others.
@@ -30,7 +32,9 @@ def along_sites(visits: DataFrame, *, last_at_ties: Column | None = None, **colu
     if last_at_ties is None:
         return SlicedWindow.fit(visits, SITE, [VISITED, KEY]).add(visits, **columns)
     ranked = visits.withColumn("_tie", last_at_ties)
-    return SlicedWindow.fit(ranked, SITE, [VISITED, "_tie", KEY]).add(ranked, **columns).drop("_tie")
+    return (
+        SlicedWindow.fit(ranked, SITE, [VISITED, "_tie", KEY]).add(ranked, **columns).drop("_tie")
+    )
 
 
 def _is_failing() -> Running:
@@ -88,12 +92,19 @@ def failure_episodes(inspections: DataFrame) -> DataFrame:
         )
     )
     return episodes.select(
-        "opened_id", *SITE, "opened_at", "closed_at", "days_open", "visits", "failures", "treatments"
+        "opened_id",
+        *SITE,
+        "opened_at",
+        "closed_at",
+        "days_open",
+        "visits",
+        "failures",
+        "treatments"
     )
 
 
 def outcome_transitions(inspections: DataFrame) -> DataFrame:
-    """How often, and how soon, one outcome follows another at a site, by the first one's borough."""
+    """How often and how soon one outcome follows another at a site, by the first one's borough."""
     visits = site_visits(inspections).withColumn("bucket", outcome())
     steps = along_sites(visits, earlier=nearest(F.struct("borough", "bucket", VISITED), "before"))
     gap = seconds_between(F.col("earlier")[VISITED], F.col(VISITED))

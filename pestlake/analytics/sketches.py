@@ -1,4 +1,4 @@
-"""Estimates about sites from mergeable sketches: one scan, and no shuffle of the sites themselves."""
+"""Estimates about sites from mergeable sketches: one scan, and no shuffle of the sites."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,18 @@ def approx_busiest_sites(inspections: DataFrame, one_in: int = 1000) -> DataFram
         # Adding 0.0 turns -0.0 into 0.0, so that a site has one spelling.
         .withColumn("site", F.concat_ws(",", *[F.col(name) + 0.0 for name in SITE]))
         .groupBy(F.spark_partition_id() % _MERGE_FAN_IN)
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(site, {counters}) AS sketch"))
-        .agg(F.sum("rows").alias("located_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(site, {counters}) AS sketch"),
+        )
+        .agg(
+            F.sum("rows").alias("located_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        )
+    )
+    leaders = merged.select(
+        "located_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
     )
-    leaders = merged.select("located_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     coordinates = F.split("item", ",").cast("array<double>")
     return leaders.where(F.col("count") * one_in >= F.col("located_rows")).select(
         *[coordinates[index].alias(name) for index, name in enumerate(SITE)],

@@ -122,7 +122,9 @@ def zip_hotspots(inspections: DataFrame) -> DataFrame:
 def top_zip_hotspots(inspections: DataFrame, k: int = 10, min_inspections: int = 10) -> DataFrame:
     """Each borough's `k` worst ZIP codes, among those with enough visits for a meaningful score."""
     scored = zip_hotspots(inspections).where(F.col(TOTAL) >= min_inspections)
-    worst = top_k(scored, ["borough"], [F.desc(SCORE), F.desc(TOTAL), "zip_code"], k, "hotspot_rank")
+    worst = top_k(
+        scored, ["borough"], [F.desc(SCORE), F.desc(TOTAL), "zip_code"], k, "hotspot_rank"
+    )
     return worst.select("borough", "hotspot_rank", "zip_code", TOTAL, "failed", "treated", SCORE)
 
 

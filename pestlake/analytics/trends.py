@@ -58,7 +58,7 @@ def rolling_zip_scores(inspections: DataFrame, months: int = 12) -> DataFrame:
 
 
 def persistent_hotspots(inspections: DataFrame, min_months: int = 3) -> DataFrame:
-    """Runs of at least `min_months` consecutive months in which a ZIP code scores above the city."""
+    """Runs of at least `min_months` months in a row in which a ZIP code scores above the city."""
     city = Window.partitionBy("month_no")
     # Scores are compared as fractions by cross-multiplying, in a type that cannot overflow.
     weight, visits = weighted_count().cast("decimal(19,0)"), F.col(TOTAL).cast("decimal(19,0)")

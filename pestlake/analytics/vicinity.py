@@ -24,7 +24,7 @@ def _as_others(sites: DataFrame) -> DataFrame:
 
 
 def fill_missing_zip(inspections: DataFrame, radius_m: float = 250) -> DataFrame:
-    """For each located row without a ZIP code, that of the nearest row with a real one, if in reach.
+    """For each located row without a ZIP code, the nearest real one within reach.
 
     Among equally near rows the smallest code wins. The search runs between distinct sites.
     """
@@ -39,7 +39,9 @@ def fill_missing_zip(inspections: DataFrame, radius_m: float = 250) -> DataFrame
     candidates = nearest_candidates(lacking.select("site").distinct(), donors, radius_m)
     nearest = candidates.groupBy("site").agg(F.min(F.struct("distance_m", "code")).alias("donor"))
     return lacking.join(Scratch(inspections.sparkSession).save(nearest), "site", "left").select(
-        KEY, F.lpad(F.col("donor.code").cast("string"), 5, "0").alias("filled_zip_code"), "donor.distance_m"
+        KEY,
+        F.lpad(F.col("donor.code").cast("string"), 5, "0").alias("filled_zip_code"),
+        "donor.distance_m"
     )
 
 
@@ -53,14 +55,22 @@ def nearby_failures(
     counted by a running total.
     """
     scratch = Scratch(inspections.sparkSession)
-    failures = site_visits(inspections).where(has_outcome("failed")).select(KEY, _position("site"), VISITED)
+    failures = (
+        site_visits(inspections)
+        .where(has_outcome("failed"))
+        .select(KEY, _position("site"), VISITED)
+    )
     earlier = _as_others(failures).drop(KEY)
-    busy = scratch.save(earlier.groupBy("other").count().where(F.col("count") >= busy_from).drop("count"))
+    busy = scratch.save(
+        earlier.groupBy("other").count().where(F.col("count") >= busy_from).drop("count")
+    )
     if busy.isEmpty():
         seen = _seen_at_quiet_sites(failures, earlier, radius_m, within_days)
     else:
         at_quiet, at_busy = (earlier.join(busy, "other", how) for how in ("left_anti", "left_semi"))
-        asking = scratch.save(neighbours(failures, busy, radius_m).where("site != other").drop("site"))
+        asking = scratch.save(
+            neighbours(failures, busy, radius_m).where("site != other").drop("site")
+        )
         seen = _seen_at_quiet_sites(failures, at_quiet, radius_m, within_days).union(
             _seen_at_busy_sites(asking, at_busy, within_days)
         )
@@ -87,9 +97,13 @@ def _seen_at_quiet_sites(
         .groupBy("other", "period")
         .agg(F.collect_list(VISITED).alias("times"))
     )
-    recent = F.filter("times", lambda time: (time < visited) & (time >= visited - days(within_days)))
+    recent = F.filter(
+        "times", lambda time: (time < visited) & (time >= visited - days(within_days))
+    )
     pairs = neighbours(failures.withColumn("period", period), times, radius_m, on=["period"])
-    return pairs.where("site != other").select(KEY, "distance_m", F.array_size(recent).alias("recent"))
+    return pairs.where("site != other").select(
+        KEY, "distance_m", F.array_size(recent).alias("recent")
+    )
 
 
 def _seen_at_busy_sites(asking: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
@@ -107,7 +121,9 @@ def _seen_at_busy_sites(asking: DataFrame, earlier: DataFrame, within_days: int)
         .groupBy("other", VISITED)
         .agg(F.sum("step").alias("step"))
     )
-    timeline = asking.unionByName(steps, allowMissingColumns=True).withColumn("is_step", F.isnull(KEY))
+    timeline = asking.unionByName(steps, allowMissingColumns=True).withColumn(
+        "is_step", F.isnull(KEY)
+    )
     window = SlicedWindow.fit(timeline, ["other"], [VISITED, "is_step", KEY])
     counted = window.add(timeline, recent=total(F.col("step"), "before"))
     return counted.where("NOT is_step").select(KEY, "distance_m", "recent")
@@ -143,7 +159,9 @@ def failure_density_clusters(
         *[cell_id(F.col(end)["y"], F.col(end)["x"]).alias(end) for end in ("a", "b")]
     )
     placed = core.withColumn("cell", cell_id(*grid.cell("site").values()))
-    cells = scratch.save(connected_components(placed.groupBy("cell").agg(F.min("site").alias("first")), links))
+    cells = scratch.save(
+        connected_components(placed.groupBy("cell").agg(F.min("site").alias("first")), links)
+    )
     names = scratch.save(cells.groupBy("component").agg(F.min("first").alias("cluster")))
     clustered = placed.join(cells.join(names, "component"), "cell").select("site", "cluster")
 

@@ -136,7 +136,10 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "ingest": (_ingest, ["--lake", "--source", "--page-size", "--lookback-days", "--cursor-column"]),
+    "ingest": (
+        _ingest,
+        ["--lake", "--source", "--page-size", "--lookback-days", "--cursor-column"],
+    ),
     "load-silver": (_load_silver, ["--lake", "--from-bronze"]),
     "stream-silver": (_stream_silver, ["--lake"]),
     "refresh-gold": (_refresh_gold, ["--lake", "--strict"]),

@@ -30,7 +30,9 @@ def compact_bronze(files: DataFrame, target: str, page_size: int = PAGE_SIZE) ->
     page, new_pos = page_place(F.col("offset") + F.col("pos"), page_size)
 
     # Offsets are attached to the files, not to their elements, so a huge file is no hot join key.
-    elements = read_elements(files.select("source_file", "body").join(offsets, "source_file"), with_raw=True)
+    elements = read_elements(
+        files.select("source_file", "body").join(offsets, "source_file"), with_raw=True
+    )
     path = F.format_string(_PAGE_FILE, day_folder(F.col("batch_day")), "page").alias("path")
     pages = elements.groupBy("batch_day", page.alias("page")).agg(
         json_array(new_pos, F.col("raw")).alias("body")
@@ -41,7 +43,9 @@ def compact_bronze(files: DataFrame, target: str, page_size: int = PAGE_SIZE) ->
         _check_counts(offsets, _pages_beside(written, target), target)
 
     places = offsets.withColumn("pos", F.explode(F.sequence(F.lit(0), F.col("elements") - 1)))
-    return places.select("source_file", "pos", "batch_day", page.alias("page"), new_pos.alias("new_pos"))
+    return places.select(
+        "source_file", "pos", "batch_day", page.alias("page"), new_pos.alias("new_pos")
+    )
 
 
 def _file_offsets(sizes: DataFrame) -> DataFrame:

@@ -114,7 +114,9 @@ def read_gold(spark: SparkSession, gold: str, tables: Mapping[str, Table]) -> di
     return {name: store.read(table) for name, table in tables.items()}
 
 
-def _publish(store: Store, tables: Mapping[str, Table], content: Callable[[str], DataFrame]) -> None:
+def _publish(
+    store: Store, tables: Mapping[str, Table], content: Callable[[str], DataFrame]
+) -> None:
     def write(name: str) -> None:
         store.replace(tables[name], content(name))
 
@@ -137,7 +139,9 @@ def refresh_gold(
         monthly = fresh["monthly"].where("year IS NOT NULL") if drop_undated else fresh["monthly"]
         fresh["monthly"] = monthly.withColumnsRenamed(REFRESHED_NAMES)
 
-        checked = {name: check_constraints(fresh[name], table.key) for name, table in REFRESHED.items()}
+        checked = {
+            name: check_constraints(fresh[name], table.key) for name, table in REFRESHED.items()
+        }
         audits = [KeyAudit(**row.asDict()) for row in stacked(checked).collect()]
         if any(audit.violations for audit in audits):
             raise ConstraintViolation(audits)

@@ -25,7 +25,8 @@ from pestlake.sources.store import Store, Table
 
 MONTHLY = Table("monthly_trends", BY_MONTH.columns)
 RESTATED = Table(
-    "restated_months", {**BY_MONTH.key, "change": "string", "old_total": "bigint", **BY_MONTH.measures}
+    "restated_months",
+    {**BY_MONTH.key, "change": "string", "old_total": "bigint", **BY_MONTH.measures}
 )
 
 # The silver parts that the stored summary describes.
@@ -70,10 +71,18 @@ def restated_months(monthly: DataFrame, changes: DataFrame) -> DataFrame:
     after = (
         before.unionByName(moves, allowMissingColumns=True)
         .groupBy(*group)
-        .agg(*summed_counts(), F.zeroifnull(F.sum("old_total")).alias("old_total"), F.some("moved").alias("moved"))
+        .agg(
+            *summed_counts(),
+            F.zeroifnull(F.sum("old_total")).alias("old_total"),
+            F.some("moved").alias("moved"),
+        )
         .where("moved")
     )
-    change = F.when(F.col("old_total") == 0, "added").when(F.col(TOTAL) == 0, "removed").otherwise("changed")
+    change = (
+        F.when(F.col("old_total") == 0, "added")
+        .when(F.col(TOTAL) == 0, "removed")
+        .otherwise("changed")
+    )
     return select_measures(after.withColumn("change", change), *RESTATED.columns)
 
 

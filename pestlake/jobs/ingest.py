@@ -19,7 +19,9 @@ POSITION = "struct<time: timestamp_ntz, id: string>"
 
 # Beside each cursor stands what the latest run found; LANDED lists the files that run wrote.
 CURSORS = Table("cursors", {**FEED_CURSORS, "previous_status": "string", "fetched": "bigint"})
-LANDED = Table("landed", {"feed": "string", "path": "string", "records": "bigint", "last": POSITION})
+LANDED = Table(
+    "landed", {"feed": "string", "path": "string", "records": "bigint", "last": POSITION}
+)
 
 
 def seed_cursors(spark: SparkSession, cursor_table: str, existing: str) -> None:
@@ -100,6 +102,11 @@ def ingest(
     revised records. A `cursor_column` of 'updated_at' follows edits instead of new records.
     """
     landed = land_backlog(
-        source, bronze, cursor_table, page_size, lookback_days=lookback_days, cursor_column=cursor_column
+        source,
+        bronze,
+        cursor_table,
+        page_size,
+        lookback_days=lookback_days,
+        cursor_column=cursor_column
     )
     return landed.save_cursors(now)

@@ -67,7 +67,11 @@ def read_silver(spark: SparkSession, silver: str, *, lineage: bool = False) -> D
 
 def as_deliveries(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Only the columns that a merge into silver needs, with null lineage if `records` has none."""
-    missing = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items() if name not in records.columns}
+    missing = {
+        name: F.lit(None).cast(kind)
+        for name, kind in LINEAGE.items()
+        if name not in records.columns
+    }
     return records.withColumns(missing).select(*dict.fromkeys([*RECORD, *LINEAGE, *order]))
 
 
@@ -112,7 +116,9 @@ class SilverLoad:
                 return self
             *_, self._counts = concurrently(
                 self._spark,
-                lambda: stage_merge(self._silver, validated.where(is_accepted()), ["arrival", "pos"]),
+                lambda: stage_merge(
+                    self._silver, validated.where(is_accepted()), ["arrival", "pos"]
+                ),
                 lambda: write_quarantine(validated.where(is_rejected()), self._error_folder),
                 lambda: self._ledger.append(PROCESSED, load_metrics(validated)),
             )

@@ -22,7 +22,9 @@ def _delay(start: str, end: str) -> Column:
     """The order of magnitude of the time between two columns, as text."""
     hours = hours_between(F.col(start), F.col(end))
     bound = F.pow(4, F.ceil(F.log(4.0, F.greatest(hours / 24, F.lit(1.0))))).cast("bigint")
-    return F.when(hours < 0, "negative").when(hours >= 0, F.concat(F.lit("within "), bound, F.lit(" d")))
+    return F.when(hours < 0, "negative").when(
+        hours >= 0, F.concat(F.lit("within "), bound, F.lit(" d"))
+    )
 
 
 def _observations() -> Column:
@@ -43,7 +45,11 @@ def _observations() -> Column:
         "publication_delay": (everywhere, _delay("inspection_date", "created_at")),
     }
     observed = [
-        F.struct(F.lit(name).alias("aspect"), context.alias("context"), value.cast("string").alias("value"))
+        F.struct(
+            F.lit(name).alias("aspect"),
+            context.alias("context"),
+            value.cast("string").alias("value"),
+        )
         for name, (context, value) in aspects.items()
     ]
     return F.inline(F.array(*observed))
@@ -58,7 +64,9 @@ def anomalous_records(inspections: DataFrame, min_rarity: float = 100) -> DataFr
     """
     scratch, setting = Scratch(inspections.sparkSession), ["aspect", "context"]
     shown = ["borough", "zip_code", *SITE, "inspection_type", "result", "inspection_date"]
-    observed = inspections.select(KEY, _observations()).where("context IS NOT NULL AND value IS NOT NULL")
+    observed = inspections.select(KEY, _observations()).where(
+        "context IS NOT NULL AND value IS NOT NULL"
+    )
     counts = scratch.save(observed.groupBy(*setting, "value").count())
     usual = counts.groupBy(*setting).agg(F.max(F.struct("count", "value")).alias("usual"))
     rare = scratch.save(

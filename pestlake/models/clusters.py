@@ -22,12 +22,16 @@ Centre = Sequence[float]
 
 def _with_nearest(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the `cluster` number, its `centre` and the `distance` to it for each row's `point`."""
-    spelled = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    spelled = ", ".join(
+        f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres
+    )
     squares = [
         " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
         for centre in centres
     ]
-    measured = rows.withColumn("_squares", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)"))
+    measured = rows.withColumn(
+        "_squares", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
+    )
     least = F.array_min("_squares")
     cluster = (F.array_position("_squares", least) - 1).cast("int")
     centre = F.get(F.expr(f"CAST(array({spelled}) AS array<array<double>>)"), cluster)
@@ -41,12 +45,16 @@ def fit_centres(rows: DataFrame, k: int, starts: int, tolerance: float) -> list[
     finds only a local optimum, so the best of several `starts` is taken.
     """
     with Scratch(rows.sparkSession) as scratch:
-        points = scratch.save(rows.groupBy("point").agg(F.count("*").cast("double").alias("weight")))
+        points = scratch.save(
+            rows.groupBy("point").agg(F.count("*").cast("double").alias("weight"))
+        )
         first = points.take(k + 1)
         if len(first) <= k:
             return sorted(row.point for row in first)
         vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
-        trials = [KMeans(k=k, seed=seed, weightCol="weight", tol=tolerance) for seed in range(starts)]
+        trials = [
+            KMeans(k=k, seed=seed, weightCol="weight", tol=tolerance) for seed in range(starts)
+        ]
         models = concurrently(rows.sparkSession, *[partial(trial.fit, vectors) for trial in trials])
         best = min(models, key=lambda model: model.summary.trainingCost)
         return _fill_up(points, sorted(centre.tolist() for centre in best.clusterCenters()), k)
@@ -63,7 +71,9 @@ def _fill_up(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
         centres = sorted([*(centres[row.cluster] for row in used), worst.point])
 
 
-def site_outcome_segments(inspections: DataFrame, segments: int = 5, min_visits: int = 3) -> DataFrame:
+def site_outcome_segments(
+    inspections: DataFrame, segments: int = 5, min_visits: int = 3
+) -> DataFrame:
     """Each repeatedly visited site with its mix of outcomes and the `segment` of similar mixes."""
     shares = {f"{bucket}_share": F.col(bucket) / F.col(TOTAL) for bucket in BUCKETS}
     sites = Scratch(inspections.sparkSession).save(

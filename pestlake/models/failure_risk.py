@@ -85,7 +85,9 @@ def predict_failure(inspections: DataFrame, train_before: datetime) -> DataFrame
         share = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
         return later.select(KEY, "label", F.lit(share).alias("probability"))
 
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     model = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_PRECISION / sum(seen.values()),
@@ -95,4 +97,6 @@ def predict_failure(inspections: DataFrame, train_before: datetime) -> DataFrame
     ).fit(hasher.transform(patterns))
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return model.transform(hasher.transform(later)).select(KEY, "label", bounded.alias("probability"))
+    return model.transform(hasher.transform(later)).select(
+        KEY, "label", bounded.alias("probability")
+    )

@@ -11,7 +11,7 @@ _MONTHS = range(1, 13)
 
 
 def forecast_zip_failures(inspections: DataFrame, year: int, training_years: int = 3) -> DataFrame:
-    """Per ZIP code and month of `year`: the `forecast` from the years before, and the `actual` count.
+    """Per ZIP code and month of `year`: a `forecast` from earlier years and the `actual` count.
 
     A single ZIP code has too few failures to show its own seasons. So its yearly average is spread
     over the months in the proportions of the whole city.
@@ -29,7 +29,9 @@ def forecast_zip_failures(inspections: DataFrame, year: int, training_years: int
     )
     # Each month starts with one failure to its name, so that none is forecast to be impossible.
     shares = [
-        (F.sum(F.when(month == each, F.col("past")).otherwise(0)) + 1) / (F.sum("past") + len(_MONTHS))
+        (F.sum(F.when(month == each, F.col("past")).otherwise(0)) + 1) / (
+            F.sum("past") + len(_MONTHS)
+        )
         for each in _MONTHS
     ]
     seasons = counts.agg(F.array(*shares)).scalar()

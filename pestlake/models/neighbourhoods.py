@@ -53,7 +53,9 @@ def predict_missing_nta(inspections: DataFrame, train_before: datetime) -> DataF
         KEY,
         "nta",
         F.struct(*cell, "borough", "zip_code", "community_board").alias("place"),
-        F.when(labelled & (F.col("inspection_date") < instant(train_before)), F.col("nta")).alias("label"),
+        F.when(
+            labelled & (F.col("inspection_date") < instant(train_before)), F.col("nta")
+        ).alias("label"),
     )
     places = scratch.save(rows.groupBy("place", "label").count())
 
@@ -79,4 +81,8 @@ def predict_missing_nta(inspections: DataFrame, train_before: datetime) -> DataF
         .agg(F.max(F.struct("support", "label"))["label"].alias("predicted_nta"))
     )
     role = F.when(labelled, "test").otherwise("fill").alias("role")
-    return rows.where("label IS NULL").join(predictions, "place", "left").select(KEY, role, "nta", "predicted_nta")
+    return (
+        rows.where("label IS NULL")
+        .join(predictions, "place", "left")
+        .select(KEY, role, "nta", "predicted_nta")
+    )

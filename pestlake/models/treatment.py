@@ -29,8 +29,11 @@ def _follow_ups(inspections: DataFrame, within_days: int) -> DataFrame:
     visited, checked = F.col(VISITED), F.col("next_check")[VISITED]
     record = F.round(5 * (F.col("failures") + 1) / (F.col("failures") + F.col("passes") + 2))
     stratum = F.struct("result", record, F.least("failures", F.lit(2)), F.quarter(visited))
-    return visits.where(failed & (checked > visited) & (checked <= visited + days(within_days))).select(
-        stratum.alias("stratum"), "next_visit.treatment", F.col("next_check.failed").alias("failed_again")
+    in_time = (checked > visited) & (checked <= visited + days(within_days))
+    return visits.where(failed & in_time).select(
+        stratum.alias("stratum"),
+        "next_visit.treatment",
+        F.col("next_check.failed").alias("failed_again")
     )
 
 
@@ -57,9 +60,14 @@ def treatment_effect(inspections: DataFrame, within_days: int = 90) -> DataFrame
     def weighted_mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
-    fail_rate, untreated_rate = F.sum("again") / F.sum(size), F.sum("peers.again") / F.sum("peers.size")
+    fail_rate, untreated_rate = (
+        F.sum("again") / F.sum(size),
+        F.sum("peers.again") / F.sum("peers.size"),
+    )
     effect = weighted_mean(F.col("risk") - F.col("peers.risk"))
-    error = F.sqrt(weighted_mean(weight * (F.col("variance") + F.col("peers.variance"))) / F.sum(weight))
+    error = F.sqrt(
+        weighted_mean(weight * (F.col("variance") + F.col("peers.variance"))) / F.sum(weight)
+    )
     return (
         cells.withColumn("peers", peers.over(Window.partitionBy("stratum")))
         .where(~untreated)

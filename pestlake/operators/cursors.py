@@ -124,7 +124,9 @@ def cursor_status(cursors: DataFrame, feeds: DataFrame) -> DataFrame:
     return cursors.select(*FEED_CURSORS).join(feeds, "feed", "full").withColumns(defaults)
 
 
-def advance_cursors(cursors: DataFrame, drained: DataFrame, now: datetime | None = None) -> DataFrame:
+def advance_cursors(
+    cursors: DataFrame, drained: DataFrame, now: datetime | None = None
+) -> DataFrame:
     """The cursor table after each feed has been drained, plus `previous_status` and `fetched`.
 
     `drained` is shaped like `backlog_extent`. A cursor never moves back, and only a cursor that

@@ -121,7 +121,10 @@ class SlicedWindow:
             sliced = sliced.withColumn("_group", F.struct(*self.group))
             # A cut borders two slices, which bounds the broadcast by twice the number of cuts.
             carried = F.broadcast(self._carried(sliced, columns))
-            joined, partition = sliced.join(carried, ["_group", _SLICE], "left"), [*partition, _SLICE]
+            joined, partition = (
+                sliced.join(carried, ["_group", _SLICE], "left"),
+                [*partition, _SLICE],
+            )
 
         def result(name: str, run: Running) -> Column:
             within = run.aggregate(run.value).over(_frame(partition, self.order, run.frame))
@@ -172,7 +175,9 @@ def _rows_per_slice(rows: DataFrame, row_count: int) -> int:
     return max(size, row_count // MAX_CUTS, 1)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number the rows of each group from 0, as a bigint."""
     window = SlicedWindow.fit(rows, group, order)
     return window.add(rows, **{name: total(F.lit(1), "before")})

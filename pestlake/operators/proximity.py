@@ -19,7 +19,7 @@ from pestlake.runtime import Scratch
 
 CELL = ["y", "x"]
 
-# A crowded cell splits into SPLIT × SPLIT parts. At MAX_DEPTH they are well under a millimetre wide.
+# A crowded cell splits into SPLIT × SPLIT parts. At MAX_DEPTH they are under a millimetre wide.
 SPLIT = 4
 MAX_DEPTH = 11
 # Allowance for rounding wherever a distance is used to rule candidates out.
@@ -39,7 +39,9 @@ class Grid:
     def cell(self, position: str, depth: int = 0) -> dict[str, Column]:
         """The columns `y` and `x` of the position's cell after `depth` splits."""
         north = F.col(position)["latitude"] / self._step
-        east = F.pmod(F.col(position)["longitude"] + 180, 360.0) / 360 * self._columns(F.floor(north))
+        east = (
+            F.pmod(F.col(position)["longitude"] + 180, 360.0) / 360 * self._columns(F.floor(north))
+        )
         return {"y": F.floor(north * SPLIT**depth), "x": F.floor(east * SPLIT**depth)}
 
     def around(self, points: DataFrame, radius_m: float) -> DataFrame:
@@ -47,11 +49,15 @@ class Grid:
         latitude, longitude = F.col("site.latitude"), F.col("site.longitude")
         angle = (radius_m + _SLACK_M) / EARTH_RADIUS_M
         reach = math.degrees(angle)
-        sideways = F.degrees(F.asin(F.least(math.sin(angle) / F.cos(F.radians(latitude)), F.lit(1.0))))
+        sideways = F.degrees(
+            F.asin(F.least(math.sin(angle) / F.cos(F.radians(latitude)), F.lit(1.0)))
+        )
         sideways = F.when(F.abs(latitude) + reach < 90, sideways).otherwise(180.0)
         rows = [F.floor((latitude + shift) / self._step) for shift in (-reach, reach)]
         columns = F.col("_columns")
-        west, east = (F.floor((longitude + 180 + sign * sideways) / 360 * columns) for sign in (-1, 1))
+        west, east = (
+            F.floor((longitude + 180 + sign * sideways) / 360 * columns) for sign in (-1, 1)
+        )
         return (
             points.withColumn("y", F.explode(F.sequence(*rows)))
             .withColumn("_columns", self._columns(F.col("y")))
@@ -159,13 +165,17 @@ def linked_cells(sites: DataFrame, grid: Grid, radius_m: float, crowd: int = 32)
         unsettled = pairs.join(links[-1], list(ends), "left_anti")
         doubts = scratch.save(unsettled.select(*parts).toDF(*CELL, "other_y", "other_x"))
         in_doubt = doubts.select(*CELL).union(doubts.select("other_y", "other_x"))
-        sites = scratch.save(sites.withColumns(grid.cell("site", depth + 1)).join(in_doubt, CELL, "left_semi"))
+        sites = scratch.save(
+            sites.withColumns(grid.cell("site", depth + 1)).join(in_doubt, CELL, "left_semi")
+        )
     return reduce(DataFrame.union, links)
 
 
 def _pairs_to_test(points: DataFrame, doubts: DataFrame | None, reach_m: float) -> DataFrame:
     """Pairs of `points` within reach: from the pairs of cells in `doubts`, at first from any."""
     if doubts is None:
-        return neighbours(points.select("site"), points.select(F.col("site").alias("other")), reach_m)
+        return neighbours(
+            points.select("site"), points.select(F.col("site").alias("other")), reach_m
+        )
     others = points.select(*CELL, "site").toDF("other_y", "other_x", "other")
     return _measured(doubts.join(points, CELL).join(others, ["other_y", "other_x"]), reach_m)

@@ -69,7 +69,9 @@ def _contractions(links: DataFrame, size: int) -> Iterator[DataFrame]:
         size *= TILE_GROWTH
 
 
-def connected_components(cells: DataFrame, links: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def connected_components(
+    cells: DataFrame, links: DataFrame, tile_cells: int = TILE_CELLS
+) -> DataFrame:
     """Add `component` to each `cell`: the smallest cell that chains of links `a`-`b` reach.
 
     Cells are `cell_id`s and links join nearby cells. The number of passes grows with the logarithm
@@ -131,5 +133,7 @@ def smooth(cells: DataFrame, pull: float, sweeps: int, tile_cells: int = TILE_CE
         .withColumn("tile_y", tiles_in_reach("cell_y"))
         .withColumn("tile_x", tiles_in_reach("cell_x"))
         .groupBy("tile_y", "tile_x")
-        .applyInPandas(smooth_tile, "cell_y int, cell_x int, weight bigint, value double, smoothed double")
+        .applyInPandas(
+            smooth_tile, "cell_y int, cell_x int, weight bigint, value double, smoothed double"
+        )
     )

@@ -60,7 +60,9 @@ def _is_invalid(name: str) -> Column:
         return unusable
     wrong = unusable & is_given(value)
     if name == "zip_code":
-        placeholder = json_string(value).isNotNull() | json_integer(value).eqNullSafe(int(UNKNOWN_ZIP))
+        placeholder = json_string(value).isNotNull() | json_integer(value).eqNullSafe(
+            int(UNKNOWN_ZIP)
+        )
         return wrong & ~placeholder
     # The two system timestamps may be null, but their keys must be there.
     return wrong | value.isNull() if name in SYSTEM_KEYS else wrong
@@ -97,7 +99,9 @@ def validate_records(elements: DataFrame) -> DataFrame:
 
 def parse_timestamps(elements: DataFrame) -> DataFrame:
     """The four times of every object, with the names of those that do not parse."""
-    invalid = _names_where({name: F.isnull(name) & is_given(F.col(_given(name))) for name in TIME_FIELDS})
+    invalid = _names_where(
+        {name: F.isnull(name) & is_given(F.col(_given(name))) for name in TIME_FIELDS}
+    )
     return project_fields(elements.where(F.col("fields").isNotNull())).select(
         "source_file", "pos", *TIME_FIELDS, F.nullif(invalid, F.lit("")).alias("invalid_fields")
     )

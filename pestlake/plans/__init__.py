@@ -32,6 +32,8 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def plain_sql(name: str) -> str:
-    """The statement in `<name>.sql`, with each `{{other}}` replaced by that statement in brackets."""
+    """The statement in `<name>.sql`, with each `{{other}}` replaced by that one in brackets."""
     (file,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{plain_sql(match[1])})", file.read_text("utf-8"))
+    return re.sub(
+        r"\{\{(\w+)\}\}", lambda match: f"(\n{plain_sql(match[1])})", file.read_text("utf-8")
+    )

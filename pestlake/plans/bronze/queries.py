@@ -19,7 +19,9 @@ from pestlake.sources.quarantine import read_quarantine, write_quarantine
 
 def _quarantine(spark: SparkSession, data_dir: str, error_folder: str) -> None:
     elements = read_elements(read_bronze_files(spark, data_dir), with_raw=True)
-    rejects = validation.keep_judged(validation.validate_records(elements), validation.is_rejected())
+    rejects = validation.keep_judged(
+        validation.validate_records(elements), validation.is_rejected()
+    )
     write_quarantine(rejects, error_folder)
 
 
@@ -38,12 +40,16 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed record, with all of its failed fields."""
     elements = read_elements(read_bronze_files(spark, data_dir)).where(is_element())
-    return validation.validate_records(elements).select("source_file", "pos", "error_type", "failed_fields")
+    return validation.validate_records(elements).select(
+        "source_file", "pos", "error_type", "failed_fields"
+    )
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted record as its 13 typed fields."""
-    return landed.clean_records(read_bronze_files(spark, data_dir)).select("source_file", "pos", *RECORD)
+    return landed.clean_records(read_bronze_files(spark, data_dir)).select(
+        "source_file", "pos", *RECORD
+    )
 
 
 def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,9 @@ def replay_bronze_days(
     lake = new_lake(spark)
     restore_files(read_bronze_files(spark, data_dir), lake.bronze, by_day=True)
     days = Inbox(lake.bronze, read_table(spark, data_dir, "bronze_files"), (first_day, last_day))
-    return recovery.replay_bronze_days(spark, days, lake.silver).select(*RECORD, "source_file", "pos")
+    return recovery.replay_bronze_days(spark, days, lake.silver).select(
+        *RECORD, "source_file", "pos"
+    )
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

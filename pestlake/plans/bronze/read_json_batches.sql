@@ -4,7 +4,10 @@ WITH files AS (
     WHERE ends_with(source_file, '.json')
 ),
 elements AS (
-    SELECT source_file, generate_subscripts(items, 1) - 1 AS pos, coalesce(unnest(items), 'null') AS raw
+    SELECT
+        source_file,
+        generate_subscripts(items, 1) - 1 AS pos,
+        coalesce(unnest(items), 'null') AS raw
     FROM (SELECT source_file, json_extract(if(readable, body, '[]'), '$[*]') AS items FROM files)
 )
 SELECT

@@ -32,7 +32,9 @@ typed AS (
     SELECT
         *,
         CASE WHEN family = 'time' AND iso.day NOT LIKE '0000%' THEN coalesce(
-            make_timestamp(round(since_1970 * if(abs(since_1970) > 20000000000, 1000, 1000000))::BIGINT),
+            make_timestamp(
+                round(since_1970 * if(abs(since_1970) > 20000000000, 1000, 1000000))::BIGINT
+            ),
             TRY_CAST(iso.day AS DATE)
                 + to_minutes(('0' || iso.h)::INT * 60 + ('0' || iso.m)::INT)
                 + to_microseconds((iso.s || rpad(iso.fraction, 6, '0'))::BIGINT)
@@ -45,7 +47,8 @@ typed AS (
             WHEN given_as = 'BOOLEAN' THEN (spelled = 'true')::DOUBLE
             WHEN regexp_full_match(
                 bare,
-                '(?i)[+-]?(((\d(_?\d)*)?\.\d(_?\d)*|\d(_?\d)*\.?)(e[+-]?\d(_?\d)*)?|nan|inf|infinity)'
+                '(?i)[+-]?(((\d(_?\d)*)?\.\d(_?\d)*|\d(_?\d)*\.?)(e[+-]?\d(_?\d)*)?'
+                    || '|nan|inf|infinity)'
             ) THEN TRY_CAST(replace(bare, '_', '') AS DOUBLE)
         END AS number
     FROM pieces

@@ -19,10 +19,15 @@ repaired AS (
 ),
 judged AS (
     WITH bronze_files AS (
-        SELECT name AS source_file, if(pos < 0, '', '[' || coalesce(mended::VARCHAR, raw) || ']') AS body
+        SELECT
+            name AS source_file,
+            if(pos < 0, '', '[' || coalesce(mended::VARCHAR, raw) || ']') AS body
         FROM rejects LEFT JOIN repaired USING (name)
     )
-    SELECT source_file AS name, error_type IS NULL AS recovered, * EXCLUDE (source_file, pos, error_type)
+    SELECT
+        source_file AS name,
+        error_type IS NULL AS recovered,
+        * EXCLUDE (source_file, pos, error_type)
     FROM {{validate_records}} LEFT JOIN {{clean_records}} USING (source_file, pos)
 )
 SELECT source_file, pos, judged.* EXCLUDE (name) FROM rejects JOIN judged USING (name)

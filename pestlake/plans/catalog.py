@@ -26,5 +26,7 @@ def all_plans() -> dict[str, Plan]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and _is_plan(function)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_plan(
+            function
+        )
     }

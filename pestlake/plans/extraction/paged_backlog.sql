@@ -1,7 +1,8 @@
 -- The rows of `backlog` with their page, their position in it and the page's folder.
 SELECT
     *,
-    strftime(max(created_at) OVER (PARTITION BY feed, page), 'raw/year=%Y/month=%m/day=%d') AS folder
+    strftime(max(created_at) OVER (PARTITION BY feed, page), 'raw/year=%Y/month=%m/day=%d')
+        AS folder
 FROM (
     SELECT
         *,

@@ -30,7 +30,9 @@ def lake_with_cursors(spark: SparkSession, data_dir: str) -> Lake:
 def landed_records(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each record in the lake's bronze tree: where it stands, its times and some of its fields."""
     shown = (*_TIMES, "zip_code", "result", "remarks")
-    records = FeedTree(lake.bronze).records(spark, {name: FEED_RECORDS[name] for name in (KEY, *shown)})
+    records = FeedTree(lake.bronze).records(
+        spark, {name: FEED_RECORDS[name] for name in (KEY, *shown)}
+    )
     return records.select(KEY, "feed", "folder", "page", "pos", *shown)
 
 
@@ -47,7 +49,9 @@ def next_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each feed's backlog, and store the cursors that draining it leaves behind."""
     store = Store(spark, lake_with_cursors(spark, data_dir).cursors)
-    extent = cursors.backlog_extent(read_table(spark, data_dir, "feed_records"), store.read(CURSORS))
+    extent = cursors.backlog_extent(
+        read_table(spark, data_dir, "feed_records"), store.read(CURSORS)
+    )
     pages = F.ceil(F.col("fetched") / cursors.PAGE_SIZE).alias("pages")
     return save_cursors(store, extent).select(
         "feed", "previous_status", "fetched", pages, "last_created_at", "last_id", "status"
@@ -77,7 +81,9 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     land_backlog(source, lake.bronze, lake.cursors)
     ingest(source, lake.bronze, lake.cursors)
     first, last = F.element_at("records", 1), F.element_at("records", -1)
-    pages = FeedTree(lake.bronze).pages(spark, {name: FEED_RECORDS[name] for name in (KEY, "created_at")})
+    pages = FeedTree(lake.bronze).pages(
+        spark, {name: FEED_RECORDS[name] for name in (KEY, "created_at")}
+    )
     return pages.select(
         "feed",
         "page",

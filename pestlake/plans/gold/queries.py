@@ -86,7 +86,7 @@ def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gold_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a second refresh that keeps undated visits; report per table why and whether it failed."""
+    """Try a second refresh that keeps undated visits; report per table what came of it."""
     lake = _refreshed_lake(spark, data_dir)
     merged = merge_updates(spark, data_dir, lake)
     try:

@@ -16,7 +16,9 @@ def predict_failure(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEA
     return failure_risk.predict_failure(inspections, datetime(year, 1, 1))
 
 
-def forecast_zip_failures(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def forecast_zip_failures(
+    spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
+) -> DataFrame:
     """Failures per ZIP code and month of `year`, forecast from the three years before."""
     return forecast.forecast_zip_failures(read_table(spark, data_dir, "inspections"), year)
 

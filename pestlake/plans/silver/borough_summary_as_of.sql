@@ -2,7 +2,8 @@
 WITH dated AS (
     SELECT
         *,
-        unnest(generate_series(DATE '2025-02-01', DATE '2025-08-01', INTERVAL 1 MONTH))::DATE AS as_of
+        unnest(generate_series(DATE '2025-02-01', DATE '2025-08-01', INTERVAL 1 MONTH))::DATE
+            AS as_of
     FROM {{stored_then_updates}}
 ),
 arrivals AS (

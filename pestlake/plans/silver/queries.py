@@ -21,7 +21,10 @@ _MONTH_STARTS = tuple(date(2025, month, 1) for month in range(2, 9))
 
 
 def _stored_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "inspections"), read_table(spark, data_dir, "inspection_updates")
+    return (
+        read_table(spark, data_dir, "inspections"),
+        read_table(spark, data_dir, "inspection_updates"),
+    )
 
 
 def inbox_of(spark: SparkSession, data_dir: str, lake: Lake) -> Inbox:

@@ -11,7 +11,8 @@ edges AS MATERIALIZED (FROM near WHERE a IN (FROM nodes) AND b IN (FROM nodes))
 SELECT
     a[1] AS latitude,
     a[2] AS longitude,
-    CASE WHEN count(*) >= 4 THEN 'core' WHEN count(label) > 0 THEN 'border' ELSE 'noise' END AS role,
+    CASE WHEN count(*) >= 4 THEN 'core' WHEN count(label) > 0 THEN 'border' ELSE 'noise' END
+        AS role,
     min(label)[1] AS cluster_latitude,
     min(label)[2] AS cluster_longitude
 FROM near LEFT JOIN {{smallest_reachable}} ON node = b

@@ -9,7 +9,9 @@ offers AS (
     FROM {{site_distances}} JOIN donors USING (other_latitude, other_longitude) WHERE metres <= 250
 )
 SELECT
-    socrata_id, first(offered ORDER BY metres, offered) AS filled_zip_code, min(metres) AS distance_m
+    socrata_id,
+    first(offered ORDER BY metres, offered) AS filled_zip_code,
+    min(metres) AS distance_m
 FROM located LEFT JOIN offers USING (latitude, longitude)
 WHERE zip_code IS NULL
 GROUP BY ALL

@@ -10,7 +10,9 @@ WITH cells AS MATERIALIZED (
     HAVING treated + 2 * failed >= n
 ),
 nodes AS (SELECT [cell_y, cell_x] AS node FROM cells),
-edges AS MATERIALIZED (SELECT [cell_y, cell_x] AS a, [other_y, other_x] AS b FROM {{adjacent_cells}})
+edges AS MATERIALIZED (
+    SELECT [cell_y, cell_x] AS a, [other_y, other_x] AS b FROM {{adjacent_cells}}
+)
 SELECT
     cell_y,
     cell_x,

@@ -8,7 +8,8 @@ counts AS (
         sum(count(*)) OVER (PARTITION BY a.borough, a.bucket) AS n,
         sum(epoch_us(b.inspection_date) - epoch_us(a.inspection_date)) AS micros
     FROM visits AS a
-    JOIN visits AS b ON a.latitude = b.latitude AND a.longitude = b.longitude AND b.step = a.step + 1
+    JOIN visits AS b
+        ON a.latitude = b.latitude AND a.longitude = b.longitude AND b.step = a.step + 1
     GROUP BY a.borough, a.bucket, b.bucket
 )
 SELECT

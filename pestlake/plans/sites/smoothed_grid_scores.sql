@@ -1,6 +1,9 @@
 WITH RECURSIVE cells AS MATERIALIZED (
     SELECT
-        cell_y, cell_x, total_inspections, 100 * (treated + 2 * failed) / total_inspections AS raw_score
+        cell_y,
+        cell_x,
+        total_inspections,
+        100 * (treated + 2 * failed) / total_inspections AS raw_score
     FROM {{grid_hotspots}}
 ),
 adjacent AS MATERIALIZED {{adjacent_cells}},

@@ -40,12 +40,16 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_cursors(spark, data_dir)
     play(
         read_table(spark, data_dir, "feed_records"),
-        lambda stream, state: landing.stream_feed_to_bronze(stream, lake.bronze, lake.cursors, state),
+        lambda stream, state: landing.stream_feed_to_bronze(
+            stream, lake.bronze, lake.cursors, state
+        ),
     )
     return landed_records(spark, lake).drop("page", "pos")
 
 
-def stream_load_silver(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
+def stream_load_silver(
+    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+) -> DataFrame:
     """Silver after the landed files have appeared in its inbox, in equal stretches of time."""
     lake = lake_with_silver(spark, data_dir)
     files, landed_at = read_bronze_files(spark, data_dir), F.col("landed_at")
@@ -72,7 +76,9 @@ def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of an at-least-once stream, exactly once."""
-    return play(read_table(spark, data_dir, "inspection_updates"), versions.stream_drop_redeliveries)
+    return play(
+        read_table(spark, data_dir, "inspection_updates"), versions.stream_drop_redeliveries
+    )
 
 
 def stream_zip_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH gaps AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (after_lull) OVER (PARTITION BY latitude, longitude ORDER BY step) AS campaign
+        count(*) FILTER (after_lull) OVER (PARTITION BY latitude, longitude ORDER BY step)
+            AS campaign
     FROM gaps
 )
 SELECT

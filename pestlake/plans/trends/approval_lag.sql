@@ -9,7 +9,9 @@ WITH groups AS (
         sum(micros) FILTER (hours >= 0) AS all_micros
     FROM (
         SELECT
-            *, epoch_us(approved_date) - epoch_us(inspection_date) AS micros, micros / 1e6 / 3600 AS hours
+            *,
+            epoch_us(approved_date) - epoch_us(inspection_date) AS micros,
+            micros / 1e6 / 3600 AS hours
         FROM inspections
     )
     GROUP BY ALL

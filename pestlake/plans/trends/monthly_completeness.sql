@@ -5,7 +5,8 @@ WITH counts AS (
         wait_days,
         count(*) AS n,
         count(*) FILTER (
-            created_at < date_trunc('month', inspection_date) + INTERVAL 1 MONTH + to_days(wait_days)
+            created_at
+                < date_trunc('month', inspection_date) + INTERVAL 1 MONTH + to_days(wait_days)
         ) AS published
     FROM (SELECT *, unnest([0, 7, 30, 90, 365]) AS wait_days FROM inspections)
     WHERE inspection_date IS NOT NULL AND created_at IS NOT NULL

@@ -11,7 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for running the jobs on their own. The library works in any other session too."""
     builder = (
         SparkSession.builder.appName("pestlake")

@@ -70,7 +70,9 @@ def ddl(columns: Columns) -> str:
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the declared columns, in their declared order and types."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()])
+    return rows.selectExpr(
+        *[f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()]
+    )
 
 
 def empty(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -86,7 +86,7 @@ class FeedTree:
         )
 
     def pages(self, spark: SparkSession, columns: Columns) -> DataFrame:
-        """Per file: `feed`, `folder`, `page` within its run, and its `records` typed as `columns`."""
+        """Per file: `feed`, `folder`, `page` within its run, and `records` typed as `columns`."""
         served = {SYSTEM_KEYS.get(name, name): kind for name, kind in columns.items()}
         options = {**LOSSLESS_JSON, "mode": "FAILFAST"}
         records = F.from_json("body", f"array<struct<{ddl(served)}>>", options)
@@ -98,7 +98,7 @@ class FeedTree:
         )
 
     def records(self, spark: SparkSession, columns: Columns) -> DataFrame:
-        """Per landed record: where it stands (`feed`, `folder`, `page`, `pos`) and its `columns`."""
+        """Per landed record: its place (`feed`, `folder`, `page`, `pos`) and its `columns`."""
         place = ("feed", "folder", "page")
         landed = self.pages(spark, columns).select(*place, F.posexplode_outer("records"))
         return landed.select(*place, "pos", "col.*")
@@ -127,7 +127,9 @@ class Inbox:
         files = found.withColumn("source_file", name).where(is_batch_file())
         landed_at = F.col("modified_at")
         if self.landing_log is not None:
-            files = files.join(self.landing_log.select("source_file", "landed_at"), "source_file", "left")
+            files = files.join(
+                self.landing_log.select("source_file", "landed_at"), "source_file", "left"
+            )
             landed_at = F.coalesce("landed_at", landed_at)
         arrival = F.struct(landed_at.alias("landed_at"), F.col("source_file").alias("name"))
         return files.withColumn("arrival", arrival).drop("modified_at", "landed_at")

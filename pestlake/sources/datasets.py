@@ -30,4 +30,6 @@ def read_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "bronze_files")
     cores = spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "source_file")
+    return (
+        files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "source_file")
+    )

@@ -46,7 +46,7 @@ def subfolders(spark: SparkSession, root: str, depth: int) -> list[str]:
 def list_files(
     spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = False
 ) -> DataFrame:
-    """The `path` below `root`, `size` and `modified_at` of the files in `folders`, listed by tasks."""
+    """The `path` below `root`, `size` and `modified_at` of each file in `folders`."""
     uri, folders = _uri(spark, root), list(folders)
 
     def list_folders(batches: Batches) -> Batches:
@@ -55,7 +55,9 @@ def list_files(
             entries = _entries(filesystem, posixpath.join(base, folders[index]), recursive)
             for start in range(0, len(entries), _BATCH_NAMES):
                 found = [entry for entry in entries[start : start + _BATCH_NAMES] if entry.is_file]
-                paths = pa.array([entry.path[len(base) :].lstrip("/") for entry in found], pa.string())
+                paths = pa.array(
+                    [entry.path[len(base) :].lstrip("/") for entry in found], pa.string()
+                )
                 times = pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us"))
                 sizes = pa.array([entry.size for entry in found], pa.int64())
                 yield pa.record_batch({"path": paths, "size": sizes, "modified_at": times})

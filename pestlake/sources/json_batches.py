@@ -66,12 +66,16 @@ def read_elements(files: DataFrame, *, with_raw: bool = False) -> DataFrame:
         .withColumns(per_file)
         .select(*kept, *per_file, F.posexplode_outer(F.arrays_zip("fields", "raw")))
     )
-    return elements.select(*kept, position, "col.fields", F.coalesce("col.raw", "_body").alias("raw"))
+    return elements.select(
+        *kept, position, "col.fields", F.coalesce("col.raw", "_body").alias("raw")
+    )
 
 
 def _with_element_texts(parsed: DataFrame) -> DataFrame:
     """Add the array `raw`. Files nested too deeply to cut up get texts that are equal in value."""
-    verbatim = F.when(F.col("fields").isNotNull(), F.regexp_extract_all("body", F.lit(_NEXT_ELEMENT)))
+    verbatim = F.when(
+        F.col("fields").isNotNull(), F.regexp_extract_all("body", F.lit(_NEXT_ELEMENT))
+    )
     values = F.try_variant_get("_json", "$[0]", "array<variant>")
     complete = F.array_size("raw") == F.array_size("fields")
     texts = F.when(complete, F.col("raw")).otherwise(F.transform(values, lambda v: F.to_json(v)))
@@ -92,7 +96,9 @@ def read_json_batches(files: DataFrame) -> DataFrame:
     )
     elements = read_elements(files, with_raw=True).where(is_element())
     key_count = F.array_size(F.map_keys("fields"))
-    return elements.select("source_file", "pos", kind.alias("kind"), key_count.alias("n_keys"), "raw")
+    return elements.select(
+        "source_file", "pos", kind.alias("kind"), key_count.alias("n_keys"), "raw"
+    )
 
 
 def count_elements(files: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. With a `key`, appended rows replace all older rows of that key."""
+    """A table's name and columns. With a `key`, appended rows replace the key's older rows."""
 
     name: str
     columns: Columns
@@ -66,7 +66,7 @@ class Store:
         return self._scan(table, self.parts(table))
 
     def create(self, table: Table, existing: str | None = None) -> None:
-        """Create the table unless it exists: empty, or from `existing` Parquet data, left in place."""
+        """Create the table unless it exists: empty, or on `existing` Parquet data in place."""
         parts = [locate(self.spark, existing)[1].toString()] if existing else []
         self._parts.setdefault(table.name, parts)
 
@@ -105,7 +105,9 @@ class Store:
         first, *later = parts
         newest = changes = self._scan(table, later)
         if len(later) > 1:
-            layers = [self._scan(table, [p]).withColumn("_part", F.lit(i)) for i, p in enumerate(later)]
+            layers = [
+                self._scan(table, [p]).withColumn("_part", F.lit(i)) for i, p in enumerate(later)
+            ]
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
             newest = reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1")
         unchanged = self._scan(table, [first]).join(changes, list(table.key), "left_anti")

@@ -16,7 +16,10 @@ _TASK_COUNTS = (
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append"
 ) -> None:
     """Pass everything that has arrived since the checkpoint to `handle`, batch by batch, and stop.
 
@@ -54,5 +57,7 @@ def drain_into_store(
 
 def drain_updates(aggregates: DataFrame, root: str, table: Table) -> DataFrame:
     """Keep a keyed table equal to a streaming aggregation, writing only the groups that change."""
-    store = drain_into_store(aggregates, root, lambda rows, into: into.append(table, rows), "update")
+    store = drain_into_store(
+        aggregates, root, lambda rows, into: into.append(table, rows), "update"
+    )
     return store.read(table)

@@ -109,7 +109,9 @@ def _join_spans(spans: DataFrame, quiet_days: int) -> DataFrame:
     )
 
 
-def stream_failure_to_treatment(inspections: DataFrame, state: str, within_days: int = 30) -> DataFrame:
+def stream_failure_to_treatment(
+    inspections: DataFrame, state: str, within_days: int = 30
+) -> DataFrame:
     """Keep, for every failure, the first treatment of its site within `within_days`, if any.
 
     Either may arrive first. A batch looks only at stored visits to its own sites in the periods
@@ -134,7 +136,9 @@ def stream_failure_to_treatment(inspections: DataFrame, state: str, within_days:
                 .withColumn("match", best)
             )
             treatments = visits.where(F.col("is_new") & has_outcome("treated"))
-            store.append(FAILURES_AND_TREATMENTS, treatments.unionByName(failures.select(*visits.columns)))
+            store.append(
+                FAILURES_AND_TREATMENTS, treatments.unionByName(failures.select(*visits.columns))
+            )
 
     needed = site_visits(inspections).where(has_outcome("failed", "treated")).select(*SITE, *_VISIT)
     visits = drain_into_store(needed, state, rematch).read(FAILURES_AND_TREATMENTS)

@@ -41,14 +41,32 @@ STRANGE_SITES = [
     (89.9995, 10.0),
 ]
 FEEDS = ["citywide", "citywide", "citywide", "Citywide", "", "a/b %2F+é:*", "_hidden"]
-ID_TAILS = ["", "", "", " ", "~", "Z", "é", "￿", "\U0001f400", "/..", '"']
-DIRT = [None, 0, 7, 10001, 1.5, True, [], {"a": None}, "", " 0 ", "a\0b", "　x\xa0", "03/01/2024"]
+ID_TAILS = ["", "", "", " ", "~", "Z", "é", "\uffff", "\U0001f400", "/..", '"']
+DIRT = [
+    None,
+    0,
+    7,
+    10001,
+    1.5,
+    True,
+    [],
+    {"a": None},
+    "",
+    " 0 ",
+    "a\0b",
+    "\u3000x\xa0",
+    "03/01/2024",
+]
 
 
 def _record(rng: random.Random, record_id: str) -> dict[str, Any]:
-    visited = datetime(2023, 10, 1) + timedelta(days=5 * rng.randrange(40), hours=rng.choice([0, 0, 9]))
+    visited = datetime(2023, 10, 1) + timedelta(
+        days=5 * rng.randrange(40), hours=rng.choice([0, 0, 9])
+    )
     if rng.random() < 0.06:
-        visited = rng.choice([None, datetime(1923, 6, 1), datetime(1969, 12, 31, 23), SKIPPED, REPEATED])
+        visited = rng.choice(
+            [None, datetime(1923, 6, 1), datetime(1969, 12, 31, 23), SKIPPED, REPEATED]
+        )
     block = (40.7 + rng.randrange(14) * 0.000_57, -73.9 + rng.randrange(14) ** 1.3 * 0.000_53)
     site = rng.choices([HOT_SITE, block, rng.choice(STRANGE_SITES)], [33, 52, 15])[0]
 
@@ -60,7 +78,9 @@ def _record(rng: random.Random, record_id: str) -> dict[str, Any]:
         "socrata_id": record_id,
         "inspection_type": rng.choice(["Routine", "Routine", "Révision", "", None]),
         "borough": rng.choice(["Bronx", "Bronx", "Bronx", "Queens", "Queens", "BRONX", "", None]),
-        "zip_code": rng.choice(["10001", "10001", "01002", "10003", "00000", "", "١٢٣٤٥", "10001\n", None]),
+        "zip_code": rng.choice(
+            ["10001", "10001", "01002", "10003", "00000", "", "١٢٣٤٥", "10001\n", None]
+        ),
         "inspection_date": visited,
         "result": rng.choice([*RESULTS, PASSED, PASSED, FAILED, FAILED, "passed", "", None]),
         "approved_date": later(None, -1, 0, 24, 24, rng.uniform(0, 900)),
@@ -83,13 +103,19 @@ def _id(number: int) -> str:
 
 
 def _as_text(value: Any) -> str | None:
-    return value.isoformat() if isinstance(value, datetime) else None if value is None else str(value)
+    return (
+        value.isoformat() if isinstance(value, datetime) else None if value is None else str(value)
+    )
 
 
 def _updates(rng: random.Random) -> list[dict[str, Any]]:
     received = [datetime(2025, 1, 20) + timedelta(days=days) for days in (*range(30), 40, 71, 200)]
     rows = [
-        {"arrival_id": 7 * n - 900, "received_at": rng.choice(received), **_record(rng, _some_id(rng))}
+        {
+            "arrival_id": 7 * n - 900,
+            "received_at": rng.choice(received),
+            **_record(rng, _some_id(rng)),
+        }
         for n in range(450)
     ]
     return rows + rng.choices(rows, k=20) + [rows[5]] * 200
@@ -103,7 +129,9 @@ def _feed_records(rng: random.Random) -> list[dict[str, Any]]:
         record = _record(rng, _id(number))
         texts = {name: _as_text(record[name]) for name in RECORD if name not in SYSTEM_KEYS}
         if rng.random() < 0.1:
-            texts[rng.choice(list(texts))] = rng.choice([each for each in DIRT if isinstance(each, str)])
+            texts[rng.choice(list(texts))] = rng.choice(
+                [each for each in DIRT if isinstance(each, str)]
+            )
         remarks = rng.choice([None, None, '"]},\n{\\ \U0001f400'])
         extras = {"feed": rng.choice(FEEDS), "created_at": rng.choice(instants), "remarks": remarks}
         rows.append(record | texts | extras)
@@ -141,11 +169,39 @@ def _bronze_files(rng: random.Random) -> list[dict[str, Any]]:
         json.dumps([_landed_object(rng) for _ in range(size)], indent=rng.choice([None, 1]))
         for size in (200, *rng.choices(range(1, 25), k=30))
     ]
-    bodies += ["", "", " [ ]\n", "null", '{"error": true}', bodies[1][:-9], bodies[2] + " x", bodies[3]]
+    bodies += [
+        "",
+        "",
+        " [ ]\n",
+        "null",
+        '{"error": true}',
+        bodies[1][:-9],
+        bodies[2] + " x",
+        bodies[3],
+    ]
     rng.shuffle(bodies)
-    names = ["b{}.json"] * 6 + ["_{}.json", ".{}.json", "a b+%41é[{}].json", "10:30_{}.json", "{}.JSON", "{}.json.tmp"]
-    days = [date(2025, 9, 24), date(2025, 9, 25), date(2025, 9, 25), date(2025, 12, 5), date(2025, 12, 6)]
-    landings = [SKIPPED, datetime(2025, 9, 30), datetime(2025, 10, 1), REPEATED, datetime(2026, 1, 1)]
+    names = ["b{}.json"] * 6 + [
+        "_{}.json",
+        ".{}.json",
+        "a b+%41é[{}].json",
+        "10:30_{}.json",
+        "{}.JSON",
+        "{}.json.tmp",
+    ]
+    days = [
+        date(2025, 9, 24),
+        date(2025, 9, 25),
+        date(2025, 9, 25),
+        date(2025, 12, 5),
+        date(2025, 12, 6),
+    ]
+    landings = [
+        SKIPPED,
+        datetime(2025, 9, 30),
+        datetime(2025, 10, 1),
+        REPEATED,
+        datetime(2026, 1, 1),
+    ]
     return [
         {
             "source_file": names[number % len(names)].format(number),

@@ -51,7 +51,12 @@ def inspections(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataF
 def served(record_id: Any, version: int | None = 1, **fields: Any) -> dict[str, Any]:
     """A record as the source serves it, last edited on `day(version)`."""
     updated_at = None if version is None else day(version).isoformat()
-    return {":id": record_id, ":created_at": day(0).isoformat(), ":updated_at": updated_at, **fields}
+    return {
+        ":id": record_id,
+        ":created_at": day(0).isoformat(),
+        ":updated_at": updated_at,
+        **fields,
+    }
 
 
 def batch_files(spark: SparkSession, bodies: Mapping[str, str | list[Any]]) -> DataFrame:
@@ -114,7 +119,9 @@ def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequenc
     for got, wanted in zip(actual, expected):
         if got != wanted:
             assert got == tuple(
-                pytest.approx(value, rel=1e-11, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+                pytest.approx(value, rel=1e-11, abs=1e-9, nan_ok=True)
+                if isinstance(value, float)
+                else value
                 for value in wanted
             )
     assert len(actual) == len(expected)

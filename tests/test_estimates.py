@@ -18,7 +18,9 @@ def rows():
     """More sites than the sketches can hold exactly, a few of them busy and one with a third."""
     rng, made = random.Random(0), []
     for number in range(60_000):
-        site = rng.choices([0, rng.randrange(1, 40) ** 2 // 30, rng.randrange(10**5)], [33, 5, 62])[0]
+        site = rng.choices(
+            [0, rng.randrange(1, 40) ** 2 // 30, rng.randrange(10**5)], [33, 5, 62]
+        )[0]
         visited = day(rng.randrange(-365, 365))
         made.append(
             {
@@ -39,7 +41,12 @@ def silver(spark, rows, tmp_path_factory):
     odd = [
         {"socrata_id": "no values"},
         {"socrata_id": "no site", "borough": "Bronx", "latitude": math.nan, "longitude": 0.0},
-        {"socrata_id": "early", "borough": "Bronx", "inspection_date": day(1), "created_at": day(0)},
+        {
+            "socrata_id": "early",
+            "borough": "Bronx",
+            "inspection_date": day(1),
+            "created_at": day(0),
+        },
     ]
     path = str(tmp_path_factory.mktemp("estimates") / "inspections")
     inspections(spark, rows + odd).repartition(7).write.parquet(path)
@@ -65,7 +72,9 @@ def test_distinct_sites_are_within_five_percent_in_groups_and_totals(rows, silve
 
 def test_every_busy_site_is_reported_and_no_quiet_one(rows, silver):
     visits, located = Counter((row["latitude"], row["longitude"]) for row in rows), len(rows)
-    reported = {(row.latitude, row.longitude): row for row in approx_busiest_sites(silver).collect()}
+    reported = {
+        (row.latitude, row.longitude): row for row in approx_busiest_sites(silver).collect()
+    }
 
     assert {site for site, count in visits.items() if count >= located / 1000} <= reported.keys()
     for site, row in reported.items():
@@ -95,7 +104,10 @@ def test_the_audit_sample_is_even_weighted_and_repeatable(silver):
     for row in sample.collect():
         strata[row.borough, row.result].append(row)
 
-    sizes = {(borough, result): size for borough, result, size in silver.groupBy("borough", "result").count().collect()}
+    sizes = {
+        (borough, result): size
+        for borough, result, size in silver.groupBy("borough", "result").count().collect()
+    }
     assert strata.keys() == sizes.keys()
     for stratum, drawn in strata.items():
         assert len({row.socrata_id for row in drawn}) == len(drawn) == min(50, sizes[stratum])

@@ -13,7 +13,13 @@ from tests.support import FAILED, PASSED, day, files_below, inspections, land, s
 
 
 def visit(borough, result=PASSED, **fields):
-    return {"borough": borough, "zip_code": "10001", "inspection_date": day(0), "result": result, **fields}
+    return {
+        "borough": borough,
+        "zip_code": "10001",
+        "inspection_date": day(0),
+        "result": result,
+        **fields,
+    }
 
 
 def stored(spark, lake, tables=gold.REFRESHED):
@@ -22,7 +28,9 @@ def stored(spark, lake, tables=gold.REFRESHED):
 
 def test_monthly_trends_come_newest_first_after_the_undated(spark):
     visits = [("b", day(0)), ("a", day(-1)), ("a", None), ("B", day(0)), ("a", day(31))]
-    trends = monthly_trends(inspections(spark, [visit(name, inspection_date=on) for name, on in visits]))
+    trends = monthly_trends(
+        inspections(spark, [visit(name, inspection_date=on) for name, on in visits])
+    )
     assert [row[:3] for row in trends.collect()] == [
         (None, None, "a"),
         (2024, 2, "a"),
@@ -49,7 +57,9 @@ def test_a_refresh_keeps_ids_and_vanished_groups(spark, lake):
 
 def test_a_broken_key_refuses_the_whole_refresh_and_says_why(spark, lake):
     undated = inspections(spark, [visit("Bronx", inspection_date=None)])
-    with pytest.raises(gold.ConstraintViolation, match=r"^monthly: 1 rows break NOT NULL \(inspection_year"):
+    with pytest.raises(
+        gold.ConstraintViolation, match=r"^monthly: 1 rows break NOT NULL \(inspection_year"
+    ):
         gold.refresh_gold(undated, lake.gold, drop_undated=False)
     assert stored(spark, lake) == {"borough": [], "monthly": [], "zip": []}
 
@@ -69,7 +79,9 @@ def test_a_failed_write_of_one_table_publishes_none(spark, lake, monkeypatch):
 
 
 @pytest.mark.parametrize("stage, files_left", [("load_silver", 1), ("refresh_gold", 0)])
-def test_the_daily_job_recovers_from_a_failure_in_either_stage(spark, lake, monkeypatch, stage, files_left):
+def test_the_daily_job_recovers_from_a_failure_in_either_stage(
+    spark, lake, monkeypatch, stage, files_left
+):
     def fail(*_):
         raise OSError("storage is unreachable")
 
@@ -84,7 +96,9 @@ def test_the_daily_job_recovers_from_a_failure_in_either_stage(spark, lake, monk
     assert tuples(boroughs, "borough", "total_inspections") == [("Bronx", 1)]
 
 
-def test_end_to_end_from_the_command_line_is_repeatable_and_reports_checks(spark, lake, tmp_path, capsys):
+def test_end_to_end_from_the_command_line_is_repeatable_and_reports_checks(
+    spark, lake, tmp_path, capsys
+):
     def serve(name, borough, visited="2024-01-01"):
         record = {**visit(borough, inspection_date=visited), "feed": "parks", "created_at": day(1)}
         rows = table(spark, FEED_RECORDS, [{"socrata_id": name, **record}])
@@ -105,5 +119,8 @@ def test_end_to_end_from_the_command_line_is_repeatable_and_reports_checks(spark
     serve("c", "BRONX")
     assert cli.main(command) == 1
     assert "accepted_values" in capsys.readouterr().out
-    assert tuples(read_silver(spark, lake.silver), "socrata_id", "borough") == [("a", "Bronx"), ("c", "BRONX")]
+    assert tuples(read_silver(spark, lake.silver), "socrata_id", "borough") == [
+        ("a", "Bronx"),
+        ("c", "BRONX"),
+    ]
     assert Store(spark, lake.gold).read(gold.QUALITY_REPORT).count() == 33

@@ -17,7 +17,10 @@ def places(tmp_path):
 
 
 def source(spark, **created_on):
-    rows = [{"socrata_id": name, "feed": "parks", "created_at": day(n)} for name, n in created_on.items()]
+    rows = [
+        {"socrata_id": name, "feed": "parks", "created_at": day(n)}
+        for name, n in created_on.items()
+    ]
     return table(spark, FEED_RECORDS, rows)
 
 
@@ -37,8 +40,17 @@ def test_pages_are_json_arrays_in_the_folder_of_their_last_record(spark, tmp_pat
     assert path.startswith("feed=parks/raw/year=2024/month=02/day=01/batch_")
     assert path.endswith(".json")
     assert json.loads(body) == [
-        {":id": "b", ":created_at": "2024-01-31T00:00:00.000000Z", ":updated_at": None, "remarks": ' "x"\n'},
-        {":id": "a", ":created_at": "2024-02-01T00:00:00.000000Z", ":updated_at": "9999-12-31T23:59:59.999999Z"},
+        {
+            ":id": "b",
+            ":created_at": "2024-01-31T00:00:00.000000Z",
+            ":updated_at": None,
+            "remarks": ' "x"\n',
+        },
+        {
+            ":id": "a",
+            ":created_at": "2024-02-01T00:00:00.000000Z",
+            ":updated_at": "9999-12-31T23:59:59.999999Z",
+        },
     ]
 
 
@@ -57,7 +69,9 @@ def test_a_stop_before_the_cursors_are_saved_loses_and_repeats_nothing(spark, tm
     records = source(spark, a=1, b=1, c=2)
     land_backlog(records, *places, page_size=2)
     before_restart = files_below(tmp_path / "bronze")
-    status = cursors.cursor_status(read_cursors(spark, places[1]), records.select("feed").distinct())
+    status = cursors.cursor_status(
+        read_cursors(spark, places[1]), records.select("feed").distinct()
+    )
     assert tuples(status, "status") == [("HISTORICAL_RUNNING",)]
 
     ingest(records, *places, page_size=2)
@@ -82,7 +96,12 @@ def test_a_lookback_lands_late_records_without_moving_the_cursor_back(spark, tmp
 
 def test_a_cursor_on_the_edit_time_lands_corrections(spark, tmp_path, places):
     for edited in (5, 6):
-        record = {"socrata_id": "a", "feed": "parks", "created_at": day(1), "updated_at": day(edited)}
+        record = {
+            "socrata_id": "a",
+            "feed": "parks",
+            "created_at": day(1),
+            "updated_at": day(edited),
+        }
         ingest(table(spark, FEED_RECORDS, [record]), *places, cursor_column="updated_at")
     assert landed_ids(tmp_path) == [["a"], ["a"]]
 
@@ -90,6 +109,10 @@ def test_a_cursor_on_the_edit_time_lands_corrections(spark, tmp_path, places):
 def test_many_cursors_select_the_same_backlog_without_the_scan_filter(spark):
     feeds = [f"feed {number}" for number in range(cursors.MAX_PUSHED_CURSORS + 1)]
     positions = [{"feed": feed, "last_created_at": day(1), "last_id": "b"} for feed in feeds]
-    records = [{"feed": feed, "socrata_id": name, "created_at": day(1)} for feed in feeds for name in "abc"]
-    backlog = cursors.after_cursor(table(spark, FEED_RECORDS, records), table(spark, FEED_CURSORS, positions))
+    records = [
+        {"feed": feed, "socrata_id": name, "created_at": day(1)} for feed in feeds for name in "abc"
+    ]
+    backlog = cursors.after_cursor(
+        table(spark, FEED_RECORDS, records), table(spark, FEED_CURSORS, positions)
+    )
     assert tuples(backlog, "socrata_id") == [("c",)] * len(feeds)

@@ -48,19 +48,32 @@ def test_failure_risk_ranks_held_out_visits_and_beats_the_base_rate(city):
     trained_on, share = training.agg(F.count("*"), F.avg(has_outcome("failed").cast("int"))).first()
 
     failures = predicted.label.sum()
-    ranks_above = predicted.probability.rank()[predicted.label == 1].sum() - failures * (failures + 1) / 2
+    ranks_above = predicted.probability.rank()[
+        predicted.label == 1
+    ].sum() - failures * (failures + 1) / 2
     area_under_curve = ranks_above / (failures * (len(predicted) - failures))
     assert len(predicted) == checks.where(F.year("inspection_date") >= CUT.year).count()
     assert area_under_curve >= (0.66 if trained_on >= 50_000 else 0.62)
     assert log_loss(predicted.label, predicted.probability) < log_loss(predicted.label, share)
 
 
-def test_failure_risk_ignores_ids_and_results_of_the_same_time_or_later(spark, awkward_rows, tiny_slices):
-    moment = min(row["inspection_date"] for row in awkward_rows if (row["inspection_date"] or day(-1)) >= day(20))
+def test_failure_risk_ignores_ids_and_results_of_the_same_time_or_later(
+    spark, awkward_rows, tiny_slices
+):
+    moment = min(
+        row["inspection_date"]
+        for row in awkward_rows
+        if (row["inspection_date"] or day(-1)) >= day(20)
+    )
 
     def disguised(row):
-        flips = {PASSED: FAILED, FAILED: PASSED} if (row["inspection_date"] or CUT) >= moment else {}
-        return row | {"socrata_id": row["socrata_id"][::-1], "result": flips.get(row["result"], row["result"])}
+        flips = (
+            {PASSED: FAILED, FAILED: PASSED} if (row["inspection_date"] or CUT) >= moment else {}
+        )
+        return row | {
+            "socrata_id": row["socrata_id"][::-1],
+            "result": flips.get(row["result"], row["result"]),
+        }
 
     plain, changed = (
         dict(tuples(predict_failure(inspections(spark, rows), CUT), "socrata_id", "probability"))
@@ -81,11 +94,15 @@ def test_failure_risk_without_anything_to_learn_from_is_even(spark):
 def test_the_forecast_beats_repeating_last_year_and_ignores_other_years(city):
     forecasts = forecast_zip_failures(city, 2024)
     failures = city.where(has_outcome("failed"))
-    counted = failures.groupBy("zip_code", F.year("inspection_date"), F.month("inspection_date")).count()
+    counted = failures.groupBy(
+        "zip_code", F.year("inspection_date"), F.month("inspection_date")
+    ).count()
     counts = Counter({row[:3]: row[3] for row in counted.collect()})
 
     rows = forecasts.collect()
-    assert all(row.actual == counts[row.zip_code, 2024, row.month] and row.forecast >= 0 for row in rows)
+    assert all(
+        row.actual == counts[row.zip_code, 2024, row.month] and row.forecast >= 0 for row in rows
+    )
     naive_error = sum(abs(counts[row.zip_code, 2023, row.month] - row.actual) for row in rows)
     assert sum(abs(row.forecast - row.actual) for row in rows) < naive_error
 
@@ -97,15 +114,26 @@ def test_the_forecast_beats_repeating_last_year_and_ignores_other_years(city):
 
 def test_neighbourhoods_of_held_out_visits_are_mostly_right(city):
     tested = predict_missing_nta(city, CUT).where("role = 'test'")
-    assert tested.agg(F.avg(F.col("nta").eqNullSafe(F.col("predicted_nta")).cast("int"))).first()[0] >= 0.85
+    assert tested.agg(
+        F.avg(F.col("nta").eqNullSafe(F.col("predicted_nta")).cast("int"))
+    ).first()[0] >= 0.85
 
 
 def test_a_place_never_seen_still_gets_a_neighbourhood_from_training(spark):
     here, far_away = {"latitude": 40.7, "longitude": -73.9}, {"latitude": -5.0, "longitude": 100.0}
-    unlabelled = [far_away | {"nta": ""}, here | {"nta": "Undated"}, {"latitude": math.nan, "longitude": 0.0}]
-    learned = predict_missing_nta(inspections(spark, [*unlabelled, here | {"nta": "North", "inspection_date": day(-1)}]), CUT)
+    unlabelled = [
+        far_away | {"nta": ""},
+        here | {"nta": "Undated"},
+        {"latitude": math.nan, "longitude": 0.0},
+    ]
+    learned = predict_missing_nta(
+        inspections(spark, [*unlabelled, here | {"nta": "North", "inspection_date": day(-1)}]), CUT
+    )
     assert tuples(learned, "role", "predicted_nta") == [("fill", "North"), ("test", "North")]
-    assert tuples(predict_missing_nta(inspections(spark, unlabelled), CUT), "predicted_nta") == [(None,), (None,)]
+    assert tuples(predict_missing_nta(inspections(spark, unlabelled), CUT), "predicted_nta") == [
+        (None,),
+        (None,),
+    ]
 
 
 def test_segments_explain_most_of_the_differences_between_sites(city):
@@ -113,13 +141,19 @@ def test_segments_explain_most_of_the_differences_between_sites(city):
     shares = [name for name in sites if name.endswith("_share")]
     assert set(sites.segment) == set(range(5))
     assert sites.groupby(shares).segment.nunique().max() == 1
-    assert sum(spread(segment[shares]) for _, segment in sites.groupby("segment")) <= 0.3 * spread(sites[shares])
+    assert sum(
+        spread(segment[shares]) for _, segment in sites.groupby("segment")
+    ) <= 0.3 * spread(sites[shares])
 
 
 @pytest.mark.parametrize("mixes", [0, 2, 5, 6])
 def test_every_segment_is_used_if_there_are_enough_different_mixes(spark, mixes):
     rows = [
-        {"latitude": float(site), "longitude": 0.0, "result": FAILED if visit < site % mixes else None}
+        {
+            "latitude": float(site),
+            "longitude": 0.0,
+            "result": FAILED if visit < site % mixes else None,
+        }
         for site in range(3 * mixes)
         for visit in range(6)
     ]
@@ -131,7 +165,9 @@ def test_every_segment_is_used_if_there_are_enough_different_mixes(spark, mixes)
 def test_each_failure_goes_to_the_nearest_of_twenty_compact_zones(city):
     zoned, scale = crew_zones(city).toPandas(), np.array([111.2, 84.3])
     points = zoned[["latitude", "longitude"]] * scale
-    centres = zoned[["zone", "center_latitude", "center_longitude"]].drop_duplicates().set_index("zone") * scale
+    centres = zoned[
+        ["zone", "center_latitude", "center_longitude"]
+    ].drop_duplicates().set_index("zone") * scale
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert sorted(centres.index) == list(range(20))
     assert np.allclose(zoned.distance_km, distances.min(axis=1))
@@ -162,10 +198,16 @@ def test_a_planted_treatment_effect_is_recovered_although_worse_sites_are_treate
         is_bad = site % 2
         is_treated = rng.random() < (0.85 if is_bad else 0.15)
         fails_again = rng.random() < (0.9 if is_bad else 0.4) - 0.25 * is_treated
-        history = {-400: FAILED if is_bad else PASSED, 0: FAILED, 20: FAILED if fails_again else PASSED}
+        history = {
+            -400: FAILED if is_bad else PASSED,
+            0: FAILED,
+            20: FAILED if fails_again else PASSED,
+        }
         history |= {5: BAITED} if is_treated else {}
         place = {"latitude": site / 100, "longitude": 0.0}
-        rows += [place | {"inspection_date": day(on), "result": result} for on, result in history.items()]
+        rows += [
+            place | {"inspection_date": day(on), "result": result} for on, result in history.items()
+        ]
 
     (estimate,) = treatment_effect(inspections(spark, rows)).collect()
     assert estimate.treatment == BAITED

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pestlake.functions.measures import rate
 from pestlake.operators.checks import Expect, check_constraints, run_checks
 from pestlake.operators.merge import upsert_if_newer
-from pestlake.operators.ordered import SlicedWindow, largest, nearest, number_rows, smallest, top_k, total
+from pestlake.operators.ordered import (
+    SlicedWindow,
+    largest,
+    nearest,
+    number_rows,
+    smallest,
+    top_k,
+    total,
+)
 from tests.support import assert_same_rows, day, table, tuples
 
 VERSIONED = {"socrata_id": "string", "updated_at": "timestamp_ntz", "arrival": "int"}
@@ -18,7 +26,9 @@ GROUPED = {"name": "string", "place": "double", "turn": "int", "value": "bigint"
 
 
 def test_rates_round_halves_up_exactly(spark):
-    pairs = spark.range(1, 201).select("id", F.explode(F.sequence(F.lit(0), 2 * F.col("id"))).alias("n"))
+    pairs = spark.range(1, 201).select(
+        "id", F.explode(F.sequence(F.lit(0), 2 * F.col("id"))).alias("n")
+    )
     for whole, part, percent in pairs.withColumn("rate", rate(F.col("n"), F.col("id"))).collect():
         assert percent == (Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
@@ -46,7 +56,10 @@ def test_merge_equals_applying_every_sequence_of_versions_one_at_a_time(spark):
     merged = upsert_if_newer(silver, table(spark, VERSIONED, deliveries * 2), ["arrival"]).collect()
 
     assert sorted((row.socrata_id, row.arrival) for row in merged) == sorted(expected.items())
-    ids, old_ids = {row.socrata_id: row.id for row in merged}, {row["socrata_id"]: row["id"] for row in stored}
+    ids, old_ids = (
+        {row.socrata_id: row.id for row in merged},
+        {row["socrata_id"]: row["id"] for row in stored},
+    )
     assert ids.items() >= old_ids.items()
     assert len(set(ids.values())) == len(ids)
     assert min(ids[key] for key in ids.keys() - old_ids.keys()) > max(old_ids.values())
@@ -92,7 +105,9 @@ def test_sliced_window_equals_walking_each_group(spark, tiny_slices):
 
 
 def test_no_slice_holds_much_of_a_group_that_fills_the_table(spark):
-    rows = spark.range(1_000_000).select(F.lit("citywide").alias("feed"), F.lit(1).alias("instant"), "id")
+    rows = spark.range(1_000_000).select(
+        F.lit("citywide").alias("feed"), F.lit(1).alias("instant"), "id"
+    )
     window = SlicedWindow.fit(rows, ["feed"], ["instant", "id"])
     sliced = window.sliced(rows)
     assert sliced.groupBy(sliced.columns[-1]).count().agg(F.max("count")).first()[0] < 200_000
@@ -102,12 +117,23 @@ def test_no_slice_holds_much_of_a_group_that_fills_the_table(spark):
 def test_top_k_is_taken_across_all_partitions(spark):
     rows = spark.range(1000, numPartitions=13).select("id", (F.col("id") % 3).alias("group"))
     best = top_k(rows, ["group"], [F.desc("id")], 2, "rank")
-    assert tuples(best, "id", "rank") == [(994, 2), (995, 2), (996, 2), (997, 1), (998, 1), (999, 1)]
+    assert tuples(best, "id", "rank") == [
+        (994, 2),
+        (995, 2),
+        (996, 2),
+        (997, 1),
+        (998, 1),
+        (999, 1),
+    ]
 
 
 def test_each_kind_of_check_finds_its_faults(spark):
-    rows = table(spark, {"name": "string"}, [{"name": name} for name in ("a", "a", "a", "X", "", None, None)])
-    report = run_checks(rows, {"name": Expect(not_null=True, unique=True, accepted_values=["a", "x"])})
+    rows = table(
+        spark, {"name": "string"}, [{"name": name} for name in ("a", "a", "a", "X", "", None, None)]
+    )
+    report = run_checks(
+        rows, {"name": Expect(not_null=True, unique=True, accepted_values=["a", "x"])}
+    )
     assert tuples(report, "check_name", "failures", "passed") == [
         ("accepted_values", 2, False),
         ("not_null", 2, False),

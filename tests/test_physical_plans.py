@@ -30,9 +30,13 @@ def test_cursors_reach_the_scan_and_the_page_limit_precedes_the_shuffle(plan_of)
     assert "row_number(), 1000, Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["clean_records", "silver_change_feed", "unresolved_sites", "nearby_failures"])
+@pytest.mark.parametrize(
+    "name", ["clean_records", "silver_change_feed", "unresolved_sites", "nearby_failures"]
+)
 def test_no_python_no_cross_join_and_no_single_partition(plan_of, tiny_slices, name):
-    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))
+    assert not re.search(
+        "Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan_of(name)
+    )
 
 
 def test_filtering_accepted_records_does_not_parse_them_again(plan_of):

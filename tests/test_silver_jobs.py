@@ -11,7 +11,13 @@ from pestlake.analytics.summaries import monthly_trends
 from pestlake.jobs import compaction, silver
 from pestlake.jobs.incremental import MONTHLY, merge_and_restate
 from pestlake.jobs.recovery import replay_quarantine
-from pestlake.jobs.silver import SilverLoad, load_silver, merge_records, processed_files, read_silver
+from pestlake.jobs.silver import (
+    SilverLoad,
+    load_silver,
+    merge_records,
+    processed_files,
+    read_silver,
+)
 from pestlake.schemas import INSPECTION_UPDATES
 from pestlake.sources.bronze import Inbox
 from pestlake.sources.quarantine import read_quarantine
@@ -20,7 +26,12 @@ from tests.support import FAILED, PASSED, batch_files, day, files_below, land, s
 
 
 def load(spark, lake):
-    return tuples(load_silver(spark, lake.inbox, lake.silver, lake.errors), "source_file", "accepted", "errors")
+    return tuples(
+        load_silver(spark, lake.inbox, lake.silver, lake.errors),
+        "source_file",
+        "accepted",
+        "errors",
+    )
 
 
 def test_an_empty_inbox_is_no_error(spark, lake):
@@ -29,13 +40,21 @@ def test_an_empty_inbox_is_no_error(spark, lake):
 
 
 def test_a_load_merges_in_landing_order_and_quarantines_per_file(spark, lake):
-    land(lake.inbox, "z.json", [served("a", result="first"), served(None, extra=1.0), served("b")], at=1)
+    land(
+        lake.inbox,
+        "z.json",
+        [served("a", result="first"), served(None, extra=1.0), served("b")],
+        at=1,
+    )
     land(lake.inbox, "a.json", [served("a", result="tied"), served(" b", 2, result="newer")], at=2)
     land(f"{lake.inbox}/nested", "ignored.json", [served("c")])
     Path(lake.inbox, "binary.json").write_bytes(b'["\xff"]')
 
     assert load(spark, lake) == [("a.json", 2, 0), ("binary.json", 0, 1), ("z.json", 2, 1)]
-    assert tuples(read_silver(spark, lake.silver), "socrata_id", "result") == [("a", "first"), ("b", "newer")]
+    assert tuples(read_silver(spark, lake.silver), "socrata_id", "result") == [
+        ("a", "first"),
+        ("b", "newer"),
+    ]
     errors = files_below(Path(lake.errors))
     assert list(errors) == ["error_binary.json", "error_z.json"]
     (reject,) = json.loads(errors["error_z.json"])
@@ -74,11 +93,19 @@ def test_a_failed_load_changes_neither_silver_nor_the_processed_files(spark, lak
 def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
     mendable = served("a", zip_code=10001, nta="x\0y", inspection_date="03/01/2024")
     land(lake.inbox, "mendable.json", [mendable])
-    land(lake.inbox, "mixed.json", [served("b", zip_code=10001.0), served("c", zip_code=7, borough=7)])
+    land(
+        lake.inbox,
+        "mixed.json",
+        [served("b", zip_code=10001.0), served("c", zip_code=7, borough=7)],
+    )
     load(spark, lake)
 
     judged = replay_quarantine(spark, lake.errors, lake.silver)
-    assert tuples(judged, "recovered", "failed_fields") == [(False, "borough"), (False, "zip_code"), (True, None)]
+    assert tuples(judged, "recovered", "failed_fields") == [
+        (False, "borough"),
+        (False, "zip_code"),
+        (True, None),
+    ]
     recovered = read_silver(spark, lake.silver)
     assert tuples(recovered, "zip_code", "nta", "inspection_date") == [("10001", "xy", day(60))]
     remaining = read_quarantine(spark, lake.errors).orderBy("pos").collect()
@@ -111,7 +138,9 @@ def test_compaction_keeps_every_element_and_a_rerun_replaces_the_day(spark, tmp_
 
 def test_compaction_notices_lost_elements(spark, tmp_path, monkeypatch):
     read_elements = compaction.read_elements
-    monkeypatch.setattr(compaction, "read_elements", lambda *a, **k: read_elements(*a, **k).where("pos > 0"))
+    monkeypatch.setattr(
+        compaction, "read_elements", lambda *a, **k: read_elements(*a, **k).where("pos > 0")
+    )
     with pytest.raises(compaction.CompactionMismatch, match="lacks 1 elements"):
         compaction.compact_bronze(batch_files(spark, {"a.json": [1, 2, 3]}), str(tmp_path))
 
@@ -119,11 +148,16 @@ def test_compaction_notices_lost_elements(spark, tmp_path, monkeypatch):
 def test_the_stored_monthly_summary_follows_every_merge(spark, lake):
     def deliveries(*rows):
         names = ("socrata_id", "updated_at", "inspection_date", "result")
-        records = [{"arrival_id": n, "borough": "Bronx", **dict(zip(names, row))} for n, row in enumerate(rows)]
+        records = [
+            {"arrival_id": n, "borough": "Bronx", **dict(zip(names, row))}
+            for n, row in enumerate(rows)
+        ]
         return table(spark, INSPECTION_UPDATES, records)
 
     def restate(records):
-        restated = tuples(merge_and_restate(records, lake.silver, ["arrival_id"]), "month", "change")
+        restated = tuples(
+            merge_and_restate(records, lake.silver, ["arrival_id"]), "month", "change"
+        )
         stored = Store(spark, lake.silver).read(MONTHLY)
         assert tuples(stored) == tuples(monthly_trends(read_silver(spark, lake.silver)))
         return restated

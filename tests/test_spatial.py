@@ -55,7 +55,9 @@ def blobs(rng, spread_m, count):
 
 def positions(spark, sites, name):
     columns = {"latitude": "double", "longitude": "double"}
-    return table(spark, columns, [dict(zip(columns, site)) for site in sites]).select(F.struct("*").alias(name))
+    return table(spark, columns, [dict(zip(columns, site)) for site in sites]).select(
+        F.struct("*").alias(name)
+    )
 
 
 def smallest_reachable(nodes, adjacent):
@@ -70,7 +72,12 @@ def smallest_reachable(nodes, adjacent):
 
 
 def touching(cells, y, x):
-    return [(y + dy, x + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy or dx) and (y + dy, x + dx) in cells]
+    return [
+        (y + dy, x + dx)
+        for dy in (-1, 0, 1)
+        for dx in (-1, 0, 1)
+        if (dy or dx) and (y + dy, x + dx) in cells
+    ]
 
 
 def test_neighbours_are_found_once_each_across_poles_and_the_date_line(spark):
@@ -84,12 +91,18 @@ def test_the_nearest_is_found_among_few_candidates_in_crowded_cells(spark):
     rng = random.Random(1)
     others = around_the_globe(rng, 600, 12) + blobs(rng, 20, 150)
     sites = around_the_globe(rng, 500, 20) + others[-5:]
-    found = nearest_candidates(positions(spark, sites, "site"), positions(spark, others, "other"), 250, crowd=16)
+    found = nearest_candidates(
+        positions(spark, sites, "site"), positions(spark, others, "other"), 250, crowd=16
+    )
 
     nearest = {site: min(others, key=lambda other: metres(site, other)) for site in sites}
-    expected = {site: metres(site, other) for site, other in nearest.items() if metres(site, other) <= 250}
+    expected = {
+        site: metres(site, other) for site, other in nearest.items() if metres(site, other) <= 250
+    }
     rows = found.groupBy("site").agg(F.min("distance_m"), F.count("*")).collect()
-    assert {tuple(site): distance for site, distance, _ in rows} == pytest.approx(expected, abs=1e-6)
+    assert {tuple(site): distance for site, distance, _ in rows} == pytest.approx(
+        expected, abs=1e-6
+    )
     assert max(candidates for *_, candidates in rows) < 150
 
 
@@ -97,15 +110,23 @@ def test_crowded_cells_are_linked_exactly_when_two_of_their_sites_are_close(spar
     grid, sites = Grid(70), positions(spark, blobs(random.Random(2), 3, 40), "site")
     cell_of = {tuple(site): (y, x) for site, y, x in sites.withColumns(grid.cell("site")).collect()}
     expected = {
-        (cell_of[a], cell_of[b]) for a in cell_of for b in cell_of if cell_of[a] < cell_of[b] and metres(a, b) <= 100
+        (cell_of[a], cell_of[b])
+        for a in cell_of
+        for b in cell_of
+        if cell_of[a] < cell_of[b] and metres(a, b) <= 100
     }
-    assert {(tuple(a), tuple(b)) for a, b in linked_cells(sites, grid, 100, crowd=8).collect()} == expected
+    assert {
+        (tuple(a), tuple(b)) for a, b in linked_cells(sites, grid, 100, crowd=8).collect()
+    } == expected
 
 
 def test_density_clusters_equal_plain_dbscan(spark):
     rng = random.Random(3)
     sites = set(around_the_globe(rng, 450, 70) + blobs(rng, 3, 40))
-    rows = [{"latitude": latitude, "longitude": longitude, "result": FAILED} for latitude, longitude in sites]
+    rows = [
+        {"latitude": latitude, "longitude": longitude, "result": FAILED}
+        for latitude, longitude in sites
+    ]
 
     near = {a: [b for b in sites if metres(a, b) <= 100] for a in sites}
     core = {site for site in sites if len(near[site]) >= 4}
@@ -123,7 +144,10 @@ def test_nearby_failures_are_counted_alike_at_quiet_and_busy_sites(spark, tiny_s
     rng = random.Random(4)
     sites = scatter(rng, (40.7, -73.9), 120, 25)
     visits = [(rng.choice(sites + sites[:2] * 10), day(10 * rng.randrange(12))) for _ in range(300)]
-    rows = [{"latitude": y, "longitude": x, "inspection_date": on, "result": FAILED} for (y, x), on in visits]
+    rows = [
+        {"latitude": y, "longitude": x, "inspection_date": on, "result": FAILED}
+        for (y, x), on in visits
+    ]
 
     expected = []
     for site, on in visits:
@@ -134,12 +158,19 @@ def test_nearby_failures_are_counted_alike_at_quiet_and_busy_sites(spark, tiny_s
         ]
         closest = min((metres(site, other) for other in seen), default=None)
         expected.append((len(seen), len(set(seen)), closest and pytest.approx(closest, abs=1e-6)))
-    assert [row[1:] for row in tuples(nearby_failures(inspections(spark, rows), busy_from=20))] == expected
+    assert [
+        row[1:] for row in tuples(nearby_failures(inspections(spark, rows), busy_from=20))
+    ] == expected
 
 
 def test_components_span_many_tiles(spark):
     rng = random.Random(5)
-    snake = {(y, x) for y in range(-30, 0) for x in range(-40, 40) if y % 3 == 0 or x == (39 if y // 3 % 2 else -40)}
+    snake = {
+        (y, x)
+        for y in range(-30, 0)
+        for x in range(-40, 40)
+        if y % 3 == 0 or x == (39 if y // 3 % 2 else -40)
+    }
     cells = snake | {(rng.randrange(5, 45), rng.randrange(-20, 20)) for _ in range(700)}
     rows = table(spark, CELLS, [{"cell_y": y, "cell_x": x} for y, x in cells])
     rows = rows.withColumn("cell", cell_id(F.col("cell_y"), F.col("cell_x")))
@@ -147,21 +178,32 @@ def test_components_span_many_tiles(spark):
     labelled = connected_components(rows, touching_cells(rows), tile_cells=4).collect()
     named = {row.cell: (row.cell_y, row.cell_x) for row in labelled}
     expected = smallest_reachable(cells, lambda cell: touching(cells, *cell))
-    assert sorted((named[row.cell], named[row.component]) for row in labelled) == sorted(expected.items())
+    assert sorted((named[row.cell], named[row.component]) for row in labelled) == sorted(
+        expected.items()
+    )
     assert len({expected[cell] for cell in snake}) == 1
 
 
 def test_smoothing_in_tiles_equals_sweeping_the_whole_map(spark):
     rng = random.Random(6)
-    cells = {(rng.randrange(-15, 15), rng.randrange(-15, 15)): (rng.randint(1, 3), rng.random()) for _ in range(600)}
+    cells = {
+        (rng.randrange(-15, 15), rng.randrange(-15, 15)): (rng.randint(1, 3), rng.random())
+        for _ in range(600)
+    }
     cells[500, 500] = (1, 0.25)
 
     values = {cell: value for cell, (_, value) in cells.items()}
     for _ in range(6):
-        around = defaultdict(list, {cell: [values[other] for other in touching(cells, *cell)] for cell in cells})
+        around = defaultdict(
+            list, {cell: [values[other] for other in touching(cells, *cell)] for cell in cells}
+        )
         for cell, (weight, value) in cells.items():
             if around[cell]:
-                values[cell] = (weight * value + 10 * sum(around[cell]) / len(around[cell])) / (weight + 10)
-    rows = table(spark, CELLS, [dict(zip(CELLS, (*cell, *content))) for cell, content in cells.items()])
+                values[cell] = (
+                    weight * value + 10 * sum(around[cell]) / len(around[cell])
+                ) / (weight + 10)
+    rows = table(
+        spark, CELLS, [dict(zip(CELLS, (*cell, *content))) for cell, content in cells.items()]
+    )
     smoothed = smooth(rows, pull=10, sweeps=6, tile_cells=8).select("cell_y", "cell_x", "smoothed")
     assert_same_rows(smoothed.collect(), [(*cell, value) for cell, value in values.items()])

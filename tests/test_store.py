@@ -50,7 +50,9 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
 
 
 @pytest.mark.parametrize("first_rows, first_part_is_kept", [(50_000, True), (5, False)])
-def test_merging_parts_keeps_the_newest_rows(spark, tmp_path, monkeypatch, first_rows, first_part_is_kept):
+def test_merging_parts_keeps_the_newest_rows(
+    spark, tmp_path, monkeypatch, first_rows, first_part_is_kept
+):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     store = Store(spark, str(tmp_path))
     store.append(PAIRS, pairs(spark, 0, first_rows, 0))

@@ -41,7 +41,9 @@ def stop_in_batch(monkeypatch):
             if store.notes:
                 raise OSError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(Store, "commit", commit_and_stop)
             job()
 
@@ -49,16 +51,29 @@ def stop_in_batch(monkeypatch):
 
 
 def update(arrival, version, **fields):
-    return {"arrival_id": arrival, "socrata_id": "a", "updated_at": version and day(version), **fields}
+    return {
+        "arrival_id": arrival,
+        "socrata_id": "a",
+        "updated_at": version and day(version),
+        **fields,
+    }
 
 
 def at_site(name, on, result=PASSED):
-    return {"socrata_id": name, "latitude": 40.7, "longitude": -73.9, "inspection_date": day(on), "result": result}
+    return {
+        "socrata_id": name,
+        "latitude": 40.7,
+        "longitude": -73.9,
+        "inspection_date": day(on),
+        "result": result,
+    }
 
 
 def test_the_winner_follows_arrival_order_not_batch_order(deliver, state):
     def winner(*rows):
-        return tuples(versions.stream_latest_versions(deliver(INSPECTION_UPDATES, *rows), state), "arrival_id")
+        return tuples(
+            versions.stream_latest_versions(deliver(INSPECTION_UPDATES, *rows), state), "arrival_id"
+        )
 
     assert winner(update(9, 2), update(8, 2)) == [(8,)]
     assert winner(update(5, None)) == [(5,)]
@@ -72,10 +87,15 @@ def test_a_repeated_batch_passes_each_record_once(deliver, state, stop_in_batch,
     stop_in_batch(lambda: versions.stream_drop_redeliveries(stream, state), committed=committed)
 
     stream = deliver(INSPECTION_UPDATES, update(3, 1, **record), update(4, 1, result=FAILED))
-    assert tuples(versions.stream_drop_redeliveries(stream, state), "result") == [(FAILED,), (PASSED,)]
+    assert tuples(versions.stream_drop_redeliveries(stream, state), "result") == [
+        (FAILED,),
+        (PASSED,),
+    ]
 
 
-def test_hotspots_take_back_a_replaced_record_and_count_no_batch_twice(spark, deliver, state, stop_in_batch):
+def test_hotspots_take_back_a_replaced_record_and_count_no_batch_twice(
+    spark, deliver, state, stop_in_batch
+):
     silver = inspections(spark, [update(0, 1, zip_code="old", borough="Bronx", result=FAILED)])
 
     def hotspots(*rows):
@@ -85,12 +105,16 @@ def test_hotspots_take_back_a_replaced_record_and_count_no_batch_twice(spark, de
     moved = update(7, 2, zip_code="new", borough="Bronx", result=PASSED)
     stop_in_batch(lambda: hotspots(moved), committed=True)
     assert hotspots(moved) == [("new", 1, 0)]
-    assert hotspots(update(6, 2, zip_code="sent first", borough="Bronx", result=FAILED)) == [("sent first", 1, 1)]
+    assert hotspots(update(6, 2, zip_code="sent first", borough="Bronx", result=FAILED)) == [
+        ("sent first", 1, 1)
+    ]
 
 
 def test_a_date_in_the_future_does_not_shut_out_late_visits(deliver, state):
     place = {"zip_code": "10001", "borough": "Bronx"}
-    visits.stream_sliding_zip_scores(deliver(INSPECTIONS, at_site("a", 0) | place, at_site("b", 9000) | place), state)
+    visits.stream_sliding_zip_scores(
+        deliver(INSPECTIONS, at_site("a", 0) | place, at_site("b", 9000) | place), state
+    )
     scores = visits.stream_sliding_zip_scores(deliver(INSPECTIONS, at_site("c", -1) | place), state)
     assert tuples(scores, "window_start", "total_inspections")[:5] == [
         (day(-28), 1),
@@ -106,8 +130,14 @@ def test_a_late_visit_joins_two_campaigns(deliver, state):
         current = visits.stream_site_campaigns(deliver(INSPECTIONS, *rows), state)
         return tuples(current, "first_visit", "last_visit", "visits")
 
-    assert campaigns(at_site("a", 0), at_site("b", 90)) == [(day(0), day(0), 1), (day(90), day(90), 1)]
-    assert campaigns(at_site("c", 45), at_site("d", 135.5)) == [(day(0), day(90), 3), (day(135.5), day(135.5), 1)]
+    assert campaigns(at_site("a", 0), at_site("b", 90)) == [
+        (day(0), day(0), 1),
+        (day(90), day(90), 1),
+    ]
+    assert campaigns(at_site("c", 45), at_site("d", 135.5)) == [
+        (day(0), day(90), 3),
+        (day(135.5), day(135.5), 1),
+    ]
 
 
 def test_failures_and_treatments_match_whichever_arrives_first(deliver, state):
@@ -120,10 +150,17 @@ def test_failures_and_treatments_match_whichever_arrives_first(deliver, state):
     assert matches(at_site("at once", 0, BAITED)) == [("new", "at once"), ("old", "at once")]
 
 
-def test_landing_repeats_nothing_after_a_stop_and_keeps_late_records(spark, lake, deliver, state, stop_in_batch):
+def test_landing_repeats_nothing_after_a_stop_and_keeps_late_records(
+    spark, lake, deliver, state, stop_in_batch
+):
     def run(**created_on):
-        rows = [{"socrata_id": name, "feed": "parks", "created_at": day(n)} for name, n in created_on.items()]
-        landing.stream_feed_to_bronze(deliver(FEED_RECORDS, *rows), lake.bronze, lake.cursors, state, page_size=2)
+        rows = [
+            {"socrata_id": name, "feed": "parks", "created_at": day(n)}
+            for name, n in created_on.items()
+        ]
+        landing.stream_feed_to_bronze(
+            deliver(FEED_RECORDS, *rows), lake.bronze, lake.cursors, state, page_size=2
+        )
 
     stop_in_batch(lambda: run(a=5, b=5, c=5), committed=False)
     assert read_cursors(spark, lake.cursors).isEmpty()
@@ -131,7 +168,13 @@ def test_landing_repeats_nothing_after_a_stop_and_keeps_late_records(spark, lake
     run(late=1)
 
     landed = FeedTree(lake.bronze).records(spark, {"socrata_id": "string"})
-    assert tuples(landed, "socrata_id", "pos") == [("a", 0), ("b", 1), ("c", 0), ("d", 0), ("late", 0)]
+    assert tuples(landed, "socrata_id", "pos") == [
+        ("a", 0),
+        ("b", 1),
+        ("c", 0),
+        ("d", 0),
+        ("late", 0),
+    ]
     assert tuples(read_cursors(spark, lake.cursors), "last_id", "status") == [("d", "COMPLETE")]
 
 
@@ -145,6 +188,12 @@ def test_the_stream_and_the_batch_load_share_their_record_of_files(spark, lake):
     land(lake.inbox, "10:30 a+b.json", [served("a", 2), served("b")])
 
     assert run() == run()
-    assert tuples(read_silver(spark, lake.silver), "socrata_id", "updated_at") == [("a", day(2)), ("b", day(1))]
+    assert tuples(read_silver(spark, lake.silver), "socrata_id", "updated_at") == [
+        ("a", day(2)),
+        ("b", day(1)),
+    ]
     files = processed_files(spark, lake.silver)
-    assert tuples(files, "source_file", "current_rows") == [("10:30 a+b.json", 2), ("batch.json", 0)]
+    assert tuples(files, "source_file", "current_rows") == [
+        ("10:30 a+b.json", 2),
+        ("batch.json", 0),
+    ]

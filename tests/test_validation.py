@@ -1,4 +1,4 @@
-"""Reading, validating and cleaning landed JSON. All malformed input here is made up for the tests."""
+"""Reading, validating and cleaning landed JSON. The malformed input is made up for the tests."""
 
 import json
 import math
@@ -78,7 +78,21 @@ COORDINATES = [
     ("-nan", math.nan),
     *[
         (value, None)
-        for value in ("0", "-0.0", 0, "1e-11", "", "n/a", "1d", "0x1p3", "40,5", "1__0", "_1", False, {})
+        for value in (
+            "0",
+            "-0.0",
+            0,
+            "1e-11",
+            "",
+            "n/a",
+            "1d",
+            "0x1p3",
+            "40,5",
+            "1__0",
+            "_1",
+            False,
+            {},
+        )
     ],
 ]
 
@@ -101,7 +115,14 @@ def test_coordinates_are_cleaned_and_never_rejected(spark):
 
 
 def test_text_is_stripped_and_the_placeholder_zip_is_nulled(spark):
-    cases = {"0": None, "　 0\n": None, 0: None, "00000": "00000", " \x85": "", "\x1fa b ": "\x1fa b"}
+    cases = {
+        "0": None,
+        "\u3000 0\n": None,
+        0: None,
+        "00000": "00000",
+        " \x85": "",
+        "\x1fa b ": "\x1fa b",
+    }
     rows = judge(spark, [served(" a\t", zip_code=value) for value in cases])
     assert [row.zip_code for row in rows] == list(cases.values())
     assert {(row.socrata_id, row.error_type) for row in rows} == {("a", None)}
@@ -135,30 +156,64 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
 
 
 def test_anything_but_one_strict_json_array_is_unreadable(spark):
-    bodies = ["", " ", "{}", "null", '"[1]"', "[1", "[1,]", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[NaN]"]
+    bodies = [
+        "",
+        " ",
+        "{}",
+        "null",
+        '"[1]"',
+        "[1",
+        "[1,]",
+        "[1] x",
+        "[1][2]",
+        "[1],[2]",
+        "[1]]",
+        "[NaN]",
+    ]
     bodies += ["['a']", "[01]", '["a\tb"]', "\ufeff[1]", "[1] // note"]
     files = batch_files(spark, {f"{number:02d}.json": body for number, body in enumerate(bodies)})
     rows = read_json_batches(files).orderBy("source_file").collect()
-    assert [(row.pos, row.kind, row.raw) for row in rows] == [(-1, "unreadable", body) for body in bodies]
+    assert [(row.pos, row.kind, row.raw) for row in rows] == [
+        (-1, "unreadable", body) for body in bodies
+    ]
     assert set(tuples(count_elements(files), "elements")) == {(None,)}
 
 
 def test_elements_keep_their_exact_text(spark):
-    elements = ['{"b": 1.0, "a": [{"c": "]},\\"\\\\"}], "n": null}', "1e400", '"\\ud800"', "null", "[ ]", "9" * 50]
+    elements = [
+        '{"b": 1.0, "a": [{"c": "]},\\"\\\\"}], "n": null}',
+        "1e400",
+        '"\\ud800"',
+        "null",
+        "[ ]",
+        "9" * 50,
+    ]
     files = batch_files(spark, {"a.json": "\r\n[ " + " ,\n\t".join(elements) + " ]\n"})
     rows = read_json_batches(files).orderBy("pos").collect()
     assert [row.raw for row in rows] == elements
     assert [(row.kind, row.n_keys) for row in rows] == [("object", 3)] + [("other", None)] * 5
 
 
-@pytest.mark.parametrize("element", ["[" * 40 + "]" * 40, json.dumps({"remarks": '\\"\n' * 200_000})], ids=len)
+@pytest.mark.parametrize(
+    "element", ["[" * 40 + "]" * 40, json.dumps({"remarks": '\\"\n' * 200_000})], ids=len
+)
 def test_very_deep_and_very_long_elements_survive(spark, element):
-    rows = read_json_batches(batch_files(spark, {"a.json": f"[1,{element},2]"})).orderBy("pos").collect()
+    rows = (
+        read_json_batches(batch_files(spark, {"a.json": f"[1,{element},2]"}))
+        .orderBy("pos")
+        .collect()
+    )
     assert [json.loads(row.raw) for row in rows] == [1, json.loads(element), 2]
 
 
 def test_metrics_cover_empty_arrays_but_not_other_file_names(spark):
-    files = {"a.json": [served("a")] * 31 + [1], "b.json": [], "c.json": "", "d.JSON": [1], "e.json.tmp": [1]}
+    files = {
+        "a.json": [served("a")] * 31 + [1],
+        "b.json": [],
+        "c.json": "",
+        "d.JSON": [1],
+        "e.json.tmp": [1],
+    }
     metrics = load_metrics(validate_records(read_elements(batch_files(spark, files))))
     rows = tuples(metrics, "source_file", "accepted", "errors", "error_rate")
     assert [(*row[:3], str(row[3])) for row in rows] == [
