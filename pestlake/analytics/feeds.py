@@ -30,7 +30,6 @@ def feed_backlog(records: DataFrame, cursors: DataFrame) -> DataFrame:
         "last_id",
         F.zeroifnull("fetched").alias("waiting"),
         F.zeroifnull(behind).alias("hours_behind"),
-        F.isnull("fetched").alias("gone_from_source"),
     )
 
 

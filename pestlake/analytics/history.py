@@ -124,7 +124,7 @@ def borough_summary_as_of(
         stored.select(*fields),
         received.select(*fields, ARRIVAL, "as_of"),
         [ARRIVAL],
-        within=["as_of"]
+        within=["as_of"],
     )
     counts = (
         bucket_counts(stored, ["borough"])

@@ -99,7 +99,7 @@ def failure_episodes(inspections: DataFrame) -> DataFrame:
         "days_open",
         "visits",
         "failures",
-        "treatments"
+        "treatments",
     )
 
 

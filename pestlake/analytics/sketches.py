@@ -35,9 +35,9 @@ def approx_distinct_sites(inspections: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name)
 
-    return sketches.cube("borough", "year").agg(
-        F.sum(TOTAL).alias(TOTAL), estimate("sites"), estimate("failed_sites")
-    )
+    merged = (F.zeroifnull(F.sum(TOTAL)).alias(TOTAL), estimate("sites"), estimate("failed_sites"))
+    parts = sketches.groupingSets([["borough", "year"], ["borough"], ["year"]], "borough", "year")
+    return parts.agg(*merged).unionByName(sketches.agg(*merged), allowMissingColumns=True)
 
 
 def approx_busiest_sites(inspections: DataFrame, one_in: int = 1000) -> DataFrame:

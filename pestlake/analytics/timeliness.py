@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pestlake.functions.measures import rate
 from pestlake.functions.times import hours_between, seconds_between
-from pestlake.operators.ordered import SlicedWindow, total
+from pestlake.operators.percentiles import exact_percentiles, value_bin
 from pestlake.operators.rollup import TOTAL, with_month
+from pestlake.runtime import Scratch
 
 # The estimated percentiles are off by at most 1 / QUANTILE_ACCURACY of a group's rows in rank.
 QUANTILE_ACCURACY = 2_000
@@ -17,33 +18,35 @@ QUANTILE_ACCURACY = 2_000
 def approval_lag(inspections: DataFrame) -> DataFrame:
     """Hours from visit to approval per borough and inspection type: mean, exact median and p90.
 
-    Spark's exact percentile holds a whole group in one task's memory. Here the lags are counted by
-    value, and running totals over a sliced window find the values at the wanted ranks.
+    Lags that are `negative`, or `unknown` for want of a date, are counted but not `measured`.
     """
-    group, lag, size = ["borough", "inspection_type"], F.col("lag"), F.col("count")
     waited = seconds_between(F.col("inspection_date"), F.col("approved_date"))
-    lags = inspections.select(*group, waited.alias("lag"))
-    measured = F.when(lag >= 0, size)
-    ranked = SlicedWindow.fit(lags, group, ["lag"]).add(
-        lags.groupBy(*group, "lag").count(),
-        shorter=total(measured, "before"),
-        all_measured=total(measured, "all"),
+    group = F.struct("borough", "inspection_type").alias("group")
+    lag, size = F.col("value"), F.col("count")
+    lags = inspections.withColumn("value", waited)
+    bins = Scratch(inspections.sparkSession).save(
+        lags.groupBy("borough", "inspection_type", value_bin(), (lag >= 0).alias("is_measured"))
+        .agg(F.count("*").alias("count"), F.sum(lag).alias("seconds"))
+        .select(group, "bin", "is_measured", "count", "seconds")
     )
+    percentiles = exact_percentiles(lags.select(group, lag), bins, {"median": 50, "p90": 90})
 
-    def hours(seconds: Column) -> Column:
-        return seconds.cast("double") / 3600
+    is_measured = F.col("is_measured")
+    kinds = {"measured": is_measured, "negative": ~is_measured, "unknown": is_measured.isNull()}
+    totals = bins.groupBy("group").agg(
+        *[F.sum(F.when(test, size).otherwise(0)).alias(name) for name, test in kinds.items()],
+        F.sum(F.when(is_measured, F.col("seconds"))).alias("seconds"),
+    )
 
-    def percentile(percent: int) -> Column:
-        reached = 100 * (F.col("shorter") + measured) >= percent * F.col("all_measured")
-        return F.min(F.when(reached, hours(lag)))
+    def hours(name: str) -> Column:
+        return F.col(name).cast("double") / 3600
 
-    return ranked.groupBy(*group).agg(
-        F.zeroifnull(F.sum(measured)).alias("measured"),
-        F.sum(F.when(lag < 0, size).otherwise(0)).alias("negative"),
-        F.sum(F.when(lag.isNull(), size).otherwise(0)).alias("unknown"),
-        (hours(F.sum(lag * measured)) / F.sum(measured)).alias("mean_hours"),
-        percentile(50).alias("median_hours"),
-        percentile(90).alias("p90_hours"),
+    return totals.join(percentiles, "group", "left").select(
+        "group.*",
+        *kinds,
+        (hours("seconds") / F.col("measured")).alias("mean_hours"),
+        hours("median").alias("median_hours"),
+        hours("p90").alias("p90_hours"),
     )
 
 

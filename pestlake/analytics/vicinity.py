@@ -26,23 +26,35 @@ def _as_others(sites: DataFrame) -> DataFrame:
 def fill_missing_zip(inspections: DataFrame, radius_m: float = 250) -> DataFrame:
     """For each located row without a ZIP code, the nearest real one within reach.
 
-    Among equally near rows the smallest code wins. The search runs between distinct sites.
+    Among equally near codes the smallest wins. The search runs between distinct sites, and only
+    for those that have no code from another visit.
     """
-    located = inspections.where(is_located())
-    lacking = located.where("zip_code IS NULL").select(KEY, _position("site"))
-    donors = (
-        located.where(is_real_zip(F.col("zip_code")))
-        .groupBy(*SITE)
-        .agg(F.min(F.col("zip_code").cast("int")).alias("code"))
-        .select(_position("other"), "code")
+    scratch, located = Scratch(inspections.sparkSession), inspections.where(is_located())
+    zip_code = F.col("zip_code")
+    sites = scratch.save(
+        located.groupBy(*SITE)
+        .agg(
+            F.min(F.when(is_real_zip(zip_code), zip_code.try_cast("int"))).alias("code"),
+            F.some(zip_code.isNull()).alias("asks"),
+        )
+        .select(_position("site"), "code", "asks")
+    )
+    coded = sites.where("code IS NOT NULL")
+    offers = nearest_candidates(
+        sites.where("asks AND code IS NULL").select("site"),
+        _as_others(coded).drop("asks"),
+        radius_m,
     )
-    candidates = nearest_candidates(lacking.select("site").distinct(), donors, radius_m)
-    nearest = candidates.groupBy("site").agg(F.min(F.struct("distance_m", "code")).alias("donor"))
-    return lacking.join(Scratch(inspections.sparkSession).save(nearest), "site", "left").select(
-        KEY,
-        F.lpad(F.col("donor.code").cast("string"), 5, "0").alias("filled_zip_code"),
-        "donor.distance_m"
+    own = coded.where("asks").select("site", F.lit(0.0).alias("distance_m"), "code")
+    nearest = scratch.save(
+        offers.select(*own.columns)
+        .union(own)
+        .groupBy("site.latitude", "site.longitude")
+        .agg(F.min(F.struct("distance_m", "code")).alias("donor"))
     )
+    filled = F.lpad(F.col("donor.code").cast("string"), 5, "0").alias("filled_zip_code")
+    lacking = located.where(zip_code.isNull())
+    return lacking.join(nearest, list(SITE), "left").select(KEY, filled, "donor.distance_m")
 
 
 def nearby_failures(
@@ -69,18 +81,19 @@ def nearby_failures(
     else:
         at_quiet, at_busy = (earlier.join(busy, "other", how) for how in ("left_anti", "left_semi"))
         asking = scratch.save(
-            neighbours(failures, busy, radius_m).where("site != other").drop("site")
+            neighbours(failures, busy, radius_m)
+            .where("site != other")
+            .select(KEY, VISITED, "other.*", "distance_m")
         )
         seen = _seen_at_quiet_sites(failures, at_quiet, radius_m, within_days).union(
             _seen_at_busy_sites(asking, at_busy, within_days)
         )
     return (
-        seen.where("recent > 0")
-        .unionByName(failures.select(KEY), allowMissingColumns=True)
+        seen.unionByName(failures.select(KEY), allowMissingColumns=True)
         .groupBy(KEY)
         .agg(
             F.zeroifnull(F.sum("recent")).alias("nearby_failures"),
-            F.count("recent").alias("nearby_sites"),
+            F.count_if("is_latest").alias("nearby_sites"),
             F.min("distance_m").alias("nearest_m"),
         )
     )
@@ -89,20 +102,25 @@ def nearby_failures(
 def _seen_at_quiet_sites(
     failures: DataFrame, earlier: DataFrame, radius_m: float, within_days: int
 ) -> DataFrame:
-    """Per failure and nearby site, the site's `recent` failures. Time is part of the join key."""
-    visited = F.col(VISITED)
+    """Per failure, rows that add up to its `recent` neighbours. One of each site `is_latest`.
+
+    Time is part of the join key, so a site is met only in the periods in which it counts.
+    """
+    visited, time = F.col(VISITED), F.col("time")
     period = period_number(visited, within_days)
     times = (
         earlier.withColumn("period", F.explode(F.array(period, period + 1)))
-        .groupBy("other", "period")
-        .agg(F.collect_list(VISITED).alias("times"))
-    )
-    recent = F.filter(
-        "times", lambda time: (time < visited) & (time >= visited - days(within_days))
+        .groupBy("other.latitude", "other.longitude", "period")
+        .agg(F.sort_array(F.collect_list(VISITED)).alias("times"))
+        .select(_position("other"), "period", "times")
     )
-    pairs = neighbours(failures.withColumn("period", period), times, radius_m, on=["period"])
-    return pairs.where("site != other").select(
-        KEY, "distance_m", F.array_size(recent).alias("recent")
+    is_latest = F.coalesce(F.get("times", F.col("index") + 1), visited) >= visited
+    return (
+        neighbours(failures.withColumn("period", period), times, radius_m, on=["period"])
+        .where("site != other")
+        .select("*", F.posexplode_outer("times").alias("index", "time"))
+        .where((time < visited) & (time >= visited - days(within_days)))
+        .select(KEY, "distance_m", F.lit(1).alias("recent"), is_latest.alias("is_latest"))
     )
 
 
@@ -117,16 +135,17 @@ def _seen_at_busy_sites(asking: DataFrame, earlier: DataFrame, within_days: int)
         for time, step in ((visited, 1), (visited + days(within_days), -1))
     ]
     steps = (
-        earlier.select("other", F.inline(F.array(*moves)))
-        .groupBy("other", VISITED)
+        earlier.select("other.*", F.inline(F.array(*moves)))
+        .groupBy(*SITE, VISITED)
         .agg(F.sum("step").alias("step"))
     )
     timeline = asking.unionByName(steps, allowMissingColumns=True).withColumn(
         "is_step", F.isnull(KEY)
     )
-    window = SlicedWindow.fit(timeline, ["other"], [VISITED, "is_step", KEY])
+    window = SlicedWindow.fit(timeline, SITE, [VISITED, "is_step", KEY])
     counted = window.add(timeline, recent=total(F.col("step"), "before"))
-    return counted.where("NOT is_step").select(KEY, "distance_m", "recent")
+    answers = counted.where("NOT is_step AND recent > 0")
+    return answers.select(KEY, "distance_m", "recent", F.lit(True).alias("is_latest"))
 
 
 def failure_density_clusters(
@@ -155,9 +174,7 @@ def failure_density_clusters(
     fringe = scratch.save(reach.where(F.col("count") < min_sites).select("site"))
     core = sites.join(fringe, "site", "left_anti")
 
-    links = linked_cells(core, grid, radius_m).select(
-        *[cell_id(F.col(end)["y"], F.col(end)["x"]).alias(end) for end in ("a", "b")]
-    )
+    links = linked_cells(core, grid, radius_m)
     placed = core.withColumn("cell", cell_id(*grid.cell("site").values()))
     cells = scratch.save(
         connected_components(placed.groupBy("cell").agg(F.min("site").alias("first")), links)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.jobs import compaction, gold, recovery
-from pestlake.jobs.ingest import ingest
-from pestlake.jobs.lake import Lake, run_daily, run_end_to_end
-from pestlake.jobs.silver import load_silver, read_silver
+from pestlake.jobs.ingest import ingest, seed_cursors
+from pestlake.jobs.lake import Lake, create_tables, run_daily, run_end_to_end
+from pestlake.jobs.silver import create_silver, load_silver, read_silver, silver_key_audit
 from pestlake.operators.cursors import PAGE_SIZE
 from pestlake.plans.catalog import all_plans
 from pestlake.runtime import build_session
@@ -42,6 +42,19 @@ def _print_checks(report: gold.QualityReport) -> int:
     return 1
 
 
+def _init(spark: SparkSession, args: Arguments) -> int:
+    """Create the missing tables, starting from existing silver rows or cursors if given."""
+    if args.inspections:
+        audit = silver_key_audit(spark.read.parquet(args.inspections))
+        if _print_checks(gold.QualityReport(audit)):
+            return 1
+        create_silver(spark, args.lake.silver, args.inspections)
+    if args.cursors:
+        seed_cursors(spark, args.lake.cursors, args.cursors)
+    create_tables(spark, args.lake)
+    return 0
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land each feed's backlog in bronze and advance its cursor."""
     cursors = ingest(
@@ -122,6 +135,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 _OPTIONS = {
     "--lake": {"required": True, "type": Lake.under, "help": "root folder of all layers"},
     "--source": {"required": True, "help": "Parquet table of the source's records"},
+    "--inspections": {"help": "Parquet table to adopt as silver, in place"},
+    "--cursors": {"help": "Parquet table of cursors to start from"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "records per file"},
     "--lookback-days": {"type": int, "default": 0, "help": "days before each cursor to land again"},
     "--cursor-column": {"choices": ["created_at", "updated_at"], "default": "created_at"},
@@ -136,6 +151,7 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "init": (_init, ["--lake", "--inspections", "--cursors"]),
     "ingest": (
         _ingest,
         ["--lake", "--source", "--page-size", "--lookback-days", "--cursor-column"],

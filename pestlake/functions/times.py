@@ -29,7 +29,7 @@ def days(count: int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from `start` to `end`, as a decimal that sums without rounding error."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).cast("decimal(18,6)")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -5,7 +5,7 @@ replaces the tables outright. The two keep separate tables and can share a locat
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -21,7 +21,7 @@ from pestlake.analytics.summaries import (
     all_summaries,
 )
 from pestlake.functions.times import instant
-from pestlake.jobs.silver import read_silver
+from pestlake.jobs.silver import SILVER
 from pestlake.operators.checks import Expect, check_constraints, run_checks
 from pestlake.operators.merge import upsert_summary
 from pestlake.runtime import Scratch, concurrently
@@ -154,14 +154,15 @@ def refresh_gold(
     return audits
 
 
-def rebuild_gold(spark: SparkSession, silver: str, gold: str) -> None:
-    """Replace the three tables with summaries of the table 'inspections' at the silver location.
+def rebuild_gold(spark: SparkSession, silver: str, gold: str, source: str = SILVER.name) -> None:
+    """Replace the three tables with summaries of the table named `source` at the silver location.
 
-    Undated visits form monthly groups with a null year and month.
+    A source that has not been written yet reads as empty. Undated visits form monthly groups with
+    a null year and month.
     """
     store = Store(spark, gold)
     with Scratch(spark) as scratch:
-        fresh = all_summaries(read_silver(spark, silver), scratch)
+        fresh = all_summaries(Store(spark, silver).read(replace(SILVER, name=source)), scratch)
         _publish(store, REBUILT, fresh.get)
 
 

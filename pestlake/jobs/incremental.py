@@ -26,7 +26,7 @@ from pestlake.sources.store import Store, Table
 MONTHLY = Table("monthly_trends", BY_MONTH.columns)
 RESTATED = Table(
     "restated_months",
-    {**BY_MONTH.key, "change": "string", "old_total": "bigint", **BY_MONTH.measures}
+    {**BY_MONTH.key, "change": "string", "old_total": "bigint", **BY_MONTH.measures},
 )
 
 # The silver parts that the stored summary describes.

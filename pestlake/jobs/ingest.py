@@ -1,7 +1,7 @@
 """Source to bronze: land everything after each feed's cursor, and only then move the cursors.
 
-A run that stops in between has moved nothing. The next run plans the same pages and writes them
-over their own files, so no record is lost.
+A run that stops in between has moved nothing. The next run cuts the same pages and writes them over
+their own files, so no record is lost or landed twice, even if the source has grown meanwhile.
 """
 
 from dataclasses import dataclass
@@ -10,25 +10,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestlake.operators.cursors import PAGE_SIZE, advance_cursors, after_cursor, paginate
+from pestlake.operators.cursors import (
+    PAGE_SIZE,
+    advance_cursors,
+    after_cursor,
+    cursor_position,
+    skip_fetched,
+)
 from pestlake.schemas import FEED_CURSORS
-from pestlake.sources.bronze import to_source_json, write_bronze
+from pestlake.sources.bronze import write_bronze
 from pestlake.sources.store import Store, Table
 
-POSITION = "struct<time: timestamp_ntz, id: string>"
+_POSITION = "struct<time: timestamp_ntz, id: string>"
 
-# Beside each cursor stands what the latest run found; LANDED lists the files that run wrote.
+# Beside each cursor stands what the latest run found, and LANDED lists the files that it wrote.
 CURSORS = Table("cursors", {**FEED_CURSORS, "previous_status": "string", "fetched": "bigint"})
 LANDED = Table(
-    "landed", {"feed": "string", "path": "string", "records": "bigint", "last": POSITION}
+    "landed", {"feed": "string", "path": "string", "records": "bigint", "last": _POSITION}
 )
+# Where each feed ended at every attempt since the cursors were last saved.
+ATTEMPTS = Table("attempts", {"feed": "string", "end": _POSITION})
 
 
 def seed_cursors(spark: SparkSession, cursor_table: str, existing: str) -> None:
     """Start a cursor table from existing Parquet data, unless it has been started already."""
     store = Store(spark, cursor_table)
-    store.create(CURSORS, existing)
-    store.commit()
+    if store.create(CURSORS, existing):
+        store.commit()
 
 
 def read_cursors(spark: SparkSession, cursor_table: str) -> DataFrame:
@@ -56,14 +64,13 @@ class LandedBacklog:
     """A run whose pages are in bronze and whose cursors are not yet saved."""
 
     store: Store
-    source: DataFrame
-    files: DataFrame
 
     def save_cursors(self, now: datetime | None = None) -> DataFrame:
         """Move the cursors to the end of the files written, whatever the source holds by now."""
-        feeds = self.source.select("feed").distinct()
-        drained = landed_extent(self.files.unionByName(feeds, allowMissingColumns=True))
-        return save_cursors(self.store, drained, now)
+        feeds = self.store.read(ATTEMPTS).select("feed")
+        files = self.store.read(LANDED).unionByName(feeds, allowMissingColumns=True)
+        self.store.truncate(ATTEMPTS)
+        return save_cursors(self.store, landed_extent(files), now)
 
 
 def land_backlog(
@@ -77,12 +84,21 @@ def land_backlog(
 ) -> LandedBacklog:
     """The first half of `ingest`: write the pages and leave the cursors as they are."""
     store = Store(source.sparkSession, cursor_table)
-    backlog = after_cursor(
-        source, store.read(CURSORS), cursor_column=cursor_column, lookback_days=lookback_days
-    )
-    paged = paginate(to_source_json(backlog, cursor_column), page_size, cursor_column=cursor_column)
-    files = store.replace(LANDED, write_bronze(paged, bronze, cursor_column))
-    return LandedBacklog(store, source, files)
+    cursors, position, group = store.read(CURSORS), cursor_position(cursor_column), ["feed"]
+    backlog = after_cursor(source, cursors, cursor_column, lookback_days)
+    if store.parts(ATTEMPTS):
+        # A page must end where a stopped run's last page did, or that file would stay as a double.
+        ends = store.read(ATTEMPTS).groupBy("feed").agg(F.collect_set("end").alias("_attempt"))
+        attempt = F.array_size(F.filter("_attempt", lambda end: end < position))
+        backlog = backlog.join(ends, "feed", "left").withColumn("_attempt", attempt)
+        group.append("_attempt")
+
+    recent = skip_fetched(source, cursors, cursor_column, lookback_days)
+    store.append(ATTEMPTS, recent.groupBy("feed").agg(F.max(position).alias("end")))
+    store.commit()
+    files = write_bronze(backlog, bronze, page_size, cursor_column=cursor_column, group=group)
+    store.replace(LANDED, files)
+    return LandedBacklog(store)
 
 
 def ingest(
@@ -107,6 +123,6 @@ def ingest(
         cursor_table,
         page_size,
         lookback_days=lookback_days,
-        cursor_column=cursor_column
+        cursor_column=cursor_column,
     )
     return landed.save_cursors(now)

@@ -1,15 +1,24 @@
 """The jobs that span layers, over one root folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pestlake.jobs.gold import QualityReport, check_gold, rebuild_gold, refresh_gold
-from pestlake.jobs.ingest import ingest
-from pestlake.jobs.silver import create_silver, load_silver, read_silver
+from pestlake.jobs.gold import (
+    REBUILT,
+    REFRESHED,
+    QualityReport,
+    check_gold,
+    rebuild_gold,
+    refresh_gold,
+)
+from pestlake.jobs.ingest import CURSORS, ingest
+from pestlake.jobs.silver import SILVER, load_silver, read_silver
 from pestlake.operators.cursors import PAGE_SIZE
 from pestlake.sources.bronze import FeedTree, Inbox
+from pestlake.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -24,9 +33,22 @@ class Lake:
     gold: str
 
     @classmethod
-    def under(cls, root: str) -> "Lake":
+    def under(cls, root: str) -> Self:
         """The usual layout: one subfolder of `root` for each."""
-        return cls(**{name: f"{root.rstrip('/')}/{name}" for name in cls.__dataclass_fields__})
+        return cls(*[f"{root.rstrip('/')}/{layer.name}" for layer in fields(cls)])
+
+
+def create_tables(spark: SparkSession, lake: Lake) -> None:
+    """Create the cursor, silver and gold tables that are missing. Existing ones stay."""
+    declared = {
+        lake.cursors: [CURSORS],
+        lake.silver: [SILVER],
+        lake.gold: [*REFRESHED.values(), *REBUILT.values()],
+    }
+    for location, tables in declared.items():
+        store = Store(spark, location)
+        if [table for table in tables if store.create(table)]:
+            store.commit()
 
 
 def run_daily(
@@ -52,7 +74,7 @@ def run_end_to_end(source: DataFrame, lake: Lake, page_size: int = PAGE_SIZE) ->
     one, which handles only what is new in the source.
     """
     spark = source.sparkSession
-    create_silver(spark, lake.silver)
+    create_tables(spark, lake)
     ingest(source, lake.bronze, lake.cursors, page_size)
     load_silver(spark, FeedTree(lake.bronze), lake.silver, lake.errors)
     rebuild_gold(spark, lake.silver, lake.gold)

@@ -54,8 +54,7 @@ def create_silver(spark: SparkSession, silver: str, existing: str | None = None)
     That data must pass `silver_key_audit` and stay where it is. It is never written to.
     """
     store = Store(spark, silver)
-    if not store.has(SILVER):
-        store.create(SILVER, existing)
+    if store.create(SILVER, existing):
         store.commit()
 
 

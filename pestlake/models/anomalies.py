@@ -9,7 +9,7 @@ from pestlake.functions.geo import is_located, map_cell
 from pestlake.functions.times import hours_between
 from pestlake.operators.ordered import number_rows
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, SITE
+from pestlake.schemas import KEY
 
 
 def _area(cells_per_degree: int) -> Column:
@@ -63,7 +63,6 @@ def anomalous_records(inspections: DataFrame, min_rarity: float = 100) -> DataFr
     the record's `value` and the `usual_value`. Missing values are left to the not-null check.
     """
     scratch, setting = Scratch(inspections.sparkSession), ["aspect", "context"]
-    shown = ["borough", "zip_code", *SITE, "inspection_type", "result", "inspection_date"]
     observed = inspections.select(KEY, _observations()).where(
         "context IS NOT NULL AND value IS NOT NULL"
     )
@@ -83,10 +82,9 @@ def anomalous_records(inspections: DataFrame, min_rarity: float = 100) -> DataFr
             F.array_join(F.sort_array(F.collect_list("aspect")), ",").alias("odd_aspects"),
             F.max(F.struct(*rare.columns)).alias("oddest"),
         )
-        .join(inspections.select(KEY, *shown), KEY)
     )
     contest = scored.withColumns({"everyone": F.lit(True), "descending": -F.col("score")})
     ranked = number_rows(contest, ["everyone"], ["descending", KEY], "ahead")
     return ranked.select(
-        KEY, (F.col("ahead") + 1).alias("anomaly_rank"), "score", "odd_aspects", "oddest.*", *shown
+        KEY, (F.col("ahead") + 1).alias("anomaly_rank"), "score", "odd_aspects", "oddest.*"
     ).drop("surprise")

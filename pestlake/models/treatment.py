@@ -33,7 +33,7 @@ def _follow_ups(inspections: DataFrame, within_days: int) -> DataFrame:
     return visits.where(failed & in_time).select(
         stratum.alias("stratum"),
         "next_visit.treatment",
-        F.col("next_check.failed").alias("failed_again")
+        F.col("next_check.failed").alias("failed_again"),
     )
 
 

@@ -42,32 +42,37 @@ def in_lookback(lookback_days: int, cursor_column: str = "created_at") -> Column
     return F.col(cursor_column) >= F.col("last_created_at") - days(lookback_days)
 
 
-def after_cursor(
+def skip_fetched(
     records: DataFrame,
     cursors: DataFrame,
-    *,
     cursor_column: str = "created_at",
     lookback_days: int = 0,
 ) -> DataFrame:
-    """Each feed's backlog. A positive lookback starts that many days before the cursor instead."""
-    lookback_days = max(lookback_days, 0)
-    wanted = in_lookback(lookback_days, cursor_column) if lookback_days else is_ahead(cursor_column)
-    recent = records.where(_scan_filter(cursors, cursor_column, lookback_days))
-    return with_cursor(recent, cursors).where(wanted).select(*records.columns)
+    """Drop rows that are older than their feed's cursor, by a test that the scan can apply itself.
 
-
-def _scan_filter(cursors: DataFrame, cursor_column: str, lookback_days: int) -> Column:
-    """A looser form of the cursor test in constants, so that the scan can skip old data.
-
-    With more than `MAX_PUSHED_CURSORS` cursors it passes everything and the join decides alone.
+    The test is spelled in constants, so it is left out beyond `MAX_PUSHED_CURSORS` cursors. That
+    costs only time: `after_cursor` makes the exact choice with a join.
     """
     time, feed = F.col(cursor_column), F.col("feed")
     starts = dict(cursors.select("feed", "last_created_at").take(MAX_PUSHED_CURSORS + 1))
     if not 0 < len(starts) <= MAX_PUSHED_CURSORS:
-        return time.isNotNull()
-    margin = days(lookback_days)
+        return records
+    margin = days(max(lookback_days, 0))
     known = [(feed == name) & (time >= instant(start) - margin) for name, start in starts.items()]
-    return reduce(or_, known, ~feed.isin(*starts))
+    return records.where(reduce(or_, known, ~feed.isin(*starts)))
+
+
+def after_cursor(
+    records: DataFrame,
+    cursors: DataFrame,
+    cursor_column: str = "created_at",
+    lookback_days: int = 0,
+) -> DataFrame:
+    """Each feed's backlog. A positive lookback starts that many days before the cursor instead."""
+    looks_back = lookback_days > 0
+    wanted = in_lookback(lookback_days, cursor_column) if looks_back else is_ahead(cursor_column)
+    recent = skip_fetched(records, cursors, cursor_column, lookback_days)
+    return with_cursor(recent, cursors).where(wanted).select(*records.columns)
 
 
 def next_page(records: DataFrame, cursors: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -103,10 +108,10 @@ def cursor_position(cursor_column: str = "created_at") -> Column:
 
 
 def backlog_extent(records: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Per feed of `records`, the size of its backlog (`fetched`) and its `last` position."""
+    """The size (`fetched`) and `last` position of each backlog. Drained feeds may be left out."""
     ahead = is_ahead()
     return (
-        with_cursor(records, cursors)
+        with_cursor(skip_fetched(records, cursors), cursors)
         .groupBy("feed")
         .agg(
             F.count_if(ahead).alias("fetched"),

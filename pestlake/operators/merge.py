@@ -73,7 +73,8 @@ def assign_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def changed_rows(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """`pending_changes` as rows to store: replaced rows keep their id and new rows get one."""
-    return assign_ids(changes.select("before.id", KEY, "after.*"), stored)
+    key = F.coalesce(KEY, F.raise_error(f"{KEY} must not be null")).alias(KEY)
+    return assign_ids(changes.select("before.id", key, "after.*"), stored)
 
 
 def upsert_if_newer(stored: DataFrame, deliveries: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -137,9 +137,9 @@ class SlicedWindow:
 
     def _carried(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a group that is cut, the aggregates over the slices in its frames."""
-        is_cut = f"xxhash64({', '.join(self.group)}) IN ({', '.join(map(str, self.cut_groups))})"
         summaries = (
-            sliced.where(is_cut)
+            sliced.withColumn("_digest", F.xxhash64(*self.group))
+            .where(f"_digest IN ({', '.join(map(str, self.cut_groups))})")
             .groupBy("_group", _SLICE)
             .agg(*[self._summary(run).alias(name) for name, run in columns.items()])
         )

@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestlake.functions.geo import EARTH_RADIUS_M, distance_m
+from pestlake.operators.tiles import cell_id
 from pestlake.runtime import Scratch
+from pestlake.schemas import SITE
 
 CELL = ["y", "x"]
+_OTHER_CELL = ["other_y", "other_x"]
 
 # A crowded cell splits into SPLIT × SPLIT parts. At MAX_DEPTH they are under a millimetre wide.
 SPLIT = 4
@@ -75,14 +78,35 @@ class Grid:
         return F.greatest(F.ceil(F.cos(F.radians(widest_latitude)) * (360 / self._step)), F.lit(1))
 
 
-def _measured(pairs: DataFrame, radius_m: float) -> DataFrame:
-    # Most candidates already fail the cheap test on latitude alone.
-    north = F.abs(F.col("site.latitude") - F.col("other.latitude"))
+def _in_space(rows: DataFrame, position: str) -> DataFrame:
+    """Add the position as a point in space, in metres from the centre of the earth."""
+    north, east = (F.radians(F.col(position)[name]) for name in SITE)
+    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return rows.withColumns({f"_{position}{n}": EARTH_RADIUS_M * v for n, v in enumerate(axes)})
+
+
+def _close_pairs(
+    points: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float
+) -> DataFrame:
+    """The rows that agree in `keys` and lie within the radius, with their `distance_m`.
+
+    The straight line between two points needs no trigonometry, and decides all but the pairs that
+    lie right at the radius.
+    """
+    squared = F.expr(
+        " + ".join(f"(_site{n} - _other{n}) * (_site{n} - _other{n})" for n in range(3))
+    )
+    surely, possibly = (
+        squared <= (2 * EARTH_RADIUS_M * math.sin((radius_m + slack) / EARTH_RADIUS_M / 2)) ** 2
+        for slack in (-_SLACK_M, _SLACK_M)
+    )
+    distance = distance_m(F.col("site"), F.col("other"))
+    kept = [name for name in (*points.columns, *others.columns) if name not in keys]
     return (
-        pairs.where(north <= math.degrees((radius_m + _SLACK_M) / EARTH_RADIUS_M))
-        .withColumn("distance_m", distance_m(F.col("site"), F.col("other")))
-        .where(F.col("distance_m") <= radius_m)
-        .drop(*CELL)
+        _in_space(points, "site")
+        .join(_in_space(others, "other"), list(keys))
+        .where(possibly & (surely | (distance <= radius_m)))
+        .select(*kept, distance.alias("distance_m"))
     )
 
 
@@ -95,7 +119,7 @@ def neighbours(
     """
     grid = Grid(2 * radius_m)
     placed = others.withColumns(grid.cell("other"))
-    return _measured(grid.around(points, radius_m).join(placed, [*CELL, *on]), radius_m)
+    return _close_pairs(grid.around(points, radius_m), placed, [*CELL, *on], radius_m)
 
 
 def _crowded_cells(placed: DataFrame, limit: int) -> DataFrame:
@@ -104,8 +128,11 @@ def _crowded_cells(placed: DataFrame, limit: int) -> DataFrame:
 
 def _representatives(rows: DataFrame, position: str, grid: Grid, depth: int) -> DataFrame:
     """One position from each part of the cells at `depth`, beside the cell that it is a part of."""
+    # Choosing the two coordinates apart, by the same lot, lets Spark aggregate without sorting.
+    lot = F.xxhash64(position)
+    chosen = F.struct(*[F.min_by(F.col(position)[name], lot).alias(name) for name in SITE])
     parts = rows.withColumns(grid.cell(position, depth + 1)).groupBy(*CELL)
-    return parts.agg(F.min(position).alias(position)).withColumns(grid.cell(position, depth))
+    return parts.agg(chosen.alias(position)).withColumns(grid.cell(position, depth))
 
 
 def nearest_candidates(
@@ -113,69 +140,70 @@ def nearest_candidates(
 ) -> DataFrame:
     """A few rows of `neighbours` per distinct `site`, certain to include all of its nearest.
 
-    A site is compared with a cell's members only once the cell has at most `crowd` of them.
+    A site is compared with a cell's members only once the cell has at most `crowd` of them. Both
+    tables are read several times, so they should be stored ones.
     """
-    grid, scratch = Grid(radius_m), Scratch(points.sparkSession)
-    searches, others, found = grid.around(points, radius_m), scratch.save(others), []
+    grid, scratch, found = Grid(radius_m), Scratch(points.sparkSession), []
+    searches = grid.around(points, radius_m).withColumn("best_m", F.lit(float(radius_m)))
     for depth in range(MAX_DEPTH + 1):
         placed = others.withColumns(grid.cell("other", depth))
         crowded = scratch.save(_crowded_cells(placed, crowd))
         if depth == MAX_DEPTH or crowded.isEmpty():
-            found.append(searches.join(placed, CELL))
+            found.append(_close_pairs(searches, placed, CELL, radius_m))
             break
-        found.append(searches.join(placed.join(crowded, CELL, "left_anti"), CELL))
+        found.append(
+            _close_pairs(searches, placed.join(crowded, CELL, "left_anti"), CELL, radius_m)
+        )
         others = scratch.save(placed.join(crowded, CELL, "left_semi").drop(*CELL))
 
-        spread = grid.diagonal_m(depth + 1)
-        parts = searches.join(_representatives(others, "other", grid, depth), CELL)
-        closest = F.min("distance_m").over(Window.partitionBy("site"))
+        parts, spread_m = _representatives(others, "other", grid, depth), grid.diagonal_m(depth + 1)
+        closest = F.min("distance_m").over(Window.partitionBy("site.latitude", "site.longitude"))
         searches = scratch.save(
-            _measured(parts, radius_m + spread)
-            .withColumn("promising", F.col("distance_m") - spread <= closest)
-            .where("promising")
+            _close_pairs(searches, parts, CELL, radius_m + spread_m)
+            .withColumn("best_m", F.least("best_m", closest))
+            .where(F.col("distance_m") - spread_m <= F.col("best_m"))
             .withColumns(grid.cell("other", depth + 1))
-            .select(*points.columns, *CELL)
+            .select(*points.columns, *CELL, "best_m")
         )
-    return _measured(reduce(DataFrame.unionByName, found), radius_m)
+    candidates = reduce(DataFrame.unionByName, found)
+    return candidates.where(F.col("distance_m") <= F.col("best_m") + _SLACK_M).drop("best_m")
 
 
 def linked_cells(sites: DataFrame, grid: Grid, radius_m: float, crowd: int = 32) -> DataFrame:
-    """The pairs of cells `a` < `b`, as structs, in which some two sites are within the radius.
+    """The pairs of `cell_id`s `a` < `b` in which some two sites are within the radius.
 
     One close pair of representatives settles two cells, however many sites they hold. Parts are
     looked into only while their cells are unlinked and they are near enough to hide such a pair.
     """
     scratch, links, doubts = Scratch(sites.sparkSession), [], None
-    ends = {
-        end: F.struct(*[index.alias(name) for name, index in grid.cell(position).items()])
-        for end, position in (("a", "site"), ("b", "other"))
-    }
+    home = cell_id(*grid.cell("site").values())
     for depth in range(MAX_DEPTH + 1):
         placed = sites.select("site").withColumns(grid.cell("site", depth))
-        exact = depth == MAX_DEPTH or _crowded_cells(placed, crowd).isEmpty()
-        points = placed if exact else _representatives(placed, "site", grid, depth)
-        reach_m = radius_m if exact else radius_m + 2 * grid.diagonal_m(depth + 1)
-        pairs = _pairs_to_test(points, doubts, reach_m).withColumns(ends).where("a < b")
-        close = pairs.where(F.col("distance_m") <= radius_m).select(*ends).distinct()
-        if exact:
-            links.append(close)
+        if depth == MAX_DEPTH or _crowded_cells(placed, crowd).isEmpty():
+            close = _pairs_to_test(placed.withColumn("a", home), doubts, radius_m)
+            links.append(close.select("a", "b").distinct())
             break
-        links.append(scratch.save(close))
-        parts = [*grid.cell("site", depth + 1).values(), *grid.cell("other", depth + 1).values()]
-        unsettled = pairs.join(links[-1], list(ends), "left_anti")
-        doubts = scratch.save(unsettled.select(*parts).toDF(*CELL, "other_y", "other_x"))
-        in_doubt = doubts.select(*CELL).union(doubts.select("other_y", "other_x"))
-        sites = scratch.save(
-            sites.withColumns(grid.cell("site", depth + 1)).join(in_doubt, CELL, "left_semi")
+        points = scratch.save(_representatives(placed, "site", grid, depth).withColumn("a", home))
+        close = _pairs_to_test(points, doubts, radius_m)
+        links.append(scratch.save(close.select("a", "b").distinct()))
+
+        part = {position: grid.cell(position, depth + 1) for position in ("site", "other")}
+        doubts = scratch.save(
+            _pairs_to_test(points, doubts, radius_m + 2 * grid.diagonal_m(depth + 1))
+            .join(links[-1], ["a", "b"], "left_anti")
+            .select(*part["site"].values(), *part["other"].values())
+            .toDF(*CELL, *_OTHER_CELL)
         )
+        in_doubt = doubts.select(*CELL).union(doubts.select(*_OTHER_CELL)).distinct()
+        sites = scratch.save(sites.withColumns(part["site"]).join(in_doubt, CELL, "left_semi"))
     return reduce(DataFrame.union, links)
 
 
 def _pairs_to_test(points: DataFrame, doubts: DataFrame | None, reach_m: float) -> DataFrame:
-    """Pairs of `points` within reach: from the pairs of cells in `doubts`, at first from any."""
+    """Pairs of `points` within reach: from the pairs of parts in `doubts`, or at first from any."""
+    others = points.select(*CELL, "site", "a").toDF(*_OTHER_CELL, "other", "b")
     if doubts is None:
-        return neighbours(
-            points.select("site"), points.select(F.col("site").alias("other")), reach_m
-        )
-    others = points.select(*CELL, "site").toDF("other_y", "other_x", "other")
-    return _measured(doubts.join(points, CELL).join(others, ["other_y", "other_x"]), reach_m)
+        pairs = neighbours(points.select("site", "a"), others.select("other", "b"), reach_m)
+    else:
+        pairs = _close_pairs(doubts.join(points, CELL), others, _OTHER_CELL, reach_m)
+    return pairs.where("a < b")

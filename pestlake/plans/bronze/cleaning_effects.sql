@@ -8,5 +8,5 @@ SELECT
     ) AS nulled
 FROM {{schema_fields}} LEFT JOIN (
     FROM {{record_fields}} SEMI JOIN {{clean_records}} USING (source_file, pos)
-) USING (field)
+) USING (field, family)
 GROUP BY ALL

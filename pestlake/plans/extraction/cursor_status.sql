@@ -5,6 +5,5 @@ SELECT
     stored.last_id,
     fetched AS waiting,
     (epoch_us(drained.last_created_at) - coalesce(epoch_us(stored.last_created_at), 0)) / 1e6 / 3600
-        AS hours_behind,
-    feed NOT IN (SELECT feed FROM feed_records) AS gone_from_source
+        AS hours_behind
 FROM {{advance_cursors}} AS drained LEFT JOIN feed_cursors AS stored USING (feed)

@@ -48,7 +48,7 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_silver(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, instalments: int = 3
 ) -> DataFrame:
     """Silver after the landed files have appeared in its inbox, in equal stretches of time."""
     lake = lake_with_silver(spark, data_dir)

@@ -1,5 +1,6 @@
 """The bronze layer: untouched source records, in JSON array files, in day folders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.functions.times import LOSSLESS_JSON
-from pestlake.operators.cursors import cursor_position
+from pestlake.operators.cursors import PAGE_SIZE, cursor_position, paginate
+from pestlake.runtime import parallelism
 from pestlake.schemas import KEY, SYSTEM_KEYS, Columns, ddl
 from pestlake.sources.files import list_files, read_files, save_files, subfolders, write_files
 from pestlake.sources.json_batches import SUFFIX, is_batch_file, json_array
@@ -21,37 +23,56 @@ def day_folder(day: Column) -> Column:
     return F.format_string(DAY_FOLDER, F.year(day), F.month(day), F.day(day))
 
 
-def to_source_json(records: DataFrame, *keep: str) -> DataFrame:
-    """Feed, id, the `keep` columns and `json`: the object that the source serves for the record.
+def _served_json(fields: Sequence[str]) -> Column:
+    """The object that the source serves for a record.
 
     Null fields are left out, except the system timestamps, whose keys silver requires.
     """
     times = [F.col(name).alias(key) for name, key in SYSTEM_KEYS.items() if name != KEY]
-    others = [name for name in records.columns if name not in (*SYSTEM_KEYS, "feed")]
+    others = [name for name in fields if name not in SYSTEM_KEYS]
     head = F.to_json(F.struct(*times), {**LOSSLESS_JSON, "ignoreNullFields": "false"})
     tail = F.to_json(
         F.struct(F.col(KEY).alias(SYSTEM_KEYS[KEY]), *others),
         {**LOSSLESS_JSON, "ignoreNullFields": "true"},
     )
-    spliced = F.concat(F.rtrim(head, F.lit("}")), F.overlay(tail, F.lit(","), 1))
-    return records.select("feed", KEY, *keep, spliced.alias("json"))
+    return F.concat(F.rtrim(head, F.lit("}")), F.lit(","), F.ltrim(tail, F.lit("{")))
 
 
-def write_bronze(paged: DataFrame, root: str, cursor_column: str = "created_at") -> DataFrame:
-    """Write each page of `to_source_json` rows as one file, when the result is computed.
+def write_bronze(
+    backlog: DataFrame,
+    root: str,
+    page_size: int = PAGE_SIZE,
+    *,
+    cursor_column: str = "created_at",
+    group: Sequence[str] = ("feed",),
+) -> DataFrame:
+    """Cut each `group` of the backlog into pages, and write each page as one file.
 
-    A page is whatever shares all columns other than the id, the time, `pos` and `json`. The result
-    has `feed`, `path`, `records` and the `last` cursor position of each file.
+    The files are written when the result is computed. It has their `feed`, `path`, number of
+    `records` and `last` cursor position.
 
     A file's name sorts in page order and ends in a digest of its content. So a retried page
     replaces its own file, while a page read again with revised records never overwrites a file
     that silver may already have marked as processed.
     """
-    page = [name for name in paged.columns if name not in (KEY, cursor_column, "pos", "json")]
-    pages = paged.groupBy(*page).agg(
-        F.count("*").alias("records"),
-        F.max(cursor_position(cursor_column)).alias("last"),
-        json_array(F.col("pos"), F.col("json")).alias("body"),
+    record = _served_json([name for name in backlog.columns if name not in group])
+    pages = (
+        paginate(backlog, page_size, cursor_column=cursor_column, group=group)
+        # Rows are smaller than their JSON, so it is made only after the last shuffle.
+        .repartition(parallelism(backlog.sparkSession), "page", *group)
+        .select(
+            "page",
+            *group,
+            "pos",
+            cursor_position(cursor_column).alias("last"),
+            record.alias("json"),
+        )
+        .groupBy("page", *group)
+        .agg(
+            F.count("*").alias("records"),
+            F.max("last").alias("last"),
+            json_array(F.col("pos"), F.col("json")).alias("body"),
+        )
     )
     last_time = F.col("last.time")
     path = F.format_string(

@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pestlake.runtime import locate, parallelism
 
 _BATCH_BYTES = 16 << 20
 _BATCH_NAMES = 100_000
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,23 +49,25 @@ def list_files(
     spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = False
 ) -> DataFrame:
     """The `path` below `root`, `size` and `modified_at` of each file in `folders`."""
-    uri, folders = _uri(spark, root), list(folders)
+    uri = _uri(spark, root)
 
     def list_folders(batches: Batches) -> Batches:
         filesystem, base = fs.FileSystem.from_uri(uri)
-        for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            entries = _entries(filesystem, posixpath.join(base, folders[index]), recursive)
-            for start in range(0, len(entries), _BATCH_NAMES):
-                found = [entry for entry in entries[start : start + _BATCH_NAMES] if entry.is_file]
-                paths = pa.array(
-                    [entry.path[len(base) :].lstrip("/") for entry in found], pa.string()
-                )
-                times = pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us"))
-                sizes = pa.array([entry.size for entry in found], pa.int64())
-                yield pa.record_batch({"path": paths, "size": sizes, "modified_at": times})
-
-    tasks = spark.range(len(folders), numPartitions=max(1, min(len(folders), parallelism(spark))))
-    return tasks.mapInArrow(list_folders, "path string, size bigint, modified_at timestamp_ntz")
+        for folder in (name for batch in batches for name in batch["value"].to_pylist()):
+            entries = _entries(filesystem, posixpath.join(base, folder), recursive)
+            found = [entry for entry in entries if entry.is_file]
+            columns = [
+                [entry.path[len(base) :].lstrip("/") for entry in found],
+                [entry.size for entry in found],
+                [entry.mtime_ns // 1000 for entry in found],
+            ]
+            yield from pa.table(columns, schema=_LISTING).to_batches(_BATCH_NAMES)
+
+    # Spark makes no guess at the size of what comes from an RDD. From a small table it would guess
+    # that the listing, and the files read from it, are small enough to broadcast.
+    tasks = spark.sparkContext.parallelize(folders, max(1, min(len(folders), parallelism(spark))))
+    schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(tasks, "string").mapInArrow(list_folders, schema)
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:

@@ -65,10 +65,16 @@ class Store:
         """The rows of all parts, replaced ones included. It needs no join, unlike `read`."""
         return self._scan(table, self.parts(table))
 
-    def create(self, table: Table, existing: str | None = None) -> None:
-        """Create the table unless it exists: empty, or on `existing` Parquet data in place."""
-        parts = [locate(self.spark, existing)[1].toString()] if existing else []
-        self._parts.setdefault(table.name, parts)
+    def create(self, table: Table, existing: str | None = None) -> bool:
+        """Create the table, empty or on `existing` Parquet data in place; false if it is there."""
+        if self.has(table):
+            return False
+        self._parts[table.name] = [locate(self.spark, existing)[1].toString()] if existing else []
+        return True
+
+    def truncate(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._parts[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as written."""

@@ -19,7 +19,7 @@ def drain(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
-    mode: str = "append"
+    mode: str = "append",
 ) -> None:
     """Pass everything that has arrived since the checkpoint to `handle`, batch by batch, and stop.
 

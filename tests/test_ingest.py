@@ -79,6 +79,14 @@ def test_a_stop_before_the_cursors_are_saved_loses_and_repeats_nothing(spark, tm
     assert tuples(read_cursors(spark, places[1]), "last_id", "status") == [("c", "COMPLETE")]
 
 
+def test_stops_repeat_nothing_although_the_source_grows_in_between(spark, tmp_path, places):
+    land_backlog(source(spark, a=1), *places, page_size=2)
+    land_backlog(source(spark, a=1, b=2, c=3, d=4), *places, page_size=2)
+    saved = ingest(source(spark, a=1, b=2, c=3, d=4, e=5), *places, page_size=2)
+    assert landed_ids(tmp_path) == [["a"], ["b", "c"], ["d"], ["e"]]
+    assert tuples(saved, "fetched", "last_id") == [(5, "e")]
+
+
 def test_a_cursor_that_moved_during_the_run_is_not_overwritten(spark, places):
     slow_run = land_backlog(source(spark, a=1), *places)
     ingest(source(spark, a=1, b=2), *places)

@@ -108,16 +108,15 @@ def test_the_nearest_is_found_among_few_candidates_in_crowded_cells(spark):
 
 def test_crowded_cells_are_linked_exactly_when_two_of_their_sites_are_close(spark):
     grid, sites = Grid(70), positions(spark, blobs(random.Random(2), 3, 40), "site")
-    cell_of = {tuple(site): (y, x) for site, y, x in sites.withColumns(grid.cell("site")).collect()}
+    placed = sites.withColumn("cell", cell_id(*grid.cell("site").values()))
+    cell_of = {tuple(site): cell for site, cell in placed.collect()}
     expected = {
         (cell_of[a], cell_of[b])
         for a in cell_of
         for b in cell_of
         if cell_of[a] < cell_of[b] and metres(a, b) <= 100
     }
-    assert {
-        (tuple(a), tuple(b)) for a, b in linked_cells(sites, grid, 100, crowd=8).collect()
-    } == expected
+    assert tuples(linked_cells(sites, grid, 100, crowd=8)) == sorted(expected)
 
 
 def test_density_clusters_equal_plain_dbscan(spark):
