@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pestlake.jobs import compaction, gold, recovery
 from pestlake.jobs.ingest import ingest, seed_cursors
 from pestlake.jobs.lake import Lake, create_tables, run_daily, run_end_to_end
-from pestlake.jobs.silver import create_silver, load_silver, read_silver, silver_key_audit
+from pestlake.jobs.silver import (
+    compact_silver,
+    create_silver,
+    load_silver,
+    read_silver,
+    silver_key_audit,
+)
 from pestlake.operators.cursors import PAGE_SIZE
 from pestlake.plans.catalog import all_plans
 from pestlake.runtime import build_session
@@ -117,12 +123,17 @@ def _replay_days(spark: SparkSession, args: Arguments) -> None:
     print(f"{replayed.count()} records replayed")
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
+def _compact_bronze(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a range of day folders as full pages in a new tree."""
     files = Inbox(args.tree, days=args.days).files(spark)
     print(f"{compaction.compact_bronze(files, args.target, args.page_size).count()} records moved")
 
 
+def _compact_silver(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite silver in buckets, so that later loads and reads need not shuffle it."""
+    compact_silver(spark, args.lake.silver, args.buckets)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a plan on a data folder."""
     result = all_plans()[args.name](spark, args.data)
@@ -145,6 +156,7 @@ _OPTIONS = {
     "--tree": {"required": True, "help": "folder that holds raw/year=YYYY/month=MM/day=DD"},
     "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last"},
     "--target": {"required": True, "help": "folder to write to"},
+    "--buckets": {"required": True, "type": int, "help": "about one per gigabyte"},
     "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder for the whole result, instead of showing its first rows"},
@@ -165,7 +177,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "end-to-end": (_end_to_end, ["--lake", "--source", "--page-size"]),
     "replay-quarantine": (_replay_quarantine, ["--lake"]),
     "replay-days": (_replay_days, ["--tree", "--days", "--target"]),
-    "compact": (_compact, ["--tree", "--days", "--target", "--page-size"]),
+    "compact-bronze": (_compact_bronze, ["--tree", "--days", "--target", "--page-size"]),
+    "compact-silver": (_compact_silver, ["--lake", "--buckets"]),
     "query": (_query, ["name", "--data", "--output"]),
 }
 

@@ -20,8 +20,8 @@ WHITE_SPACE = (
 
 # Spark's casts take more than these shapes ('2024-3-1', '1d', '0x1p3'), so shape is checked first.
 # The usual shapes can be cast as they are, which spares nearly every value the general treatment.
-_USUAL_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d++Z?\z"
-_USUAL_FLOAT = r"\A-?\d++\.\d++\z"
+_USUAL_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d+Z?\z"
+_USUAL_FLOAT = r"\A-?\d+\.\d+\z"
 _HOUR, _MINUTE = r"(?:[01]\d|2[0-3])", r"[0-5]\d"
 _TIME = rf"[Tt_ ]{_HOUR}:{_MINUTE}(?::{_MINUTE}(?:[.,]\d++)?)?"
 _ZONE = rf"[Zz]|([+-]{_HOUR}):?({_MINUTE})"
@@ -58,7 +58,8 @@ def clean_coordinate(value: Column) -> Column:
     text = json_string(value)
     bare = strip(text)
     number = (
-        F.when(text.isNull() | text.rlike(_USUAL_FLOAT), value.try_cast("double"))
+        F.when(text.rlike(_USUAL_FLOAT), text.try_cast("double"))
+        .when(text.isNull(), value.try_cast("double"))
         .when(bare.rlike(_FLOAT_TEXT), F.replace(bare, F.lit("_")).try_cast("double"))
         .when(bare.rlike(_NAN_TEXT), float("nan"))
     )

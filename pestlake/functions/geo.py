@@ -1,5 +1,7 @@
 """Positions on the globe. A site is an exact pair of coordinates; there is no other site id."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ CITY_LATITUDES = (40.0, 41.0)
 CITY_LONGITUDES = (-75.0, -73.0)
 
 
+@cache
 def is_located() -> Column:
     """Whether the row has a site. Spark orders NaN above all numbers, so it is out of range."""
     return F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)

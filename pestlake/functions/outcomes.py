@@ -1,5 +1,7 @@
 """The outcome buckets that inspection results fall into."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ BUCKETS = {
 RESULTS = tuple(result for results in BUCKETS.values() for result in results)
 
 
+@cache
 def has_outcome(*buckets: str) -> Column:
     """Whether `result` lies in one of the buckets; null for a null result."""
     return F.col("result").isin([result for bucket in buckets for result in BUCKETS[bucket]])

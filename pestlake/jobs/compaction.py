@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pestlake.operators.cursors import PAGE_SIZE, page_place
 from pestlake.operators.ordered import SlicedWindow, total
-from pestlake.runtime import Scratch
+from pestlake.runtime import Scratch, parallelism
 from pestlake.sources.bronze import day_folder
 from pestlake.sources.files import list_files, read_files, save_files, subfolders, write_files
 from pestlake.sources.json_batches import SUFFIX, count_elements, json_array, read_elements
@@ -25,57 +25,52 @@ def compact_bronze(files: DataFrame, target: str, page_size: int = PAGE_SIZE) ->
     their text and their order of arrival, valid or not; unreadable files are left out. Returns each
     element's old place (`source_file`, `pos`) and new place (`batch_day`, `page`, `new_pos`).
     """
-    spark = files.sparkSession
-    offsets = _file_offsets(Scratch(spark).save(count_elements(files)).where("elements > 0"))
+    spark, file = files.sparkSession, ["source_file", "batch_day"]
+    # Only files are put in order, not their elements: each learns how many come before it that day.
+    sizes = Scratch(spark).save(count_elements(files)).where("elements > 0")
+    by_day = SlicedWindow.fit(sizes, ["batch_day"], ["landed_at", "source_file"])
+    offsets = by_day.add(sizes, offset=total(F.col("elements"), "before"))
     page, new_pos = page_place(F.col("offset") + F.col("pos"), page_size)
 
-    # Offsets are attached to the files, not to their elements, so a huge file is no hot join key.
-    elements = read_elements(
-        files.select("source_file", "body").join(offsets, "source_file"), with_raw=True
-    )
-    path = F.format_string(_PAGE_FILE, day_folder(F.col("batch_day")), "page").alias("path")
-    pages = elements.groupBy("batch_day", page.alias("page")).agg(
-        json_array(new_pos, F.col("raw")).alias("body")
+    path = F.format_string(_PAGE_FILE, day_folder(F.col("batch_day")), "page")
+    pages = (
+        read_elements(files.select(*file, "body").join(offsets, file), with_raw=True)
+        .select("batch_day", page, new_pos.alias("pos"), "raw")
+        .repartition(parallelism(spark), "batch_day", "page")
+        .groupBy("batch_day", "page")
+        .agg(json_array(F.col("pos"), F.col("raw")).alias("body"))
+        .select(path.alias("path"), "body")
     )
     with Scratch(spark) as scratch:
-        written = scratch.save(write_files(pages.select(path, "body"), target))
+        written = scratch.save(write_files(pages, target))
+        _check_counts(sizes, written, target)
         _clear_surplus_pages(written, target)
-        _check_counts(offsets, _pages_beside(written, target), target)
 
     places = offsets.withColumn("pos", F.explode(F.sequence(F.lit(0), F.col("elements") - 1)))
-    return places.select(
-        "source_file", "pos", "batch_day", page.alias("page"), new_pos.alias("new_pos")
-    )
-
-
-def _file_offsets(sizes: DataFrame) -> DataFrame:
-    """Add the `offset` of each file's first element among all elements of its day."""
-    window = SlicedWindow.fit(sizes, ["batch_day"], ["landed_at", "source_file"])
-    return window.add(sizes, offset=total(F.col("elements"), "before"))
+    return places.select("source_file", "pos", "batch_day", page, new_pos.alias("new_pos"))
 
 
 def _folder() -> Column:
     return F.regexp_extract("path", "^(.*)/", 1).alias("folder")
 
 
-def _pages_beside(written: DataFrame, target: str) -> DataFrame:
-    """The `path` of every page that now lies in a day folder that this run wrote to."""
-    spark = written.sparkSession
-    listing = list_files(spark, target, subfolders(spark, target, _MONTH_DEPTH), recursive=True)
-    pages = listing.where(F.col("path").rlike(rf"/page_\d+\{SUFFIX}\z")).select("path", _folder())
-    return pages.join(written.select(_folder()).distinct(), "folder", "left_semi").select("path")
-
-
-def _clear_surplus_pages(written: DataFrame, target: str) -> None:
-    """Empty the last pages of an earlier run if the day now needs fewer, as with larger pages."""
-    surplus = _pages_beside(written, target).join(written, "path", "left_anti")
-    save_files(surplus.withColumn("body", F.lit("[]")), target)
-
-
-def _check_counts(originals: DataFrame, pages: DataFrame, target: str) -> None:
-    read_back = count_elements(read_files(pages.withColumn("source_file", F.col("path")), target))
-    expected = originals.select(day_folder(F.col("batch_day")).alias("folder"), "elements")
+def _check_counts(sizes: DataFrame, written: DataFrame, target: str) -> None:
+    read_back = count_elements(read_files(written.withColumn("source_file", F.col("path")), target))
+    expected = sizes.select(day_folder(F.col("batch_day")).alias("folder"), "elements")
     found = read_back.select(_folder(), -F.col("elements"))
     balance = expected.union(found).groupBy("folder").agg(F.sum("elements").alias("missing"))
     if mismatch := balance.where("missing != 0").first():
         raise CompactionMismatch(f"{target}/{mismatch.folder} lacks {mismatch.missing} elements")
+
+
+def _clear_surplus_pages(written: DataFrame, target: str) -> None:
+    """Empty the last pages of an earlier run if a day now needs fewer, as with larger pages."""
+    spark = written.sparkSession
+    surplus = (
+        list_files(spark, target, subfolders(spark, target, _MONTH_DEPTH), recursive=True)
+        .where(F.col("path").rlike(rf"/page_\d+\{SUFFIX}\z"))
+        .select("path", _folder())
+        .join(written.select(_folder()).distinct(), "folder", "left_semi")
+        .join(written, "path", "left_anti")
+    )
+    save_files(surplus.withColumn("body", F.lit("[]")), target)

@@ -64,6 +64,16 @@ def read_silver(spark: SparkSession, silver: str, *, lineage: bool = False) -> D
     return rows if lineage else rows.drop(*LINEAGE)
 
 
+def compact_silver(spark: SparkSession, silver: str, buckets: int) -> None:
+    """Rewrite silver in `buckets` by record id; about one per gigabyte suits most tables.
+
+    From then on, loads and reads shuffle only the changed rows and never the bulk of the table.
+    """
+    store = Store(spark, silver)
+    store.replace(SILVER, store.read(SILVER), buckets)
+    store.commit()
+
+
 def as_deliveries(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Only the columns that a merge into silver needs, with null lineage if `records` has none."""
     missing = {

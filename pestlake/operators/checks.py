@@ -23,15 +23,11 @@ class Expect:
 def check_not_null(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: the nulls (`failures`), their rate, and the empty strings."""
 
-    def findings(name: str, kind: str) -> Column:
-        blanks = F.count_if(F.col(name) == "") if kind == "string" else F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            blanks.alias("blanks"),
-        )
-
-    columns = F.array(*[findings(name, kind) for name, kind in rows.dtypes])
+    def findings(name: str, kind: str) -> str:
+        blanks = f"count_if(`{name}` = '')" if kind == "string" else "0L"
+        return f"struct('{name}' AS column_name, count(`{name}`) AS filled, {blanks} AS blanks)"
+
+    columns = F.expr(f"array({', '.join(findings(name, kind) for name, kind in rows.dtypes)})")
     counted = rows.agg(F.count("*").alias("total_rows"), columns.alias("columns"))
     failures = F.col("total_rows") - F.col("filled")
     return counted.select("total_rows", F.inline("columns")).select(

@@ -86,7 +86,8 @@ def page_place(index: Column, page_size: int) -> tuple[Column, Column]:
     """The page, and the position in it, of the row that has `index` rows before it."""
     if page_size < 1:
         raise ValueError(f"A page holds at least one record, not {page_size}")
-    return F.call_function("div", index, F.lit(page_size)), (index % page_size).cast("int")
+    page = F.call_function("div", index, F.lit(page_size))
+    return page.alias("page"), (index % page_size).cast("int")
 
 
 def paginate(

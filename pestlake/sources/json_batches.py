@@ -15,11 +15,12 @@ UNREADABLE_POS = -1
 # An element's text is cut out of the file rather than written anew, which would respell numbers.
 # The pattern runs only on files known to be valid JSON, so it merely has to pair brackets.
 _MAX_VERBATIM_DEPTH = 12
-_FLAT = r'[^"\[\]{}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FLAT = rf'{_STRING}|[^"\[\]{{}}]+'
 _NESTED = reduce(
     lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", range(_MAX_VERBATIM_DEPTH), "(?!)"
 )
-_NEXT_ELEMENT = rf'\G\s*+[\[,]\s*+({_NESTED}|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\w.+-]++)'
+_NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+({_NESTED}|{_STRING}|[\w.+-]+)"
 
 
 def is_batch_file() -> Column:

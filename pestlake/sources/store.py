@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pestlake.runtime import hadoop_path, locate
 from pestlake.schemas import Columns, conform, ddl, empty
+from pestlake.sources.buckets import read_bucketed, write_bucketed
 
 # A table's later parts are merged when it has more than MAX_PARTS. The first part, usually by far
 # the largest, is rewritten with them only once they have grown to REWRITE_SHARE of its size.
@@ -38,16 +39,20 @@ class Table:
 
 
 class Store:
-    """The tables under `root` as of opening, plus this object's changes until it commits them."""
+    """The tables under `root` as of opening, plus this object's changes until it commits them.
+
+    `notes` is a small JSON object that is committed along with the tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._filesystem, _ = locate(spark, self.root)
+        self._filesystem, path = locate(spark, root)
+        self.root: str = path.toString()
         self.version = self._latest_version()
-        manifest = self._manifest(self.version) if self.version else {"parts": {}, "notes": {}}
-        self._parts: dict[str, list[str]] = manifest["parts"]
-        self.notes: dict[str, Any] = manifest["notes"]
+        manifest = self._manifest(self.version) if self.version else {}
+        self._parts: dict[str, list[str]] = manifest.get("parts", {})
+        self._buckets: dict[str, int] = manifest.get("buckets", {})
+        self.notes: dict[str, Any] = manifest.get("notes", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -59,7 +64,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. A table that was never written reads as empty."""
-        return self._resolve(table, self.parts(table))
+        return self._current(table, self.parts(table))
 
     def read_all_parts(self, table: Table) -> DataFrame:
         """The rows of all parts, replaced ones included. It needs no join, unlike `read`."""
@@ -76,9 +81,13 @@ class Store:
         """Leave the table without rows."""
         self._parts[table.name] = []
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as written."""
-        self._parts[table.name] = [self._write(table, rows)]
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Make `rows` the table's whole content, and return them as written.
+
+        In `buckets` by key, they are not shuffled when later rows are compared with them or laid
+        over them. The bucketing is kept when parts are merged.
+        """
+        self._parts[table.name] = [self._write(table, rows, buckets)]
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -90,29 +99,35 @@ class Store:
 
     def commit(self) -> None:
         """Publish all changes at once, or raise `ConcurrentWriteError` and publish none."""
-        manifest = {"commit": uuid.uuid4().hex, "parts": self._parts, "notes": self.notes}
-        draft, version = f"_drafts/{manifest['commit']}", self.version + 1
-        stream = self._filesystem.create(self._path(f"{draft}/manifest.json"))
+        mark, version = uuid.uuid4().hex, self.version + 1
+        manifest = {
+            "mark": mark,
+            "parts": self._parts,
+            "buckets": self._buckets,
+            "notes": self.notes,
+        }
+        stream = self._filesystem.create(self._path(f"_versions/draft-{mark}/manifest.json"))
         try:
             stream.write(json.dumps(manifest, indent=1).encode())
         finally:
             stream.close()
-        self._filesystem.mkdirs(self._path("_versions"))
         # Renaming a folder never overwrites one that has content, so only one writer gets a number.
-        if not self._exists(version):
-            self._filesystem.rename(self._path(draft), self._path(f"_versions/{version}"))
-        if self._manifest(version)["commit"] != manifest["commit"]:
+        self._filesystem.rename(
+            self._path(f"_versions/draft-{mark}"), self._path(f"_versions/{version}")
+        )
+        if self._manifest(version)["mark"] != mark:
             raise ConcurrentWriteError(f"{self.root} changed after version {self.version} was read")
         self.version = version
 
-    def _resolve(self, table: Table, parts: list[str]) -> DataFrame:
+    def _current(self, table: Table, parts: list[str]) -> DataFrame:
         if not table.key or len(parts) < 2:
             return self._scan(table, parts)
         first, *later = parts
         newest = changes = self._scan(table, later)
         if len(later) > 1:
             layers = [
-                self._scan(table, [p]).withColumn("_part", F.lit(i)) for i, p in enumerate(later)
+                self._scan(table, [part]).withColumn("_part", F.lit(number))
+                for number, part in enumerate(later)
             ]
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
             newest = reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1")
@@ -120,18 +135,26 @@ class Store:
         return unchanged.select(*table.columns).union(newest.select(*table.columns))
 
     def _merge(self, table: Table, parts: list[str]) -> list[str]:
-        first, *later = map(self._size, parts)
-        kept = 1 if sum(later) < REWRITE_SHARE * first else 0
-        return [*parts[:kept], self._write(table, self._resolve(table, parts[kept:]))]
+        first, *later = parts
+        if sum(map(self._size, later)) < REWRITE_SHARE * self._size(first):
+            return [first, self._write(table, self._current(table, later))]
+        return [self._write(table, self._current(table, parts), self._buckets.get(first))]
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             return empty(self.spark, table.columns)
-        return self.spark.read.schema(ddl(table.columns)).parquet(*map(self._location, parts))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        part = f"{table.name}/{uuid.uuid4().hex}"
-        conform(rows, table.columns).write.parquet(self._location(part))
+        folders = [self._location(part) for part in parts]
+        if len(parts) == 1 and (buckets := self._buckets.get(parts[0])):
+            return read_bucketed(self.spark, folders[0], table.columns, table.key, buckets)
+        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
+
+    def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> str:
+        part, rows = f"{table.name}/{uuid.uuid4().hex}", conform(rows, table.columns)
+        if buckets:
+            write_bucketed(rows, self._location(part), table.key, buckets)
+            self._buckets[part] = buckets
+        else:
+            rows.write.parquet(self._location(part))
         return part
 
     def _size(self, part: str) -> int:
@@ -144,16 +167,17 @@ class Store:
     def _path(self, name: str) -> Any:
         return hadoop_path(self.spark, self._location(name))
 
-    def _exists(self, version: int) -> bool:
-        return self._filesystem.exists(self._path(f"_versions/{version}/manifest.json"))
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found in a few probes however many there are."""
+
+        def exists(version: int) -> bool:
+            return self._filesystem.exists(self._path(f"_versions/{version}/manifest.json"))
+
         version, step = 0, 1
-        while self._exists(version + step):
+        while exists(version + step):
             version, step = version + step, step * 2
         while step := step // 2:
-            version += step if self._exists(version + step) else 0
+            version += step if exists(version + step) else 0
         return version
 
     def _manifest(self, version: int) -> dict[str, Any]:

@@ -13,6 +13,13 @@ _TASK_COUNTS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
+# State never expires, so it must not have to fit into the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def drain(
@@ -28,7 +35,7 @@ def drain(
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    with default_settings(spark, dict.fromkeys(_TASK_COUNTS, parallelism(spark))):
+    with default_settings(spark, _STATE_ON_DISK | dict.fromkeys(_TASK_COUNTS, parallelism(spark))):
         writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 

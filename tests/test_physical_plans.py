@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from pestlake.jobs.silver import compact_silver, create_silver, merge_records, read_silver
+from pestlake.operators.merge import pending_changes
+from pestlake.plans import plain_sql
 from pestlake.plans.catalog import all_plans
+from pestlake.runtime import default_settings
+from pestlake.sources.datasets import read_table, table_path
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -41,3 +47,24 @@ def test_no_python_no_cross_join_and_no_single_partition(plan_of, tiny_slices, n
 
 def test_filtering_accepted_records_does_not_parse_them_again(plan_of):
     assert plan_of("clean_records").count("parseJson") == 1
+
+
+def test_bucketed_silver_is_merged_into_and_read_without_being_shuffled(
+    spark, lake, data_root, capsys
+):
+    data_dir = f"{data_root}/sf0.001"
+    updates = read_table(spark, data_dir, "inspection_updates")
+    create_silver(spark, lake.silver, table_path(data_dir, "inspections"))
+    compact_silver(spark, lake.silver, buckets=5)
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merge_records(updates, lake.silver, ["arrival_id"])
+        silver = read_silver(spark, lake.silver)
+        changes = pending_changes(silver, updates, ["arrival_id"])
+        for rows, filtering_join in ((silver, "LeftAnti"), (changes, "LeftSemi")):
+            rows.explain()
+            above_the_scan, _ = capsys.readouterr().out.split("Bucketed: true")
+            assert "Exchange" not in above_the_scan.rsplit(filtering_join, 1)[1]
+        assert_same_rows(
+            silver.drop("id").collect(), run_sql(plain_sql("upsert_if_newer"), data_dir)[1]
+        )

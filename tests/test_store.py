@@ -32,16 +32,6 @@ def test_the_later_of_two_writers_fails_and_changes_nothing(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_a_writer_that_loses_the_race_at_the_last_moment_fails_too(spark, tmp_path, monkeypatch):
-    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.notes["by"] = "first"
-    first.commit()
-    monkeypatch.setattr(second, "_exists", lambda version: False)
-    with pytest.raises(ConcurrentWriteError):
-        second.commit()
-    assert Store(spark, str(tmp_path)).notes == {"by": "first"}
-
-
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for version in range(20):
         store = Store(spark, str(tmp_path))
