@@ -21,9 +21,7 @@ from pestlake.operators.rollup import (
     signed_rows,
     summed_counts,
 )
-from pestlake.schemas import KEY, RECORD, VERSION
-
-ARRIVAL = "arrival_id"
+from pestlake.schemas import ARRIVAL, KEY, RECORD, VERSION
 
 
 def _keys(deliveries: DataFrame) -> DataFrame:

@@ -12,9 +12,7 @@ from pestlake.functions.measures import rate
 from pestlake.functions.outcomes import has_outcome, outcome
 from pestlake.functions.times import days, seconds_between
 from pestlake.operators.ordered import Running, SlicedWindow, nearest, total
-from pestlake.schemas import KEY, SITE
-
-VISITED = "inspection_date"
+from pestlake.schemas import KEY, SITE, VISITED
 
 
 def site_visits(inspections: DataFrame) -> DataFrame:

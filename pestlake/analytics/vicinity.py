@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestlake.analytics.sites import VISITED, site_visits
+from pestlake.analytics.sites import site_visits
 from pestlake.functions.cleaning import is_real_zip
 from pestlake.functions.geo import is_located
 from pestlake.functions.outcomes import has_outcome
@@ -12,7 +12,7 @@ from pestlake.operators.ordered import SlicedWindow, top_k, total
 from pestlake.operators.proximity import CELL, Grid, linked_cells, nearest_candidates, neighbours
 from pestlake.operators.tiles import cell_id, connected_components
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, SITE
+from pestlake.schemas import KEY, SITE, VISITED
 
 
 def _position(name: str) -> Column:
@@ -108,18 +108,21 @@ def _seen_at_quiet_sites(
     """
     visited, time = F.col(VISITED), F.col("time")
     period = period_number(visited, within_days)
+    first, last = F.array_min("times"), F.array_max("times")
     times = (
         earlier.withColumn("period", F.explode(F.array(period, period + 1)))
         .groupBy("other.latitude", "other.longitude", "period")
         .agg(F.sort_array(F.collect_list(VISITED)).alias("times"))
-        .select(_position("other"), "period", "times")
+        .select(_position("other"), "period", "times", first.alias("first"), last.alias("last"))
     )
+    asking = failures.withColumns({"period": period, "since": visited - days(within_days)})
     is_latest = F.coalesce(F.get("times", F.col("index") + 1), visited) >= visited
     return (
-        neighbours(failures.withColumn("period", period), times, radius_m, on=["period"])
+        neighbours(asking, times, radius_m, on=["period"])
+        .where((F.col("first") < visited) & (F.col("last") >= F.col("since")))
         .where("site != other")
         .select("*", F.posexplode_outer("times").alias("index", "time"))
-        .where((time < visited) & (time >= visited - days(within_days)))
+        .where((time < visited) & (time >= F.col("since")))
         .select(KEY, "distance_m", F.lit(1).alias("recent"), is_latest.alias("is_latest"))
     )
 
@@ -139,9 +142,8 @@ def _seen_at_busy_sites(asking: DataFrame, earlier: DataFrame, within_days: int)
         .groupBy(*SITE, VISITED)
         .agg(F.sum("step").alias("step"))
     )
-    timeline = asking.unionByName(steps, allowMissingColumns=True).withColumn(
-        "is_step", F.isnull(KEY)
-    )
+    timeline = asking.unionByName(steps, allowMissingColumns=True)
+    timeline = timeline.withColumn("is_step", F.isnull(KEY))
     window = SlicedWindow.fit(timeline, SITE, [VISITED, "is_step", KEY])
     counted = window.add(timeline, recent=total(F.col("step"), "before"))
     answers = counted.where("NOT is_step AND recent > 0")

@@ -1,4 +1,4 @@
-"""Keep the monthly summary in step with silver from the changed records alone."""
+"""Tables beside silver that follow its changes: the monthly summary and the version history."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import BY_MONTH
 from pestlake.jobs.silver import SILVER, as_deliveries
 from pestlake.operators.merge import changed_rows, pending_changes
@@ -20,7 +21,7 @@ from pestlake.operators.rollup import (
     with_month,
 )
 from pestlake.runtime import Scratch, concurrently
-from pestlake.schemas import KEY, VERSION
+from pestlake.schemas import ARRIVAL, KEY, RECORD, VERSION
 from pestlake.sources.store import Store, Table
 
 MONTHLY = Table("monthly_trends", BY_MONTH.columns)
@@ -29,6 +30,17 @@ RESTATED = Table(
     {**BY_MONTH.key, "change": "string", "old_total": "bigint", **BY_MONTH.measures},
 )
 
+HISTORY = Table(
+    "version_history",
+    {
+        **RECORD,
+        "version_no": "int",
+        ARRIVAL: "bigint",
+        "valid_to": "timestamp_ntz",
+        "is_current": "boolean",
+    },
+)
+
 # The silver parts that the stored summary describes.
 _SUMMARISED = "monthly_trends_describe"
 
@@ -90,3 +102,14 @@ def _apply(monthly: DataFrame, restated: DataFrame) -> DataFrame:
     same_group = [monthly[name].eqNullSafe(restated[name]) for name in BY_MONTH.key]
     remaining = restated.where(F.col(TOTAL) > 0).select(*monthly.columns)
     return monthly.join(restated, same_group, "left_anti").union(remaining)
+
+
+def record_history(deliveries: DataFrame, silver: str) -> DataFrame:
+    """Store and return the versions that silver holds now and that `deliveries` will bring.
+
+    Silver itself is left alone, so call this before merging them.
+    """
+    store = Store(deliveries.sparkSession, silver)
+    history = store.replace(HISTORY, version_history(store.read(SILVER), deliveries))
+    store.commit()
+    return history

@@ -65,12 +65,13 @@ def read_silver(spark: SparkSession, silver: str, *, lineage: bool = False) -> D
 
 
 def compact_silver(spark: SparkSession, silver: str, buckets: int) -> None:
-    """Rewrite silver in `buckets` by record id; about one per gigabyte suits most tables.
+    """Rewrite silver in at least `buckets` by record id; about one per gigabyte suits most tables.
 
     From then on, loads and reads shuffle only the changed rows and never the bulk of the table.
+    Spark passes over buckets that are fewer than its shuffle partitions, so there are no fewer.
     """
-    store = Store(spark, silver)
-    store.replace(SILVER, store.read(SILVER), buckets)
+    store, shuffle_partitions = Store(spark, silver), spark.conf.get("spark.sql.shuffle.partitions")
+    store.replace(SILVER, store.read(SILVER), max(buckets, int(shuffle_partitions)))
     store.commit()
 
 

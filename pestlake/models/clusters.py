@@ -1,6 +1,5 @@
 """K-means over sites: kinds of site by their outcomes, and work zones by where visits fail."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -17,25 +16,24 @@ from pestlake.schemas import KEY, SITE
 # Kilometres per degree of latitude and of longitude in the city.
 KM_PER_DEGREE = {"latitude": 111.2, "longitude": 84.3}
 
-Centre = Sequence[float]
+Centre = list[float]
 
 
-def _with_nearest(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+def _with_nearest(rows: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the `cluster` number, its `centre` and the `distance` to it for each row's `point`."""
-    spelled = ", ".join(
-        f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres
-    )
-    squares = [
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    ]
-    measured = rows.withColumn(
-        "_squares", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
-    )
+
+    # One SQL text is built far faster than the hundreds of column objects that it stands for.
+    def squared_distance(centre: Centre) -> str:
+        return " + ".join(
+            f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre)
+        )
+
+    squares = F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
     least = F.array_min("_squares")
     cluster = (F.array_position("_squares", least) - 1).cast("int")
-    centre = F.get(F.expr(f"CAST(array({spelled}) AS array<array<double>>)"), cluster)
-    return measured.withColumns({"cluster": cluster, "centre": centre, "distance": F.sqrt(least)})
+    centre = F.get(F.lit(centres).cast("array<array<double>>"), cluster)
+    nearest = {"cluster": cluster, "centre": centre, "distance": F.sqrt(least)}
+    return rows.withColumn("_squares", squares).withColumns(nearest)
 
 
 def fit_centres(rows: DataFrame, k: int, starts: int, tolerance: float) -> list[Centre]:

@@ -8,13 +8,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.analytics.sites import VISITED, site_visits
+from pestlake.analytics.sites import site_visits
 from pestlake.functions.geo import is_located
 from pestlake.functions.outcomes import has_outcome
 from pestlake.functions.times import instant
 from pestlake.operators.ordered import SlicedWindow, nearest, total
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, SITE
+from pestlake.schemas import KEY, SITE, VISITED
 
 # Every coefficient has a normal prior of this precision, so rare categories stay close to zero.
 _PRIOR_PRECISION = 8.0

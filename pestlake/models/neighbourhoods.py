@@ -8,34 +8,25 @@ from pyspark.sql import functions as F
 from pestlake.functions.geo import is_located, map_cell
 from pestlake.functions.times import instant
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY
+from pestlake.schemas import KEY, VISITED
 
 # The finest cells are about 55 m high. Coarser ones drop this many bits of both indexes.
 _CELLS_PER_DEGREE = 2048
 _COARSENINGS = (0, 2, 3, 4, 6)
-_DISTRICTS = (
-    (),
-    ("zip_code",),
-    ("borough", "community_board"),
-    ("zip_code", "community_board"),
-)
 
 
 def _regions() -> Column:
     """One row for each region that a `place` lies in: map cells, districts and their overlaps."""
     place = F.col("place")
-
-    def region(*parts: Column) -> Column:
-        return F.xxhash64(F.lit(len(regions)), *parts)
-
-    regions: list[Column] = []
-    for district in _DISTRICTS:
-        names = [F.coalesce(place[name], F.lit("")) for name in district]
-        regions.append(region(*names))
-        if district in (_DISTRICTS[0], _DISTRICTS[-1]):
-            for bits in _COARSENINGS:
-                cell = [F.shiftright(place[index], bits) for index in ("cell_y", "cell_x")]
-                regions.append(region(*names, *cell))
+    borough, zip_code, board = place["borough"], place["zip_code"], place["community_board"]
+    cells = [
+        [F.shiftright(place[index], bits) for index in ("cell_y", "cell_x")]
+        for bits in _COARSENINGS
+    ]
+    districts = [[], [zip_code], [borough, board], [zip_code, board]]
+    overlaps = [[zip_code, board, *cell] for cell in cells]
+    kinds = enumerate(cells + districts + overlaps)
+    regions = [F.xxhash64(F.lit(kind), *parts) for kind, parts in kinds]
     return F.explode(F.array(*regions)).alias("region")
 
 
@@ -48,14 +39,13 @@ def predict_missing_nta(inspections: DataFrame, train_before: datetime) -> DataF
     whose number is bounded by the map rather than by the number of visits.
     """
     scratch, labelled = Scratch(inspections.sparkSession), F.col("nta") != ""
+    is_training = labelled & (F.col(VISITED) < instant(train_before))
     cell = [index.alias(name) for name, index in map_cell(_CELLS_PER_DEGREE).items()]
     rows = inspections.where(is_located()).select(
         KEY,
         "nta",
         F.struct(*cell, "borough", "zip_code", "community_board").alias("place"),
-        F.when(
-            labelled & (F.col("inspection_date") < instant(train_before)), F.col("nta")
-        ).alias("label"),
+        F.when(is_training, F.col("nta")).alias("label"),
     )
     places = scratch.save(rows.groupBy("place", "label").count())
 

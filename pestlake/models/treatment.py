@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestlake.analytics.sites import VISITED, along_sites, site_visits
+from pestlake.analytics.sites import along_sites, site_visits
 from pestlake.functions.outcomes import has_outcome
 from pestlake.functions.times import days
 from pestlake.operators.ordered import nearest, total
+from pestlake.schemas import VISITED
 
 _Z_95 = 1.959964
 

@@ -5,13 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.functions.cleaning import (
-    UNKNOWN_ZIP,
-    clean_coordinate,
-    null_sentinel,
-    parse_timestamp,
-    strip,
-)
+from pestlake.functions.cleaning import clean_coordinate, null_sentinel, parse_timestamp, strip
 from pestlake.functions.json_values import is_given, json_integer, json_string
 from pestlake.functions.measures import rate
 from pestlake.schemas import KEY, RECORD, SYSTEM_KEYS
@@ -60,10 +54,8 @@ def _is_invalid(name: str) -> Column:
         return unusable
     wrong = unusable & is_given(value)
     if name == "zip_code":
-        placeholder = json_string(value).isNotNull() | json_integer(value).eqNullSafe(
-            int(UNKNOWN_ZIP)
-        )
-        return wrong & ~placeholder
+        # A ZIP code is also null when it was the placeholder, whether as text or as a number.
+        return wrong & json_string(value).isNull() & ~json_integer(value).eqNullSafe(0)
     # The two system timestamps may be null, but their keys must be there.
     return wrong | value.isNull() if name in SYSTEM_KEYS else wrong
 

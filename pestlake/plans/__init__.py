@@ -11,25 +11,6 @@ compare the two.
 import re
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
-from pestlake.jobs.lake import Lake
-from pestlake.jobs.silver import create_silver
-from pestlake.runtime import work_folder
-from pestlake.sources.datasets import table_path
-
-
-def new_lake(spark: SparkSession) -> Lake:
-    """An empty lake in shared working space."""
-    return Lake.under(work_folder(spark, "lake"))
-
-
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose silver table starts as the data folder's `inspections`."""
-    lake = new_lake(spark)
-    create_silver(spark, lake.silver, table_path(data_dir, "inspections"))
-    return lake
-
 
 def plain_sql(name: str) -> str:
     """The statement in `<name>.sql`, with each `{{other}}` replaced by that one in brackets."""

@@ -1,5 +1,6 @@
 """Work on `bronze_files`. Jobs that read a folder get the table unpacked into one."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pestlake.analytics import landed
 from pestlake.jobs import compaction, recovery
 from pestlake.operators import validation
-from pestlake.plans import lake_with_silver, new_lake
+from pestlake.plans.workspace import lake_with_silver, new_lake, temporary_inbox
 from pestlake.schemas import RECORD
 from pestlake.sources import json_batches
 from pestlake.sources.bronze import Inbox, restore_files
-from pestlake.sources.datasets import read_bronze_files, read_table
+from pestlake.sources.datasets import read_bronze_files
 from pestlake.sources.files import read_files
 from pestlake.sources.json_batches import is_element, read_elements
 from pestlake.sources.quarantine import read_quarantine, write_quarantine
@@ -84,12 +85,11 @@ def replay_bronze_days(
     last_day: date = date(2025, 12, 5),
 ) -> DataFrame:
     """Build a silver table from a range of day folders, noting where each row came from."""
-    lake = new_lake(spark)
-    restore_files(read_bronze_files(spark, data_dir), lake.bronze, by_day=True)
-    days = Inbox(lake.bronze, read_table(spark, data_dir, "bronze_files"), (first_day, last_day))
-    return recovery.replay_bronze_days(spark, days, lake.silver).select(
-        *RECORD, "source_file", "pos"
-    )
+    with temporary_inbox(spark, data_dir) as tree:
+        restore_files(read_bronze_files(spark, data_dir), tree.root, by_day=True)
+        days = replace(tree, days=(first_day, last_day))
+        replayed = recovery.replay_bronze_days(spark, days, new_lake(spark).silver)
+    return replayed.select(*RECORD, "source_file", "pos")
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

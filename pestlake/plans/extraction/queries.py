@@ -4,38 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.analytics import feeds
-from pestlake.jobs.ingest import CURSORS, ingest, land_backlog, save_cursors, seed_cursors
-from pestlake.jobs.lake import Lake
+from pestlake.jobs.ingest import CURSORS, ingest, land_backlog, save_cursors
 from pestlake.operators import cursors
-from pestlake.plans import new_lake
-from pestlake.schemas import FEED_RECORDS, KEY
+from pestlake.plans.workspace import lake_with_cursors, landed_records, new_lake
+from pestlake.schemas import KEY
 from pestlake.sources.bronze import FeedTree
-from pestlake.sources.datasets import read_table, table_path
+from pestlake.sources.datasets import read_table
 from pestlake.sources.store import Store
 
-_TIMES = ("created_at", "updated_at")
-
 
 def _source_and_cursors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "feed_records"), read_table(spark, data_dir, "feed_cursors")
 
 
-def lake_with_cursors(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose cursors start as the data folder's `feed_cursors`."""
-    lake = new_lake(spark)
-    seed_cursors(spark, lake.cursors, table_path(data_dir, "feed_cursors"))
-    return lake
-
-
-def landed_records(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each record in the lake's bronze tree: where it stands, its times and some of its fields."""
-    shown = (*_TIMES, "zip_code", "result", "remarks")
-    records = FeedTree(lake.bronze).records(
-        spark, {name: FEED_RECORDS[name] for name in (KEY, *shown)}
-    )
-    return records.select(KEY, "feed", "folder", "page", "pos", *shown)
-
-
 def cursor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed's cursor is behind the source. Nothing is moved."""
     return feeds.feed_backlog(*_source_and_cursors(spark, data_dir))
@@ -62,7 +43,7 @@ def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily ingest and read back every record that it landed."""
     lake = lake_with_cursors(spark, data_dir)
     ingest(read_table(spark, data_dir, "feed_records"), lake.bronze, lake.cursors)
-    return landed_records(spark, lake)
+    return landed_records(spark, lake, "zip_code", "result", "remarks")
 
 
 def ingest_with_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
@@ -70,9 +51,9 @@ def ingest_with_lookback(spark: SparkSession, data_dir: str, lookback_days: int
     lake = lake_with_cursors(spark, data_dir)
     source, before = _source_and_cursors(spark, data_dir)
     ingest(source, lake.bronze, lake.cursors, lookback_days=lookback_days)
-    return cursors.with_cursor(landed_records(spark, lake), before).select(
-        KEY, "feed", "folder", "page", "pos", *_TIMES, (~cursors.is_ahead()).alias("reread")
-    )
+    landed = landed_records(spark, lake)
+    reread = (~cursors.is_ahead()).alias("reread")
+    return cursors.with_cursor(landed, before).select(*landed.columns, reread)
 
 
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +62,7 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     land_backlog(source, lake.bronze, lake.cursors)
     ingest(source, lake.bronze, lake.cursors)
     first, last = F.element_at("records", 1), F.element_at("records", -1)
-    pages = FeedTree(lake.bronze).pages(
-        spark, {name: FEED_RECORDS[name] for name in (KEY, "created_at")}
-    )
+    pages = FeedTree(lake.bronze).pages(spark, {KEY: "string", "created_at": "timestamp_ntz"})
     return pages.select(
         "feed",
         "page",
@@ -98,7 +77,9 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_edited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog by time of last edit, which also brings corrections to old records."""
     edited = feeds.extract_edited_records(*_source_and_cursors(spark, data_dir))
-    return edited.select(KEY, "feed", "page", "pos", *_TIMES, "result", "missed_by_creation")
+    return edited.select(
+        KEY, "feed", "page", "pos", "created_at", "updated_at", "result", "missed_by_creation"
+    )
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

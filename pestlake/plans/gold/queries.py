@@ -11,8 +11,7 @@ from pestlake.jobs import gold
 from pestlake.jobs.lake import Lake, run_daily, run_end_to_end
 from pestlake.jobs.silver import read_silver
 from pestlake.operators.rollup import LAST_DATE, SCORE, TOTAL
-from pestlake.plans import lake_with_silver, new_lake
-from pestlake.plans.silver.queries import inbox_of, merge_updates
+from pestlake.plans.workspace import lake_with_silver, merge_updates, new_lake, temporary_inbox
 from pestlake.sources.bronze import restore_files
 from pestlake.sources.datasets import read_bronze_files, read_table
 from pestlake.sources.store import Table
@@ -132,8 +131,9 @@ def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_silver_then_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a daily run that finds the landed files in its inbox."""
     lake = _refreshed_lake(spark, data_dir)
-    restore_files(read_bronze_files(spark, data_dir), lake.inbox)
-    run_daily(spark, lake, DAILY_RUN, inbox_of(spark, data_dir, lake))
+    with temporary_inbox(spark, data_dir) as inbox:
+        restore_files(read_bronze_files(spark, data_dir), inbox.root)
+        run_daily(spark, lake, DAILY_RUN, inbox)
     return _all_rows(spark, lake, gold.REFRESHED)
 
 

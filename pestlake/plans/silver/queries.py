@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.analytics import history
-from pestlake.analytics.history import ARRIVAL
 from pestlake.functions.times import instant
 from pestlake.jobs import silver
-from pestlake.jobs.incremental import merge_and_restate
-from pestlake.jobs.lake import Lake
-from pestlake.plans import lake_with_silver
-from pestlake.sources.bronze import Inbox, restore_files
+from pestlake.jobs.incremental import merge_and_restate, record_history
+from pestlake.plans.workspace import lake_with_silver, merge_updates, temporary_inbox
+from pestlake.schemas import ARRIVAL
+from pestlake.sources.bronze import restore_files
 from pestlake.sources.datasets import read_bronze_files, read_table
-from pestlake.sources.store import Store, Table
 
 _MONTH_STARTS = tuple(date(2025, month, 1) for month in range(2, 9))
 
@@ -27,17 +25,6 @@ def _stored_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     )
 
 
-def inbox_of(spark: SparkSession, data_dir: str, lake: Lake) -> Inbox:
-    """The lake's inbox, in which files count as landed when `bronze_files` says they did."""
-    return Inbox(lake.inbox, landing_log=read_table(spark, data_dir, "bronze_files"))
-
-
-def merge_updates(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """Merge `inspection_updates` into the lake's silver table and return that table."""
-    silver.merge_records(read_table(spark, data_dir, "inspection_updates"), lake.silver, [ARRIVAL])
-    return silver.read_silver(spark, lake.silver)
-
-
 def upsert_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the updates, where only a strictly newer version replaces a row."""
     return merge_updates(spark, data_dir, lake_with_silver(spark, data_dir))
@@ -46,8 +33,9 @@ def upsert_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading an inbox of the landed files."""
     lake = lake_with_silver(spark, data_dir)
-    restore_files(read_bronze_files(spark, data_dir), lake.inbox)
-    silver.load_silver(spark, inbox_of(spark, data_dir, lake), lake.silver, lake.errors)
+    with temporary_inbox(spark, data_dir) as inbox:
+        restore_files(read_bronze_files(spark, data_dir), inbox.root)
+        silver.load_silver(spark, inbox, lake.silver, lake.errors)
     return silver.read_silver(spark, lake.silver)
 
 
@@ -55,17 +43,17 @@ def load_silver_resume_after_stop(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:
     """Load in three runs, the second stopping before it marks its files; account for each file."""
-    lake = lake_with_silver(spark, data_dir)
-    files, inbox = read_bronze_files(spark, data_dir), inbox_of(spark, data_dir, lake)
+    lake, files = lake_with_silver(spark, data_dir), read_bronze_files(spark, data_dir)
     early = F.col("landed_at") < instant(first_run_at)
+    with temporary_inbox(spark, data_dir) as inbox:
+        restore_files(files.where(early), inbox.root)
+        silver.load_silver(spark, inbox, lake.silver, lake.errors)
 
-    restore_files(files.where(early), lake.inbox)
-    silver.load_silver(spark, inbox, lake.silver, lake.errors)
+        restore_files(files.where(~early), inbox.root)
+        stopped_run = silver.SilverLoad(spark, lake.silver, lake.errors)
+        stopped_run.store(inbox.listing(spark), inbox.root)
 
-    restore_files(files.where(~early), lake.inbox)
-    silver.SilverLoad(spark, lake.silver, lake.errors).store(inbox.listing(spark), inbox.root)
-
-    silver.load_silver(spark, inbox, lake.silver, lake.errors)
+        silver.load_silver(spark, inbox, lake.silver, lake.errors)
     processed = silver.processed_files(spark, lake.silver)
     return processed.select("source_file", "accepted", "errors", "current_rows")
 
@@ -82,11 +70,8 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version that each record has had, with its period of validity."""
-    versions = history.version_history(*_stored_and_updates(spark, data_dir))
-    store = Store(spark, lake_with_silver(spark, data_dir).silver)
-    stored = store.replace(Table("version_history", dict(versions.dtypes)), versions)
-    store.commit()
-    return stored
+    updates = read_table(spark, data_dir, "inspection_updates")
+    return record_history(updates, lake_with_silver(spark, data_dir).silver)
 
 
 def borough_summary_as_of(

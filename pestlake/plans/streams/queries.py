@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.jobs.silver import read_silver
-from pestlake.plans import lake_with_silver
-from pestlake.plans.extraction.queries import lake_with_cursors, landed_records
-from pestlake.plans.silver.queries import inbox_of
-from pestlake.runtime import work_folder
+from pestlake.plans.workspace import (
+    lake_with_cursors,
+    lake_with_silver,
+    landed_records,
+    temporary_inbox,
+)
+from pestlake.runtime import Scratch, work_folder
 from pestlake.sources.bronze import restore_files
 from pestlake.sources.datasets import read_bronze_files, read_table
 from pestlake.streaming import landing, versions, visits
@@ -26,41 +29,38 @@ def play(table: DataFrame, job: StreamJob, instalments: int = INSTALMENTS) -> Da
     The job runs after each instalment and knows of the earlier ones only through its stored state.
     """
     spark = table.sparkSession
-    folder = work_folder(spark, "stream")
-    turn = F.pmod(F.xxhash64(table.columns[0]), instalments)
-    for instalment in range(instalments):
-        table.where(turn == instalment).write.mode("append").parquet(f"{folder}/arrivals")
-        stream = spark.readStream.schema(table.schema).parquet(f"{folder}/arrivals")
-        result = job(stream, f"{folder}/state")
+    state, turn = work_folder(spark, "stream"), F.pmod(F.xxhash64(table.columns[0]), instalments)
+    with Scratch(spark) as scratch:
+        arrivals = scratch.new_folder()
+        for instalment in range(instalments):
+            table.where(turn == instalment).write.mode("append").parquet(arrivals)
+            result = job(spark.readStream.schema(table.schema).parquet(arrivals), state)
     return result
 
 
 def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land `feed_records` as they stream in, and read back every landed record."""
     lake = lake_with_cursors(spark, data_dir)
-    play(
-        read_table(spark, data_dir, "feed_records"),
-        lambda stream, state: landing.stream_feed_to_bronze(
-            stream, lake.bronze, lake.cursors, state
-        ),
-    )
-    return landed_records(spark, lake).drop("page", "pos")
 
+    def land(stream: DataFrame, state: str) -> DataFrame:
+        return landing.stream_feed_to_bronze(stream, lake.bronze, lake.cursors, state)
+
+    play(read_table(spark, data_dir, "feed_records"), land)
+    return landed_records(spark, lake, "zip_code", "result", "remarks").drop("page", "pos")
 
-def stream_load_silver(
-    spark: SparkSession, data_dir: str, instalments: int = 3
-) -> DataFrame:
+
+def stream_load_silver(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
     """Silver after the landed files have appeared in its inbox, in equal stretches of time."""
-    lake = lake_with_silver(spark, data_dir)
-    files, landed_at = read_bronze_files(spark, data_dir), F.col("landed_at")
+    lake, landed_at = lake_with_silver(spark, data_dir), F.col("landed_at")
     first, last = F.min(landed_at), F.max(landed_at)
-    span = read_table(spark, data_dir, "bronze_files").agg(
-        F.array(*[first + (last - first) * step / instalments for step in range(1, instalments)])
-    )
+    ends = F.array(*[first + (last - first) * step / instalments for step in range(1, instalments)])
     turn = F.array_size(F.filter("ends", lambda end: end < landed_at))
-    for instalment in range(instalments):
-        restore_files(files.withColumn("ends", span.scalar()).where(turn == instalment), lake.inbox)
-        landing.stream_load_silver(spark, inbox_of(spark, data_dir, lake), lake.silver, lake.errors)
+    with temporary_inbox(spark, data_dir) as inbox:
+        stretches = inbox.landing_log.agg(ends).scalar()
+        files = read_bronze_files(spark, data_dir).withColumn("ends", stretches)
+        for instalment in range(instalments):
+            restore_files(files.where(turn == instalment), inbox.root)
+            landing.stream_load_silver(spark, inbox, lake.silver, lake.errors)
     return read_silver(spark, lake.silver)
 
 

@@ -80,9 +80,13 @@ class Scratch:
         self._spark = spark
         self._folder = work_folder(spark, "scratch")
 
+    def new_folder(self) -> str:
+        """A location of its own within the scratch space."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the result, with exact size statistics."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_folder()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -51,25 +51,20 @@ def read_elements(files: DataFrame, *, with_raw: bool = False) -> DataFrame:
     empty array a null `pos`. `with_raw` adds `raw`, the element's text or the unreadable body.
     """
     kept = [name for name in files.columns if name != "body"]
-    parsed = with_parsed(files.where(is_batch_file()), F.col("body"), "_json").withColumn(
-        "fields", F.try_variant_get("_json", "$[0]", "array<map<string,variant>>")
-    )
-    unreadable = F.col("fields").isNull()
-    position = F.when(F.col("_unreadable"), UNREADABLE_POS).otherwise(F.col("pos")).alias("pos")
-    if not with_raw:
-        elements = parsed.withColumn("_unreadable", unreadable).select(
-            *kept, "_unreadable", F.posexplode_outer("fields").alias("pos", "fields")
-        )
-        return elements.select(*kept, position, "fields")
-    per_file = {"_unreadable": unreadable, "_body": F.when(unreadable, F.make_valid_utf8("body"))}
-    elements = (
-        _with_element_texts(parsed)
-        .withColumns(per_file)
-        .select(*kept, *per_file, F.posexplode_outer(F.arrays_zip("fields", "raw")))
-    )
-    return elements.select(
-        *kept, position, "col.fields", F.coalesce("col.raw", "_body").alias("raw")
+    objects = F.try_variant_get("_json", "$[0]", "array<map<string,variant>>")
+    parsed = (
+        with_parsed(files.where(is_batch_file()), F.col("body"), "_json")
+        .withColumn("fields", objects)
+        .withColumn("_unreadable_body", F.when(F.isnull("fields"), F.make_valid_utf8("body")))
     )
+    position = F.when(F.isnull("_unreadable_body"), F.col("pos")).otherwise(UNREADABLE_POS)
+    arrays, results = ["fields"], [position.alias("pos"), "col.fields"]
+    if with_raw:
+        parsed = _with_element_texts(parsed)
+        arrays.append("raw")
+        results.append(F.coalesce("col.raw", "_unreadable_body").alias("raw"))
+    elements = parsed.select(*kept, "_unreadable_body", F.posexplode_outer(F.arrays_zip(*arrays)))
+    return elements.select(*kept, *results)
 
 
 def _with_element_texts(parsed: DataFrame) -> DataFrame:

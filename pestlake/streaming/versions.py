@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.analytics.history import ARRIVAL
 from pestlake.analytics.summaries import BY_ZIP
 from pestlake.operators.merge import contenders, look_up, successor
 from pestlake.operators.rollup import TOTAL, net_counts, signed_rows
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, RECORD, VERSION, ddl
+from pestlake.schemas import ARRIVAL, KEY, RECORD, VERSION, ddl
 from pestlake.sources.store import Store, Table
 from pestlake.streaming.sinks import drain_into_store, drain_updates
 

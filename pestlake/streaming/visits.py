@@ -8,13 +8,13 @@ one, so campaigns and matches are kept in tables, of which a batch revises only
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestlake.analytics.sites import VISITED, site_visits, with_next_treatment
+from pestlake.analytics.sites import site_visits, with_next_treatment
 from pestlake.functions.measures import PERCENT
 from pestlake.functions.outcomes import has_outcome
 from pestlake.functions.times import days, period_number
 from pestlake.operators.rollup import SCORE, TOTAL, outcome_counts, select_measures
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, RECORD, SITE, ddl
+from pestlake.schemas import KEY, RECORD, SITE, VISITED, ddl
 from pestlake.sources.store import Store, Table
 from pestlake.streaming.sinks import drain_into_store, drain_updates
 

@@ -10,7 +10,9 @@ import pytest
 from pestlake.analytics.audits import audit_sample
 from pestlake.analytics.sketches import approx_busiest_sites, approx_distinct_sites
 from pestlake.analytics.timeliness import approx_publication_lag
-from tests.support import FAILED, PASSED, day, inspections, tuples
+from pestlake.sources.datasets import read_table
+from tests.awkward_data import write_data_folder
+from tests.support import FAILED, PASSED, day, tuples
 
 
 @pytest.fixture(scope="module")
@@ -48,9 +50,8 @@ def silver(spark, rows, tmp_path_factory):
             "created_at": day(0),
         },
     ]
-    path = str(tmp_path_factory.mktemp("estimates") / "inspections")
-    inspections(spark, rows + odd).repartition(7).write.parquet(path)
-    return spark.read.parquet(path)
+    data_dir = write_data_folder(tmp_path_factory.mktemp("estimates"), {"inspections": rows + odd})
+    return read_table(spark, data_dir, "inspections").repartition(7)
 
 
 def test_distinct_sites_are_within_five_percent_in_groups_and_totals(rows, silver):
