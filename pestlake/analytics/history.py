@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.operators.merge import pending_changes
+from pestlake.operators.merge import only_keys, pending_changes
 from pestlake.operators.ordered import SlicedWindow, largest, nearest, smallest, total
 from pestlake.operators.rollup import (
     COUNTS,
@@ -24,10 +24,6 @@ from pestlake.operators.rollup import (
 from pestlake.schemas import ARRIVAL, KEY, RECORD, VERSION
 
 
-def _keys(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select(KEY).distinct()
-
-
 def _replay(
     stored: DataFrame, deliveries: DataFrame, fields: Sequence[str]
 ) -> tuple[DataFrame, SlicedWindow]:
@@ -38,7 +34,7 @@ def _replay(
     """
     per_key = SlicedWindow.fit(deliveries, [KEY], [ARRIVAL])
     once = deliveries.select(*fields, ARRIVAL).distinct()
-    touched = stored.select(*fields).join(_keys(deliveries), KEY, "left_semi")
+    touched = only_keys(stored.select(*fields), deliveries)
     version, current = F.col(VERSION), F.col("previous_updated_at")
     lined_up = per_key.add(
         per_key.sliced(once.unionByName(touched, allowMissingColumns=True)),
@@ -77,7 +73,7 @@ def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         earlier_versions=total(F.lit(1), "before"),
         valid_to=nearest(F.col(VERSION), "after"),
     )
-    untouched = stored.select(*RECORD).join(_keys(deliveries), KEY, "left_anti")
+    untouched = stored.select(*RECORD).join(deliveries.select(KEY).distinct(), KEY, "left_anti")
     return versions.unionByName(untouched, allowMissingColumns=True).select(
         *RECORD,
         (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),

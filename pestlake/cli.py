@@ -97,8 +97,9 @@ def _rebuild_gold(spark: SparkSession, args: Arguments) -> None:
 
 
 def _check_gold(spark: SparkSession, args: Arguments) -> int:
-    """Run the declared checks on the rebuilt summaries."""
-    return _print_checks(gold.check_gold(spark, args.lake.gold))
+    """Run the declared checks on the stored summaries."""
+    tables = gold.REFRESHED if args.refreshed else gold.REBUILT
+    return _print_checks(gold.check_gold(spark, args.lake.gold, tables))
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
@@ -153,6 +154,7 @@ _OPTIONS = {
     "--cursor-column": {"choices": ["created_at", "updated_at"], "default": "created_at"},
     "--from-bronze": {"action": "store_true", "help": "load what ingest landed, not the inbox"},
     "--strict": {"action": "store_true", "help": "refuse the refresh if a visit has no date"},
+    "--refreshed": {"action": "store_true", "help": "check the refreshed, not the rebuilt tables"},
     "--tree": {"required": True, "help": "folder that holds raw/year=YYYY/month=MM/day=DD"},
     "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last"},
     "--target": {"required": True, "help": "folder to write to"},
@@ -172,7 +174,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "stream-silver": (_stream_silver, ["--lake"]),
     "refresh-gold": (_refresh_gold, ["--lake", "--strict"]),
     "rebuild-gold": (_rebuild_gold, ["--lake"]),
-    "check-gold": (_check_gold, ["--lake"]),
+    "check-gold": (_check_gold, ["--lake", "--refreshed"]),
     "daily": (_daily, ["--lake", "--from-bronze"]),
     "end-to-end": (_end_to_end, ["--lake", "--source", "--page-size"]),
     "replay-quarantine": (_replay_quarantine, ["--lake"]),

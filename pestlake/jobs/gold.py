@@ -167,11 +167,22 @@ def rebuild_gold(spark: SparkSession, silver: str, gold: str, source: str = SILV
 
 
 def check_gold(
-    spark: SparkSession, gold: str, checks: Mapping[str, Mapping[str, Expect]] = CHECKS
+    spark: SparkSession,
+    gold: str,
+    tables: Mapping[str, Table] = REBUILT,
+    checks: Mapping[str, Mapping[str, Expect]] = CHECKS,
 ) -> QualityReport:
-    """Run the declared checks on the rebuilt tables as stored, and keep the report beside them."""
-    store = Store(spark, gold)
-    verdicts = {name: run_checks(store.read(REBUILT[name]), each) for name, each in checks.items()}
+    """Run the declared checks on the tables as stored, and keep the report beside them.
+
+    Raises `LookupError` for tables that were never built, which would pass every check.
+    """
+    store, verdicts = Store(spark, gold), {}
+    declared_names = {stored: name for name, stored in REFRESHED_NAMES.items()}
+    for name, declared in checks.items():
+        if not store.parts(tables[name]):
+            raise LookupError(f"{tables[name].name} has not been built in {gold}")
+        rows = store.read(tables[name]).withColumnsRenamed(declared_names)
+        verdicts[name] = run_checks(rows, declared)
     report = store.replace(QUALITY_REPORT, stacked(verdicts))
     store.commit()
     return QualityReport(report)

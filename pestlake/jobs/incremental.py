@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import BY_MONTH
 from pestlake.jobs.silver import SILVER, as_deliveries
-from pestlake.operators.merge import changed_rows, pending_changes
+from pestlake.operators.merge import changed_rows, look_up, only_keys, pending_changes
 from pestlake.operators.rollup import (
     COUNTS,
     TOTAL,
@@ -39,6 +39,7 @@ HISTORY = Table(
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
+    key=[KEY, "version_no"],
 )
 
 # The silver parts that the stored summary describes.
@@ -105,11 +106,28 @@ def _apply(monthly: DataFrame, restated: DataFrame) -> DataFrame:
 
 
 def record_history(deliveries: DataFrame, silver: str) -> DataFrame:
-    """Store and return the versions that silver holds now and that `deliveries` will bring.
+    """Add the versions that `deliveries` bring to the history table, and return that table.
 
-    Silver itself is left alone, so call this before merging them.
+    The history starts from what silver holds at the first call, so call it before merging the same
+    deliveries. Later calls write only the records they touch, and repeating one changes nothing.
     """
     store = Store(deliveries.sparkSession, silver)
-    history = store.replace(HISTORY, version_history(store.read(SILVER), deliveries))
+    if store.has(HISTORY):
+        store.append(HISTORY, _continued(store.read(HISTORY), deliveries))
+    else:
+        store.replace(HISTORY, version_history(store.read(SILVER), deliveries))
     store.commit()
-    return history
+    return store.read(HISTORY)
+
+
+def _continued(history: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The current and the new versions of the delivered records, numbered on from the history."""
+    current = only_keys(history.where("is_current"), deliveries)
+    versions = version_history(current, deliveries)
+    so_far = look_up(versions, current.select(KEY, "version_no", ARRIVAL), "last", deliveries)
+    return so_far.withColumns(
+        {
+            "version_no": F.col("version_no") + F.zeroifnull(F.col("last.version_no") - 1),
+            ARRIVAL: F.coalesce(ARRIVAL, F.col("last")[ARRIVAL]),
+        }
+    )

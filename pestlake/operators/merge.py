@@ -36,15 +36,22 @@ def contenders(
     return summary.select(KEY, *within, F.coalesce(if_new, "if_known").alias("if_new"), "if_known")
 
 
+def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` whose key occurs in `keys`.
+
+    If Spark can tell that the keys are few, it broadcasts them, and `table` is filtered in its scan
+    instead of being shuffled.
+    """
+    return table.join(keys.select(KEY).distinct(), KEY, "left_semi")
+
+
 def look_up(wanted: DataFrame, table: DataFrame, name: str, keys: DataFrame) -> DataFrame:
     """Add each key's row of `table` as the struct `name`, null if it has none.
 
-    `keys` holds the keys of `wanted` in a form whose size Spark can tell in advance. If they are
-    few, Spark broadcasts them and `table` is filtered in its scan instead of being shuffled.
+    `keys` is the stored table that `wanted` has its keys from, and whose size Spark knows.
     """
     row = F.struct(*[column for column in table.columns if column != KEY]).alias(name)
-    found = table.join(keys.select(KEY).distinct(), KEY, "left_semi").select(KEY, row)
-    return wanted.join(found, KEY, "left")
+    return wanted.join(only_keys(table, keys).select(KEY, row), KEY, "left")
 
 
 def successor(current: Column) -> Column:

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import monthly_trends
 from pestlake.jobs import compaction, silver
-from pestlake.jobs.incremental import MONTHLY, merge_and_restate
+from pestlake.jobs.incremental import MONTHLY, merge_and_restate, record_history
 from pestlake.jobs.recovery import replay_quarantine
 from pestlake.jobs.silver import (
     SilverLoad,
@@ -22,7 +23,19 @@ from pestlake.schemas import INSPECTION_UPDATES
 from pestlake.sources.bronze import Inbox
 from pestlake.sources.quarantine import read_quarantine
 from pestlake.sources.store import Store
-from tests.support import FAILED, PASSED, batch_files, day, files_below, land, served, table, tuples
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    FAILED,
+    PASSED,
+    assert_same_rows,
+    batch_files,
+    day,
+    files_below,
+    land,
+    served,
+    table,
+    tuples,
+)
 
 
 def load(spark, lake):
@@ -167,3 +180,11 @@ def test_the_stored_monthly_summary_follows_every_merge(spark, lake):
     dated = deliveries(("a", day(2), day(0), FAILED))
     assert restate(dated) == [(None, "removed"), (1, "changed")]
     assert restate(dated) == []
+
+
+def test_history_kept_load_by_load_equals_history_of_all_deliveries(spark, lake):
+    updates = table(spark, INSPECTION_UPDATES, awkward_tables()["inspection_updates"])
+    early, late = updates.where("arrival_id < 0"), updates.where("arrival_id >= 0")
+    for deliveries in (early, late, late):
+        history = record_history(deliveries, lake.silver)
+    assert_same_rows(history.collect(), version_history(updates.limit(0), updates).collect())
