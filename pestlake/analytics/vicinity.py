@@ -7,9 +7,10 @@ from pestlake.analytics.sites import site_visits
 from pestlake.functions.cleaning import is_real_zip
 from pestlake.functions.geo import is_located
 from pestlake.functions.outcomes import has_outcome
-from pestlake.functions.times import days, period_number
+from pestlake.functions.times import days
 from pestlake.operators.ordered import SlicedWindow, top_k, total
 from pestlake.operators.proximity import CELL, Grid, linked_cells, nearest_candidates, neighbours
+from pestlake.operators.range_counts import BLOCK_ROWS, count_active
 from pestlake.operators.tiles import cell_id, connected_components
 from pestlake.runtime import Scratch
 from pestlake.schemas import KEY, SITE, VISITED
@@ -58,96 +59,78 @@ def fill_missing_zip(inspections: DataFrame, radius_m: float = 250) -> DataFrame
 
 
 def nearby_failures(
-    inspections: DataFrame, radius_m: float = 100, within_days: int = 30, busy_from: int = 256
+    inspections: DataFrame,
+    radius_m: float = 100,
+    within_days: int = 30,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each failed visit, the failures at other sites nearby in the days before it.
 
-    A visit is matched with neighbouring sites, never with their single visits. A site with fewer
-    than `busy_from` failures brings their times along in a short array; at a busier site they are
-    counted by a running total.
+    A site with more than `block_rows` failures would crowd every block around it. Such sites are
+    taken out, and their failures are counted by a running total.
     """
     scratch = Scratch(inspections.sparkSession)
-    failures = (
+    failures = scratch.save(
         site_visits(inspections)
         .where(has_outcome("failed"))
-        .select(KEY, _position("site"), VISITED)
+        .select(KEY, _position("site"), F.col(VISITED).alias("time"))
     )
-    earlier = _as_others(failures).drop(KEY)
-    busy = scratch.save(
-        earlier.groupBy("other").count().where(F.col("count") >= busy_from).drop("count")
+    per_site = failures.select("site.*").groupBy(*SITE).count()
+    busy = scratch.save(per_site.where(F.col("count") > block_rows).select(_position("site")))
+
+    # A failure counts until it is too old, and stands for its site only until the site's next one.
+    too_old = F.col("time") + days(within_days)
+    at_site = Window.partitionBy("site.latitude", "site.longitude").orderBy("time", KEY)
+    ends = {"failures": too_old, "sites": F.least(too_old, F.lead("time").over(at_site))}
+    spans = (
+        failures.join(busy, "site", "left_anti")
+        .withColumns(ends)
+        .withColumnsRenamed({KEY: "span_id", "site": "other", "time": "start"})
     )
-    if busy.isEmpty():
-        seen = _seen_at_quiet_sites(failures, earlier, radius_m, within_days)
-    else:
-        at_quiet, at_busy = (earlier.join(busy, "other", how) for how in ("left_anti", "left_semi"))
-        asking = scratch.save(
-            neighbours(failures, busy, radius_m)
-            .where("site != other")
-            .select(KEY, VISITED, "other.*", "distance_m")
-        )
-        seen = _seen_at_quiet_sites(failures, at_quiet, radius_m, within_days).union(
-            _seen_at_busy_sites(asking, at_busy, within_days)
-        )
+    seen = count_active(failures, spans, list(ends), radius_m, within_days, block_rows)
+    if not busy.isEmpty():
+        seen = seen.unionByName(_seen_at_busy_sites(failures, busy, radius_m, within_days))
     return (
         seen.unionByName(failures.select(KEY), allowMissingColumns=True)
         .groupBy(KEY)
         .agg(
-            F.zeroifnull(F.sum("recent")).alias("nearby_failures"),
-            F.count_if("is_latest").alias("nearby_sites"),
+            F.zeroifnull(F.sum("failures")).alias("nearby_failures"),
+            F.zeroifnull(F.sum("sites")).alias("nearby_sites"),
             F.min("distance_m").alias("nearest_m"),
         )
     )
 
 
-def _seen_at_quiet_sites(
-    failures: DataFrame, earlier: DataFrame, radius_m: float, within_days: int
+def _seen_at_busy_sites(
+    failures: DataFrame, busy: DataFrame, radius_m: float, within_days: int
 ) -> DataFrame:
-    """Per failure, rows that add up to its `recent` neighbours. One of each site `is_latest`.
-
-    Time is part of the join key, so a site is met only in the periods in which it counts.
-    """
-    visited, time = F.col(VISITED), F.col("time")
-    period = period_number(visited, within_days)
-    first, last = F.array_min("times"), F.array_max("times")
-    times = (
-        earlier.withColumn("period", F.explode(F.array(period, period + 1)))
-        .groupBy("other.latitude", "other.longitude", "period")
-        .agg(F.sort_array(F.collect_list(VISITED)).alias("times"))
-        .select(_position("other"), "period", "times", first.alias("first"), last.alias("last"))
-    )
-    asking = failures.withColumns({"period": period, "since": visited - days(within_days)})
-    is_latest = F.coalesce(F.get("times", F.col("index") + 1), visited) >= visited
-    return (
-        neighbours(asking, times, radius_m, on=["period"])
-        .where((F.col("first") < visited) & (F.col("last") >= F.col("since")))
-        .where("site != other")
-        .select("*", F.posexplode_outer("times").alias("index", "time"))
-        .where((time < visited) & (time >= F.col("since")))
-        .select(KEY, "distance_m", F.lit(1).alias("recent"), is_latest.alias("is_latest"))
-    )
-
-
-def _seen_at_busy_sites(asking: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
-    """The same for pairs in `asking`, which read each site's running total of recent failures.
+    """Per failure and `busy` site near it, that site's running total of recent `failures`.
 
     A failure raises the total just after its time and lowers it just after it has grown too old.
     """
-    visited = F.col(VISITED)
     moves = [
-        F.struct(time.alias(VISITED), F.lit(step).alias("step"))
-        for time, step in ((visited, 1), (visited + days(within_days), -1))
+        F.struct(time.alias("time"), F.lit(step).alias("step"))
+        for time, step in ((F.col("time"), 1), (F.col("time") + days(within_days), -1))
     ]
     steps = (
-        earlier.select("other.*", F.inline(F.array(*moves)))
-        .groupBy(*SITE, VISITED)
+        failures.join(busy, "site", "left_semi")
+        .select("site.*", F.inline(F.array(*moves)))
+        .groupBy(*SITE, "time")
         .agg(F.sum("step").alias("step"))
     )
-    timeline = asking.unionByName(steps, allowMissingColumns=True)
-    timeline = timeline.withColumn("is_step", F.isnull(KEY))
-    window = SlicedWindow.fit(timeline, SITE, [VISITED, "is_step", KEY])
-    counted = window.add(timeline, recent=total(F.col("step"), "before"))
-    answers = counted.where("NOT is_step AND recent > 0")
-    return answers.select(KEY, "distance_m", "recent", F.lit(True).alias("is_latest"))
+    timeline = Scratch(failures.sparkSession).save(
+        neighbours(failures, _as_others(busy), radius_m)
+        .where("site != other")
+        .select(KEY, "time", "other.*", "distance_m")
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn("is_step", F.isnull(KEY))
+    )
+    return (
+        SlicedWindow.fit(timeline, SITE, ["time", "is_step", KEY])
+        .add(timeline, failures=total(F.col("step"), "before"))
+        .where("NOT is_step AND failures > 0")
+        .select(KEY, "failures", F.lit(1).alias("sites"), "distance_m")
+    )
 
 
 def failure_density_clusters(

@@ -1,5 +1,6 @@
 """Positions on the globe. A site is an exact pair of coordinates; there is no other site id."""
 
+import math
 from functools import cache
 
 from pyspark.sql import Column
@@ -38,3 +39,15 @@ def distance_m(a: Column, b: Column) -> Column:
     narrowing = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
     haversine = F.least(F.pow(north, 2) + narrowing * F.pow(east, 2), F.lit(1.0))
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine))
+
+
+def in_space(position: Column) -> list[Column]:
+    """A struct of `latitude` and `longitude` as three axes, in metres from the earth's centre."""
+    north, east = F.radians(position["latitude"]), F.radians(position["longitude"])
+    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return [EARTH_RADIUS_M * axis for axis in axes]
+
+
+def chord_m(great_circle_m: float) -> float:
+    """The straight line between two positions `in_space` that are so far apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(great_circle_m / EARTH_RADIUS_M / 2)

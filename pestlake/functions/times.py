@@ -37,6 +37,11 @@ def hours_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end).cast("double") / 3600
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds since 1970."""
+    return (seconds_between(instant(EPOCH), moment) * 1_000_000).cast("bigint")
+
+
 def period_number(moment: Column, length_days: int) -> Column:
     """Which of the back-to-back periods of `length_days` since 1970 holds the moment."""
     return F.floor(F.unix_date(moment.cast("date")) / length_days)

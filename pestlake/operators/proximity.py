@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestlake.functions.geo import EARTH_RADIUS_M, distance_m
+from pestlake.functions.geo import EARTH_RADIUS_M, chord_m, distance_m, in_space
 from pestlake.operators.tiles import cell_id
 from pestlake.runtime import Scratch
 from pestlake.schemas import SITE
@@ -79,13 +79,11 @@ class Grid:
 
 
 def _in_space(rows: DataFrame, position: str) -> DataFrame:
-    """Add the position as a point in space, in metres from the centre of the earth."""
-    north, east = (F.radians(F.col(position)[name]) for name in SITE)
-    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return rows.withColumns({f"_{position}{n}": EARTH_RADIUS_M * v for n, v in enumerate(axes)})
+    axes = enumerate(in_space(F.col(position)))
+    return rows.withColumns({f"_{position}{number}": axis for number, axis in axes})
 
 
-def _close_pairs(
+def close_pairs(
     points: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float
 ) -> DataFrame:
     """The rows that agree in `keys` and lie within the radius, with their `distance_m`.
@@ -96,10 +94,7 @@ def _close_pairs(
     squared = F.expr(
         " + ".join(f"(_site{n} - _other{n}) * (_site{n} - _other{n})" for n in range(3))
     )
-    surely, possibly = (
-        squared <= (2 * EARTH_RADIUS_M * math.sin((radius_m + slack) / EARTH_RADIUS_M / 2)) ** 2
-        for slack in (-_SLACK_M, _SLACK_M)
-    )
+    surely, possibly = (squared <= chord_m(radius_m + sign * _SLACK_M) ** 2 for sign in (-1, 1))
     distance = distance_m(F.col("site"), F.col("other"))
     kept = [name for name in (*points.columns, *others.columns) if name not in keys]
     return (
@@ -110,16 +105,14 @@ def _close_pairs(
     )
 
 
-def neighbours(
-    points: DataFrame, others: DataFrame, radius_m: float, on: Sequence[str] = ()
-) -> DataFrame:
-    """Join each `site` to the `other`s within the radius that agree in `on`; adds `distance_m`.
+def neighbours(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    """Join each `site` to every `other` within the radius, adding `distance_m`.
 
     The work follows the size of the result, so callers thin at least one side first.
     """
     grid = Grid(2 * radius_m)
     placed = others.withColumns(grid.cell("other"))
-    return _close_pairs(grid.around(points, radius_m), placed, [*CELL, *on], radius_m)
+    return close_pairs(grid.around(points, radius_m), placed, CELL, radius_m)
 
 
 def _crowded_cells(placed: DataFrame, limit: int) -> DataFrame:
@@ -149,17 +142,17 @@ def nearest_candidates(
         placed = others.withColumns(grid.cell("other", depth))
         crowded = scratch.save(_crowded_cells(placed, crowd))
         if depth == MAX_DEPTH or crowded.isEmpty():
-            found.append(_close_pairs(searches, placed, CELL, radius_m))
+            found.append(close_pairs(searches, placed, CELL, radius_m))
             break
         found.append(
-            _close_pairs(searches, placed.join(crowded, CELL, "left_anti"), CELL, radius_m)
+            close_pairs(searches, placed.join(crowded, CELL, "left_anti"), CELL, radius_m)
         )
         others = scratch.save(placed.join(crowded, CELL, "left_semi").drop(*CELL))
 
         parts, spread_m = _representatives(others, "other", grid, depth), grid.diagonal_m(depth + 1)
         closest = F.min("distance_m").over(Window.partitionBy("site.latitude", "site.longitude"))
         searches = scratch.save(
-            _close_pairs(searches, parts, CELL, radius_m + spread_m)
+            close_pairs(searches, parts, CELL, radius_m + spread_m)
             .withColumn("best_m", F.least("best_m", closest))
             .where(F.col("distance_m") - spread_m <= F.col("best_m"))
             .withColumns(grid.cell("other", depth + 1))
@@ -205,5 +198,5 @@ def _pairs_to_test(points: DataFrame, doubts: DataFrame | None, reach_m: float)
     if doubts is None:
         pairs = neighbours(points.select("site", "a"), others.select("other", "b"), reach_m)
     else:
-        pairs = _close_pairs(doubts.join(points, CELL), others, _OTHER_CELL, reach_m)
+        pairs = close_pairs(doubts.join(points, CELL), others, _OTHER_CELL, reach_m)
     return pairs.where("a < b")

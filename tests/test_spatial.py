@@ -139,10 +139,12 @@ def test_density_clusters_equal_plain_dbscan(spark):
     assert_same_rows(failure_density_clusters(inspections(spark, rows * 2)).collect(), expected)
 
 
-def test_nearby_failures_are_counted_alike_at_quiet_and_busy_sites(spark, tiny_slices):
+@pytest.mark.parametrize("block_rows", [12, 100, 10_000])
+def test_nearby_failures_are_counted_alike_however_split(spark, tiny_slices, block_rows):
     rng = random.Random(4)
-    sites = scatter(rng, (40.7, -73.9), 120, 25)
-    visits = [(rng.choice(sites + sites[:2] * 10), day(10 * rng.randrange(12))) for _ in range(300)]
+    sites = scatter(rng, (40.7, -73.9), 120, 40) + around_the_globe(rng, 80, 6)
+    sites.append((math.nextafter(sites[5][0], 90), sites[5][1]))
+    visits = [(rng.choice(sites + sites[:2] * 10), day(10 * rng.randrange(12))) for _ in range(600)]
     rows = [
         {"latitude": y, "longitude": x, "inspection_date": on, "result": FAILED}
         for (y, x), on in visits
@@ -158,7 +160,7 @@ def test_nearby_failures_are_counted_alike_at_quiet_and_busy_sites(spark, tiny_s
         closest = min((metres(site, other) for other in seen), default=None)
         expected.append((len(seen), len(set(seen)), closest and pytest.approx(closest, abs=1e-6)))
     assert [
-        row[1:] for row in tuples(nearby_failures(inspections(spark, rows), busy_from=20))
+        row[1:] for row in tuples(nearby_failures(inspections(spark, rows), block_rows=block_rows))
     ] == expected
 
 
