@@ -11,8 +11,8 @@ from pestlake.schemas import SITE
 
 # 2**14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
-# A frequent-items sketch with m counters overcounts by at most 3.5 / m of all rows.
-_COUNTERS_PER_SHARE = 10
+# With this many counters per share of the rows, a sketch errs by under a quarter of that share.
+_COUNTERS_PER_SHARE = 12
 _MERGE_FAN_IN = 256
 
 
@@ -43,30 +43,26 @@ def approx_distinct_sites(inspections: DataFrame) -> DataFrame:
 def approx_busiest_sites(inspections: DataFrame, one_in: int = 1000) -> DataFrame:
     """The sites with at least one in `one_in` of all located visits, with estimated `visits`.
 
-    The sketch only ever overcounts, and by less than half that share. So no such site is missed,
-    and no site below half the share is reported. Sketches are merged in two steps, so that no task
-    has to take one from every input partition.
+    Sites are reported from three quarters of that share. Given the sketch's error, none above the
+    share is missed and none below half of it is reported. Sketches are merged in two steps, so that
+    no task has to take one from every input partition.
     """
     counters = _COUNTERS_PER_SHARE * one_in
-    merged = (
+    sketch = F.expr(f"approx_top_k_accumulate(site, {counters})").alias("sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    leaders = (
         inspections.where(is_located())
         # Adding 0.0 turns -0.0 into 0.0, so that a site has one spelling.
         .withColumn("site", F.concat_ws(",", *[F.col(name) + 0.0 for name in SITE]))
         .groupBy(F.spark_partition_id() % _MERGE_FAN_IN)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(site, {counters}) AS sketch"),
-        )
-        .agg(
-            F.sum("rows").alias("located_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-        )
-    )
-    leaders = merged.select(
-        "located_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
+        .agg(F.count("*").alias("rows"), sketch)
+        # Without a group, Spark would try to combine no sketches in an empty partition, and fail.
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("located_rows"), combined)
+        .select("located_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     )
     coordinates = F.split("item", ",").cast("array<double>")
-    return leaders.where(F.col("count") * one_in >= F.col("located_rows")).select(
+    return leaders.where(4 * one_in * F.col("count") >= 3 * F.col("located_rows")).select(
         *[coordinates[index].alias(name) for index, name in enumerate(SITE)],
         F.col("count").alias("visits"),
         "located_rows",

@@ -80,8 +80,9 @@ def _load_silver(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
-    """Load the inbox as a file stream, from its checkpoint, until it is drained."""
-    stream_load_silver(spark, Inbox(args.lake.inbox), args.lake.silver, args.lake.errors)
+    """Load the inbox as a file stream, from its checkpoint on."""
+    lake = args.lake
+    stream_load_silver(spark, Inbox(lake.inbox), lake.silver, lake.errors, args.every)
 
 
 def _refresh_gold(spark: SparkSession, args: Arguments) -> None:
@@ -153,6 +154,7 @@ _OPTIONS = {
     "--lookback-days": {"type": int, "default": 0, "help": "days before each cursor to land again"},
     "--cursor-column": {"choices": ["created_at", "updated_at"], "default": "created_at"},
     "--from-bronze": {"action": "store_true", "help": "load what ingest landed, not the inbox"},
+    "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "refuse the refresh if a visit has no date"},
     "--refreshed": {"action": "store_true", "help": "check the refreshed, not the rebuilt tables"},
     "--tree": {"required": True, "help": "folder that holds raw/year=YYYY/month=MM/day=DD"},
@@ -171,7 +173,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         ["--lake", "--source", "--page-size", "--lookback-days", "--cursor-column"],
     ),
     "load-silver": (_load_silver, ["--lake", "--from-bronze"]),
-    "stream-silver": (_stream_silver, ["--lake"]),
+    "stream-silver": (_stream_silver, ["--lake", "--every"]),
     "refresh-gold": (_refresh_gold, ["--lake", "--strict"]),
     "rebuild-gold": (_rebuild_gold, ["--lake"]),
     "check-gold": (_check_gold, ["--lake", "--refreshed"]),

@@ -14,6 +14,7 @@ from pestlake.schemas import KEY, SYSTEM_KEYS, Columns, ddl
 from pestlake.sources.files import list_files, read_files, save_files, subfolders, write_files
 from pestlake.sources.json_batches import SUFFIX, is_batch_file, json_array
 
+# The layout of a bronze tree, and how deep its month folders lie below the folder of all feeds.
 DAY_FOLDER = "raw/year=%04d/month=%02d/day=%02d"
 _MONTH_DEPTH = 4
 

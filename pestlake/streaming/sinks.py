@@ -27,16 +27,18 @@ def drain(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
+    every: str | None = None,
 ) -> None:
     """Pass everything that has arrived since the checkpoint to `handle`, batch by batch, and stop.
 
-    Run it as often as the results should be fresh. The number of state partitions is fixed at the
-    first run.
+    With an interval such as '1 minute' in `every`, keep looking for more until the query is
+    stopped. The number of state partitions is fixed at the first run.
     """
     spark = stream.sparkSession
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     with default_settings(spark, _STATE_ON_DISK | dict.fromkeys(_TASK_COUNTS, parallelism(spark))):
-        writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+        writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
 
 
 def drain_into_store(

@@ -18,7 +18,7 @@ from pestlake.sources.datasets import TABLES, table_path
 from tests.support import FAILED, PASSED, arrow_table
 
 NAN, INFINITY = float("nan"), float("inf")
-# Clocks in New York skip this time, and show the next one twice.
+# Clocks in the test session's zone skip this time, and show the next one twice.
 SKIPPED, REPEATED = datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30)
 HOT_SITE = (40.7, -73.9)
 STRANGE_SITES = [

@@ -1,5 +1,9 @@
 """What the streams do from one batch to the next, and across a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -197,3 +201,21 @@ def test_the_stream_and_the_batch_load_share_their_record_of_files(spark, lake):
         ("10:30 a+b.json", 2),
         ("batch.json", 0),
     ]
+
+
+def test_a_watched_inbox_is_loaded_while_the_stream_runs(spark, lake):
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (spark, Inbox(lake.inbox), lake.silver, lake.errors, "1 second")
+        watching = pool.submit(landing.stream_load_silver, *arguments)
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            land(lake.inbox, "a.json.tmp", [served("a")])
+            Path(lake.inbox, "a.json.tmp").rename(Path(lake.inbox, "a.json"))
+            time.sleep(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    watching.result()
+    assert tuples(read_silver(spark, lake.silver), "socrata_id") == [("a",)]
