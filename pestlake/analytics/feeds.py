@@ -47,16 +47,15 @@ def lookback_coverage(
 ) -> DataFrame:
     """Per feed and lookback: the records it would read again and the edits it would catch."""
     edited = F.col(VERSION) > F.col("last_created_at")
+    windows = [in_lookback(days) for days in lookbacks]
     counted = (
         with_cursor(records.where("created_at IS NOT NULL"), cursors)
         .where(~is_ahead())
         .groupBy("feed")
         .agg(
             F.count_if(edited).alias("edits"),
-            F.array(*[F.count_if(in_lookback(days)) for days in lookbacks]).alias("reread"),
-            F.array(
-                *[F.count_if(in_lookback(days) & edited) for days in lookbacks]
-            ).alias("caught"),
+            F.array(*[F.count_if(within) for within in windows]).alias("reread"),
+            F.array(*[F.count_if(within & edited) for within in windows]).alias("caught"),
         )
     )
     options = cursors.select(

@@ -85,6 +85,5 @@ def anomalous_records(inspections: DataFrame, min_rarity: float = 100) -> DataFr
     )
     contest = scored.withColumns({"everyone": F.lit(True), "descending": -F.col("score")})
     ranked = number_rows(contest, ["everyone"], ["descending", KEY], "ahead")
-    return ranked.select(
-        KEY, (F.col("ahead") + 1).alias("anomaly_rank"), "score", "odd_aspects", "oddest.*"
-    ).drop("surprise")
+    rank = (F.col("ahead") + 1).alias("anomaly_rank")
+    return ranked.select(KEY, rank, "score", "odd_aspects", "oddest.*").drop("surprise")

@@ -105,10 +105,10 @@ class SlicedWindow:
         expression per level of the search tree, which keeps it in generated code.
         """
         position, node = F.struct(*self.group, *self.order), F.col(_SLICE)
+        kind = rows.select(F.array(position)).schema[0].dataType.simpleString()
         rows = rows.withColumn(_SLICE, F.lit(0))
         for height in reversed(range(len(self.cuts).bit_length())):
             level = ",".join(self.cuts[2**height - 1 :: 2 ** (height + 1)])
-            kind = rows.select(F.array(position)).schema[0].dataType.simpleString()
             cut = F.get(F.parse_json(F.lit(f"[{level}]")).cast(kind), node)
             rows = rows.withColumn(_SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
         return rows
@@ -121,10 +121,8 @@ class SlicedWindow:
             sliced = sliced.withColumn("_group", F.struct(*self.group))
             # A cut borders two slices, which bounds the broadcast by twice the number of cuts.
             carried = F.broadcast(self._carried(sliced, columns))
-            joined, partition = (
-                sliced.join(carried, ["_group", _SLICE], "left"),
-                [*partition, _SLICE],
-            )
+            joined = sliced.join(carried, ["_group", _SLICE], "left")
+            partition = [*self.group, _SLICE]
 
         def result(name: str, run: Running) -> Column:
             within = run.aggregate(run.value).over(_frame(partition, self.order, run.frame))

@@ -18,6 +18,7 @@ from pestlake.operators.proximity import CELL, Grid, close_pairs
 from pestlake.runtime import Scratch
 from pestlake.schemas import KEY, SITE, ddl
 
+# The most spans that a question is compared with one by one in an area, and the rows of a block.
 CROWD = 1_000
 BLOCK_ROWS = 100_000
 
@@ -48,15 +49,13 @@ def count_active(
     sizes = spans.groupBy(*_AREA).agg(F.count("*").alias("spans"))
     crowded = Scratch(spans.sparkSession).save(sizes.where(F.col("spans") > min(CROWD, block_rows)))
 
-    time = F.col("time")
+    time, quiet = F.col("time"), spans.join(crowded, _AREA, "left_anti")
+    counts = [(time <= F.col(end)).cast("bigint").alias(end) for end in ends]
     pairs = (
-        close_pairs(questions, spans.join(crowded, _AREA, "left_anti"), _AREA, radius_m)
-        .where(
-            (F.col("start") < time) & (time <= F.col(ends[0])) & (F.col("site") != F.col("other"))
-        )
-        .select(
-            KEY, *[(time <= F.col(end)).cast("bigint").alias(end) for end in ends], "distance_m"
-        )
+        close_pairs(questions, quiet, _AREA, radius_m)
+        .where((F.col("start") < time) & (time <= F.col(ends[0])))
+        .where("site != other")
+        .select(KEY, *counts, "distance_m")
     )
     if crowded.isEmpty():
         return pairs
@@ -69,7 +68,8 @@ def _in_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the crowded areas, in blocks such that a question meets a span exactly once.
 
-    Each side is dealt into shares of about `block_rows`, and every two shares make a block.
+    Each side is dealt into shares of about `block_rows`, and every two shares make a block. The
+    columns `questions` and `spans` number them.
     """
     asked = questions.join(crowded, _AREA).groupBy(*_AREA, "spans")
     sizes = Scratch(spans.sparkSession).save(asked.agg(F.count("*").alias("questions")))
@@ -88,6 +88,7 @@ def _in_blocks(
 def _count_in_blocks(
     questions: DataFrame, spans: DataFrame, ends: list[str], radius_m: float
 ) -> DataFrame:
+    """One row per block and question that has anything near, with its counts and nearest span."""
     block, radius = [*_AREA, "questions", "spans"], chord_m(radius_m)
     near = [f"near_{name}" for name in SITE]
 
@@ -108,10 +109,8 @@ def _count_in_blocks(
         moments, asked_at = np.unique(asked["time"], return_inverse=True)
         times = np.searchsorted(moments, active[["start", *ends]].to_numpy().T, side="right")
         counts, nearest = _search(at, asked_at, points, times, radius)
-        found = [*counts, *active[list(SITE)].to_numpy()[nearest].T]
-        return asked[[KEY, *SITE]].assign(
-            **dict(zip([*ends, *near], found, strict=True))
-        )[counts[0] > 0]
+        found = zip([*ends, *near], [*counts, *active[list(SITE)].to_numpy()[nearest].T])
+        return asked[[KEY, *SITE]].assign(**dict(found))[counts[0] > 0]
 
     columns = (
         {KEY: "string"} | dict.fromkeys([*SITE, *near], "double") | dict.fromkeys(ends, "bigint")

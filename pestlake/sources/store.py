@@ -106,19 +106,35 @@ class Store:
             "buckets": self._buckets,
             "notes": self.notes,
         }
-        stream = self._filesystem.create(self._path(f"_versions/draft-{mark}/manifest.json"))
+        draft = self._manifest_path(f"draft-{mark}")
+        stream = self._filesystem.create(draft)
         try:
             stream.write(json.dumps(manifest, indent=1).encode())
         finally:
             stream.close()
         # Renaming a folder never overwrites one that has content, so only one writer gets a number.
-        self._filesystem.rename(
-            self._path(f"_versions/draft-{mark}"), self._path(f"_versions/{version}")
-        )
+        self._filesystem.rename(draft.getParent(), self._manifest_path(version).getParent())
         if self._manifest(version)["mark"] != mark:
             raise ConcurrentWriteError(f"{self.root} changed after version {self.version} was read")
         self.version = version
 
+    def superseded_parts(self) -> list[str]:
+        """The part folders that no current table uses and no running job can still commit.
+
+        They can be deleted once readers of earlier versions have finished.
+        """
+        if not self.version:
+            return []
+        manifest = self._filesystem.getFileStatus(self._manifest_path(self.version))
+        return sorted(
+            self._location(part)
+            for name, current in self._parts.items()
+            if self._filesystem.exists(self._path(name))
+            for folder in self._filesystem.listStatus(self._path(name))
+            if (part := f"{name}/{folder.getPath().getName()}") not in current
+            and folder.getModificationTime() < manifest.getModificationTime()
+        )
+
     def _current(self, table: Table, parts: list[str]) -> DataFrame:
         if not table.key or len(parts) < 2:
             return self._scan(table, parts)
@@ -167,11 +183,14 @@ class Store:
     def _path(self, name: str) -> Any:
         return hadoop_path(self.spark, self._location(name))
 
+    def _manifest_path(self, version: int | str) -> Any:
+        return self._path(f"_versions/{version}/manifest.json")
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found in a few probes however many there are."""
 
         def exists(version: int) -> bool:
-            return self._filesystem.exists(self._path(f"_versions/{version}/manifest.json"))
+            return self._filesystem.exists(self._manifest_path(version))
 
         version, step = 0, 1
         while exists(version + step):
@@ -181,7 +200,7 @@ class Store:
         return version
 
     def _manifest(self, version: int) -> dict[str, Any]:
-        stream = self._filesystem.open(self._path(f"_versions/{version}/manifest.json"))
+        stream = self._filesystem.open(self._manifest_path(version))
         try:
             return json.loads(stream.readAllBytes())
         finally:

@@ -68,9 +68,8 @@ def stream_zip_hotspots(deliveries: DataFrame, silver: DataFrame, state: str) ->
             known = look_up(touched, stored, "stored", touched)
             known = look_up(known, store.read(RECOUNTS).select(KEY, "after.*"), "counted", touched)
             before = F.coalesce("counted", "stored").alias("before")
-            after = F.coalesce(
-                successor(F.col("stored")).dropFields(ARRIVAL), "stored"
-            ).alias("after")
+            winner = successor(F.col("stored")).dropFields(ARRIVAL)
+            after = F.coalesce(winner, "stored").alias("after")
             changes = store.append(RECOUNTS, known.select(KEY, before, after))
         totals = (
             net_counts(signed_rows(changes), group)

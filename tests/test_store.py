@@ -54,3 +54,14 @@ def test_merging_parts_keeps_the_newest_rows(
     assert (first_part in store.parts(PAIRS)) == first_part_is_kept
     assert store.read(PAIRS).count() == first_rows
     assert tuples(store.read(PAIRS).where("id < 5")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_only_parts_that_can_never_be_read_again_are_superseded(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for value in (1, 2):
+        store.replace(PAIRS, pairs(spark, 0, 1, value))
+        store.commit()
+    store.append(PAIRS, pairs(spark, 0, 1, 3))
+
+    (folder,) = Store(spark, str(tmp_path)).superseded_parts()
+    assert tuples(spark.read.parquet(folder)) == [(0, 1)]
