@@ -50,8 +50,8 @@ def _replay(
         .otherwise("older")
     )
     previous = F.when(F.col("first")[VERSION].isNotNull(), F.col("highest"))
-    judged = lined_up.withColumn("previous_updated_at", previous).withColumn("outcome", outcome)
-    return judged, per_key
+    checked = lined_up.withColumn("previous_updated_at", previous).withColumn("outcome", outcome)
+    return checked, per_key
 
 
 def upsert_outcomes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -60,16 +60,16 @@ def upsert_outcomes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     Only 'inserted' and 'replaced' change silver. 'same_version' and 'older' are harmless repeats;
     'frozen' and 'unversioned' are updates blocked by a missing version.
     """
-    judged, _ = _replay(stored, deliveries, [KEY, VERSION])
-    delivered = judged.where(F.col(ARRIVAL).isNotNull())
+    checked, _ = _replay(stored, deliveries, [KEY, VERSION])
+    delivered = checked.where(F.col(ARRIVAL).isNotNull())
     return delivered.select(ARRIVAL, KEY, VERSION, "previous_updated_at", "outcome")
 
 
 def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every version each record has had, valid from its `updated_at` until `valid_to`."""
-    judged, per_key = _replay(stored, deliveries, list(RECORD))
+    checked, per_key = _replay(stored, deliveries, list(RECORD))
     versions = per_key.add(
-        judged.where(F.col("outcome").isin("inserted", "replaced")),
+        checked.where(F.col("outcome").isin("inserted", "replaced")),
         earlier_versions=total(F.lit(1), "before"),
         valid_to=nearest(F.col(VERSION), "after"),
     )

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pestlake.functions.json_values import json_type
 from pestlake.functions.measures import rate
 from pestlake.functions.times import month_start
-from pestlake.operators.validation import is_accepted, keep_judged, validate_records
+from pestlake.operators.validation import is_accepted, keep_by_verdict, validate_records
 from pestlake.schemas import KEY, RECORD, SYSTEM_KEYS, VERSION
 from pestlake.sources.json_batches import is_element, read_elements
 
 
 def clean_records(files: DataFrame) -> DataFrame:
     """The accepted records of the files, cleaned, beside their file's columns. Repeats stay."""
-    accepted = keep_judged(validate_records(read_elements(files)), is_accepted())
+    accepted = keep_by_verdict(validate_records(read_elements(files)), is_accepted())
     return accepted.drop("error_type", "failed_fields")
 
 

@@ -115,8 +115,8 @@ def _end_to_end(spark: SparkSession, args: Arguments) -> int:
 
 def _replay_quarantine(spark: SparkSession, args: Arguments) -> None:
     """Repair quarantined records and merge the recovered ones into silver."""
-    judged = recovery.replay_quarantine(spark, args.lake.errors, args.lake.silver)
-    judged.groupBy("recovered", "failed_fields").count().show(_SHOWN_ROWS, truncate=False)
+    checked = recovery.replay_quarantine(spark, args.lake.errors, args.lake.silver)
+    checked.groupBy("recovered", "failed_fields").count().show(_SHOWN_ROWS, truncate=False)
 
 
 def _replay_days(spark: SparkSession, args: Arguments) -> None:

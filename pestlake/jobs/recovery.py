@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pestlake.functions.json_values import json_integer, json_string
 from pestlake.jobs.silver import LINEAGE, SILVER, as_deliveries, merge_records
 from pestlake.operators.merge import contenders
-from pestlake.operators.validation import is_accepted, keep_judged, validate_records
+from pestlake.operators.validation import is_accepted, keep_by_verdict, validate_records
 from pestlake.runtime import Scratch
 from pestlake.schemas import KEY, RECORD
 from pestlake.sources.bronze import Inbox
@@ -27,7 +27,7 @@ def replay_bronze_days(spark: SparkSession, days: Inbox, target: str) -> DataFra
     """
     order = ["arrival", "pos"]
     validated = validate_records(read_elements(read_files(days.listing(spark), days.root)))
-    winners = contenders(as_deliveries(keep_judged(validated, is_accepted()), order), order)
+    winners = contenders(as_deliveries(keep_by_verdict(validated, is_accepted()), order), order)
     store = Store(spark, target)
     row_id = (F.monotonically_increasing_id() + 1).alias("id")
     replayed = store.replace(SILVER, winners.select(row_id, KEY, "if_new.*"))
@@ -65,9 +65,9 @@ def replay_quarantine(spark: SparkSession, error_folder: str, silver: str) -> Da
     Returns every reject with whether it was `recovered` and, if so, its cleaned fields. Records
     leave quarantine only once silver holds them. They arrive in order of file name and position.
     """
-    judged = Scratch(spark).save(repair_rejects(read_quarantine(spark, error_folder)))
-    merge_records(judged.where(is_accepted()), silver, list(LINEAGE))
-    write_quarantine(judged, error_folder)
+    checked = Scratch(spark).save(repair_rejects(read_quarantine(spark, error_folder)))
+    merge_records(checked.where(is_accepted()), silver, list(LINEAGE))
+    write_quarantine(checked, error_folder)
     recovered = is_accepted()
     fields = [F.when(recovered, F.col(name)).alias(name) for name in RECORD]
-    return judged.select(*LINEAGE, recovered.alias("recovered"), "failed_fields", *fields)
+    return checked.select(*LINEAGE, recovered.alias("recovered"), "failed_fields", *fields)

@@ -119,9 +119,9 @@ class SilverLoad:
         """
         new = listing.join(self._ledger.read(PROCESSED), "source_file", "left_anti")
         files = read_files(new, root).select("source_file", "arrival", "body")
-        judged = validate_records(read_elements(files, with_raw=True))
+        checked = validate_records(read_elements(files, with_raw=True))
         with Scratch(self._spark) as scratch:
-            validated = scratch.save(judged.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
+            validated = scratch.save(checked.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
             if validated.isEmpty():
                 return self
             *_, self._counts = concurrently(

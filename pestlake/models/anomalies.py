@@ -28,7 +28,7 @@ def _delay(start: str, end: str) -> Column:
 
 
 def _observations() -> Column:
-    """Per aspect of a record, the `value` it shows and the `context` in which that is judged."""
+    """Per aspect of a record, the `value` it shows and the `context` in which that is weighed."""
     visited, everywhere = F.col("inspection_date"), F.lit("")
     aspects = {
         "borough_for_zip": (F.col("zip_code"), F.col("borough")),

@@ -79,9 +79,9 @@ def validate_records(elements: DataFrame) -> DataFrame:
     invalid = _names_where({name: _is_invalid(name) for name in (*TEXT_FIELDS, *TIME_FIELDS)})
     unstorable = _names_where({name: F.col(name).contains("\0") for name in TEXT_FIELDS})
     invalid = F.when(F.col("fields").isNotNull(), invalid).when(is_element(), WHOLE_RECORD)
-    judged = project_fields(elements).withColumns({"_invalid": invalid, "_unstorable": unstorable})
+    checked = project_fields(elements).withColumns({"_invalid": invalid, "_unstorable": unstorable})
     invalid, unstorable = F.col("_invalid"), F.col("_unstorable")
-    return judged.select(
+    return checked.select(
         *[name for name in elements.columns if name != "fields"],
         *RECORD,
         F.when(invalid != "", INVALID).when(unstorable != "", UNSTORABLE).alias("error_type"),
@@ -117,7 +117,7 @@ def cleaning_effects(elements: DataFrame) -> DataFrame:
         )
 
     validated = validate_records(elements.withColumn("landed", F.col("fields")))
-    accepted = keep_judged(validated, is_accepted()).withColumnRenamed("landed", "fields")
+    accepted = keep_by_verdict(validated, is_accepted()).withColumnRenamed("landed", "fields")
     return accepted.agg(F.array(*map(effects, RECORD)).alias("effects")).select(F.inline("effects"))
 
 
@@ -131,7 +131,7 @@ def is_rejected() -> Column:
     return F.col("error_type").isNotNull()
 
 
-def keep_judged(validated: DataFrame, verdict: Column) -> DataFrame:
+def keep_by_verdict(validated: DataFrame, verdict: Column) -> DataFrame:
     """Filter rows of `validate_records` that have not been stored yet.
 
     Spark would push a plain `where` below the cleaning by copying it into the filter, and so parse

@@ -20,7 +20,7 @@ from pestlake.sources.quarantine import read_quarantine, write_quarantine
 
 def _quarantine(spark: SparkSession, data_dir: str, error_folder: str) -> None:
     elements = read_elements(read_bronze_files(spark, data_dir), with_raw=True)
-    rejects = validation.keep_judged(
+    rejects = validation.keep_by_verdict(
         validation.validate_records(elements), validation.is_rejected()
     )
     write_quarantine(rejects, error_folder)

@@ -1,4 +1,4 @@
--- Each repaired reject is judged as a file of its own.
+-- Each repaired reject is validated as a file of its own.
 WITH rejects AS MATERIALIZED (
     SELECT *, source_file || '/' || pos || '.json' AS name FROM {{quarantine_rejects}}
 ),
@@ -17,7 +17,7 @@ repaired AS (
     FROM members
     GROUP BY name
 ),
-judged AS (
+checked AS (
     WITH bronze_files AS (
         SELECT
             name AS source_file,
@@ -30,4 +30,4 @@ judged AS (
         * EXCLUDE (source_file, pos, error_type)
     FROM {{validate_records}} LEFT JOIN {{clean_records}} USING (source_file, pos)
 )
-SELECT source_file, pos, judged.* EXCLUDE (name) FROM rejects JOIN judged USING (name)
+SELECT source_file, pos, checked.* EXCLUDE (name) FROM rejects JOIN checked USING (name)

@@ -113,8 +113,8 @@ def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
     )
     load(spark, lake)
 
-    judged = replay_quarantine(spark, lake.errors, lake.silver)
-    assert tuples(judged, "recovered", "failed_fields") == [
+    checked = replay_quarantine(spark, lake.errors, lake.silver)
+    assert tuples(checked, "recovered", "failed_fields") == [
         (False, "borough"),
         (False, "zip_code"),
         (True, None),

@@ -97,19 +97,19 @@ COORDINATES = [
 ]
 
 
-def judge(spark, records):
+def validate(spark, records):
     validated = validate_records(read_elements(batch_files(spark, {"a.json": records})))
     return validated.orderBy("pos").collect()
 
 
 def test_timestamps(spark):
-    rows = judge(spark, [served("a", inspection_date=value) for value, _ in TIMESTAMPS])
+    rows = validate(spark, [served("a", inspection_date=value) for value, _ in TIMESTAMPS])
     parsed = [INVALID if row.error_type else row.inspection_date for row in rows]
     assert list(zip([value for value, _ in TIMESTAMPS], parsed)) == TIMESTAMPS
 
 
 def test_coordinates_are_cleaned_and_never_rejected(spark):
-    rows = judge(spark, [served("a", latitude=value) for value, _ in COORDINATES])
+    rows = validate(spark, [served("a", latitude=value) for value, _ in COORDINATES])
     assert [repr(row.latitude) for row in rows] == [repr(cleaned) for _, cleaned in COORDINATES]
     assert not any(row.error_type for row in rows)
 
@@ -123,7 +123,7 @@ def test_text_is_stripped_and_the_placeholder_zip_is_nulled(spark):
         " \x85": "",
         "\x1fa b ": "\x1fa b",
     }
-    rows = judge(spark, [served(" a\t", zip_code=value) for value in cases])
+    rows = validate(spark, [served(" a\t", zip_code=value) for value in cases])
     assert [row.zip_code for row in rows] == list(cases.values())
     assert {(row.socrata_id, row.error_type) for row in rows} == {("a", None)}
 
@@ -145,13 +145,13 @@ def test_verdicts_name_every_failed_field(spark):
         (None, "ValidationError", "record"),
         (json.dumps(served("a")), "ValidationError", "record"),
     ]
-    rows = judge(spark, [record for record, *_ in cases])
+    rows = validate(spark, [record for record, *_ in cases])
     assert [(row.error_type, row.failed_fields) for row in rows] == [case[1:] for case in cases]
 
 
 def test_the_last_value_of_a_repeated_key_counts(spark):
     body = '[{":id": 7, ":created_at": null, ":updated_at": null, "\\u003aid": "late"}]'
-    assert [(row.socrata_id, row.error_type) for row in judge(spark, body)] == [("late", None)]
+    assert [(row.socrata_id, row.error_type) for row in validate(spark, body)] == [("late", None)]
     assert tuples(read_json_batches(batch_files(spark, {"a.json": body})), "n_keys") == [(3,)]
 
 
