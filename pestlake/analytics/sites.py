@@ -35,30 +35,24 @@ def along_sites(
     )
 
 
-def _is_failing() -> Running:
-    """Whether the site's latest verdict before this visit was a failure rather than a pass."""
-    return nearest(F.when(has_outcome("passed", "failed"), has_outcome("failed")), "before")
-
-
 def unresolved_sites(inspections: DataFrame) -> DataFrame:
     """Sites that have failed and not passed since, with what has happened there meanwhile."""
-    failed, treated = has_outcome("failed"), has_outcome("treated")
     visits = along_sites(
         site_visits(inspections),
-        failing=_is_failing(),
         later_passes=total(has_outcome("passed").cast("int"), "after"),
+        later_treatments=total(has_outcome("treated").cast("int"), "after"),
     )
-    still_open = F.col("later_passes") == 0
+    still_open = has_outcome("failed") & (F.col("later_passes") == 0)
     last = F.max(F.struct(VISITED, KEY, "result", "zip_code"))
     return (
         visits.groupBy(*SITE)
         .agg(
             last["zip_code"].alias("zip_code"),
             F.count("*").alias("visits"),
-            F.count_if(failed).alias("failures"),
-            F.count_if(failed & still_open).alias("open_failures"),
-            F.min(F.when(failed & still_open, F.col(VISITED))).alias("open_since"),
-            F.count_if(treated & still_open & F.col("failing")).alias("treatments_since"),
+            F.count_if(has_outcome("failed")).alias("failures"),
+            F.count_if(still_open).alias("open_failures"),
+            F.min(F.when(still_open, F.col(VISITED))).alias("open_since"),
+            F.max(F.when(still_open, F.col("later_treatments"))).alias("treatments_since"),
             last[VISITED].alias("last_inspection_date"),
             last["result"].alias("last_result"),
         )
@@ -71,13 +65,13 @@ def failure_episodes(inspections: DataFrame) -> DataFrame:
     failed, passed = has_outcome("failed"), has_outcome("passed")
     visits = along_sites(
         site_visits(inspections),
-        failing=_is_failing(),
+        last_check_failed=nearest(F.when(passed | failed, failed), "before"),
         earlier_passes=total(passed.cast("int"), "before"),
     )
     opening, closed_at = F.min(F.struct(VISITED, KEY)), F.max(F.when(passed, F.col(VISITED)))
     # Only a pass ends an episode, so the number of earlier passes tells a site's episodes apart.
     episodes = (
-        visits.where(failed | F.col("failing"))
+        visits.where(failed | F.col("last_check_failed"))
         .groupBy(*SITE, "earlier_passes")
         .agg(
             opening[KEY].alias("opened_id"),

@@ -1,6 +1,7 @@
 """Run a job or a query. A failure, a refused refresh or a failed check gives a non-zero status."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -197,6 +198,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("pestlake").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
     except gold.ConstraintViolation as refusal:

@@ -6,6 +6,7 @@ earlier state; a failed job leaves only parts that nothing refers to.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pestlake.sources.buckets import read_bucketed, write_bucketed
 MAX_PARTS = 12
 REWRITE_SHARE = 0.25
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one read it."""
@@ -117,6 +120,7 @@ class Store:
         if self._manifest(version)["mark"] != mark:
             raise ConcurrentWriteError(f"{self.root} changed after version {self.version} was read")
         self.version = version
+        _log.info("Committed version %d of %s", version, self.root)
 
     def superseded_parts(self) -> list[str]:
         """The part folders that no current table uses and no running job can still commit.

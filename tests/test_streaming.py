@@ -190,6 +190,7 @@ def test_the_stream_and_the_batch_load_share_their_record_of_files(spark, lake):
     land(lake.inbox, "batch.json", [served("a")])
     load_silver(spark, lake.inbox, lake.silver, lake.errors)
     land(lake.inbox, "10:30 a+b.json", [served("a", 2), served("b")])
+    land(f"{lake.inbox}/archive", "old.json", [served("in a subfolder")])
 
     assert run() == run()
     assert tuples(read_silver(spark, lake.silver), "socrata_id", "updated_at") == [
