@@ -12,6 +12,9 @@ from pestlake.functions.times import EPOCH, instant
 UNKNOWN_ZIP = "0"
 UNKNOWN_COORDINATE_BELOW = 1e-10
 
+# A time given as a number counts seconds since 1970, or milliseconds above this magnitude.
+MILLISECONDS_ABOVE = 20_000_000_000
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -92,6 +95,6 @@ def _from_iso(text: Column) -> Column:
 
 
 def _from_epoch(number: Column) -> Column:
-    micros_per_unit = F.when(F.abs(number) > 20_000_000_000, 1_000).otherwise(1_000_000)
+    micros_per_unit = F.when(F.abs(number) > MILLISECONDS_ABOVE, 1_000).otherwise(1_000_000)
     micros = F.round(number * micros_per_unit).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, instant(EPOCH))

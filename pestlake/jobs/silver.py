@@ -124,12 +124,11 @@ class SilverLoad:
             validated = scratch.save(checked.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
             if validated.isEmpty():
                 return self
+            accepted, rejected = validated.where(is_accepted()), validated.where(is_rejected())
             *_, self._counts = concurrently(
                 self._spark,
-                lambda: stage_merge(
-                    self._silver, validated.where(is_accepted()), ["arrival", "pos"]
-                ),
-                lambda: write_quarantine(validated.where(is_rejected()), self._error_folder),
+                lambda: stage_merge(self._silver, accepted, ["arrival", "pos"]),
+                lambda: write_quarantine(rejected, self._error_folder),
                 lambda: self._ledger.append(PROCESSED, load_metrics(validated)),
             )
         self._silver.commit()

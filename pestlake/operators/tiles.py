@@ -27,12 +27,8 @@ def cell_id(y: Column, x: Column) -> Column:
 
 def _tile(cell: str, size: int) -> Column:
     """The id of the first cell of the cell's tile; `size` is a power of two."""
-    return F.col(cell).bitwiseAND(_tile_mask(size))
-
-
-def _tile_mask(size: int) -> int:
     low_bits = min(size, 1 << 31) - 1
-    return ~(low_bits << 32 | low_bits)
+    return F.col(cell).bitwiseAND(~(low_bits << 32 | low_bits))
 
 
 def _join_up(links: pd.DataFrame) -> pd.DataFrame:
