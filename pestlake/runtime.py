@@ -1,15 +1,26 @@
 """What jobs need from the cluster: a session, shared working space and a degree of parallelism."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Once a result is stored, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_settings_lock = threading.Lock()
+_settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_scratch_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -34,15 +45,28 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the user has chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply settings for the length of a block, except those that the user has chosen.
+
+    Where blocks on one session overlap, a setting stays until the last of them ends.
+    """
+    held = []
+    with _settings_lock:
+        for name, value in settings.items():
+            if not _settings_in_use[spark, name]:
+                if spark.conf.get(name, None) is not None:
+                    continue
+                spark.conf.set(name, value)
+            _settings_in_use[spark, name] += 1
+            held.append(name)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in held:
+                _settings_in_use[spark, name] -= 1
+                if not _settings_in_use[spark, name]:
+                    del _settings_in_use[spark, name]
+                    spark.conf.unset(name)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> Any:
@@ -57,28 +81,34 @@ def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return filesystem, filesystem.makeQualified(path)
 
 
+@cache
+def _local_work_root() -> str:
+    return tempfile.mkdtemp(prefix="pestlake-")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder name below `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pestlake-"))
-        shared = context.getCheckpointDir()
+        shared = _local_work_root()
     return f"{shared.rstrip('/')}/pestlake-{label}-{uuid.uuid4().hex}"
 
 
 class Scratch:
     """Intermediate tables in shared storage: computed once, and safe from executor loss.
 
-    Used in a `with` block, it removes the folder it made on leaving. Used without, the folder
-    stays, as it must when a returned DataFrame still reads from it.
+    Used in a `with` block, it removes the folder it made on leaving. Used without, as it must be
+    when a returned DataFrame still reads from it, the folder stays until `scratch_scope` ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = work_folder(spark, "scratch")
+        if owner := _scratch_owner.get():
+            owner.push(self)
 
     def new_folder(self) -> str:
         """A location of its own within the scratch space."""
@@ -87,19 +117,38 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the result, with exact size statistics."""
         path = self.new_folder()
-        rows.write.parquet(path)
+        with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def release(self) -> None:
+        """Remove the folder that this object made. Its tables cannot be read afterwards."""
+        filesystem, folder = locate(self._spark, self._folder)
+        filesystem.delete(folder, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        filesystem, folder = locate(self._spark, self._folder)
-        filesystem.delete(folder, True)
+        self.release()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the intermediate tables of every job and query called within the block.
+
+    Their DataFrames must have been written or collected by then.
+    """
+    with ExitStack() as owner:
+        owner.callback(_scratch_owner.reset, _scratch_owner.set(owner))
+        yield
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, under the caller's job group and tags."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

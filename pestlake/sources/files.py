@@ -8,6 +8,9 @@ names, so a retry cannot replace a file. Their readers skip empty files and name
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,42 +27,72 @@ _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa
 Batches = Iterator[pa.RecordBatch]
 
 
-def _uri(spark: SparkSession, root: str) -> str:
-    """The folder as Spark resolves it, spelled the way Arrow names the same file system."""
-    scheme, rest = locate(spark, root)[1].toUri().toASCIIString().split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+@dataclass
+class Folder:
+    """Files below one folder, by relative path. It can be made before a job and used in tasks."""
 
+    uri: str
 
-def _entries(filesystem: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
-    selector = fs.FileSelector(folder.rstrip("/"), allow_not_found=True, recursive=recursive)
-    return filesystem.get_file_info(selector)
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> Self:
+        """The folder as Spark resolves it, spelled the way Arrow names the same file system."""
+        scheme, rest = locate(spark, root)[1].toUri().toASCIIString().split(":", 1)
+        return cls(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+    def entries(self, path: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
+        """What lies in the subfolder at `path`, by relative path. A missing one is empty."""
+        filesystem, base = self._connection
+        selector = fs.FileSelector(self._full(path), allow_not_found=True, recursive=recursive)
+        found = filesystem.get_file_info(selector)
+        return {entry.path[len(base) :].lstrip("/"): entry for entry in found}
+
+    def read(self, path: str) -> bytes:
+        """The whole content of a file."""
+        with self._connection[0].open_input_file(self._full(path)) as file:
+            return file.read()
+
+    def write(self, path: str, body: bytes | pa.Buffer) -> None:
+        """Write a file so that it appears whole or not at all."""
+        filesystem, target = self._connection[0], self._full(path)
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
+        filesystem.create_dir(posixpath.dirname(target))
+        with filesystem.open_output_stream(draft) as file:
+            file.write(body)
+        filesystem.move(draft, target)
+
+    @cached_property
+    def _connection(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.uri)
+
+    def _full(self, path: str) -> str:
+        if ".." in path.split("/"):
+            raise ValueError(f"{path!r} would leave {self.uri}")
+        return f"{self._connection[1]}/{path}".rstrip("/")
 
 
 def subfolders(spark: SparkSession, root: str, depth: int) -> list[str]:
     """The folders `depth` levels below `root`, relative to it. For the few top levels of a tree."""
-    filesystem, base = fs.FileSystem.from_uri(_uri(spark, root))
-    level = [base]
+    folder, level = Folder.at(spark, root), [""]
     for _ in range(depth):
-        entries = [entry for folder in level for entry in _entries(filesystem, folder)]
-        level = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-    return sorted(posixpath.relpath(folder, base) for folder in level)
+        entries = [entry for path in level for entry in folder.entries(path).items()]
+        level = [path for path, entry in entries if entry.type == fs.FileType.Directory]
+    return sorted(level)
 
 
 def list_files(
     spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = False
 ) -> DataFrame:
     """The `path` below `root`, `size` and `modified_at` of each file in `folders`."""
-    uri = _uri(spark, root)
+    folder = Folder.at(spark, root)
 
     def list_folders(batches: Batches) -> Batches:
-        filesystem, base = fs.FileSystem.from_uri(uri)
-        for folder in (name for batch in batches for name in batch["value"].to_pylist()):
-            entries = _entries(filesystem, posixpath.join(base, folder), recursive)
-            found = [entry for entry in entries if entry.is_file]
+        for name in (name for batch in batches for name in batch["value"].to_pylist()):
+            entries = folder.entries(name, recursive).items()
+            found = {path: entry for path, entry in entries if entry.is_file}
             columns = [
-                [entry.path[len(base) :].lstrip("/") for entry in found],
-                [entry.size for entry in found],
-                [entry.mtime_ns // 1000 for entry in found],
+                list(found),
+                [entry.size for entry in found.values()],
+                [entry.mtime_ns // 1000 for entry in found.values()],
             ]
             yield from pa.table(columns, schema=_LISTING).to_batches(_BATCH_NAMES)
 
@@ -73,15 +106,13 @@ def list_files(
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the `body` of the file at each row's `path` below `root`."""
     spark = listing.sparkSession
-    uri = _uri(spark, root)
+    folder = Folder.at(spark, root)
 
     def read(batches: Batches) -> Batches:
-        filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             bodies, size = [], 0
             for done, path in enumerate(batch["path"].to_pylist(), 1):
-                with filesystem.open_input_file(f"{base}/{path}") as file:
-                    bodies.append(file.read())
+                bodies.append(folder.read(path))
                 size += len(bodies[-1])
                 if size >= _BATCH_BYTES or done == len(batch):
                     rows = batch.slice(done - len(bodies), len(bodies))
@@ -99,20 +130,12 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     The files are written when the result is computed. Each appears whole or not at all, and a
     retried task writes the same files again.
     """
-    uri = _uri(files.sparkSession, root)
+    folder = Folder.at(files.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
-        filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path!r} would leave {uri}")
-                folder = posixpath.dirname(f"{base}/{path}")
-                draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                filesystem.create_dir(folder)
-                with filesystem.open_output_stream(draft) as file:
-                    file.write(body.as_buffer())
-                filesystem.move(draft, f"{base}/{path}")
+                folder.write(path, body.as_buffer())
             yield batch.drop_columns("body")
 
     return files.mapInArrow(write, files.drop("body").schema)
