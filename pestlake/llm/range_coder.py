@@ -98,8 +98,10 @@ class _Model:
             self._counts += np.bincount(ids, minlength=len(self._counts))
             self._outcomes += np.bincount(outcomes, minlength=4 * _SITUATIONS).reshape(-1, 4)
             self._recent.clear()
-        spare = self._base_total - len(self._counts)
-        self._sizes = 1 + self._counts * spare // max(1, self._counts.sum())
+        # All ids share as much as has gone to first appearances so far.
+        spare, seen = self._base_total - len(self._counts), max(1, self._counts.sum())
+        shared = spare * max(1, np.count_nonzero(self._counts)) // seen
+        self._sizes = 1 + shared // len(self._counts) + self._counts * (spare - shared) // seen
         self._starts = np.concatenate([[0], np.cumsum(self._sizes)])
         self._id_at = None
         neither, first, second, both = self._outcomes.T

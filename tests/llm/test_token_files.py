@@ -47,7 +47,7 @@ def following_pairs(size):
     [
         (np.zeros(400_000, int), 0.3),
         (np.random.default_rng(0).choice([5, 50_000], 400_000, p=[0.9, 0.1]), 1.0),
-        (np.arange(400_000) % 4096, 1.0),
+        (np.arange(400_000) % 4099, 1.0),
         (following_pairs(400_000), 2.0),
         (np.random.default_rng(0).integers(0, 4096, 400_001), 12.7),
     ],
