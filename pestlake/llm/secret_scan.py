@@ -64,6 +64,9 @@ _COMPOUND_IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}(?:[_A-Z][a-z]{2,15}){1,7}\b"
 _CONTEXT_CHARS = 40
 _SURROUNDING_CHARS = 512
 _COMPRESSION_LEVEL = 19
+# Sets what each letter costs where little text is around. Spelled backwards, the words match
+# nothing in the dictionary, so the compressor has to count their letters.
+_LEAD_IN = "_".join(COMMON_WORDS.split())[::-1].encode()
 _STEP_BYTES = 4 << 20
 
 _SPAN = pa.struct(
@@ -136,7 +139,7 @@ class Scanner:
         # The most common come last, where references to them are shortest.
         known = [*map(str.upper, words), *map(str.title, words), *words, *reversed(identifiers)]
         primer = zstandard.ZstdCompressionDict(
-            " ".join(known).encode(), zstandard.DICT_TYPE_RAWCONTENT
+            "_".join(known).encode(), zstandard.DICT_TYPE_RAWCONTENT
         )
         primer.precompute_compress(level=_COMPRESSION_LEVEL)
         self._compressor = zstandard.ZstdCompressor(dict_data=primer, write_content_size=False)
@@ -172,7 +175,8 @@ class Scanner:
         # A key that is written twice must not vouch for itself.
         around = f"{text[end : end + _SURROUNDING_CHARS]}\n{before}".replace(candidate, "")
         without, with_it = (
-            len(self._compressor.compress(each.encode())) for each in (around, around + candidate)
+            len(self._compressor.compress(_LEAD_IN + each.encode()))
+            for each in (around, around + candidate)
         )
         return (with_it - without) / len(candidate)
 
