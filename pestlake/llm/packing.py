@@ -5,9 +5,13 @@ The rests are packed from their histogram of lengths, which is small whatever th
 subset-sum search picks the lengths that fill a window most closely, and that pattern is used as
 often as the counts allow. Each piece then finds its window from its rank among the pieces of its
 length. Full windows are not shuffled.
+
+Some corpora cannot be packed well with whole rests, such as one in which many copies all leave a
+little more than half a window. Rests whose best window would stay too empty are laid end to end
+instead, and cut once more where they cross into the next window.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -22,19 +26,25 @@ from pestlake.operators.lookups import lookup
 from pestlake.runtime import Scratch
 
 CAPACITY = 1024
+MAX_PADDING = 0.03
 
 Pattern = tuple[list[int], int]
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "ids")
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Tokenize `text`, end each document with `end_id`, and place every token in one sequence.
 
     Returns a row per piece: `doc_id`, its `start` in the document, `length`, `doc_tokens`, `ids`
     (little-endian unsigned 32-bit integers), `sequence_id` and `offset`. Sequences are numbered
-    from 0 and filled from offset 0, both without gaps.
+    from 0 and filled from offset 0, both without gaps. None but the last lacks more than the share
+    `max_padding` of its capacity; at 1, no rest is ever cut.
 
     Every row is a document, whether its id is repeated or null. A null text is empty and so has
     `end_id` alone; a long one takes as many windows as it needs. Pieces of equal length take their
@@ -66,28 +76,23 @@ def pack_documents(
     full = lookup(pieces.where(is_full), counts.where(is_full), ["length", "task"], "serial")
     full = full.select(*_PIECE, rank.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
-    full_windows = histogram.pop(capacity, 0)
-    slots = _slots(minimum_slack_patterns(histogram, capacity), first_sequence=full_windows)
+    first_place = capacity * histogram.pop(capacity, 0)
+    patterns = minimum_slack_patterns(histogram, capacity)
     slots = spark.createDataFrame(
-        list(slots.items()),
-        "length long, slots array<struct<rank: long, each: long, sequence: long, offset: long>>",
+        list(_slots(patterns, first_place, capacity, max_padding).items()),
+        "length long, slots array<struct<rank: long, each: long, place: long, stride: long>>",
     )
-    slot = F.element_at(F.filter("slots", lambda slot: slot["rank"] <= rank), -1)
-    number = rank - F.col("slot.rank")
+    place = "slot.place + number div slot.each * slot.stride + number % slot.each * length"
     rests = (
         pieces.where(~is_full)
         .join(counts, ["length", "task"])
         # The slots depend on the capacity, not on the number of documents.
         .join(F.broadcast(slots), "length")
-        .withColumn("slot", slot)
-        .withColumn("number", number)
-        .select(
-            *_PIECE,
-            F.expr("slot.sequence + number div slot.each").alias("sequence_id"),
-            F.expr("slot.offset + number % slot.each * length").alias("offset"),
-        )
+        .withColumn("slot", F.element_at(F.filter("slots", lambda slot: slot["rank"] <= rank), -1))
+        .withColumn("number", rank - F.col("slot.rank"))
+        .select(*_PIECE, F.expr(place).alias("place"))
     )
-    return full.unionByName(rests)
+    return full.unionByName(_in_sequences(rests, capacity))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -148,19 +153,48 @@ def _closest_fill(available: Mapping[int, int], room: int) -> list[int]:
     return chosen[::-1]
 
 
-def _slots(patterns: Iterator[Pattern], first_sequence: int) -> dict[int, list[tuple]]:
-    """Per length and pattern: its first rank, pieces per window, first sequence and offset."""
-    slots, placed = {}, Counter()
+def _slots(
+    patterns: Iterator[Pattern], place: int, capacity: int, max_padding: float
+) -> dict[int, list[tuple[int, int, int, int]]]:
+    """Where the pieces of each length go, with places counted through all sequences.
+
+    From the piece with a slot's `rank` on, `each` go side by side, at `place` and every `stride`.
+    """
+    slots, placed, loose = defaultdict(list), Counter(), Counter()
     for lengths, windows in patterns:
+        if capacity - sum(lengths) > max_padding * capacity:
+            loose.update({length: each * windows for length, each in Counter(lengths).items()})
+            continue
         offset = 0
         for length, each in Counter(lengths).items():
-            slots.setdefault(length, []).append((placed[length], each, first_sequence, offset))
+            slots[length].append((placed[length], each, place + offset, capacity))
             placed[length] += each * windows
             offset += each * length
-        first_sequence += windows
+        place += capacity * windows
+    for length, count in loose.items():
+        slots[length].append((placed[length], 1, place, length))
+        place += length * count
     return slots
 
 
+def _in_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Turn each `place` into a sequence and an offset, cutting a piece that crosses a border."""
+    room, skip = capacity - F.col("place") % capacity, F.col("skip")
+    skips = F.array_compact(F.array(F.lit(0), F.when(F.col("length") > room, room)))
+    place = F.col("place") + skip
+    length = F.least(F.col("length") - skip, capacity - place % capacity)
+    width = TOKEN_ID.itemsize
+    return pieces.withColumn("skip", F.explode(skips)).select(
+        "doc_id",
+        (F.col("start") + skip).alias("start"),
+        length.alias("length"),
+        "doc_tokens",
+        F.substring("ids", (width * skip + 1).cast("int"), (width * length).cast("int")).alias("ids"),
+        F.call_function("div", place, F.lit(capacity)).alias("sequence_id"),
+        (place % capacity).alias("offset"),
+    )
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, seen: np.ndarray
 ) -> pa.RecordBatch:

@@ -53,13 +53,22 @@ def test_the_plan_does_not_grow_with_the_corpus():
 def test_every_token_of_odd_rows_is_placed_once(spark, many_tasks, tokenizer, tokenizer_path):
     texts = [*ODD_TEXTS, *(prose(n, n % 50) for n in range(300)), prose(0, 30_000)]
     rows = [*enumerate(texts), (20, texts[20]), (None, "no id")]
-    pieces = pack_documents(documents(spark, rows).repartition(3), tokenizer_path, 0, capacity=64)
-    found = pieces.collect()
+    docs = documents(spark, rows).repartition(3)
+    found = pack_documents(docs, tokenizer_path, 0, capacity=64, max_padding=1).collect()
     assert Counter(row[:5] for row in found) == Counter(expected_pieces(rows, tokenizer, 64))
     filled = filled_lengths(found, 64)
     assert sum(filled) > 0.99 * 64 * len(filled)
 
 
+def test_copies_that_fit_no_window_together_are_cut_once_more(spark, tokenizer, tokenizer_path):
+    rows = [(n, "so" + " on" * 38) for n in range(100)]
+    found = pack_documents(documents(spark, rows), tokenizer_path, 0, capacity=64).collect()
+    assert filled_lengths(found, 64) == [64] * 62 + [32]
+    for doc_id, *_, ids in expected_pieces(rows, tokenizer, 64):
+        own = sorted(piece for piece in found if piece.doc_id == doc_id)
+        assert len(own) <= 2 and b"".join(piece.ids for piece in own) == ids
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     def piece(sequence, offset, *ids):
         return sequence, offset, len(ids), np.array(ids, "<u4").tobytes()
@@ -80,8 +89,13 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer_path):
 def test_the_query_packs_all_documents_tightly(spark, data_root, tokenizer):
     folder = f"{data_root}/sf0.01"
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(folder)]
-    expected = [(*p[:3], zlib.crc32(p[4]), p[3]) for p in expected_pieces(rows, tokenizer, 1024)]
-    found = queries.packed_pieces(spark, folder).collect()
-    assert sorted(row[:5] for row in found) == sorted(expected)
+    whole = {doc_id: ids for doc_id, *_, ids in expected_pieces(rows, tokenizer, 1 << 30)}
+    found, done = queries.packed_pieces(spark, folder).collect(), Counter()
+    for piece in sorted(found):
+        ids = np.frombuffer(whole[piece.doc_id], "<u4")
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(ids))
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
+        done[piece.doc_id] += piece.length
+    assert done == {doc_id: len(ids) // 4 for doc_id, ids in whole.items()}
     filled = filled_lengths(found, 1024)
     assert sum(filled) > 0.995 * 1024 * len(filled)
