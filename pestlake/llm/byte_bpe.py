@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pestlake.llm.arrays import Batches, bounds_of, by_size, list_column, whole
 from pestlake.llm.expressions import concat_pieces, let
-from pestlake.llm.tokenizing import as_strings, gather, split_chunks
+from pestlake.llm.tokenizing import as_strings, split_chunks
 
 Ranks = Mapping[bytes, int]
 
@@ -157,7 +157,8 @@ def _group_row(rows: pa.Table, ranks: Ranks) -> pa.RecordBatch:
     ]
     words = pa.array(list(chain.from_iterable(chunk_words)), pa.binary()).dictionary_encode()
     per_chunk = list_column(words.indices, bounds_of(list(map(len, chunk_words))))
-    per_doc = list_column(*gather(per_chunk, chunks.indices, chunk_bounds))
+    in_order = per_chunk.take(chunks.indices)
+    per_doc = list_column(in_order.values, in_order.offsets.to_numpy()[chunk_bounds])
     docs = pa.StructArray.from_arrays([whole(rows["doc_id"]), per_doc], ["doc_id", "words"])
     columns = [list_column(values, [0, len(values)]) for values in (words.dictionary, docs)]
     return pa.record_batch(columns, ["words", "docs"])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestlake.llm.arrays import Batches, binary_column, bounds_of, ranges, row_numbers, whole
-from pestlake.llm.tokenizing import TOKEN_ID, Encoder, share_tokenizer
+from pestlake.llm.tokenizing import TOKEN_ID, share_tokenizer
 from pestlake.operators.lookups import lookup
 from pestlake.runtime import Scratch
 
@@ -53,11 +53,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
+    encoder = share_tokenizer(spark, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
         seen = np.zeros(capacity + 1, np.int64)
-        for rows, ids, bounds in Encoder(definition.value).encode(batches, end_id):
+        for rows, ids, bounds in encoder().encode(batches, end_id):
             yield _pieces(whole(rows["doc_id"]), ids, bounds, seen)
 
     text = F.make_valid_utf8(F.col("text").cast("string"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pestlake.llm.arrays import Batches, binary_column, bounds_of
 from pestlake.llm.blocks import identified
 from pestlake.llm.range_coder import compress, decompress
-from pestlake.llm.tokenizing import Encoder, share_tokenizer
+from pestlake.llm.tokenizing import share_tokenizer
 from pestlake.operators.lookups import lookup
 from pestlake.runtime import Scratch, parallelism
 from pestlake.sources.files import Folder
@@ -71,7 +71,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     store, folder = Store(spark, root), Folder.at(spark, root)
-    definition = share_tokenizer(spark, tokenizer_path)
+    encoder = share_tokenizer(spark, tokenizer_path)
     rows = identified(docs).withColumn("text", F.make_valid_utf8("text"))
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
@@ -79,7 +79,7 @@ def write_token_files(
 
     def write_range(batches: Batches) -> Batches:
         before, range_start = 0, None
-        encoded = Encoder(definition.value).encode(batches, end_id)
+        encoded = encoder().encode(batches, end_id)
         for doc_ids, lengths, ids in _blocks(encoded, block_tokens):
             range_start = doc_ids[0] if range_start is None else range_start
             body = encode_block(doc_ids, lengths, ids)

@@ -1,38 +1,37 @@
-"""Turning texts into token ids inside tasks, with each distinct word tokenized once."""
+"""Turning texts into token ids inside tasks, remembering the ids of words seen before."""
 
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pestlake.llm.arrays import (
-    ArrowColumn,
-    binary_column,
-    bounds_of,
-    by_size,
-    flat_bytes,
-    list_column,
-)
+from pestlake.llm.arrays import ArrowColumn, binary_column, bounds_of, by_size, flat_bytes, ranges
+from pestlake.llm.words import packed_bytes, scramble
 
 # Token ids travel as packed little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_SHARED_WORDS_BYTES = 32 << 20
-_STEP_BYTES = 1 << 20
+_STEP_BYTES = 1 << 19
 _CHUNKS_PER_TEXT = 128
 _TEXTS_PER_CALL = 64
 
-# Bytes that begin no white-space character in UTF-8.
+# A worker's memory of chunks takes 48 MB for its slots and about 32 MB for their ids.
+_MEMORY_SLOTS = 1 << 21
+_MEMORY_IDS = 1 << 23
+_REMEMBERED_BYTES = 15
+
+# Bytes that begin no white-space character in UTF-8, and those that are ASCII letters or digits.
 _BEGINS_VISIBLE = np.arange(256) > 0x20
 _BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
+Tokens = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,32 +39,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors, so that only this machine needs the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
+    """Send a tokenizer's JSON file to the executors, so that only this machine needs the file.
+
+    Within a task, the result gives the encoder that its worker keeps from one task to the next.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def split_chunks(texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that a visible character follows; give the chunks and their bounds.
+    """Cut texts into chunks of about one word; give the chunks and their bounds.
 
-    The usual byte-level split pattern starts a new match at every such place and looks no further
-    ahead, so chunks can be split and encoded on their own.
+    Cuts lie before a space and around a line feed that a visible character follows, and between a
+    letter and a full stop or comma. The usual byte-level split pattern starts a new match at every
+    such place and looks no further ahead, so chunks can be split and encoded on their own.
     """
     data, byte_bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[_BEGINS_VISIBLE[data[spaces + 1]]]] = True
+    first, second, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
     is_cut[byte_bounds] = True
+    gaps = np.flatnonzero((first == ord(" ")) | (first == ord("\n")))
+    gaps = gaps[_BEGINS_VISIBLE[second[gaps]] & ~is_cut[gaps + 1]]
+    marks = np.flatnonzero((second == ord(".")) | (second == ord(",")))
+    is_cut[gaps] = True
+    is_cut[gaps[first[gaps] == ord("\n")] + 1] = True
+    is_cut[marks[_IS_ALPHANUMERIC[first[marks]]] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(data, cuts), np.searchsorted(cuts, byte_bounds)
 
 
-def gather(lists: pa.Array, numbers: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each number by the values of the list with that number; give values and bounds."""
-    chosen = lists.take(numbers)
-    return chosen.values.to_numpy(), chosen.offsets.to_numpy()[bounds].astype(np.int64)
-
-
 def as_strings(column: pa.Array) -> list[str]:
     """Python strings for a binary column, with U+FFFD for bytes that are not UTF-8."""
     return [value.decode(errors="replace") for value in column.to_numpy(zero_copy_only=False)]
@@ -82,6 +90,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = self._byte_lengths() if self._is_plain_byte_level() else None
+        self._memory = _ChunkMemory()
 
     def encode(
         self, batches: Iterable[pa.RecordBatch], end_id: int
@@ -90,36 +99,26 @@ class Encoder:
 
         Each text's ids are followed by `end_id`. A null text is empty.
         """
-        for rows in by_size(batches, "text", _SHARED_WORDS_BYTES):
-            steps = list(by_size(rows.to_batches(), "text", _STEP_BYTES))
-            encode = self._encode_texts if self._token_bytes is None else self._encode_by_chunk
-            for step, (ids, bounds) in zip(steps, encode(steps), strict=True):
-                yield step, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _encode_texts(self, steps: list[pa.Table]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for step in steps:
-            yield self._ids(binary_column(*flat_bytes(step["text"])))
-
-    def _encode_by_chunk(self, steps: list[pa.Table]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        chunks, bounds = zip(*(split_chunks(step["text"]) for step in steps), strict=True)
-        places = bounds_of([len(part) for part in chunks])
-        numbered = pc.dictionary_encode(pa.chunked_array(chunks)).combine_chunks()
-        del chunks
-        chunk_ids = self._ids_per_chunk(numbered.dictionary)
-        for (start, stop), text_bounds in zip(pairwise(places), bounds, strict=True):
-            yield gather(chunk_ids, numbered.indices[start:stop], text_bounds)
-
-    def _ids_per_chunk(self, chunks: pa.Array) -> pa.Array:
+        for step in by_size(batches, "text", _STEP_BYTES):
+            if self._token_bytes is None:
+                ids, bounds = self._encode_texts(binary_column(*flat_bytes(step["text"])))
+            else:
+                chunks, chunks_per_text = split_chunks(step["text"])
+                ids, bounds = self._memory.recall(chunks, self._encode_chunks)
+                bounds = bounds[chunks_per_text]
+            yield step, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode_chunks(self, chunks: pa.Array) -> Tokens:
         """Encode the chunks joined into longer texts, and part the ids again by their bytes."""
         data, bounds = flat_bytes(chunks)
         starts = bounds[:-1]
         second = data[np.minimum(starts + 1, bounds[1:] - 1)]
         joinable = (data[starts] == 0x20) & _BEGINS_VISIBLE[second]
         joinable[::_CHUNKS_PER_TEXT] = False
-        ids, _ = self._ids(binary_column(data, np.append(starts[~joinable], len(data))))
-        return list_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        ids, _ = self._encode_texts(binary_column(data, np.append(starts[~joinable], len(data))))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
-    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_texts(self, texts: pa.Array) -> Tokens:
         ids, counts = [np.empty(0, TOKEN_ID)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             strings = as_strings(texts.slice(start, _TEXTS_PER_CALL))
@@ -148,3 +147,42 @@ class Encoder:
         lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         return lengths
+
+
+class _ChunkMemory:
+    """The ids of short chunks met before. A slot holds the last chunk that hashed to it, in full."""
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def recall(self, chunks: pa.Array, encode: Callable[[pa.Array], Tokens]) -> Tokens:
+        """The ids of the chunks and their bounds, asking `encode` for those not remembered."""
+        if self._used > _MEMORY_IDS:
+            self._forget()
+        data, bounds = flat_bytes(chunks)
+        data, starts, sizes = np.pad(data, (0, 16)), bounds[:-1], np.diff(bounds)
+        head = packed_bytes(data, starts, sizes)
+        tail = packed_bytes(data, starts + 8, sizes - 8) | sizes.view(np.uint64) << 56
+        slot = (scramble(head + scramble(tail)) & _MEMORY_SLOTS - 1).view(np.int64)
+        stored_head, stored_tail, place = self._slots.take(slot, axis=0).T
+        too_long = sizes > _REMEMBERED_BYTES
+        unknown = np.flatnonzero((stored_head != head) | (stored_tail != tail) | too_long)
+
+        distinct = chunks.take(unknown).dictionary_encode()
+        place[unknown] = self._keep(*encode(distinct.dictionary))[distinct.indices.to_numpy()]
+        new = unknown[~too_long[unknown]]
+        self._slots[slot[new]] = np.column_stack([head[new], tail[new], place[new]])
+        first, counts = (place >> 32).view(np.int64), (place & 0xFFFF_FFFF).view(np.int64)
+        return self._ids.take(ranges(first, counts)), bounds_of(counts)
+
+    def _keep(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Store the ids; give the place of each row in the high half and its length in the low."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[start : self._used] = ids
+        return ((start + bounds[:-1]) << 32 | np.diff(bounds)).view(np.uint64)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((_MEMORY_SLOTS, 3), np.uint64)
+        self._ids, self._used = np.empty(_MEMORY_IDS, TOKEN_ID), 0

@@ -45,6 +45,12 @@ def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def packed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number. `data` must end in eight spare bytes."""
+    eight_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return eight_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Which of `shards` equal ranges each hash lies in; sorted hashes are sorted by shard too."""
     return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int64)
@@ -79,15 +85,13 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
+        padded, lengths = np.pad(self.data, (0, 8)), self.ends - self.starts
         hashes = (lengths + ((seed + 1) << 32)).astype(np.uint64) * _GOLDEN
-        hashes = scramble(hashes ^ eight_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = scramble(hashes ^ packed_bytes(padded, self.starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            part = eight_at[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            part = packed_bytes(padded, self.starts[longer] + done, left)
             hashes[longer] = scramble(hashes[longer] ^ part)
             longer = longer[left > 8]
         for word in longer:

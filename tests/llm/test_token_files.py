@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pestlake.llm import queries
+from pestlake.llm import queries, tokenizing
 from pestlake.llm.range_coder import compress, decompress
 from pestlake.llm.token_files import (
     DamagedBlockError,
@@ -70,13 +70,16 @@ def test_damage_anywhere_in_a_file_is_noticed():
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
-def test_tokenizing_shared_words_once_changes_no_id(name):
+def test_remembering_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_SLOTS", 256)
+    monkeypatch.setattr(tokenizing, "_MEMORY_IDS", 100_000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
     tokenizer.encode_special_tokens = True
-    draw, alphabet = random.Random(1), "ab   sté'l1\n\t\x1c\x85   　漢😀!"
+    draw, alphabet = random.Random(1), "ab   sté'l1.,\0\n\n\t\x1c\x85   　漢😀!"
     noise = ["".join(draw.choices(alphabet, k=draw.randrange(30))) for _ in range(5000)]
-    for texts in ([*ODD_TEXTS, *noise], [None], [prose(n, 60_000, 900) for n in range(9)]):
+    long_texts = [prose(n, 60_000, 900) for n in range(9)]
+    for texts in ([*ODD_TEXTS, *noise], noise[::-1], [None], long_texts):
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
         found = [
             part.tolist()
