@@ -118,12 +118,12 @@ def score(docs: DataFrame, model: LanguageModel, resident_grams: int = RESIDENT_
     # Each shard of the model is copied to as many tasks as the corpus needs, by document.
     shards = size // _SHARD_GRAMS + 1
     copies = text_bytes // (_JOIN_TEXT_BYTES * shards) + 1
-    resident = spark.sparkContext.broadcast(_Resident.of(model.grams, size, resident_grams))
+    resident = spark.sparkContext.broadcast(vars(_Resident.of(model.grams, size, resident_grams)))
     order = model.order
 
     def ask(batches: Batches) -> Batches:
         for step in by_size(batches, "text", _STEP_BYTES):
-            yield _questions(step, order, resident.value, shards)
+            yield _questions(step, order, _Resident(**resident.value), shards)
 
     amounts = "doc_id long, language long, weight long, words long, ends long"
     questions = rows.mapInArrow(ask, f"{amounts}, shard long, keys binary")
