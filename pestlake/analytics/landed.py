@@ -14,7 +14,7 @@ from pestlake.sources.json_batches import is_element, read_elements
 def clean_records(files: DataFrame) -> DataFrame:
     """The accepted records of the files, cleaned, beside their file's columns. Repeats stay."""
     accepted = keep_by_verdict(validate_records(read_elements(files)), is_accepted())
-    return accepted.drop("error_type", "failed_fields")
+    return accepted.drop("error_type", "failed_fields", "error")
 
 
 def bronze_key_profile(files: DataFrame) -> DataFrame:

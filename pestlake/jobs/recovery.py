@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestlake.functions.json_values import json_integer, json_string
-from pestlake.jobs.silver import LINEAGE, SILVER, as_deliveries, merge_records
-from pestlake.operators.merge import contenders
+from pestlake.jobs.silver import LINEAGE, SILVER, merge_records, stage_merge
 from pestlake.operators.validation import is_accepted, keep_by_verdict, validate_records
 from pestlake.runtime import Scratch
-from pestlake.schemas import KEY, RECORD
+from pestlake.schemas import RECORD
 from pestlake.sources.bronze import Inbox
 from pestlake.sources.files import read_files
-from pestlake.sources.json_batches import UNREADABLE_POS, read_elements, with_parsed
-from pestlake.sources.quarantine import read_quarantine, write_quarantine
+from pestlake.sources.json_batches import read_elements
+from pestlake.sources.json_scan import member_value
+from pestlake.sources.quarantine import read_quarantine, rejected_members, write_quarantine
 from pestlake.sources.store import Store
 
 # Text fields that the source is known to send as bare integers at times.
@@ -25,25 +24,26 @@ def replay_bronze_days(spark: SparkSession, days: Inbox, target: str) -> DataFra
     Folders outside the range are not even listed. The table is replaced, so it depends on the
     range alone; it is returned with the file and position that supplied each row.
     """
-    order = ["arrival", "pos"]
     validated = validate_records(read_elements(read_files(days.listing(spark), days.root)))
-    winners = contenders(as_deliveries(keep_by_verdict(validated, is_accepted()), order), order)
     store = Store(spark, target)
-    row_id = (F.monotonically_increasing_id() + 1).alias("id")
-    replayed = store.replace(SILVER, winners.select(row_id, KEY, "if_new.*"))
+    store.truncate(SILVER)
+    replayed = stage_merge(store, keep_by_verdict(validated, is_accepted()), ["arrival", "pos"])
     store.commit()
     return replayed
 
 
-def _repair(key: Column, value: Column) -> Column:
-    text = F.replace(json_string(value), F.lit("\0"))
+def _repair(key: Column, member: Column) -> Column:
+    text = F.replace(member["text"], F.lit("\0"))
     iso_date = F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2")
+    # Its spelling alone says whether a number is an integer, however large it is.
+    is_integer = member["raw"].rlike(r"\A-?\d++\z")
+    digits = F.when(member["raw"] == "-0", "0").otherwise(member["raw"])
     repaired = (
         F.when(key == "inspection_date", iso_date)
-        .when(key.isin(*_NUMERIC_TEXT_FIELDS), F.coalesce(text, json_integer(value).cast("string")))
+        .when(key.isin(*_NUMERIC_TEXT_FIELDS) & is_integer, digits)
         .otherwise(text)
     )
-    return F.coalesce(repaired.cast("variant"), value)
+    return member_value(member.withField("text", repaired))
 
 
 def repair_rejects(rejects: DataFrame) -> DataFrame:
@@ -52,11 +52,8 @@ def repair_rejects(rejects: DataFrame) -> DataFrame:
     Integers in a ZIP code or community board become text, U+0000 is removed from strings, and an
     inspection date in MM/DD/YYYY becomes ISO. `raw` stays as it was landed.
     """
-    is_element = F.col("pos") != UNREADABLE_POS
-    fields = F.when(is_element, F.try_variant_get("_json", "$[0]", "map<string,variant>"))
-    parsed = with_parsed(rejects, F.col("raw"), "_json")
-    repaired = F.transform_values(fields, _repair).alias("fields")
-    return validate_records(parsed.select(*LINEAGE, "raw", repaired))
+    repaired = F.transform_values(rejected_members(), _repair).alias("fields")
+    return validate_records(rejects.select(*LINEAGE, "raw", repaired))
 
 
 def replay_quarantine(spark: SparkSession, error_folder: str, silver: str) -> DataFrame:

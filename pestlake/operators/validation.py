@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestlake.functions.cleaning import clean_coordinate, null_sentinel, parse_timestamp, strip
-from pestlake.functions.json_values import is_given, json_integer, json_string
+from pestlake.functions.json_values import is_given, json_integer, json_string, json_type
 from pestlake.functions.measures import rate
 from pestlake.schemas import KEY, RECORD, SYSTEM_KEYS
-from pestlake.sources.json_batches import is_element
+from pestlake.sources.json_batches import UNREADABLE_POS, is_element
 
 # A record that does not fit the schema, and one that fits but holds U+0000, which the text
 # columns of SQL databases downstream cannot store.
@@ -60,8 +60,36 @@ def _is_invalid(name: str) -> Column:
     return wrong | value.isNull() if name in SYSTEM_KEYS else wrong
 
 
-def _names_where(tests: dict[str, Column]) -> Column:
-    return F.concat_ws(",", *[F.when(tests[name], name) for name in sorted(tests)])
+def _invalidity(name: str) -> Column:
+    """Why the field does not fit the schema; null if it does."""
+    value, wrong = F.col(_given(name)), F.lit("not_a_string")
+    if name in TIME_FIELDS:
+        has_usable_type = json_type(value).isin("string", "number")
+        wrong = F.when(has_usable_type, "bad_timestamp").otherwise("not_a_timestamp")
+    return F.when(_is_invalid(name), F.when(value.isNull(), "missing").otherwise(wrong))
+
+
+def _message(reasons: dict[str, Column]) -> Column:
+    faults = [F.concat(F.lit(f"{name}: "), reasons[name]) for name in sorted(reasons)]
+    return F.concat_ws(", ", *faults)
+
+
+@cache
+def _findings() -> dict[str, Column]:
+    """The message for each kind of error, empty where there is none of that kind."""
+    no_object = F.when(F.col("pos") == UNREADABLE_POS, "unreadable_file").otherwise("not_an_object")
+    by_field = _message({name: _invalidity(name) for name in (*TEXT_FIELDS, *TIME_FIELDS)})
+    invalid = F.when(F.col("fields").isNotNull(), by_field)
+    with_nul = {name: F.when(F.col(name).contains("\0"), "nul_character") for name in TEXT_FIELDS}
+    return {
+        "_invalid": invalid.when(is_element(), _message({WHOLE_RECORD: no_object})),
+        "_unstorable": _message(with_nul),
+    }
+
+
+def reasons_in(error: Column) -> Column:
+    """The `error` of `validate_records` as a map from each failed field to its reason."""
+    return F.str_to_map(error, F.lit(", "), F.lit(": "))
 
 
 def project_fields(elements: DataFrame) -> DataFrame:
@@ -71,29 +99,28 @@ def project_fields(elements: DataFrame) -> DataFrame:
 
 
 def validate_records(elements: DataFrame) -> DataFrame:
-    """Replace `fields` with the 13 cleaned fields, `error_type` and `failed_fields`.
+    """Replace `fields` with the 13 cleaned fields, `error_type`, `failed_fields` and `error`.
 
-    Both are null for an accepted record. Otherwise `failed_fields` names every offending field,
-    sorted and joined by commas. Coordinates never fail and unknown keys are ignored.
+    The last three are null for an accepted record. Otherwise `failed_fields` names every offending
+    field, sorted and joined by commas, and `error` gives each its reason, as in 'created_at:
+    missing, nta: not_a_string'. Coordinates never fail and unknown keys are ignored.
     """
-    invalid = _names_where({name: _is_invalid(name) for name in (*TEXT_FIELDS, *TIME_FIELDS)})
-    unstorable = _names_where({name: F.col(name).contains("\0") for name in TEXT_FIELDS})
-    invalid = F.when(F.col("fields").isNotNull(), invalid).when(is_element(), WHOLE_RECORD)
-    checked = project_fields(elements).withColumns({"_invalid": invalid, "_unstorable": unstorable})
     invalid, unstorable = F.col("_invalid"), F.col("_unstorable")
+    error = F.when(invalid != "", invalid).when(unstorable != "", unstorable)
+    checked = project_fields(elements).withColumns(_findings())
     return checked.select(
         *[name for name in elements.columns if name != "fields"],
         *RECORD,
         F.when(invalid != "", INVALID).when(unstorable != "", UNSTORABLE).alias("error_type"),
-        F.when(invalid != "", invalid).when(unstorable != "", unstorable).alias("failed_fields"),
+        F.regexp_replace(error, r": \w+| ", "").alias("failed_fields"),
+        error.alias("error"),
     )
 
 
 def parse_timestamps(elements: DataFrame) -> DataFrame:
     """The four times of every object, with the names of those that do not parse."""
-    invalid = _names_where(
-        {name: F.isnull(name) & is_given(F.col(_given(name))) for name in TIME_FIELDS}
-    )
+    unparsed = {name: F.isnull(name) & is_given(F.col(_given(name))) for name in TIME_FIELDS}
+    invalid = F.concat_ws(",", *[F.when(unparsed[name], name) for name in sorted(unparsed)])
     return project_fields(elements.where(F.col("fields").isNotNull())).select(
         "source_file", "pos", *TIME_FIELDS, F.nullif(invalid, F.lit("")).alias("invalid_fields")
     )

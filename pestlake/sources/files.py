@@ -1,4 +1,4 @@
-"""List, read and write whole files by name, from Spark tasks.
+"""List, read, write and move whole files by name, from Spark tasks.
 
 Spark's own file sources fall short of what a landing zone needs. Their writers choose the file
 names, so a retry cannot replace a file. Their readers skip empty files and names that start with
@@ -7,10 +7,11 @@ names, so a retry cannot replace a file. Their readers skip empty files and name
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pestlake.runtime import locate, parallelism
 
+# The columns that tell one delivery of a file from another.
+FINGERPRINT = {"size": "bigint", "modified_at": "timestamp_ntz"}
+
 _BATCH_BYTES = 16 << 20
 _BATCH_NAMES = 100_000
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
@@ -60,6 +64,18 @@ class Folder:
             file.write(body)
         filesystem.move(draft, target)
 
+    def describe(self, paths: Sequence[str]) -> list[fs.FileInfo]:
+        """The type, size and modification time of whatever lies at each path."""
+        return self._connection[0].get_file_info([self._full(path) for path in paths])
+
+    def move(self, path: str, target: Self) -> None:
+        """Give a file the same path below `target`, which must be on the same file system."""
+        if urlsplit(self.uri).scheme != urlsplit(target.uri).scheme:
+            raise ValueError(f"{target.uri} is not on the file system of {self.uri}")
+        filesystem, destination = self._connection[0], target._full(path)
+        filesystem.create_dir(posixpath.dirname(destination))
+        filesystem.move(self._full(path), destination)
+
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)
@@ -70,6 +86,12 @@ class Folder:
         return f"{self._connection[1]}/{path}".rstrip("/")
 
 
+def _fingerprints(files: Sequence[fs.FileInfo]) -> dict[str, pa.Array]:
+    micros = [file.mtime_ns // 1000 if file.is_file else None for file in files]
+    sizes = pa.array([file.size for file in files], pa.int64())
+    return {"size": sizes, "modified_at": pa.array(micros, pa.timestamp("us"))}
+
+
 def subfolders(spark: SparkSession, root: str, depth: int) -> list[str]:
     """The folders `depth` levels below `root`, relative to it. For the few top levels of a tree."""
     folder, level = Folder.at(spark, root), [""]
@@ -89,11 +111,7 @@ def list_files(
         for name in (name for batch in batches for name in batch["value"].to_pylist()):
             entries = folder.entries(name, recursive).items()
             found = {path: entry for path, entry in entries if entry.is_file}
-            columns = [
-                list(found),
-                [entry.size for entry in found.values()],
-                [entry.mtime_ns // 1000 for entry in found.values()],
-            ]
+            columns = {"path": list(found), **_fingerprints(list(found.values()))}
             yield from pa.table(columns, schema=_LISTING).to_batches(_BATCH_NAMES)
 
     # Spark makes no guess at the size of what comes from an RDD. From a small table it would guess
@@ -125,7 +143,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's `body` to its `path` below `root`, and pass the row on without the body.
+    """Write each row's `body` to its `path` below `root`, and put its fingerprint in its place.
 
     The files are written when the result is computed. Each appears whole or not at all, and a
     retried task writes the same files again.
@@ -134,13 +152,47 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
     def write(batches: Batches) -> Batches:
         for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
+            paths, written = batch["path"].to_pylist(), batch.drop_columns("body")
+            for path, body in zip(paths, batch["body"], strict=True):
                 folder.write(path, body.as_buffer())
-            yield batch.drop_columns("body")
+            for name, values in _fingerprints(folder.describe(paths)).items():
+                written = written.append_column(name, values)
+            yield written
 
-    return files.mapInArrow(write, files.drop("body").schema)
+    added = {name: F.lit(None).cast(kind) for name, kind in FINGERPRINT.items()}
+    return files.mapInArrow(write, files.drop("body").withColumns(added).schema)
 
 
-def save_files(files: DataFrame, root: str) -> None:
-    """Run `write_files` now, for callers that need no record of what was written."""
-    write_files(files, root).write.format("noop").mode("append").save()
+def save_files(files: DataFrame, root: str, *, blank: str | None = None) -> None:
+    """Write each `body` to its `path` now. One that equals `blank` only replaces an existing file."""
+    folder = Folder.at(files.sparkSession, root)
+
+    def write(batch: pa.RecordBatch) -> None:
+        for path, body, is_blank in zip(batch["path"].to_pylist(), *batch.columns[1:], strict=True):
+            if not is_blank.as_py() or folder.describe([path])[0].is_file:
+                folder.write(path, body.as_buffer())
+
+    _for_each_batch(files.select("path", "body", F.col("body").eqNullSafe(blank)), write)
+
+
+def move_files(listing: DataFrame, root: str, target: str) -> None:
+    """Move the listed files from `root` to `target`, except those that have changed or left since."""
+    folder, destination = (Folder.at(listing.sparkSession, each) for each in (root, target))
+
+    def move(batch: pa.RecordBatch) -> None:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            current = _fingerprints(folder.describe([path]))
+            if all(values[0] == batch[name][row] for name, values in current.items()):
+                folder.move(path, destination)
+
+    files = listing.select("path", *FINGERPRINT)
+    _for_each_batch(files.repartition(parallelism(listing.sparkSession), "path"), move)
+
+
+def _for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            action(batch)
+        yield from ()
+
+    rows.mapInArrow(run, "path string").write.format("noop").mode("append").save()

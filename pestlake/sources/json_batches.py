@@ -2,6 +2,9 @@
 
 Functions here take a table of files, with at least `source_file` and `body`, so they work alike on
 a folder, on a stream and on files archived in a table.
+
+Ordinary files are read by Spark expressions. Only a file that those cannot take whole is handed to
+`json_scan`, which gives the same result, so an odd element never alters or costs its neighbours.
 """
 
 from functools import reduce
@@ -9,16 +12,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pestlake.sources.json_scan import member_value, scan_array
+
 SUFFIX = ".json"
 UNREADABLE_POS = -1
 
 # An element's text is cut out of the file rather than written anew, which would respell numbers.
 # The pattern runs only on files known to be valid JSON, so it merely has to pair brackets.
-_MAX_VERBATIM_DEPTH = 12
+_PATTERN_DEPTH = 12
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _FLAT = rf'{_STRING}|[^"\[\]{{}}]+'
 _NESTED = reduce(
-    lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", range(_MAX_VERBATIM_DEPTH), "(?!)"
+    lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", range(_PATTERN_DEPTH), "(?!)"
 )
 _NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+({_NESTED}|{_STRING}|[\w.+-]+)"
 
@@ -28,19 +33,22 @@ def is_batch_file() -> Column:
     return F.col("source_file").endswith(SUFFIX)
 
 
-def with_parsed(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add `text` as the VARIANT array `name`, whose item 0 is the value; null unless strict JSON.
+def _with_items(files: DataFrame, item_type: str) -> DataFrame:
+    """Add each batch file's elements as `_items`; null unless Spark reads it as one JSON array.
 
     Spark's parser stops after the first value and would let trailing text pass. Following the text
-    with its own hash, inside an array, shows whether exactly one value came before. Of a repeated
-    key the last value counts, which Spark offers only as a setting of the session.
+    with its own hash, inside an array, shows whether exactly one value came before.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return parsed.withColumn(name, F.when(intact, F.col(name)))
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), F.try_validate_utf8("body"), F.lit(","), seal, F.lit("]"))
+    intact = F.try_variant_get("_items", "$[1]", "bigint") == seal
+    items = F.try_variant_get("_items", "$[0]", f"array<{item_type}>")
+    parsed = files.where(is_batch_file()).withColumn("_items", F.try_parse_json(sealed))
+    return parsed.withColumn("_items", F.when(intact, items))
+
+
+def _scanned_fields(element: Column) -> Column:
+    return F.transform_values(element["members"], lambda _, member: member_value(member))
 
 
 def read_elements(files: DataFrame, *, with_raw: bool = False) -> DataFrame:
@@ -51,31 +59,24 @@ def read_elements(files: DataFrame, *, with_raw: bool = False) -> DataFrame:
     empty array a null `pos`. `with_raw` adds `raw`, the element's text or the unreadable body.
     """
     kept = [name for name in files.columns if name != "body"]
-    objects = F.try_variant_get("_json", "$[0]", "array<map<string,variant>>")
-    parsed = (
-        with_parsed(files.where(is_batch_file()), F.col("body"), "_json")
-        .withColumn("fields", objects)
-        .withColumn("_unreadable_body", F.when(F.isnull("fields"), F.make_valid_utf8("body")))
-    )
-    position = F.when(F.isnull("_unreadable_body"), F.col("pos")).otherwise(UNREADABLE_POS)
-    arrays, results = ["fields"], [position.alias("pos"), "col.fields"]
+    parsed, incomplete = _with_items(files, "map<string,variant>"), F.isnull("_items")
+    arrays = {"fields": F.coalesce(F.transform("_scanned", _scanned_fields), "_items")}
+    unreadable = F.col("_unreadable")
+    results = [F.when(unreadable, UNREADABLE_POS).otherwise(F.col("pos")).alias("pos"), "col.fields"]
     if with_raw:
-        parsed = _with_element_texts(parsed)
-        arrays.append("raw")
-        results.append(F.coalesce("col.raw", "_unreadable_body").alias("raw"))
-    elements = parsed.select(*kept, "_unreadable_body", F.posexplode_outer(F.arrays_zip(*arrays)))
-    return elements.select(*kept, *results)
-
-
-def _with_element_texts(parsed: DataFrame) -> DataFrame:
-    """Add the array `raw`. Files nested too deeply to cut up get texts that are equal in value."""
-    verbatim = F.when(
-        F.col("fields").isNotNull(), F.regexp_extract_all("body", F.lit(_NEXT_ELEMENT))
+        texts = F.when(~incomplete, F.regexp_extract_all("body", F.lit(_NEXT_ELEMENT)))
+        parsed = parsed.withColumn("_texts", texts)
+        incomplete |= F.array_size("_texts") != F.array_size("_items")
+        arrays["raw"] = F.coalesce("_scanned.raw", "_texts")
+        results.append(F.coalesce("col.raw", F.when(unreadable, F.col("body"))).alias("raw"))
+    return (
+        parsed.withColumn("body", F.when(incomplete, F.col("body")))
+        .withColumn("_scanned", scan_array(F.col("body")))
+        .withColumn("_unreadable", F.isnull("_items") & F.isnull("_scanned"))
+        .withColumns({**arrays, "body": F.make_valid_utf8("body")})
+        .select(*kept, "body", "_unreadable", F.posexplode_outer(F.arrays_zip(*arrays)))
+        .select(*kept, *results)
     )
-    values = F.try_variant_get("_json", "$[0]", "array<variant>")
-    complete = F.array_size("raw") == F.array_size("fields")
-    texts = F.when(complete, F.col("raw")).otherwise(F.transform(values, lambda v: F.to_json(v)))
-    return parsed.withColumn("raw", verbatim).withColumn("raw", texts)
 
 
 def is_element() -> Column:
@@ -83,6 +84,11 @@ def is_element() -> Column:
     return F.col("pos").isNotNull()
 
 
+def opens_file() -> Column:
+    """True for exactly one row of `read_elements` per file: the one with no element before it."""
+    return F.zeroifnull("pos") <= 0
+
+
 def read_json_batches(files: DataFrame) -> DataFrame:
     """Every element with its file, position, `kind`, number of keys and untouched text."""
     kind = (
@@ -99,12 +105,13 @@ def read_json_batches(files: DataFrame) -> DataFrame:
 
 def count_elements(files: DataFrame) -> DataFrame:
     """Each batch file with its number of `elements` in place of its body; null if unreadable."""
-    parsed = with_parsed(files.where(is_batch_file()), F.col("body"), "_json")
-    placeholders = F.try_variant_get("_json", "$[0]", "array<boolean>")
-    return parsed.withColumn("elements", F.array_size(placeholders)).drop("body", "_json")
+    scanned = scan_array(F.when(F.isnull("_items"), F.col("body")))
+    elements = F.coalesce(F.array_size("_items"), F.array_size(scanned))
+    return _with_items(files, "boolean").withColumn("elements", elements).drop("body", "_items")
 
 
 def json_array(position: Column, element: Column) -> Column:
-    """Aggregate JSON texts into one array, in order. The group must be no larger than a file."""
-    ordered = F.sort_array(F.collect_list(F.struct(position, element.alias("text"))))
+    """Aggregate the non-null JSON texts into one array, in order. They must fit into a file."""
+    placed = F.when(element.isNotNull(), F.struct(position, element.alias("text")))
+    ordered = F.sort_array(F.collect_list(placed))
     return F.concat(F.lit("["), F.array_join(ordered["text"], ",\n"), F.lit("]"))

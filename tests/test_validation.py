@@ -2,13 +2,17 @@
 
 import json
 import math
+import random
 from datetime import datetime
 
-import pytest
+from pyspark.sql import functions as F
 
 from pestlake.operators.validation import load_metrics, validate_records
+from pestlake.schemas import BRONZE_FILES
 from pestlake.sources.json_batches import count_elements, read_elements, read_json_batches
-from tests.support import batch_files, served, tuples
+from pestlake.sources.json_scan import inner_texts
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same_rows, batch_files, served, table, tuples
 
 TEN = datetime(2024, 3, 1, 10)
 INVALID = "invalid"
@@ -194,16 +198,56 @@ def test_elements_keep_their_exact_text(spark):
     assert [(row.kind, row.n_keys) for row in rows] == [("object", 3)] + [("other", None)] * 5
 
 
-@pytest.mark.parametrize(
-    "element", ["[" * 40 + "]" * 40, json.dumps({"remarks": '\\"\n' * 200_000})], ids=len
-)
-def test_very_deep_and_very_long_elements_survive(spark, element):
-    rows = (
-        read_json_batches(batch_files(spark, {"a.json": f"[1,{element},2]"}))
-        .orderBy("pos")
-        .collect()
-    )
-    assert [json.loads(row.raw) for row in rows] == [1, json.loads(element), 2]
+BEYOND_SPARKS_PARSER = {
+    "13 deep": "[" * 12 + "]" * 12,
+    "1000 deep": "[" * 1000 + "]" * 1000,
+    "50000 deep": '{"a":' * 50_000 + "1" + "}" * 50_000,
+    "long number": "1" * 1001,
+    "long key": json.dumps({"k" * 50_001: 1}),
+    "long string": json.dumps("s" * 20_000_001),
+    "many escapes": json.dumps('\\"\n' * 200_000),
+    "repeated key": '{"a": 1, "a": 2}',
+}
+
+
+def test_an_odd_element_neither_alters_nor_costs_its_neighbours(spark):
+    def record(name, value):
+        return json.dumps(served(name))[:-1] + f', "{name}": {value}}}'
+
+    neighbours = ["1e400", "0." + "12" * 22, '"\\ud83d"', record("zip_code", "10001.0")]
+    elements = {
+        f"{name}.json": [*neighbours, record("nta", '" é "'), record("extra", odd)]
+        for name, odd in BEYOND_SPARKS_PARSER.items()
+    }
+    files = batch_files(spark, {name: f"[{', '.join(each)}]" for name, each in elements.items()})
+    checked = validate_records(read_elements(files, with_raw=True))
+
+    errors = [*["record: not_an_object"] * 3, "zip_code: not_a_string", None, None]
+    assert tuples(checked, "source_file", "pos", "raw", "error", "nta") == [
+        (name, pos, raw, errors[pos], "é" if pos == 4 else None)
+        for name in sorted(elements)
+        for pos, raw in enumerate(elements[name])
+    ]
+    assert set(tuples(count_elements(files), "elements")) == {(6,)}
+
+
+def test_files_give_the_same_records_whichever_way_they_are_read(spark):
+    landed = table(spark, BRONZE_FILES, awkward_tables()["bronze_files"])
+    refused = landed.withColumn("body", F.regexp_replace("body", r"\}\s*\]\z", '},{"a":0,"a":0}]'))
+    usual, scanned = (validate_records(read_elements(each, with_raw=True)) for each in (landed, refused))
+    assert_same_rows(scanned.where("""NOT raw <=> '{"a":0,"a":0}'""").collect(), usual.collect())
+
+
+def test_the_scan_accepts_exactly_the_strict_json_arrays():
+    draw, pieces = random.Random(0), [*"[[]]{}:,,", '"a"', '"a":', "1", "-", ".5", "0", "null", " "]
+    for _ in range(50_000):
+        text = f"[{''.join(draw.choices(pieces, k=draw.randrange(7)))}]"
+        try:
+            expected = json.loads(text)
+        except ValueError:
+            expected = None
+        found = inner_texts(text, "[")
+        assert (found and list(map(json.loads, found))) == expected, text
 
 
 def test_metrics_cover_empty_arrays_but_not_other_file_names(spark):
