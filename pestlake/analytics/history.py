@@ -37,7 +37,7 @@ def _replay(
     touched = only_keys(stored.select(*fields), deliveries)
     version, current = F.col(VERSION), F.col("previous_updated_at")
     lined_up = per_key.add(
-        per_key.sliced(once.unionByName(touched, allowMissingColumns=True)),
+        per_key.stored(once.unionByName(touched, allowMissingColumns=True)),
         first=smallest(F.struct(ARRIVAL, VERSION), "before"),
         highest=largest(version, "before"),
     )
@@ -68,8 +68,9 @@ def upsert_outcomes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every version each record has had, valid from its `updated_at` until `valid_to`."""
     checked, per_key = _replay(stored, deliveries, list(RECORD))
+    effective = checked.where(F.col("outcome").isin("inserted", "replaced"))
     versions = per_key.add(
-        checked.where(F.col("outcome").isin("inserted", "replaced")),
+        per_key.stored(effective.select(*RECORD, ARRIVAL)),
         earlier_versions=total(F.lit(1), "before"),
         valid_to=nearest(F.col(VERSION), "after"),
     )
@@ -85,9 +86,8 @@ def version_history(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def silver_change_feed(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The net inserts and updates of the merge, naming the fields that each update changes."""
-    changes = pending_changes(
-        stored.select(*RECORD), deliveries.select(*RECORD, ARRIVAL), [ARRIVAL]
-    )
+    touched = only_keys(stored.select(*RECORD), deliveries)
+    changes = pending_changes(touched, deliveries.select(*RECORD, ARRIVAL), [ARRIVAL])
     before, after = F.col("before"), F.col("after")
     content = sorted(set(RECORD) - {KEY, VERSION})
     differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in content]
@@ -115,7 +115,7 @@ def borough_summary_as_of(
         F.col("received_at").cast("date") < F.col("as_of")
     )
     changes = pending_changes(
-        stored.select(*fields),
+        only_keys(stored.select(*fields), deliveries),
         received.select(*fields, ARRIVAL, "as_of"),
         [ARRIVAL],
         within=["as_of"],

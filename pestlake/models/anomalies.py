@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pestlake.functions.geo import is_located, map_cell
 from pestlake.functions.times import hours_between
+from pestlake.operators.lookups import lookup
 from pestlake.operators.ordered import number_rows
 from pestlake.runtime import Scratch
 from pestlake.schemas import KEY
@@ -75,7 +76,7 @@ def anomalous_records(inspections: DataFrame, min_rarity: float = 100) -> DataFr
         .select("surprise", *setting, "value", F.col("usual.value").alias("usual_value"))
     )
     scored = scratch.save(
-        observed.join(rare, [*setting, "value"])
+        lookup(observed, rare, [*setting, "value"], KEY, "inner")
         .groupBy(KEY)
         .agg(
             F.sum(F.col("surprise").cast("decimal(9,4)")).cast("double").alias("score"),

@@ -33,7 +33,7 @@ def _with_history(inspections: DataFrame) -> DataFrame:
     known = inspections.select(KEY, *SITE, VISITED, "result", *_DESCRIPTION)
     per_site = SlicedWindow.fit(site_visits(known), SITE, [VISITED, "result", KEY])
     walked = per_site.add(
-        per_site.sliced(site_visits(known)),
+        site_visits(known),
         failures=total(has_outcome("failed").cast("int"), "before"),
         passes=total(has_outcome("passed").cast("int"), "before"),
         latest=nearest(F.struct(VISITED, "result"), "before"),
@@ -41,7 +41,7 @@ def _with_history(inspections: DataFrame) -> DataFrame:
     is_first = ~F.col("latest")[VISITED].eqNullSafe(visited)
     history = F.when(is_first, F.struct("failures", "passes", "latest"))
     located = (
-        per_site.add(walked, shared=nearest(history, "before"))
+        per_site.add(per_site.stored(walked), shared=nearest(history, "before"))
         .withColumn("history", F.coalesce(history, "shared"))
         .select(*known.columns, "history.*")
     )

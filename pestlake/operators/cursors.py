@@ -7,17 +7,22 @@ many records at one instant, so a page can end in the middle of them.
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestlake.functions.times import EPOCH, days, instant
+from pestlake.operators.lookups import MAX_BROADCAST_ROWS, lookup
 from pestlake.operators.ordered import number_rows, top_k
 from pestlake.schemas import FEED_CURSORS, KEY
 
 PAGE_SIZE = 1000
-MAX_PUSHED_CURSORS = 64
+DUE = "_due"
+
+# The scan filter has this many tests at most. Feeds whose cursors lie close together share one.
+_FILTER_TESTS = 16
 
 # A feed's status until its backlog has first been drained, and from then on.
 BACKFILLING = "HISTORICAL_RUNNING"
@@ -26,7 +31,7 @@ CAUGHT_UP = "COMPLETE"
 
 def with_cursor(records: DataFrame, cursors: DataFrame) -> DataFrame:
     """Add the feed's `last_created_at` and `last_id`. A feed without a cursor starts in 1970."""
-    joined = records.join(cursors.select("feed", "last_created_at", "last_id"), "feed", "left")
+    joined = lookup(records, cursors.select("feed", "last_created_at", "last_id"), ["feed"], KEY)
     return joined.withColumn("last_created_at", F.coalesce("last_created_at", instant(EPOCH)))
 
 
@@ -50,29 +55,39 @@ def skip_fetched(
 ) -> DataFrame:
     """Drop rows that are older than their feed's cursor, by a test that the scan can apply itself.
 
-    The test is spelled in constants, so it is left out beyond `MAX_PUSHED_CURSORS` cursors. That
-    costs only time: `after_cursor` makes the exact choice with a join.
+    The test is spelled in constants, and lets some fetched rows pass where there are many feeds.
+    `after_cursor` makes the exact choice with a join.
     """
-    time, feed = F.col(cursor_column), F.col("feed")
-    starts = dict(cursors.select("feed", "last_created_at").take(MAX_PUSHED_CURSORS + 1))
-    if not 0 < len(starts) <= MAX_PUSHED_CURSORS:
+    time, feed, margin = F.col(cursor_column), F.col("feed"), days(max(lookback_days, 0))
+    starts = dict(cursors.select("feed", "last_created_at").take(MAX_BROADCAST_ROWS))
+    if not starts:
         return records
-    margin = days(max(lookback_days, 0))
-    known = [(feed == name) & (time >= instant(start) - margin) for name, start in starts.items()]
+    tiers = batched(sorted(starts, key=starts.get), len(starts) // _FILTER_TESTS + 1)
+    known = [feed.isin(*tier) & (time >= instant(starts[tier[0]]) - margin) for tier in tiers]
     return records.where(reduce(or_, known, ~feed.isin(*starts)))
 
 
-def after_cursor(
+def mark_backlog(
     records: DataFrame,
     cursors: DataFrame,
     cursor_column: str = "created_at",
     lookback_days: int = 0,
 ) -> DataFrame:
-    """Each feed's backlog. A positive lookback starts that many days before the cursor instead."""
+    """The rows that `skip_fetched` lets pass, with `DUE` saying which are to be fetched."""
     looks_back = lookback_days > 0
-    wanted = in_lookback(lookback_days, cursor_column) if looks_back else is_ahead(cursor_column)
+    due = in_lookback(lookback_days, cursor_column) if looks_back else is_ahead(cursor_column)
     recent = skip_fetched(records, cursors, cursor_column, lookback_days)
-    return with_cursor(recent, cursors).where(wanted).select(*records.columns)
+    return with_cursor(recent, cursors).select(*records.columns, due.alias(DUE))
+
+
+def after_cursor(
+    records: DataFrame,
+    cursors: DataFrame,
+    cursor_column: str = "created_at",
+    lookback_days: int = 0,
+) -> DataFrame:
+    """Each feed's backlog. A positive lookback starts that many days before the cursor instead."""
+    return mark_backlog(records, cursors, cursor_column, lookback_days).where(DUE).drop(DUE)
 
 
 def next_page(records: DataFrame, cursors: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -96,10 +111,11 @@ def paginate(
     *,
     cursor_column: str = "created_at",
     group: Sequence[str] = ("feed",),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `page` and `pos`, both from 0, as fetching page after page in cursor order would."""
     page, pos = page_place(F.col("_index"), page_size)
-    numbered = number_rows(backlog, group, [cursor_column, KEY], "_index")
+    numbered = number_rows(backlog, group, [cursor_column, KEY], "_index", row_count)
     return numbered.withColumns({"page": page, "pos": pos}).drop("_index")
 
 
@@ -110,15 +126,13 @@ def cursor_position(cursor_column: str = "created_at") -> Column:
 
 def backlog_extent(records: DataFrame, cursors: DataFrame) -> DataFrame:
     """The size (`fetched`) and `last` position of each backlog. Drained feeds may be left out."""
-    ahead = is_ahead()
-    return (
-        with_cursor(skip_fetched(records, cursors), cursors)
-        .groupBy("feed")
-        .agg(
-            F.count_if(ahead).alias("fetched"),
-            F.max(F.when(ahead, cursor_position())).alias("last"),
-        )
-    )
+    return marked_extent(mark_backlog(records, cursors))
+
+
+def marked_extent(marked: DataFrame, cursor_column: str = "created_at") -> DataFrame:
+    """The same for rows of `mark_backlog`."""
+    last = F.max(F.when(F.col(DUE), cursor_position(cursor_column)))
+    return marked.groupBy("feed").agg(F.count_if(DUE).alias("fetched"), last.alias("last"))
 
 
 def cursor_status(cursors: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -135,14 +149,16 @@ def advance_cursors(
 ) -> DataFrame:
     """The cursor table after each feed has been drained, plus `previous_status` and `fetched`.
 
-    `drained` is shaped like `backlog_extent`. A cursor never moves back, and only a cursor that
-    changes is stamped with `now`.
+    `drained` is shaped like `backlog_extent`, and may say in `has_more` which feeds are drained
+    only in part. A cursor never moves back, and only a cursor that changes is stamped with `now`.
     """
     last, last_time, last_id = F.col("last"), F.col("last_created_at"), F.col("last_id")
     # A cursor without an id stands after every record of its instant.
     later_id = (last["time"] == last_time) & (last_id != "") & (last["id"] > last_id)
     moves = (last["time"] > last_time) | later_id
     catches_up = F.col("status") == BACKFILLING
+    if "has_more" in drained.columns:
+        catches_up &= ~F.col("has_more").eqNullSafe(True)
     return cursor_status(cursors, drained).select(
         "feed",
         F.col("status").alias("previous_status"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pestlake.functions.times import LOSSLESS_JSON
-from pestlake.runtime import parallelism
+from pestlake.runtime import Scratch, parallelism
 
 SLICE_ROWS_SETTING = "spark.pestlake.rowsPerSlice"
 MIN_SLICE_ROWS = 100_000
@@ -76,13 +76,20 @@ class SlicedWindow:
     cut_groups: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
+    def fit(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> Self:
         """Choose cuts for `rows`, or for any table whose rows are spread much like them.
 
         Only the cuts depend on a sample. They are then constants of the plan, so a retried task
-        sees the same slices. Slices grow with the table to keep the cuts to about `MAX_CUTS`.
+        sees the same slices. Slices grow with the table to keep the cuts to about `MAX_CUTS`. A
+        caller that roughly knows the `row_count` saves a scan.
         """
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         slice_rows = _rows_per_slice(rows, row_count)
         if row_count <= 2 * slice_rows:
             return cls(group, order)
@@ -99,7 +106,7 @@ class SlicedWindow:
         return cls(group, order, [cut for cut, _ in cuts], sorted({digest for _, digest in cuts}))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, so that several calls of `add` can share one shuffle.
+        """Add each row's slice number.
 
         It is the number of cuts at or before the row. The binary search for it takes one column
         expression per level of the search tree, which keeps it in generated code.
@@ -113,12 +120,15 @@ class SlicedWindow:
             rows = rows.withColumn(_SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
         return rows
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Rows that are costly to compute, stored if there are cuts, as `add` then reads twice."""
+        return Scratch(rows.sparkSession).save(rows) if self.cuts else rows
+
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with one more column for each running aggregate."""
         joined, partition = rows, self.group
         if self.cuts:
-            sliced = rows if _SLICE in rows.columns else self.sliced(rows)
-            sliced = sliced.withColumn("_group", F.struct(*self.group))
+            sliced = self.sliced(rows).withColumn("_group", F.struct(*self.group))
             # A cut borders two slices, which bounds the broadcast by twice the number of cuts.
             carried = F.broadcast(self._carried(sliced, columns))
             joined = sliced.join(carried, ["_group", _SLICE], "left")
@@ -174,10 +184,14 @@ def _rows_per_slice(rows: DataFrame, row_count: int) -> int:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 0, as a bigint."""
-    window = SlicedWindow.fit(rows, group, order)
+    window = SlicedWindow.fit(rows, group, order, row_count)
     return window.add(rows, **{name: total(F.lit(1), "before")})
 
 

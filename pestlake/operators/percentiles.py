@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pestlake.operators.lookups import lookup
 from pestlake.operators.ordered import SlicedWindow, total
 from pestlake.runtime import Scratch
 
@@ -37,11 +38,13 @@ def exact_percentiles(rows: DataFrame, bins: DataFrame, percents: Mapping[str, i
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("rank_in_bin", rank - F.col("in_lower_bins"))
         .where(F.col("rank_in_bin").between(1, size))
-        .select("group", "bin", "percent", "rank_in_bin")
+        .groupBy("group", "bin")
+        .agg(F.collect_list(F.struct("percent", "rank_in_bin")).alias("ranks"))
     )
-    values = Scratch(rows.sparkSession).save(
-        rows.select("group", "value", value_bin())
-        .join(wanted, ["group", "bin"])
+    scratch, binned = Scratch(rows.sparkSession), rows.select("group", "value", value_bin())
+    values = scratch.save(
+        lookup(binned, scratch.save(wanted), ["group", "bin"], "value", "inner")
+        .select("group", "value", F.inline("ranks"))
         .groupBy("group", "percent", "rank_in_bin", "value")
         .count()
     )
