@@ -1,40 +1,42 @@
 """Rewrite each day's many small bronze files as full pages, changing no record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.operators.cursors import PAGE_SIZE, page_place
 from pestlake.operators.ordered import SlicedWindow, total
 from pestlake.runtime import Scratch, parallelism
-from pestlake.sources.bronze import day_folder
+from pestlake.sources.bronze import MONTH_DEPTH, Inbox, day_folder
 from pestlake.sources.files import list_files, read_files, save_files, subfolders, write_files
 from pestlake.sources.json_batches import SUFFIX, count_elements, json_array, read_elements
 
 _PAGE_FILE = f"%s/page_%012d{SUFFIX}"
-_MONTH_DEPTH = 3
 
 
 class CompactionMismatch(RuntimeError):
     """A day's compacted files do not hold as many elements as its original files."""
 
 
-def compact_bronze(files: DataFrame, target: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write the elements of `files` as pages in day folders below `target`, and check the result.
+def compact_bronze(
+    spark: SparkSession, days: Inbox, target: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write the elements in `days` as pages in day folders below `target`, and check the result.
 
-    `files` has `source_file`, `batch_day`, `landed_at` and `body`, and is only read. Elements keep
-    their text and their order of arrival, valid or not; unreadable files are left out. Returns each
-    element's old place (`source_file`, `pos`) and new place (`batch_day`, `page`, `new_pos`).
+    The original files are only read: once to count their elements, and once to send each straight
+    to its page. Elements keep their text and their order of arrival, valid or not; unreadable files
+    are left out. Returns each element's old place (`source_file`, `pos`) and new place
+    (`batch_day`, `page`, `new_pos`).
     """
-    spark, file = files.sparkSession, ["source_file", "batch_day"]
     # Only files are put in order, not their elements: each learns how many come before it that day.
-    sizes = Scratch(spark).save(count_elements(files)).where("elements > 0")
+    counted = count_elements(read_files(days.dated_listing(spark), days.root))
+    sizes = Scratch(spark).save(counted).where("elements > 0")
     by_day = SlicedWindow.fit(sizes, ["batch_day"], ["landed_at", "source_file"])
     offsets = by_day.add(sizes, offset=total(F.col("elements"), "before"))
     page, new_pos = page_place(F.col("offset") + F.col("pos"), page_size)
 
     path = F.format_string(_PAGE_FILE, day_folder(F.col("batch_day")), "page")
     pages = (
-        read_elements(files.select(*file, "body").join(offsets, file), with_raw=True)
+        read_elements(read_files(offsets, days.root), with_raw=True)
         .select("batch_day", page, new_pos.alias("pos"), "raw")
         .repartition(parallelism(spark), "batch_day", "page")
         .groupBy("batch_day", "page")
@@ -42,7 +44,7 @@ def compact_bronze(files: DataFrame, target: str, page_size: int = PAGE_SIZE) ->
         .select(path.alias("path"), "body")
     )
     with Scratch(spark) as scratch:
-        written = scratch.save(write_files(pages, target))
+        written = scratch.save(write_files(pages, target).select("path"))
         _check_counts(sizes, written, target)
         _clear_surplus_pages(written, target)
 
@@ -67,7 +69,7 @@ def _clear_surplus_pages(written: DataFrame, target: str) -> None:
     """Empty the last pages of an earlier run if a day now needs fewer, as with larger pages."""
     spark = written.sparkSession
     surplus = (
-        list_files(spark, target, subfolders(spark, target, _MONTH_DEPTH), recursive=True)
+        list_files(spark, target, subfolders(spark, target, MONTH_DEPTH), recursive=True)
         .where(F.col("path").rlike(rf"/page_\d+\{SUFFIX}\z"))
         .select("path", _folder())
         .join(written.select(_folder()).distinct(), "folder", "left_semi")

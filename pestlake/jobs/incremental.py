@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import BY_MONTH
-from pestlake.jobs.silver import SILVER, as_deliveries
-from pestlake.operators.merge import changed_rows, look_up, only_keys, pending_changes
+from pestlake.jobs.silver import SILVER, find_changes, stage_changes
+from pestlake.operators.merge import look_up, only_keys
 from pestlake.operators.rollup import (
     COUNTS,
     TOTAL,
@@ -21,7 +21,7 @@ from pestlake.operators.rollup import (
     with_month,
 )
 from pestlake.runtime import Scratch, concurrently
-from pestlake.schemas import ARRIVAL, KEY, RECORD, VERSION
+from pestlake.schemas import ARRIVAL, KEY, RECORD
 from pestlake.sources.store import Store, Table
 
 MONTHLY = Table("monthly_trends", BY_MONTH.columns)
@@ -53,20 +53,17 @@ def merge_and_restate(records: DataFrame, silver: str, order: Sequence[str]) ->
     computed from all of silver only at first, or if another job has written silver since.
     """
     store = Store(records.sparkSession, silver)
-    stored = store.read(SILVER).select("id", KEY, VERSION, "borough", "inspection_date", "result")
     if store.notes.get(_SUMMARISED) != store.parts(SILVER):
-        store.replace(MONTHLY, BY_MONTH.of(stored))
+        store.replace(MONTHLY, BY_MONTH.of(store.read(SILVER)))
 
     def update_summary() -> None:
         restated = store.replace(RESTATED, restated_months(store.read(MONTHLY), changes))
         store.replace(MONTHLY, _apply(store.read(MONTHLY), restated))
 
-    def update_silver() -> None:
-        store.append(SILVER, changed_rows(changes, store.read_all_parts(SILVER)))
-
     with Scratch(store.spark) as scratch:
-        changes = scratch.save(pending_changes(stored, as_deliveries(records, order), order))
-        concurrently(store.spark, update_summary, update_silver)
+        counted = ["borough", "inspection_date", "result"]
+        changes = find_changes(store, records, order, scratch, counted)
+        concurrently(store.spark, update_summary, lambda: stage_changes(store, changes))
     store.notes[_SUMMARISED] = store.parts(SILVER)
     store.commit()
     return store.read(RESTATED)
@@ -124,7 +121,7 @@ def _continued(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The current and the new versions of the delivered records, numbered on from the history."""
     current = only_keys(history.where("is_current"), deliveries)
     versions = version_history(current, deliveries)
-    so_far = look_up(versions, current.select(KEY, "version_no", ARRIVAL), "last", deliveries)
+    so_far = look_up(versions, current.select(KEY, "version_no", ARRIVAL), "last")
     return so_far.withColumns(
         {
             "version_no": F.col("version_no") + F.zeroifnull(F.col("last.version_no") - 1),

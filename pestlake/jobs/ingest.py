@@ -1,35 +1,53 @@
 """Source to bronze: land everything after each feed's cursor, and only then move the cursors.
 
-A run that stops in between has moved nothing. The next run cuts the same pages and writes them over
-their own files, so no record is lost or landed twice, even if the source has grown meanwhile.
+A run that stops in between has moved nothing. The next one takes over its number, so it writes the
+same pages over their own files. Pages that it cuts differently, because the source has changed, are
+moved out of the tree. No record is therefore lost or landed twice.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestlake.functions.times import instant
 from pestlake.operators.cursors import (
+    DUE,
     PAGE_SIZE,
     advance_cursors,
     after_cursor,
     cursor_position,
-    skip_fetched,
+    mark_backlog,
+    marked_extent,
+    paginate,
 )
-from pestlake.schemas import FEED_CURSORS
-from pestlake.sources.bronze import write_bronze
+from pestlake.operators.lookups import lookup
+from pestlake.runtime import Scratch
+from pestlake.schemas import FEED_CURSORS, KEY
+from pestlake.sources.bronze import FeedTree, write_bronze
+from pestlake.sources.files import FINGERPRINT, move_files
 from pestlake.sources.store import Store, Table
 
-_POSITION = "struct<time: timestamp_ntz, id: string>"
-
-# Beside each cursor stands what the latest run found, and LANDED lists the files that it wrote.
+# Beside each cursor stands what the latest run found.
 CURSORS = Table("cursors", {**FEED_CURSORS, "previous_status": "string", "fetched": "bigint"})
+# Every page that the saved cursors cover.
 LANDED = Table(
-    "landed", {"feed": "string", "path": "string", "records": "bigint", "last": _POSITION}
+    "landed",
+    {
+        "feed": "string",
+        "path": "string",
+        "records": "bigint",
+        "last": "struct<time: timestamp_ntz, id: string>",
+        **FINGERPRINT,
+    },
 )
-# Where each feed ended at every attempt since the cursors were last saved.
-ATTEMPTS = Table("attempts", {"feed": "string", "end": _POSITION})
+# The feeds that the latest run met, with or without a backlog.
+_FEEDS = Table("feeds", {"feed": "string", "fetched": "bigint"})
+
+# The numbers of the last run that began to write, and of the last that saved its cursors.
+_STARTED, _SAVED = "started_run", "saved_run"
 
 
 def seed_cursors(spark: SparkSession, cursor_table: str, existing: str) -> None:
@@ -44,6 +62,16 @@ def read_cursors(spark: SparkSession, cursor_table: str) -> DataFrame:
     return Store(spark, cursor_table).read(CURSORS)
 
 
+def landed_pages(spark: SparkSession, bronze: str, cursor_table: str) -> FeedTree:
+    """The pages that the saved cursors cover, ready to be loaded without listing any folder."""
+    return FeedTree(bronze, Store(spark, cursor_table).read(LANDED))
+
+
+def withdrawn_folder(bronze: str) -> str:
+    """Where the pages of stopped runs are kept once later pages have taken their place."""
+    return f"{bronze.rstrip('/')}_withdrawn"
+
+
 def save_cursors(store: Store, drained: DataFrame, now: datetime | None = None) -> DataFrame:
     """Advance the cursors that `store` was opened with, and return them as stored.
 
@@ -64,13 +92,36 @@ class LandedBacklog:
     """A run whose pages are in bronze and whose cursors are not yet saved."""
 
     store: Store
+    files: DataFrame
+    feeds: DataFrame
 
     def save_cursors(self, now: datetime | None = None) -> DataFrame:
         """Move the cursors to the end of the files written, whatever the source holds by now."""
-        feeds = self.store.read(ATTEMPTS).select("feed")
-        files = self.store.read(LANDED).unionByName(feeds, allowMissingColumns=True)
-        self.store.truncate(ATTEMPTS)
-        return save_cursors(self.store, landed_extent(files), now)
+        self.store.notes[_SAVED] = self.store.notes[_STARTED]
+        drained = landed_extent(self.files).join(self.feeds, "feed", "full")
+        return save_cursors(self.store, drained, now)
+
+
+def _land(
+    store: Store,
+    backlog: DataFrame,
+    bronze: str,
+    page_size: int,
+    row_count: int,
+    cursor_column: str = "created_at",
+) -> DataFrame:
+    """Write the pages of the next run, and withdraw what else a stopped attempt at it has left."""
+    run = store.notes.get(_SAVED, 0) + 1
+    is_retry, store.notes[_STARTED] = store.notes.get(_STARTED) == run, run
+    store.commit()
+    pages = write_bronze(
+        backlog, bronze, page_size, cursor_column=cursor_column, run=run, row_count=row_count
+    )
+    files = store.append(LANDED, pages)
+    if is_retry:
+        attempted = FeedTree(bronze).listing(store.spark).where(F.col("run") == run)
+        move_files(attempted.join(files, "path", "left_anti"), bronze, withdrawn_folder(bronze))
+    return files
 
 
 def land_backlog(
@@ -84,21 +135,11 @@ def land_backlog(
 ) -> LandedBacklog:
     """The first half of `ingest`: write the pages and leave the cursors as they are."""
     store = Store(source.sparkSession, cursor_table)
-    cursors, position, group = store.read(CURSORS), cursor_position(cursor_column), ["feed"]
-    backlog = after_cursor(source, cursors, cursor_column, lookback_days)
-    if store.parts(ATTEMPTS):
-        # A page must end where a stopped run's last page did, or that file would stay as a double.
-        ends = store.read(ATTEMPTS).groupBy("feed").agg(F.collect_set("end").alias("_attempt"))
-        attempt = F.array_size(F.filter("_attempt", lambda end: end < position))
-        backlog = backlog.join(ends, "feed", "left").withColumn("_attempt", attempt)
-        group.append("_attempt")
-
-    recent = skip_fetched(source, cursors, cursor_column, lookback_days)
-    store.append(ATTEMPTS, recent.groupBy("feed").agg(F.max(position).alias("end")))
-    store.commit()
-    files = write_bronze(backlog, bronze, page_size, cursor_column=cursor_column, group=group)
-    store.replace(LANDED, files)
-    return LandedBacklog(store)
+    marked = mark_backlog(source, store.read(CURSORS), cursor_column, lookback_days)
+    feeds = store.replace(_FEEDS, marked_extent(marked, cursor_column))
+    row_count = feeds.agg(F.sum("fetched")).first()[0] or 0
+    files = _land(store, marked.where(DUE).drop(DUE), bronze, page_size, row_count, cursor_column)
+    return LandedBacklog(store, files, feeds.select("feed"))
 
 
 def ingest(
@@ -115,7 +156,8 @@ def ingest(
 
     `source` needs `feed`, `socrata_id`, `created_at` and `updated_at`; other columns are landed as
     they are. `lookback_days` lands the last days before each cursor again, to catch late and
-    revised records. A `cursor_column` of 'updated_at' follows edits instead of new records.
+    revised records. A `cursor_column` of 'updated_at' follows edits instead of new records. A
+    bronze tree belongs to one cursor table.
     """
     landed = land_backlog(
         source,
@@ -126,3 +168,53 @@ def ingest(
         cursor_column=cursor_column,
     )
     return landed.save_cursors(now)
+
+
+def wave_of(last: Column, period: str) -> Column:
+    """The first day of the 'week', 'month', 'quarter' or 'year' in which a page ends."""
+    return F.trunc(last["time"].cast("date"), period).alias("wave")
+
+
+def ingest_in_waves(
+    source: DataFrame,
+    bronze: str,
+    cursor_table: str,
+    page_size: int = PAGE_SIZE,
+    *,
+    period: str = "quarter",
+    stop_before: date | None = None,
+) -> Iterator[date]:
+    """Land the pages of `ingest` one `period` at a time, and yield each once its cursors are saved.
+
+    Waves end where pages do, so after a stop the remaining ones are cut as they would have been. A
+    wave scans only its own stretch of time, if the source is stored in order of it.
+    """
+    spark = source.sparkSession
+    with Scratch(spark) as scratch:
+        marked = mark_backlog(source, read_cursors(spark, cursor_table))
+        ends = scratch.save(_wave_ends(marked, page_size, period))
+        totals = ends.dropna().groupBy("wave").agg(F.sum("records"), F.max("_end.time"))
+        for wave, records, latest in sorted(totals.collect()):
+            if stop_before and wave >= stop_before:
+                return
+            store = Store(spark, cursor_table)
+            published = source.where(F.col("created_at") <= instant(latest))
+            own_ends = ends.where(F.col("wave") == wave).select("feed", "_end")
+            backlog = lookup(after_cursor(published, store.read(CURSORS)), own_ends, ["feed"], KEY)
+            backlog = backlog.where(cursor_position() <= F.col("_end")).select(source.columns)
+            feeds = ends.groupBy("feed").agg((F.max("wave") > wave).alias("has_more"))
+            files = _land(store, backlog, bronze, page_size, records)
+            LandedBacklog(store, files, feeds).save_cursors()
+            yield wave
+
+
+def _wave_ends(marked: DataFrame, page_size: int, period: str) -> DataFrame:
+    """Per feed and `wave`, its `records` and its `_end`; and for every feed a row without these."""
+    paged = paginate(marked.where(DUE).select("feed", "created_at", KEY), page_size)
+    pages = paged.groupBy("feed", "page").agg(
+        F.count("*").alias("records"), F.max(cursor_position()).alias("last")
+    )
+    ends = pages.groupBy("feed", wave_of(F.col("last"), period)).agg(
+        F.sum("records").alias("records"), F.max("last").alias("_end")
+    )
+    return ends.unionByName(marked.select("feed").distinct(), allowMissingColumns=True)

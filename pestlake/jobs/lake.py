@@ -5,6 +5,7 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pestlake.jobs.gold import (
     REBUILT,
@@ -14,10 +15,12 @@ from pestlake.jobs.gold import (
     rebuild_gold,
     refresh_gold,
 )
-from pestlake.jobs.ingest import CURSORS, ingest
-from pestlake.jobs.silver import SILVER, load_silver, read_silver
+from pestlake.jobs.ingest import CURSORS, ingest, landed_pages
+from pestlake.jobs.silver import SILVER, load_silver, processed_files, read_silver
 from pestlake.operators.cursors import PAGE_SIZE
 from pestlake.sources.bronze import FeedTree, Inbox
+from pestlake.sources.files import list_files
+from pestlake.sources.quarantine import read_quarantine
 from pestlake.sources.store import Store
 
 
@@ -28,6 +31,7 @@ class Lake:
     cursors: str
     bronze: str
     inbox: str
+    archive: str
     errors: str
     silver: str
     gold: str
@@ -56,13 +60,14 @@ def run_daily(
     lake: Lake,
     now: datetime | None = None,
     inbox: Inbox | FeedTree | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Load the inbox into silver and, only if that succeeds, refresh gold.
 
     Rejected records are no failure. Returns the counts per loaded file. A retry skips the files
     already loaded and still refreshes gold, so it also mends a stop between the two stages.
     """
-    loaded = load_silver(spark, inbox or lake.inbox, lake.silver, lake.errors)
+    loaded = load_silver(spark, inbox or lake.inbox, lake.silver, lake.errors, archive)
     refresh_gold(read_silver(spark, lake.silver), lake.gold, now)
     return loaded
 
@@ -76,6 +81,26 @@ def run_end_to_end(source: DataFrame, lake: Lake, page_size: int = PAGE_SIZE) ->
     spark = source.sparkSession
     create_tables(spark, lake)
     ingest(source, lake.bronze, lake.cursors, page_size)
-    load_silver(spark, FeedTree(lake.bronze), lake.silver, lake.errors)
+    load_silver(spark, landed_pages(spark, lake.bronze, lake.cursors), lake.silver, lake.errors)
     rebuild_gold(spark, lake.silver, lake.gold)
     return check_gold(spark, lake.gold)
+
+
+def file_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every file in the inbox or the archive, with what loading has made of it; zeros if nothing.
+
+    The counts are the errors of its first delivery, the accepted records of its last, its rows in
+    the error folder and the rows of silver that it supplied.
+    """
+    waiting, archived = (
+        list_files(spark, getattr(lake, place)).select("path", F.lit(place), "size")
+        for place in ("inbox", "archive")
+    )
+    files = waiting.union(archived).toDF("source_file", "location", "size_bytes")
+    rejects = read_quarantine(spark, lake.errors).groupBy("source_file")
+    counts = ("first_errors", "accepted", "quarantined", "current_rows")
+    return (
+        files.join(processed_files(spark, lake.silver), "source_file", "left")
+        .join(rejects.agg(F.count("*").alias("quarantined")), "source_file", "left")
+        .select(*files.columns, *[F.zeroifnull(name).alias(name) for name in counts])
+    )

@@ -4,7 +4,7 @@ A load writes only the rows it changes. Files are marked as processed last, and
 second time changes nothing, so a load that stops anywhere is simply run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from pestlake.functions.measures import PERCENT
 from pestlake.operators.checks import check_constraints
 from pestlake.operators.merge import changed_rows, pending_changes
-from pestlake.operators.validation import is_accepted, is_rejected, load_metrics, validate_records
-from pestlake.runtime import Scratch, concurrently
-from pestlake.schemas import INSPECTIONS, KEY, RECORD, VERSION, empty
+from pestlake.operators.ordered import SlicedWindow, total
+from pestlake.operators.validation import is_accepted, is_rejected, validate_records, verdict_counts
+from pestlake.runtime import Scratch, concurrently, parallelism
+from pestlake.schemas import INSPECTIONS, KEY, RECORD, VERSION
 from pestlake.sources.bronze import FeedTree, Inbox
-from pestlake.sources.files import read_files
-from pestlake.sources.json_batches import read_elements
+from pestlake.sources.files import FINGERPRINT, move_files, read_files
+from pestlake.sources.json_batches import opens_file, read_elements
 from pestlake.sources.quarantine import write_quarantine
 from pestlake.sources.store import Store, Table
 
+# A load saves its progress whenever each task has had about this much to read.
+WAVE_BYTES_PER_TASK = 1 << 30
+
 # Where in bronze a row's current values came from; null for rows that came another way.
 LINEAGE = {"source_file": "string", "pos": "int"}
 
-SILVER = Table("inspections", {**INSPECTIONS, **LINEAGE}, key=[KEY])
+SILVER = Table("inspections", {**INSPECTIONS, **LINEAGE}, key=[KEY], bucket_by=[KEY])
+# One row for each time that a file was loaded. `source_file` is its path below the inbox.
 PROCESSED = Table(
     "processed_files",
     {
@@ -35,9 +40,15 @@ PROCESSED = Table(
         "validation_errors": "bigint",
         "db_errors": "bigint",
         "error_rate": PERCENT,
+        **FINGERPRINT,
+        "load_no": "bigint",
     },
 )
 
+_DELIVERY = ["source_file", *FINGERPRINT]
+# No id up to this one is given again, even if its row has been removed.
+_HIGHEST_ID = "highest_id"
+
 
 def silver_key_audit(rows: DataFrame) -> DataFrame:
     """For each of silver's keys, `id` and `socrata_id`, the rows that break its constraints."""
@@ -51,7 +62,7 @@ def silver_key_audit(rows: DataFrame) -> DataFrame:
 def create_silver(spark: SparkSession, silver: str, existing: str | None = None) -> None:
     """Create the silver table unless it exists: empty, or on top of `existing` Parquet data.
 
-    That data must pass `silver_key_audit` and stay where it is. It is never written to.
+    That data must pass `silver_key_audit`. It is never written to; the first load copies it.
     """
     store = Store(spark, silver)
     if store.create(SILVER, existing):
@@ -64,18 +75,14 @@ def read_silver(spark: SparkSession, silver: str, *, lineage: bool = False) -> D
     return rows if lineage else rows.drop(*LINEAGE)
 
 
-def compact_silver(spark: SparkSession, silver: str, buckets: int) -> None:
-    """Rewrite silver in at least `buckets` by record id; about one per gigabyte suits most tables.
-
-    From then on, loads and reads shuffle only the changed rows and never the bulk of the table.
-    Spark passes over buckets that are fewer than its shuffle partitions, so there are no fewer.
-    """
-    store, shuffle_partitions = Store(spark, silver), spark.conf.get("spark.sql.shuffle.partitions")
-    store.replace(SILVER, store.read(SILVER), max(buckets, int(shuffle_partitions)))
+def compact_silver(spark: SparkSession, silver: str) -> None:
+    """Rewrite silver as one part, in as many buckets as suit its size. Loads do so now and then."""
+    store = Store(spark, silver)
+    store.replace(SILVER, store.read(SILVER))
     store.commit()
 
 
-def as_deliveries(records: DataFrame, order: Sequence[str]) -> DataFrame:
+def _as_deliveries(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Only the columns that a merge into silver needs, with null lineage if `records` has none."""
     missing = {
         name: F.lit(None).cast(kind)
@@ -85,11 +92,41 @@ def as_deliveries(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return records.withColumns(missing).select(*dict.fromkeys([*RECORD, *LINEAGE, *order]))
 
 
+def find_changes(
+    store: Store,
+    records: DataFrame,
+    order: Sequence[str],
+    scratch: Scratch,
+    shown: Sequence[str] = (),
+    *,
+    thaw: bool = False,
+) -> DataFrame:
+    """The `pending_changes` of merging `records`, stored. `before` also has the `shown` fields."""
+    stored = store.matching(SILVER, records).select("id", KEY, VERSION, *shown)
+    changes = pending_changes(stored, _as_deliveries(records, order), order, thaw=thaw)
+
+    def adopt() -> None:
+        if _HIGHEST_ID not in store.notes:
+            store.notes[_HIGHEST_ID] = store.read(SILVER).agg(F.max("id")).first()[0] or 0
+        store.ensure_buckets(SILVER)
+
+    return concurrently(store.spark, lambda: scratch.save(changes), adopt)[0]
+
+
+def stage_changes(store: Store, changes: DataFrame) -> DataFrame:
+    """Write the rows that `find_changes` found, and return them. The caller commits."""
+    rows = changed_rows(changes, store.notes[_HIGHEST_ID])
+    written, inserted = concurrently(
+        store.spark, lambda: store.append(SILVER, rows), changes.where("before IS NULL").count
+    )
+    store.notes[_HIGHEST_ID] += inserted
+    return written
+
+
 def stage_merge(store: Store, records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Write the rows that `records` insert or replace, and return them. The caller commits."""
-    versions = store.read(SILVER).select("id", KEY, VERSION)
-    changes = pending_changes(versions, as_deliveries(records, order), order)
-    return store.append(SILVER, changed_rows(changes, store.read_all_parts(SILVER)))
+    with Scratch(store.spark) as scratch:
+        return stage_changes(store, find_changes(store, records, order, scratch))
 
 
 def merge_records(records: DataFrame, silver: str, order: Sequence[str]) -> DataFrame:
@@ -104,55 +141,104 @@ def _ledger(spark: SparkSession, silver: str) -> Store:
     return Store(spark, f"{silver}/ledger")
 
 
+def with_is_new(listing: DataFrame, silver: str) -> DataFrame:
+    """Add whether each listed file `is_new`: not loaded before with this path, size and time."""
+    known = _ledger(listing.sparkSession, silver).read(PROCESSED).select(*_DELIVERY, "load_no")
+    files = listing.withColumn("source_file", F.col("path")).join(known, _DELIVERY, "left")
+    return files.withColumn("is_new", F.isnull("load_no")).drop("load_no")
+
+
 class SilverLoad:
-    """One load, in its two steps: `store` the rows of the new files, then `mark_processed`."""
+    """One wave of files, in its two steps: `store` their rows, then `mark_processed`."""
 
     def __init__(self, spark: SparkSession, silver: str, error_folder: str):
         self._spark, self._error_folder = spark, error_folder
         self._silver, self._ledger = Store(spark, silver), _ledger(spark, silver)
-        self._counts: DataFrame | None = None
 
-    def store(self, listing: DataFrame, root: str) -> Self:
-        """Quarantine and merge the listed files. Those already processed are not even opened.
+    def store(
+        self,
+        listing: DataFrame,
+        root: str,
+        report: Callable[[Store, DataFrame], object] | None = None,
+    ) -> Self:
+        """Quarantine and merge the listed files, which are read and parsed once for all writes.
 
-        The files are read and parsed once, into a scratch table that the three writes share.
+        `report` gets silver as it was and the validated rows. What it stages is committed too.
         """
-        new = listing.join(self._ledger.read(PROCESSED), "source_file", "left_anti")
-        files = read_files(new, root).select("source_file", "arrival", "body")
-        checked = validate_records(read_elements(files, with_raw=True))
+        files = read_files(listing.withColumn("source_file", F.col("path")), root)
+        elements = read_elements(files.select(*_DELIVERY, "arrival", "body"), with_raw=True)
+        checked = validate_records(elements).withColumn("raw", F.when(is_rejected(), F.col("raw")))
         with Scratch(self._spark) as scratch:
-            validated = scratch.save(checked.withColumn("raw", F.when(is_rejected(), F.col("raw"))))
-            if validated.isEmpty():
-                return self
-            accepted, rejected = validated.where(is_accepted()), validated.where(is_rejected())
-            *_, self._counts = concurrently(
+            validated = scratch.save(checked)
+            if report:
+                report(self._silver, validated)
+            load_no = F.lit(self._ledger.version + 1).alias("load_no")
+            counts = validated.groupBy(_DELIVERY).agg(*verdict_counts(), load_no)
+            rejects = validated.where(is_rejected() | opens_file())
+            concurrently(
                 self._spark,
-                lambda: stage_merge(self._silver, accepted, ["arrival", "pos"]),
-                lambda: write_quarantine(rejected, self._error_folder),
-                lambda: self._ledger.append(PROCESSED, load_metrics(validated)),
+                lambda: stage_merge(self._silver, validated.where(is_accepted()), ["arrival", "pos"]),
+                lambda: write_quarantine(rejects, self._error_folder),
+                lambda: self._ledger.append(PROCESSED, counts),
             )
         self._silver.commit()
         return self
 
-    def mark_processed(self) -> DataFrame:
-        """Record the stored files as done, and return their accepted and error counts."""
-        if self._counts is None:
-            return empty(self._spark, PROCESSED.columns)
+    def mark_processed(self) -> None:
+        """Record the stored files as done."""
         self._ledger.commit()
-        return self._counts
 
 
 def load_silver(
-    spark: SparkSession, inbox: str | Inbox | FeedTree, silver: str, error_folder: str
+    spark: SparkSession,
+    inbox: str | Inbox | FeedTree,
+    silver: str,
+    error_folder: str,
+    archive: str | None = None,
+    *,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
-    """Load an inbox folder's new files into silver; return accepted and error counts per file."""
+    """Load an inbox's new and changed files into silver; return accepted and error counts per file.
+
+    Other files are not even opened. A long backlog is loaded in order of arrival and committed
+    about every `wave_bytes`, so a stop costs one wave. With an `archive` on the same file system,
+    loaded files are then moved there, each in place of its earlier delivery.
+    """
     inbox = Inbox(inbox) if isinstance(inbox, str) else inbox
-    load = SilverLoad(spark, silver, error_folder)
-    return load.store(inbox.listing(spark), inbox.root).mark_processed()
+    wave_bytes = wave_bytes or WAVE_BYTES_PER_TASK * parallelism(spark)
+    earlier_loads = _ledger(spark, silver).version
+    with Scratch(spark) as scratch:
+        # An empty file must be loaded too, so every file counts one byte more.
+        listing, new_bytes = scratch.save_counted(
+            with_is_new(inbox.listing(spark), silver), F.when(F.col("is_new"), F.col("size") + 1)
+        )
+        if new_bytes:
+            new = listing.where("is_new")
+            for wave in [new] if new_bytes <= wave_bytes else _waves(new, wave_bytes, scratch):
+                SilverLoad(spark, silver, error_folder).store(wave, inbox.root).mark_processed()
+        if archive:
+            move_files(listing, inbox.root, archive)
+    return _ledger(spark, silver).read(PROCESSED).where(F.col("load_no") > earlier_loads)
+
+
+def _waves(files: DataFrame, wave_bytes: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The files in order of arrival, cut after every `wave_bytes`."""
+    in_order = SlicedWindow.fit(files, ["is_new"], ["arrival", "path"])
+    placed = in_order.add(files, earlier=total(F.col("size"), "before"))
+    numbered = scratch.save(placed.withColumn("wave", F.expr(f"earlier div {wave_bytes}")))
+    for (wave,) in sorted(numbered.select("wave").distinct().collect()):
+        yield numbered.where(F.col("wave") == wave)
 
 
 def processed_files(spark: SparkSession, silver: str) -> DataFrame:
-    """Every file ever loaded, with its counts and the `current_rows` of silver that it supplied."""
+    """Every file ever loaded, with the counts of its last delivery and the errors of its first.
+
+    `current_rows` are the rows of silver that it supplied.
+    """
+    last = F.max_by(F.struct(*PROCESSED.columns), "load_no").alias("last")
+    first_errors = F.min_by("errors", "load_no").alias("first_errors")
+    files = _ledger(spark, silver).read(PROCESSED).groupBy("source_file").agg(last, first_errors)
     supplied = read_silver(spark, silver, lineage=True).groupBy("source_file").count()
-    files = _ledger(spark, silver).read(PROCESSED).join(supplied, "source_file", "left")
-    return files.withColumn("current_rows", F.zeroifnull("count")).drop("count")
+    return files.join(supplied, "source_file", "left").select(
+        "last.*", "first_errors", F.zeroifnull("count").alias("current_rows")
+    )

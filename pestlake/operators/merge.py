@@ -8,10 +8,11 @@ highest version, and the very first one if it has no version and the key is new.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestlake.functions.times import EPOCH, instant
+from pestlake.runtime import parallelism
 from pestlake.schemas import KEY, VERSION
 
 
@@ -45,54 +46,65 @@ def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys.select(KEY).distinct(), KEY, "left_semi")
 
 
-def look_up(wanted: DataFrame, table: DataFrame, name: str, keys: DataFrame) -> DataFrame:
-    """Add each key's row of `table` as the struct `name`, null if it has none.
-
-    `keys` is the stored table that `wanted` has its keys from, and whose size Spark knows.
-    """
+def look_up(wanted: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """Add each key's row of `table` as the struct `name`, null if it has none."""
     row = F.struct(*[column for column in table.columns if column != KEY]).alias(name)
-    return wanted.join(only_keys(table, keys).select(KEY, row), KEY, "left")
+    return wanted.join(table.select(KEY, row), KEY, "left")
 
 
-def successor(current: Column) -> Column:
-    """The one of the `contenders` that takes the place of `current`; null if `current` stays."""
-    replaces = current[VERSION] < F.col("if_known")[VERSION]
-    return F.when(current.isNull(), F.col("if_new")).when(replaces, F.col("if_known"))
+def successor(current: Column, *, thaw: bool = False) -> Column:
+    """The one of the `contenders` that takes the place of `current`; null if `current` stays.
+
+    With `thaw`, any version replaces a null one.
+    """
+    if_new, if_known = F.col("if_new"), F.col("if_known")
+    replaces = current[VERSION] < if_known[VERSION]
+    if thaw:
+        if_new, replaces = F.coalesce(if_known, if_new), replaces | current[VERSION].isNull()
+    return F.when(current.isNull(), if_new).when(replaces, if_known)
 
 
 def pending_changes(
-    stored: DataFrame, deliveries: DataFrame, order: Sequence[str], within: Sequence[str] = ()
+    stored: DataFrame,
+    deliveries: DataFrame,
+    order: Sequence[str],
+    within: Sequence[str] = (),
+    *,
+    thaw: bool = False,
 ) -> DataFrame:
-    """The net effect of a merge: per changed key, its row `before` (null if new) and `after`."""
-    compared = look_up(contenders(deliveries, order, within), stored, "before", deliveries)
-    changes = compared.select(KEY, *within, "before", successor(F.col("before")).alias("after"))
-    return changes.where(F.col("after").isNotNull())
+    """The net effect of a merge: per changed key, its row `before` (null if new) and `after`.
 
-
-def assign_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fill each null `id` with a distinct number above all ids of `stored`, leaving gaps.
-
-    The numbers depend on partitioning, so write the result before relying on them.
+    `stored` needs to hold only the rows of the delivered keys.
     """
-    highest = stored.agg(F.zeroifnull(F.max("id"))).scalar()
-    return rows.withColumn("id", F.coalesce("id", highest + 1 + F.monotonically_increasing_id()))
+    compared = look_up(contenders(deliveries, order, within), stored, "before")
+    after = successor(F.col("before"), thaw=thaw).alias("after")
+    return compared.select(KEY, *within, "before", after).where(F.col("after").isNotNull())
 
 
-def changed_rows(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """`pending_changes` as rows to store: replaced rows keep their id and new rows get one."""
-    key = F.coalesce(KEY, F.raise_error(f"{KEY} must not be null")).alias(KEY)
-    return assign_ids(changes.select("before.id", key, "after.*"), stored)
+def changed_rows(changes: DataFrame, highest_id: int) -> DataFrame:
+    """Stored `pending_changes` as rows: replaced ones keep their id, and new ones get the next.
 
-
-def upsert_if_newer(stored: DataFrame, deliveries: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The whole table after merging the deliveries into it. Nothing is deleted."""
-    changes = pending_changes(stored.select("id", KEY, VERSION), deliveries, order)
-    untouched = stored.join(changes, KEY, "left_anti")
-    return changed_rows(changes, stored).select(*stored.columns).unionByName(untouched)
+    New keys are dealt into lanes, each of which numbers its own after those of the lanes before.
+    """
+    key = F.coalesce(KEY, F.raise_error(f"{KEY} must not be null")).alias(KEY)
+    lane = F.pmod(F.xxhash64(KEY), F.lit(parallelism(changes.sparkSession)))
+    new = changes.where("before IS NULL").withColumn("lane", lane)
+    # This window and the broadcast see one row per lane.
+    earlier = F.sum("count").over(Window.orderBy("lane")) - F.col("count")
+    lanes = new.groupBy("lane").count().select("lane", earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("lane").orderBy(KEY))
+    inserted = new.join(F.broadcast(lanes), "lane").select(
+        (highest_id + F.col("earlier") + within).alias("id"), key, "after.*"
+    )
+    return inserted.union(changes.where("before IS NOT NULL").select("before.id", key, "after.*"))
 
 
 def upsert_summary(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Overwrite rows by key, keeping their ids. Stored rows that `fresh` lacks stay as they are."""
-    key = list(key)
-    numbered = assign_ids(fresh.join(stored.select(*key, "id"), key, "left"), stored)
+    """Overwrite rows by key, keeping their ids. Stored rows that `fresh` lacks stay as they are.
+
+    New ids leave gaps and depend on partitioning, so write the result before relying on them.
+    """
+    key, highest = list(key), stored.agg(F.zeroifnull(F.max("id"))).scalar()
+    row_id = F.coalesce("id", highest + 1 + F.monotonically_increasing_id())
+    numbered = fresh.join(stored.select(*key, "id"), key, "left").withColumn("id", row_id)
     return numbered.unionByName(stored.join(fresh, key, "left_anti"))

@@ -10,20 +10,18 @@ from pestlake.jobs import compaction, recovery
 from pestlake.operators import validation
 from pestlake.plans.workspace import lake_with_silver, new_lake, temporary_inbox
 from pestlake.schemas import RECORD
-from pestlake.sources import json_batches
+from pestlake.sources import json_batches, quarantine
 from pestlake.sources.bronze import Inbox, restore_files
 from pestlake.sources.datasets import read_bronze_files
 from pestlake.sources.files import read_files
-from pestlake.sources.json_batches import is_element, read_elements
-from pestlake.sources.quarantine import read_quarantine, write_quarantine
+from pestlake.sources.json_batches import is_element, opens_file, read_elements
 
 
 def _quarantine(spark: SparkSession, data_dir: str, error_folder: str) -> None:
     elements = read_elements(read_bronze_files(spark, data_dir), with_raw=True)
-    rejects = validation.keep_by_verdict(
-        validation.validate_records(elements), validation.is_rejected()
-    )
-    write_quarantine(rejects, error_folder)
+    needed = validation.is_rejected() | opens_file()
+    rejects = validation.keep_by_verdict(validation.validate_records(elements), needed)
+    quarantine.write_quarantine(rejects, error_folder)
 
 
 def read_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,12 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejects to an error folder and read it back."""
     lake = new_lake(spark)
     _quarantine(spark, data_dir, lake.errors)
-    return read_quarantine(spark, lake.errors)
+    return quarantine.read_quarantine(spark, lake.errors)
+
+
+def explain_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rejects, and give each of their failed fields its reason and its value."""
+    return quarantine.explain_rejects(quarantine_rejects(spark, data_dir))
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,10 @@ def replay_bronze_days(
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each day's files as full pages, and map every element to its new place."""
-    return compaction.compact_bronze(read_bronze_files(spark, data_dir), new_lake(spark).bronze)
+    with temporary_inbox(spark, data_dir) as tree:
+        restore_files(read_bronze_files(spark, data_dir), tree.root, by_day=True)
+        all_days = replace(tree, days=(date.min, date.max))
+        return compaction.compact_bronze(spark, all_days, new_lake(spark).bronze)
 
 
 def bronze_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from functools import cache
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Once a result is stored, nothing reads the shuffle files behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -121,6 +122,13 @@ class Scratch:
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_counted(self, rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+        """The same, with the number of rows or the sum of their `amount`, at no further job."""
+        seen = Observation()
+        total = F.count("*") if amount is None else F.sum(amount.cast("bigint"))
+        saved = self.save(rows.observe(seen, total.alias("total")))
+        return saved, seen.get["total"] or 0
+
     def release(self) -> None:
         """Remove the folder that this object made. Its tables cannot be read afterwards."""
         filesystem, folder = locate(self._spark, self._folder)

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,19 @@ from pestlake.functions.times import LOSSLESS_JSON
 from pestlake.operators.cursors import PAGE_SIZE, cursor_position, paginate
 from pestlake.runtime import parallelism
 from pestlake.schemas import KEY, SYSTEM_KEYS, Columns, ddl
-from pestlake.sources.files import list_files, read_files, save_files, subfolders, write_files
+from pestlake.sources.files import (
+    FINGERPRINT,
+    list_files,
+    read_files,
+    save_files,
+    subfolders,
+    write_files,
+)
 from pestlake.sources.json_batches import SUFFIX, is_batch_file, json_array
 
-# The layout of a bronze tree, and how deep its month folders lie below the folder of all feeds.
+# The layout of a bronze tree, and how deep its month folders lie below its root.
 DAY_FOLDER = "raw/year=%04d/month=%02d/day=%02d"
-_MONTH_DEPTH = 4
+MONTH_DEPTH = 3
 
 
 def day_folder(day: Column) -> Column:
@@ -24,7 +32,7 @@ def day_folder(day: Column) -> Column:
     return F.format_string(DAY_FOLDER, F.year(day), F.month(day), F.day(day))
 
 
-def _served_json(fields: Sequence[str]) -> Column:
+def served_json(fields: Sequence[str]) -> Column:
     """The object that the source serves for a record.
 
     Null fields are left out, except the system timestamps, whose keys silver requires.
@@ -39,6 +47,16 @@ def _served_json(fields: Sequence[str]) -> Column:
     return F.concat(F.rtrim(head, F.lit("}")), F.lit(","), F.ltrim(tail, F.lit("{")))
 
 
+def served_fields(fields: Sequence[str]) -> Column:
+    """A source record as `fields` to validate, without the detour through JSON text."""
+    values = {SYSTEM_KEYS.get(name, name): F.col(name).cast("string") for name in fields}
+    entries = [
+        (F.lit(key), F.coalesce(text.cast("variant"), F.parse_json(F.lit("null"))))
+        for key, text in values.items()
+    ]
+    return F.create_map(*chain.from_iterable(entries))
+
+
 def write_bronze(
     backlog: DataFrame,
     root: str,
@@ -46,19 +64,21 @@ def write_bronze(
     *,
     cursor_column: str = "created_at",
     group: Sequence[str] = ("feed",),
+    run: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Cut each `group` of the backlog into pages, and write each page as one file.
 
     The files are written when the result is computed. It has their `feed`, `path`, number of
-    `records` and `last` cursor position.
+    `records`, `last` cursor position and fingerprint.
 
-    A file's name sorts in page order and ends in a digest of its content. So a retried page
-    replaces its own file, while a page read again with revised records never overwrites a file
-    that silver may already have marked as processed.
+    A file is named by its last position, `run` and page, and names sort in page order. So a retried
+    page replaces its own file whatever was edited meanwhile, while a page that a later run reads
+    again never overwrites one that silver may already have loaded.
     """
-    record = _served_json([name for name in backlog.columns if name not in group])
+    record = served_json([name for name in backlog.columns if name not in group])
     pages = (
-        paginate(backlog, page_size, cursor_column=cursor_column, group=group)
+        paginate(backlog, page_size, cursor_column=cursor_column, group=group, row_count=row_count)
         # Rows are smaller than their JSON, so it is made only after the last shuffle.
         .repartition(parallelism(backlog.sparkSession), "page", *group)
         .select(
@@ -77,7 +97,7 @@ def write_bronze(
     )
     last_time = F.col("last.time")
     path = F.format_string(
-        f"feed=%s/%s/batch_%sT%02d_%02d_%09.6fZ_%012d_%016x{SUFFIX}",
+        f"feed=%s/%s/batch_%sT%02d_%02d_%09.6fZ_{run:08d}_%012d_%016x{SUFFIX}",
         F.url_encode("feed"),
         day_folder(last_time),
         last_time.cast("date").cast("string"),
@@ -85,27 +105,40 @@ def write_bronze(
         F.minute(last_time),
         F.extract(F.lit("second"), last_time).cast("double"),
         "page",
-        F.xxhash64("body"),
+        F.xxhash64("last.id"),
     )
     return write_files(pages.select("feed", path.alias("path"), "records", "last", "body"), root)
 
 
+def _number_in_name(group: int) -> Column:
+    return F.regexp_extract("path", r"Z_(\d+)_(\d+)_[^/]*$", group).try_cast("bigint")
+
+
 @dataclass(frozen=True)
 class FeedTree:
-    """What `write_bronze` produces: `feed=<name>/raw/year=…/month=…/day=…/batch_….json`."""
+    """What `write_bronze` produces: `feed=<name>/raw/year=…/month=…/day=…/batch_….json`.
+
+    Given the `landed` files as `write_bronze` reported them, it is those and lists no folder.
+    """
 
     root: str
+    landed: DataFrame | None = None
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """The batch files, known by their path and arriving in order of feed and page."""
-        months = subfolders(spark, self.root, _MONTH_DEPTH)
+        """The batch files with their `run`, arriving in order of feed and page."""
+        files = self.landed
+        if files is None:
+            months = subfolders(spark, self.root, MONTH_DEPTH + 1)
+            files = list_files(spark, self.root, months, recursive=True)
         feed = F.url_decode(F.regexp_extract("path", "^feed=([^/]*)/", 1))
         arrival = F.struct(feed.alias("feed"), F.substring_index("path", "/", -1).alias("name"))
-        return (
-            list_files(spark, self.root, months, recursive=True)
-            .select("path", F.col("path").alias("source_file"), arrival.alias("arrival"))
-            .where(is_batch_file())
-        )
+        return files.select(
+            "path",
+            *FINGERPRINT,
+            F.col("path").alias("source_file"),
+            _number_in_name(1).alias("run"),
+            arrival.alias("arrival"),
+        ).where(is_batch_file())
 
     def pages(self, spark: SparkSession, columns: Columns) -> DataFrame:
         """Per file: `feed`, `folder`, `page` within its run, and `records` typed as `columns`."""
@@ -115,7 +148,7 @@ class FeedTree:
         return read_files(self.listing(spark), self.root).select(
             "arrival.feed",
             F.regexp_extract("source_file", "^[^/]*/(.*)/", 1).alias("folder"),
-            F.regexp_extract("source_file", r"Z_(\d+)_[^/]*$", 1).cast("bigint").alias("page"),
+            _number_in_name(2).alias("page"),
             records.cast(f"array<struct<{ddl(columns)}>>").alias("records"),
         )
 
@@ -132,19 +165,20 @@ class Inbox:
 
     Files arrive in order of modification time, then name. Copying files loses their times, so a
     `landing_log` of `source_file` and `landed_at` overrides them. With `days`, a first and a last
-    date, the files are instead those in that range of day folders below the root.
+    date, the files are instead those in that range of day folders below the root. With `found`,
+    some rows of `list_files`, they are just those.
     """
 
     root: str
     landing_log: DataFrame | None = None
     days: tuple[date, date] | None = None
+    found: DataFrame | None = None
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """The batch files, known by their name, with the `arrival` struct that orders them."""
-        return self.batch_files(list_files(spark, self.root, self._folders()))
-
-    def batch_files(self, found: DataFrame) -> DataFrame:
-        """The same for those of the inbox's files that are given as rows of `list_files`."""
+        found = self.found
+        if found is None:
+            found = list_files(spark, self.root, self._folders(spark))
         name = F.substring_index("path", "/", -1)
         files = found.withColumn("source_file", name).where(is_batch_file())
         landed_at = F.col("modified_at")
@@ -153,27 +187,30 @@ class Inbox:
                 self.landing_log.select("source_file", "landed_at"), "source_file", "left"
             )
             landed_at = F.coalesce("landed_at", landed_at)
-        arrival = F.struct(landed_at.alias("landed_at"), F.col("source_file").alias("name"))
-        return files.withColumn("arrival", arrival).drop("modified_at", "landed_at")
+        arrival = F.struct(landed_at.alias("landed_at"), "source_file", "path")
+        return files.withColumn("arrival", arrival).drop("landed_at")
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The batch files as a table of `source_file`, `batch_day`, `landed_at` and `body`.
+    def dated_listing(self, spark: SparkSession) -> DataFrame:
+        """The `path`, `source_file`, `batch_day` and `landed_at` of each batch file.
 
-        This is the form that the bronze reports and compaction take. Outside a day folder, a file's
-        day is the day it landed.
+        Outside a day folder, a file's day is the day it landed.
         """
         folder = F.regexp_substr("path", F.lit(r"year=\d{4}/month=\d\d/day=\d\d"))
         folder_day = F.to_date(folder, "'year='yyyy'/month='MM'/day='dd")
         day = F.coalesce(folder_day, F.col("arrival.landed_at").cast("date")).alias("batch_day")
-        bodies = read_files(self.listing(spark), self.root)
-        return bodies.select("source_file", day, "arrival.landed_at", "body")
+        return self.listing(spark).select("path", "source_file", day, "arrival.landed_at")
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The same with each file's `body` for its path: the form that the bronze reports take."""
+        return read_files(self.dated_listing(spark), self.root).drop("path")
 
-    def _folders(self) -> list[str]:
+    def _folders(self, spark: SparkSession) -> list[str]:
         if self.days is None:
             return [""]
-        first, last = self.days
-        span = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-        return [DAY_FOLDER % (day.year, day.month, day.day) for day in span]
+        first, last = (DAY_FOLDER % (day.year, day.month, day.day) for day in self.days)
+        months = subfolders(spark, self.root, MONTH_DEPTH)
+        possible = (f"{month}/day={day:02d}" for month in months for day in range(1, 32))
+        return [folder for folder in possible if first <= folder <= last]
 
 
 def restore_files(archive: DataFrame, root: str, *, by_day: bool = False) -> None:

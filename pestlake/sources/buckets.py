@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pestlake.schemas import Columns, ddl
 
@@ -40,3 +41,15 @@ def read_bucketed(
             f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name).select(*columns)
+
+
+def buckets_of(rows: DataFrame, key: Sequence[str], buckets: int) -> list[int]:
+    """The numbers of the buckets in which the rows would lie."""
+    numbers = rows.select(F.pmod(F.hash(*key), F.lit(buckets))).distinct()
+    return sorted(number for (number,) in numbers.collect())
+
+
+def only_buckets(scan: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Keep a scan of `read_bucketed` from opening the files of any other bucket."""
+    number = r"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]'))"
+    return scan.where(f"{number} IN ({', '.join(map(str, numbers))})" if numbers else "false")

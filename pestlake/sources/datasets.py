@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ TABLES = {
     "inspections": schemas.INSPECTIONS,
     "inspection_updates": schemas.INSPECTION_UPDATES,
     "feed_records": schemas.FEED_RECORDS,
+    "feed_records_later": schemas.FEED_RECORDS,
     "feed_cursors": schemas.FEED_CURSORS,
     "bronze_files": schemas.BRONZE_FILES,
 }

@@ -16,15 +16,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pestlake.runtime import hadoop_path, locate
+from pestlake.runtime import hadoop_path, locate, parallelism
 from pestlake.schemas import Columns, conform, ddl, empty
-from pestlake.sources.buckets import read_bucketed, write_bucketed
+from pestlake.sources.buckets import buckets_of, only_buckets, read_bucketed, write_bucketed
 
 # A table's later parts are merged when it has more than MAX_PARTS. The first part, usually by far
 # the largest, is rewritten with them only once they have grown to REWRITE_SHARE of its size.
 MAX_PARTS = 12
 REWRITE_SHARE = 0.25
 
+BUCKET_BYTES = 256 << 20
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,11 +36,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. With a `key`, appended rows replace the key's older rows."""
+    """A table's name and columns. With a `key`, appended rows replace the key's older rows.
+
+    With `bucket_by`, some of the key's columns, all parts are written in the same buckets. Stored
+    rows are then not shuffled when new ones are compared with them or laid over them.
+    """
 
     name: str
     columns: Columns
     key: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
 
 class Store:
@@ -56,6 +63,7 @@ class Store:
         self._parts: dict[str, list[str]] = manifest.get("parts", {})
         self._buckets: dict[str, int] = manifest.get("buckets", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        self._bucketed_scans: dict[str, DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -69,9 +77,17 @@ class Store:
         """The table's current rows. A table that was never written reads as empty."""
         return self._current(table, self.parts(table))
 
-    def read_all_parts(self, table: Table) -> DataFrame:
-        """The rows of all parts, replaced ones included. It needs no join, unlike `read`."""
-        return self._scan(table, self.parts(table))
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of `rows` in the table's `bucket_by` columns.
+
+        Buckets that can hold none of them are not read. `rows` is read twice.
+        """
+        columns, parts = list(table.bucket_by), self.parts(table)
+        wanted, touched = rows.select(columns).distinct(), None
+        if buckets := self._bucket_count(table):
+            touched = buckets_of(rows, columns, buckets)
+            wanted = wanted.repartition(buckets, *columns).hint("shuffle_hash")
+        return self._current(table, parts, touched).join(wanted, columns, "left_semi")
 
     def create(self, table: Table, existing: str | None = None) -> bool:
         """Create the table, empty or on `existing` Parquet data in place; false if it is there."""
@@ -84,29 +100,33 @@ class Store:
         """Leave the table without rows."""
         self._parts[table.name] = []
 
-    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as written.
-
-        In `buckets` by key, they are not shuffled when later rows are compared with them or laid
-        over them. The bucketing is kept when parts are merged.
-        """
-        self._parts[table.name] = [self._write(table, rows, buckets)]
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the table's whole content, and return them as written."""
+        self._parts[table.name] = [self._write(table, rows, self._fitting_buckets(table))]
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting what is there, and return them as written."""
-        part = self._write(table, rows)
-        parts = [*self.parts(table), part]
-        self._parts[table.name] = self._merge(table, parts) if len(parts) > MAX_PARTS else parts
+        self.ensure_buckets(table)
+        part = self._write(table, rows, self._bucket_count(table) or self._fitting_buckets(table))
+        self._parts[table.name] = [*self.parts(table), part]
+        if len(self.parts(table)) > MAX_PARTS:
+            self._merge(table)
         return self._scan(table, [part])
 
+    def ensure_buckets(self, table: Table) -> None:
+        """Copy a table that was created on existing data into buckets, if it is to have any."""
+        if table.bucket_by and self.parts(table) and not self._bucket_count(table):
+            self.replace(table, self.read(table))
+
     def commit(self) -> None:
         """Publish all changes at once, or raise `ConcurrentWriteError` and publish none."""
         mark, version = uuid.uuid4().hex, self.version + 1
+        in_use = {part for parts in self._parts.values() for part in parts}
         manifest = {
             "mark": mark,
             "parts": self._parts,
-            "buckets": self._buckets,
+            "buckets": {part: count for part, count in self._buckets.items() if part in in_use},
             "notes": self.notes,
         }
         draft = self._manifest_path(f"draft-{mark}")
@@ -139,39 +159,53 @@ class Store:
             and folder.getModificationTime() < manifest.getModificationTime()
         )
 
-    def _current(self, table: Table, parts: list[str]) -> DataFrame:
+    def _current(self, table: Table, parts: list[str], only: list[int] | None = None) -> DataFrame:
         if not table.key or len(parts) < 2:
-            return self._scan(table, parts)
-        first, *later = parts
-        newest = changes = self._scan(table, later)
+            return self._scan(table, parts, only)
+        first, *later = (self._scan(table, [part], only) for part in parts)
+        newest = later[0]
         if len(later) > 1:
-            layers = [
-                self._scan(table, [part]).withColumn("_part", F.lit(number))
-                for number, part in enumerate(later)
-            ]
+            layers = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(later)]
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
             newest = reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1")
-        unchanged = self._scan(table, [first]).join(changes, list(table.key), "left_anti")
+        # Hashing the few changed keys of a bucket spares sorting the first part.
+        replaced = newest.hint("shuffle_hash") if parts[0] in self._buckets else newest
+        unchanged = first.join(replaced, list(table.key), "left_anti")
         return unchanged.select(*table.columns).union(newest.select(*table.columns))
 
-    def _merge(self, table: Table, parts: list[str]) -> list[str]:
-        first, *later = parts
+    def _merge(self, table: Table) -> None:
+        first, *later = self.parts(table)
         if sum(map(self._size, later)) < REWRITE_SHARE * self._size(first):
-            return [first, self._write(table, self._current(table, later))]
-        return [self._write(table, self._current(table, parts), self._buckets.get(first))]
+            merged = self._write(table, self._current(table, later), self._bucket_count(table))
+            self._parts[table.name] = [first, merged]
+        else:
+            self.replace(table, self.read(table))
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+    def _bucket_count(self, table: Table) -> int | None:
+        return next((self._buckets.get(part) for part in self.parts(table)), None)
+
+    def _fitting_buckets(self, table: Table) -> int | None:
+        if not table.bucket_by:
+            return None
+        return max(parallelism(self.spark), sum(map(self._size, self.parts(table))) // BUCKET_BYTES)
+
+    def _scan(self, table: Table, parts: list[str], only: list[int] | None = None) -> DataFrame:
         if not parts:
             return empty(self.spark, table.columns)
-        folders = [self._location(part) for part in parts]
-        if len(parts) == 1 and (buckets := self._buckets.get(parts[0])):
-            return read_bucketed(self.spark, folders[0], table.columns, table.key, buckets)
-        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
-
-    def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> str:
+        folders, (part, *others) = [self._location(part) for part in parts], parts
+        if others or part not in self._buckets:
+            return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
+        if part not in self._bucketed_scans:
+            self._bucketed_scans[part] = read_bucketed(
+                self.spark, folders[0], table.columns, table.bucket_by, self._buckets[part]
+            )
+        scan = self._bucketed_scans[part]
+        return scan if only is None else only_buckets(scan, only)
+
+    def _write(self, table: Table, rows: DataFrame, buckets: int | None) -> str:
         part, rows = f"{table.name}/{uuid.uuid4().hex}", conform(rows, table.columns)
         if buckets:
-            write_bucketed(rows, self._location(part), table.key, buckets)
+            write_bucketed(rows, self._location(part), table.bucket_by, buckets)
             self._buckets[part] = buckets
         else:
             rows.write.parquet(self._location(part))

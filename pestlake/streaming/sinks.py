@@ -1,5 +1,6 @@
 """Running a stream into a `Store`, with every batch taking effect exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -28,17 +29,35 @@ def drain(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
     every: str | None = None,
+    sweep: Callable[[], object] = lambda: None,
 ) -> None:
     """Pass everything that has arrived since the checkpoint to `handle`, batch by batch, and stop.
 
     With an interval such as '1 minute' in `every`, keep looking for more until the query is
-    stopped. The number of state partitions is fixed at the first run.
+    stopped. `sweep` runs at the end, or else once per interval, and never during a batch. The
+    number of state partitions is fixed at the first run.
     """
-    spark = stream.sparkSession
+    spark, turn = stream.sparkSession, threading.Lock()
+
+    def handle_alone(batch: DataFrame, batch_id: int) -> None:
+        with turn:
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     with default_settings(spark, _STATE_ON_DISK | dict.fromkeys(_TASK_COUNTS, parallelism(spark))):
-        writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
+        query = writer.foreachBatch(handle_alone).trigger(**trigger).start()
+        if not every:
+            query.awaitTermination()
+            sweep()
+            return
+        try:
+            seconds = spark.sql(f"SELECT INTERVAL '{every}'").first()[0].total_seconds()
+            while not query.awaitTermination(seconds):
+                with turn:
+                    sweep()
+        finally:
+            query.stop()
 
 
 def drain_into_store(

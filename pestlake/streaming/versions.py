@@ -16,11 +16,12 @@ _COUNTED = {name: RECORD[name] for name in (VERSION, "zip_code", "borough", "res
 LATEST_VERSIONS = Table("latest_versions", {ARRIVAL: "bigint", **RECORD}, key=[KEY])
 DISTINCT_RECORDS = Table("distinct_records", RECORD)
 ZIP_HOTSPOTS = Table("zip_hotspots", BY_ZIP.columns)
-# For each record that the stream has touched, how it was counted before and after its last batch.
+# For every record, its `stored` row and how it was counted `before` and `after` its last batch.
 RECOUNTS = Table(
     "recounts",
-    {KEY: "string", "before": f"struct<{ddl(_COUNTED)}>", "after": f"struct<{ddl(_COUNTED)}>"},
+    {KEY: "string", **dict.fromkeys(("stored", "before", "after"), f"struct<{ddl(_COUNTED)}>")},
     key=[KEY],
+    bucket_by=[KEY],
 )
 
 
@@ -52,25 +53,24 @@ def stream_drop_redeliveries(deliveries: DataFrame, state: str) -> DataFrame:
 def stream_zip_hotspots(deliveries: DataFrame, silver: DataFrame, state: str) -> DataFrame:
     """Keep the ZIP hotspot table equal to that of `silver` merged with the deliveries so far.
 
-    `silver` is counted once and must be the same at every run. After that, each batch takes back
-    what the records it touches had contributed and adds what they contribute now.
+    `silver` is read only by the first run. After that, each batch takes back what the records it
+    touches had contributed and adds what they contribute now, reading only the buckets they lie in.
     """
-    stored, group = silver.select(KEY, *_COUNTED), list(BY_ZIP.key)
-    counts = [TOTAL, "failed", "treated"]
+    group, counts = list(BY_ZIP.key), [TOTAL, "failed", "treated"]
     start = Store(silver.sparkSession, state)
     if not start.has(ZIP_HOTSPOTS):
+        rows = {"stored": F.struct(*_COUNTED), "before": F.lit(None), "after": F.lit(None)}
+        start.replace(RECOUNTS, silver.withColumns(rows))
         start.replace(ZIP_HOTSPOTS, BY_ZIP.of(silver))
         start.commit()
 
     def recount(batch: DataFrame, store: Store) -> None:
         with Scratch(store.spark) as scratch:
-            touched = scratch.save(batch)
-            known = look_up(touched, stored, "stored", touched)
-            known = look_up(known, store.read(RECOUNTS).select(KEY, "after.*"), "counted", touched)
-            before = F.coalesce("counted", "stored").alias("before")
-            winner = successor(F.col("stored")).dropFields(ARRIVAL)
-            after = F.coalesce(winner, "stored").alias("after")
-            changes = store.append(RECOUNTS, known.select(KEY, before, after))
+            touched, stored = scratch.save(batch), F.col("known.stored")
+            known = look_up(touched, store.matching(RECOUNTS, touched), "known")
+            before = F.coalesce("known.after", stored).alias("before")
+            after = F.coalesce(successor(stored).dropFields(ARRIVAL), stored).alias("after")
+            changes = store.append(RECOUNTS, known.select(KEY, stored, before, after))
         totals = (
             net_counts(signed_rows(changes), group)
             .select(*group, *counts)

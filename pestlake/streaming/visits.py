@@ -2,7 +2,8 @@
 
 There is no watermark: records are published up to years late, and one mistyped date in the future
 would make a watermark drop everything after it. Spark's session windows and outer stream joins need
-one, so campaigns and matches are kept in tables, of which a batch revises only what it touches.
+one, so campaigns and matches are kept in tables. These are bucketed by site: a batch reads only the
+buckets of its own sites, and writes only what it changes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -46,11 +47,13 @@ CAMPAIGNS = Table(
         "treated": "bigint",
     },
     key=SITE,
+    bucket_by=SITE,
 )
 FAILURES_AND_TREATMENTS = Table(
     "failures_and_treatments",
-    {**_SITE, **_VISIT, "match": f"struct<{ddl(_VISIT)}>"},
-    key=[KEY],
+    {**_SITE, "period": "bigint", **_VISIT, "match": f"struct<{ddl(_VISIT)}>"},
+    key=[*SITE, "period", KEY],
+    bucket_by=[*SITE, "period"],
 )
 
 
@@ -87,7 +90,7 @@ def stream_site_campaigns(inspections: DataFrame, state: str, quiet_days: int =
             )
             .select(*CAMPAIGNS.columns)
         )
-        known = store.read(CAMPAIGNS).join(visits.select(*SITE).distinct(), list(SITE), "left_semi")
+        known = store.matching(CAMPAIGNS, visits)
         store.append(CAMPAIGNS, _join_spans(spans.unionByName(known), quiet_days))
 
     needed = inspections.select(*SITE, VISITED, "result")
@@ -121,13 +124,9 @@ def stream_failure_to_treatment(
 
     def rematch(batch: DataFrame, store: Store) -> None:
         around = batch.select(*SITE, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        known = (
-            store.read(FAILURES_AND_TREATMENTS)
-            .withColumn("period", period)
-            .join(around.distinct(), [*SITE, "period"], "left_semi")
-        )
+        known = store.matching(FAILURES_AND_TREATMENTS, around)
         with Scratch(store.spark) as scratch:
-            arrived = batch.withColumn("is_new", F.lit(True))
+            arrived = batch.withColumns({"period": period, "is_new": F.lit(True)})
             visits = scratch.save(known.unionByName(arrived, allowMissingColumns=True))
             best = F.least("match", "next_treatment")
             failures = (

@@ -138,6 +138,14 @@ def _feed_records(rng: random.Random) -> list[dict[str, Any]]:
     return [*rows, {"socrata_id": "never-created", "feed": "idle"}]
 
 
+def _later(rng: random.Random, records: list[dict[str, Any]]) -> list[dict[str, Any]]:
+    """The source after some records were deleted, edited or added, one of them in a new feed."""
+    kept = [row for row in records if row["feed"] != "_hidden" and rng.random() < 0.9]
+    edited = [row | {"result": "edited"} if rng.random() < 0.1 else row for row in kept]
+    added = [row | {"socrata_id": f"later-{n}"} for n, row in enumerate(records[:700])]
+    return [*edited, *added, {"socrata_id": "first", "feed": "new", "created_at": REPEATED}]
+
+
 def _cursors() -> list[dict[str, Any]]:
     positions = {
         "citywide": (_id(1500), "HISTORICAL_RUNNING"),
@@ -214,7 +222,7 @@ def _bronze_files(rng: random.Random) -> list[dict[str, Any]]:
 
 
 def write_data_folder(folder: Path, tables: dict[str, list[dict[str, Any]]]) -> str:
-    """Write all five tables; those that `tables` leaves out are empty."""
+    """Write all tables; those that `tables` leaves out are empty."""
     for name, columns in TABLES.items():
         pq.write_table(arrow_table(columns, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
@@ -230,4 +238,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict[str, Any]]]:
         "feed_cursors": _cursors(),
         "bronze_files": _bronze_files(rng),
     }
+    tables["feed_records_later"] = _later(random.Random(seed), tables["feed_records"])
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

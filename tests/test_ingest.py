@@ -1,9 +1,11 @@
 import json
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from pestlake.jobs.ingest import ingest, land_backlog, read_cursors
+from pestlake.jobs.ingest import ingest, ingest_in_waves, land_backlog, read_cursors
 from pestlake.operators import cursors
 from pestlake.schemas import FEED_CURSORS, FEED_RECORDS
 from pestlake.sources.store import ConcurrentWriteError
@@ -24,8 +26,8 @@ def source(spark, **created_on):
     return table(spark, FEED_RECORDS, rows)
 
 
-def landed_ids(tmp_path):
-    bodies = files_below(tmp_path / "bronze").values()
+def landed_ids(tmp_path, folder="bronze"):
+    bodies = files_below(tmp_path / folder).values()
     return [[record[":id"] for record in json.loads(body)] for body in bodies]
 
 
@@ -79,14 +81,41 @@ def test_a_stop_before_the_cursors_are_saved_loses_and_repeats_nothing(spark, tm
     assert tuples(read_cursors(spark, places[1]), "last_id", "status") == [("c", "COMPLETE")]
 
 
-def test_stops_repeat_nothing_although_the_source_grows_in_between(spark, tmp_path, places):
+def test_stops_repeat_nothing_although_the_source_changes_in_between(spark, tmp_path, places):
+    ingest(source(spark, saved=0), *places, page_size=2)
     land_backlog(source(spark, a=1), *places, page_size=2)
-    land_backlog(source(spark, a=1, b=2, c=3, d=4), *places, page_size=2)
+    land_backlog(source(spark, a=1, b=2, c=3, gone=9), *places, page_size=2)
     saved = ingest(source(spark, a=1, b=2, c=3, d=4, e=5), *places, page_size=2)
-    assert landed_ids(tmp_path) == [["a"], ["b", "c"], ["d"], ["e"]]
+    assert landed_ids(tmp_path) == [["saved"], ["a", "b"], ["c", "d"], ["e"]]
+    assert landed_ids(tmp_path, "bronze_withdrawn") == [["a"], ["c", "gone"]]
     assert tuples(saved, "fetched", "last_id") == [(5, "e")]
 
 
+def test_a_page_that_was_edited_after_a_stop_replaces_its_own_file(spark, tmp_path, places):
+    records = source(spark, a=1, b=1)
+    land_backlog(records, *places)
+    (path,) = files_below(tmp_path / "bronze")
+    ingest(records.withColumn("result", F.lit("edited")), *places)
+    ((same_path, body),) = files_below(tmp_path / "bronze").items()
+    assert (same_path, body.count("edited")) == (path, 2)
+
+
+def test_waves_end_with_their_pages_and_finished_ones_are_left_alone(spark, tmp_path, places):
+    records = source(spark, a=1, b=2, c=3, d=100, e=400)
+    assert next(ingest_in_waves(records, *places, page_size=2)) == date(2024, 1, 1)
+    assert tuples(read_cursors(spark, places[1]), "last_id", "status") == [
+        ("b", "HISTORICAL_RUNNING")
+    ]
+    (first_page,) = (tmp_path / "bronze").rglob("*.json")
+    written_at = first_page.stat().st_mtime_ns
+
+    later = list(ingest_in_waves(records, *places, page_size=2))
+    assert later == [date(2024, 4, 1), date(2025, 1, 1)]
+    assert landed_ids(tmp_path) == [["a", "b"], ["c", "d"], ["e"]]
+    assert first_page.stat().st_mtime_ns == written_at
+    assert tuples(read_cursors(spark, places[1]), "last_id", "status") == [("e", "COMPLETE")]
+
+
 def test_a_cursor_that_moved_during_the_run_is_not_overwritten(spark, places):
     slow_run = land_backlog(source(spark, a=1), *places)
     ingest(source(spark, a=1, b=2), *places)
@@ -114,13 +143,17 @@ def test_a_cursor_on_the_edit_time_lands_corrections(spark, tmp_path, places):
     assert landed_ids(tmp_path) == [["a"], ["a"]]
 
 
-def test_many_cursors_select_the_same_backlog_without_the_scan_filter(spark):
-    feeds = [f"feed {number}" for number in range(cursors.MAX_PUSHED_CURSORS + 1)]
-    positions = [{"feed": feed, "last_created_at": day(1), "last_id": "b"} for feed in feeds]
+def test_many_cursors_still_reach_the_scan(spark, tmp_path, capsys):
+    positions = [{"feed": f"f{n}", "last_created_at": day(n), "last_id": "b"} for n in range(200)]
     records = [
-        {"feed": feed, "socrata_id": name, "created_at": day(1)} for feed in feeds for name in "abc"
+        {"feed": f"f{n}", "socrata_id": name, "created_at": day(n - (name == "old"))}
+        for n in range(201)
+        for name in ("old", "b", "c")
     ]
+    table(spark, FEED_RECORDS, records).write.parquet(f"{tmp_path}/source")
     backlog = cursors.after_cursor(
-        table(spark, FEED_RECORDS, records), table(spark, FEED_CURSORS, positions)
+        spark.read.parquet(f"{tmp_path}/source"), table(spark, FEED_CURSORS, positions)
     )
-    assert tuples(backlog, "socrata_id") == [("c",)] * len(feeds)
+    backlog.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", capsys.readouterr().out)
+    assert tuples(backlog.groupBy("socrata_id").count()) == [("b", 1), ("c", 201), ("old", 1)]

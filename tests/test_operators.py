@@ -8,8 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from pestlake.functions.measures import rate
+from pestlake.jobs.silver import create_silver, merge_records, read_silver
 from pestlake.operators.checks import Expect, check_constraints, run_checks
-from pestlake.operators.merge import upsert_if_newer
 from pestlake.operators.ordered import (
     SlicedWindow,
     largest,
@@ -19,9 +19,9 @@ from pestlake.operators.ordered import (
     top_k,
     total,
 )
+from pestlake.schemas import INSPECTIONS, RECORD
 from tests.support import assert_same_rows, day, table, tuples
 
-VERSIONED = {"socrata_id": "string", "updated_at": "timestamp_ntz", "arrival": "int"}
 GROUPED = {"name": "string", "place": "double", "turn": "int", "value": "bigint"}
 
 
@@ -33,13 +33,13 @@ def test_rates_round_halves_up_exactly(spark):
         assert percent == (Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
-def test_merge_equals_applying_every_sequence_of_versions_one_at_a_time(spark):
+def test_merge_equals_applying_every_sequence_of_versions_one_at_a_time(spark, lake, tmp_path):
     stored, deliveries, expected = [], [], {}
     sequences = [each for n in range(1, 6) for each in itertools.product([None, 1, 2, 3], repeat=n)]
     for versions, first_is_stored in itertools.product(sequences, (False, True)):
         key = f"{versions} {first_is_stored}"
         rows = [
-            {"socrata_id": key, "updated_at": version and day(version), "arrival": arrival}
+            {"socrata_id": key, "updated_at": version and day(version), "pos": arrival}
             for arrival, version in enumerate(versions)
         ]
         if first_is_stored:
@@ -52,17 +52,20 @@ def test_merge_equals_applying_every_sequence_of_versions_one_at_a_time(spark):
         expected[key] = current
     random.Random(0).shuffle(deliveries)
 
-    silver = table(spark, {"id": "bigint", **VERSIONED}, stored)
-    merged = upsert_if_newer(silver, table(spark, VERSIONED, deliveries * 2), ["arrival"]).collect()
+    table(spark, {**INSPECTIONS, "pos": "int"}, stored).write.parquet(f"{tmp_path}/existing")
+    create_silver(spark, lake.silver, f"{tmp_path}/existing")
+    merge_records(table(spark, {**RECORD, "pos": "int"}, deliveries * 2), lake.silver, ["pos"])
+    merged = read_silver(spark, lake.silver, lineage=True).collect()
 
-    assert sorted((row.socrata_id, row.arrival) for row in merged) == sorted(expected.items())
+    assert sorted((row.socrata_id, row.pos) for row in merged) == sorted(expected.items())
     ids, old_ids = (
         {row.socrata_id: row.id for row in merged},
         {row["socrata_id"]: row["id"] for row in stored},
     )
     assert ids.items() >= old_ids.items()
     assert len(set(ids.values())) == len(ids)
-    assert min(ids[key] for key in ids.keys() - old_ids.keys()) > max(old_ids.values())
+    steps = sorted(ids[key] - max(old_ids.values()) for key in ids.keys() - old_ids.keys())
+    assert steps == list(range(1, len(steps) + 1))
 
 
 def skewed_rows():

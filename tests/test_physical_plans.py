@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pestlake.jobs.silver import compact_silver, create_silver, merge_records, read_silver
+from pestlake.analytics.history import version_history
+from pestlake.analytics.summaries import zip_hotspots
+from pestlake.analytics.vicinity import nearby_failures
+from pestlake.jobs.silver import SILVER, create_silver, merge_records, read_silver
 from pestlake.operators.merge import pending_changes
 from pestlake.plans import plain_sql
 from pestlake.plans.catalog import all_plans
 from pestlake.runtime import default_settings
 from pestlake.sources.datasets import read_table, table_path
+from pestlake.sources.store import Store
 from tests.support import assert_same_rows, run_sql
 
 
@@ -36,35 +41,60 @@ def test_cursors_reach_the_scan_and_the_page_limit_precedes_the_shuffle(plan_of)
     assert "row_number(), 1000, Partial" in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["clean_records", "silver_change_feed", "unresolved_sites", "nearby_failures"]
-)
+@pytest.mark.parametrize("name", ["silver_change_feed", "unresolved_sites"])
 def test_no_python_no_cross_join_and_no_single_partition(plan_of, tiny_slices, name):
     assert not re.search(
         "Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan_of(name)
     )
 
 
-def test_filtering_accepted_records_does_not_parse_them_again(plan_of):
-    assert plan_of("clean_records").count("parseJson") == 1
+def test_crowded_areas_are_searched_without_a_cross_join(spark, data_root, capsys):
+    nearby_failures(read_table(spark, f"{data_root}/sf0.001", "inspections"), block_rows=2).explain()
+    plan = capsys.readouterr().out
+    assert "InPandas" in plan
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_bucketed_silver_is_merged_into_and_read_without_being_shuffled(
-    spark, lake, data_root, capsys
+def test_files_are_parsed_once_and_records_never_reach_python(plan_of):
+    plan = plan_of("clean_records")
+    assert plan.count("parseJson(concat") == 1
+    above_the_explode, below = plan.partition("\n\n")[0].rsplit("Generate", 1)
+    assert ("Python" in above_the_explode, below.count("Python")) == (False, 1)
+
+
+def test_chained_windows_over_cut_groups_do_not_multiply_the_scans(
+    spark, data_root, tiny_slices, capsys
 ):
+    tables = [read_table(spark, f"{data_root}/sf0.01", n) for n in ("inspections", "inspection_updates")]
+    version_history(*tables).explain()
+    assert capsys.readouterr().out.count("FileScan") == 4
+
+
+def test_silver_is_merged_into_and_read_without_being_shuffled(spark, lake, data_root):
     data_dir = f"{data_root}/sf0.001"
     updates = read_table(spark, data_dir, "inspection_updates")
+    early = F.col("arrival_id") < updates.agg(F.median("arrival_id")).first()[0]
     create_silver(spark, lake.silver, table_path(data_dir, "inspections"))
-    compact_silver(spark, lake.silver, buckets=5)
 
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        merge_records(updates, lake.silver, ["arrival_id"])
-        silver = read_silver(spark, lake.silver)
-        changes = pending_changes(silver, updates, ["arrival_id"])
-        for rows, filtering_join in ((silver, "LeftAnti"), (changes, "LeftSemi")):
-            rows.explain()
-            above_the_scan, _ = capsys.readouterr().out.split("Bucketed: true")
-            assert "Exchange" not in above_the_scan.rsplit(filtering_join, 1)[1]
+        for load in (updates.where(early), updates.where(~early)):
+            merge_records(load, lake.silver, ["arrival_id"])
+            store, silver = Store(spark, lake.silver), read_silver(spark, lake.silver)
+            changes = pending_changes(store.matching(SILVER, updates), updates, ["arrival_id"])
+            for rows in (silver, zip_hotspots(silver), changes):
+                assert not moves_whole(rows._jdf.queryExecution().executedPlan(), store.parts(SILVER)[0])
         assert_same_rows(
             silver.drop("id").collect(), run_sql(plain_sql("upsert_if_newer"), data_dir)[1]
         )
+
+
+def moves_whole(node, part, moving=False):
+    """Whether the part is shuffled or sorted before an aggregation or a semi join has thinned it."""
+    name, children = node.nodeName(), node.children()
+    if name == "AdaptiveSparkPlan":
+        return moves_whole(node.executedPlan(), part)
+    if name.startswith("Scan"):
+        return moving and part in node.relation().location().rootPaths().toString()
+    thins = "Aggregate" in name or "LeftSemi" in node.simpleString(100)
+    moving = not thins and (moving or name in ("Exchange", "Sort"))
+    return any(moves_whole(children.apply(n), part, moving) for n in range(children.size()))

@@ -11,6 +11,7 @@ from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import monthly_trends
 from pestlake.jobs import compaction, silver
 from pestlake.jobs.incremental import MONTHLY, merge_and_restate, record_history
+from pestlake.jobs.lake import file_inventory
 from pestlake.jobs.recovery import replay_quarantine
 from pestlake.jobs.silver import (
     SilverLoad,
@@ -19,9 +20,13 @@ from pestlake.jobs.silver import (
     processed_files,
     read_silver,
 )
+from pestlake.operators.validation import validate_records
+from pestlake.runtime import Scratch
 from pestlake.schemas import INSPECTION_UPDATES
-from pestlake.sources.bronze import Inbox
-from pestlake.sources.quarantine import read_quarantine
+from pestlake.sources.bronze import Inbox, restore_files
+from pestlake.sources.files import move_files
+from pestlake.sources.json_batches import read_elements
+from pestlake.sources.quarantine import explain_rejects, read_quarantine, write_quarantine
 from pestlake.sources.store import Store
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -38,9 +43,9 @@ from tests.support import (
 )
 
 
-def load(spark, lake):
+def load(spark, lake, inbox=None, **options):
     return tuples(
-        load_silver(spark, lake.inbox, lake.silver, lake.errors),
+        load_silver(spark, inbox or lake.inbox, lake.silver, lake.errors, **options),
         "source_file",
         "accepted",
         "errors",
@@ -69,17 +74,89 @@ def test_a_load_merges_in_landing_order_and_quarantines_per_file(spark, lake):
         ("b", "newer"),
     ]
     errors = files_below(Path(lake.errors))
-    assert list(errors) == ["error_binary.json", "error_z.json"]
-    (reject,) = json.loads(errors["error_z.json"])
+    assert list(errors) == ["binary.json", "z.json"]
+    (reject,) = json.loads(errors["z.json"])
     assert (reject["pos"], reject["_error_type"]) == (1, "ValidationError")
     assert "socrata_id" in reject["_error"]
     assert reject["raw"] == json.dumps(served(None, extra=1.0))
 
-    land(lake.inbox, "a.json", [served("never read")])
     assert load(spark, lake) == []
     assert read_silver(spark, lake.silver).count() == 2
 
 
+def test_a_corrected_file_is_loaded_archived_and_cleared_of_its_errors(spark, lake):
+    longest_name = "n" * 250 + ".json"
+    land(lake.inbox, longest_name, [served("a"), 1])
+    land(lake.inbox, "clean.json", [served("b")])
+    land(lake.inbox, "unfinished.json.tmp", [served("c")])
+    assert load(spark, lake) == [("clean.json", 1, 0), (longest_name, 1, 1)]
+
+    corrected = [served("a"), served("d")]
+    assert load(spark, lake, archive=lake.archive) == []
+    land(lake.inbox, longest_name, corrected)
+    assert load(spark, lake, archive=lake.archive) == [(longest_name, 2, 0)]
+
+    assert json.loads(Path(lake.archive, longest_name).read_text()) == corrected
+    assert files_below(Path(lake.errors)) == {longest_name: "[]"}
+    assert tuples(file_inventory(spark, lake).drop("size_bytes")) == [
+        ("clean.json", "archive", 0, 1, 0, 1),
+        (longest_name, "archive", 1, 2, 0, 2),
+        ("unfinished.json.tmp", "inbox", 0, 0, 0, 0),
+    ]
+
+
+def test_a_file_that_changed_after_it_was_listed_is_not_archived(spark, lake):
+    land(lake.inbox, "a.json", [1])
+    listing = Scratch(spark).save(Inbox(lake.inbox).listing(spark))
+    land(lake.inbox, "a.json", [2], at=1)
+    move_files(listing, lake.inbox, lake.archive)
+    assert files_below(Path(lake.inbox)) == {"a.json": "[2]"}
+
+
+def test_files_of_one_name_in_different_day_folders_are_all_loaded(spark, lake):
+    for number in (1, 2):
+        folder = f"raw/year=2025/month=03/day=0{number}"
+        land(f"{lake.bronze}/{folder}", "page.json", [served(str(number)), number])
+        one_day = Inbox(lake.bronze, days=(date(2025, 3, number),) * 2)
+        assert load(spark, lake, one_day) == [(f"{folder}/page.json", 1, 1)]
+    assert tuples(read_silver(spark, lake.silver), "id", "socrata_id") == [(1, "1"), (2, "2")]
+    assert tuples(read_quarantine(spark, lake.errors), "raw") == [("1",), ("2",)]
+
+
+def test_a_long_load_keeps_its_finished_waves_after_a_stop(spark, lake, monkeypatch):
+    def fail_on_the_last_file(rejects, _):
+        if not rejects.where("source_file = 'a.json'").isEmpty():
+            raise OSError("stopped")
+
+    for number, name in enumerate("ba"):
+        land(lake.inbox, f"{name}.json", [served("same id", result=name)], at=number)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(silver, "write_quarantine", fail_on_the_last_file)
+        load(spark, lake, wave_bytes=1)
+    assert load(spark, lake) == [("a.json", 1, 0)]
+    assert tuples(read_silver(spark, lake.silver), "result") == [("b",)]
+
+
+def test_every_failed_field_gets_its_reason_key_and_value(spark, lake):
+    faulty = (
+        '{"socrata_id": null, ":created_at": true, "created_at": "2024-01-01", '
+        '"approved_date": 1e400, "nta": [ {"a": 1.0} ]}'
+    )
+    bodies = {"a.json": f"[{faulty}, 7]", "b.json": "[", "c.json": [served("x\0")]}
+    elements = read_elements(batch_files(spark, bodies), with_raw=True)
+    write_quarantine(validate_records(elements), lake.errors)
+    assert tuples(explain_rejects(read_quarantine(spark, lake.errors)).drop("error_type")) == [
+        ("a.json", 0, "approved_date", "bad_timestamp", "approved_date", "1e400"),
+        ("a.json", 0, "created_at", "not_a_timestamp", ":created_at", "true"),
+        ("a.json", 0, "nta", "not_a_string", "nta", '[ {"a": 1.0} ]'),
+        ("a.json", 0, "socrata_id", "not_a_string", "socrata_id", "null"),
+        ("a.json", 0, "updated_at", "missing", None, None),
+        ("a.json", 1, "record", "not_an_object", None, None),
+        ("b.json", -1, "record", "unreadable_file", None, None),
+        ("c.json", 0, "socrata_id", "nul_character", ":id", '"x\\u0000"'),
+    ]
+
+
 def test_ids_and_errors_survive_a_stop_before_files_are_marked(spark, lake):
     land(lake.inbox, "a.json", [served("a"), served("b"), 1])
     SilverLoad(spark, lake.silver, lake.errors).store(Inbox(lake.inbox).listing(spark), lake.inbox)
@@ -105,6 +182,7 @@ def test_a_failed_load_changes_neither_silver_nor_the_processed_files(spark, lak
 
 def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
     mendable = served("a", zip_code=10001, nta="x\0y", inspection_date="03/01/2024")
+    mendable["community_board"] = 10**45
     land(lake.inbox, "mendable.json", [mendable])
     land(
         lake.inbox,
@@ -121,6 +199,7 @@ def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
     ]
     recovered = read_silver(spark, lake.silver)
     assert tuples(recovered, "zip_code", "nta", "inspection_date") == [("10001", "xy", day(60))]
+    assert tuples(recovered, "community_board") == [(str(10**45),)]
     remaining = read_quarantine(spark, lake.errors).orderBy("pos").collect()
     assert [row["_error"].split(":")[0] for row in remaining] == ["zip_code", "borough"]
 
@@ -135,13 +214,24 @@ def test_only_the_day_folders_in_range_are_read(spark, tmp_path):
     assert tuples(files) == [(f"{n}.json", date(2025, 3, n), day(n), "[]") for n in (2, 3)]
 
 
+def compacted(spark, files, tmp_path, page_size=1000):
+    days = Inbox(f"{tmp_path}/old", landing_log=files, days=(date.min, date.max))
+    restore_files(files, days.root, by_day=True)
+    compaction.compact_bronze(spark, days, f"{tmp_path}/new", page_size)
+    return files_below(tmp_path / "new")
+
+
+def test_compaction_keeps_the_spelling_beside_a_very_deep_element(spark, tmp_path):
+    body = ",\n".join(["[1e400", "10001.0", "[" * 1000 + "]" * 1000, "0." + "12" * 22 + "]"])
+    assert list(compacted(spark, batch_files(spark, {"a.json": body}), tmp_path).values()) == [body]
+
+
 def test_compaction_keeps_every_element_and_a_rerun_replaces_the_day(spark, tmp_path):
     elements = [served("a"), None, {"absent": None}, 1.0, served("a")]
     files = batch_files(spark, {"b.json": elements[:3], "cut.json": "[1,", "a.json": elements[3:]})
 
     def pages(page_size):
-        compaction.compact_bronze(files, str(tmp_path), page_size)
-        written = files_below(tmp_path)
+        written = compacted(spark, files, tmp_path, page_size)
         assert {os.path.dirname(path) for path in written} == {"raw/year=2024/month=01/day=01"}
         return [json.loads(body) for body in written.values()]
 
@@ -155,7 +245,7 @@ def test_compaction_notices_lost_elements(spark, tmp_path, monkeypatch):
         compaction, "read_elements", lambda *a, **k: read_elements(*a, **k).where("pos > 0")
     )
     with pytest.raises(compaction.CompactionMismatch, match="lacks 1 elements"):
-        compaction.compact_bronze(batch_files(spark, {"a.json": [1, 2, 3]}), str(tmp_path))
+        compacted(spark, batch_files(spark, {"a.json": [1, 2, 3]}), tmp_path)
 
 
 def test_the_stored_monthly_summary_follows_every_merge(spark, lake):

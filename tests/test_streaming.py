@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pestlake.jobs.ingest import read_cursors
 from pestlake.jobs.silver import load_silver, processed_files, read_silver
 from pestlake.schemas import FEED_RECORDS, INSPECTION_UPDATES, INSPECTIONS, ddl
+from pestlake.sources import store as store_module
 from pestlake.sources.bronze import FeedTree, Inbox
 from pestlake.sources.store import Store
 from pestlake.streaming import landing, versions, visits
@@ -204,6 +205,43 @@ def test_the_stream_and_the_batch_load_share_their_record_of_files(spark, lake):
     ]
 
 
+def test_files_that_start_no_batch_are_loaded_too(spark, lake):
+    for name, record_id in (("a.json", "a"), ("_b.json", "hidden"), ("a.json", "corrected")):
+        land(lake.inbox, name, [served(record_id)])
+        landing.stream_load_silver(spark, Inbox(lake.inbox), lake.silver, lake.errors)
+        assert (record_id,) in tuples(read_silver(spark, lake.silver), "socrata_id")
+
+
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        (visits.stream_site_campaigns, visits.CAMPAIGNS),
+        (visits.stream_failure_to_treatment, visits.FAILURES_AND_TREATMENTS),
+        (versions.stream_zip_hotspots, versions.RECOUNTS),
+    ],
+    ids=["campaigns", "treatments", "hotspots"],
+)
+def test_a_batch_of_one_row_needs_only_a_few_buckets_of_the_state(
+    spark, deliver, state, monkeypatch, job, kept
+):
+    rows = [update(n, 1) | at_site(str(n), 0, FAILED) | {"latitude": n / 10} for n in range(300)]
+    arguments = [inspections(spark, rows), state] if kept is versions.RECOUNTS else [state]
+    job(deliver(INSPECTION_UPDATES, *rows), *arguments)
+
+    files_read, only_buckets = [], store_module.only_buckets
+
+    def counting(scan, numbers):
+        pruned = only_buckets(scan, numbers)
+        pruned.collect()
+        leaf = pruned._jdf.queryExecution().executedPlan().collectLeaves().head()
+        files_read.append((leaf.metrics().apply("numFiles").value(), len(scan.inputFiles())))
+        return pruned
+
+    monkeypatch.setattr(store_module, "only_buckets", counting)
+    job(deliver(INSPECTION_UPDATES, rows[7] | {"socrata_id": "new"}), *arguments)
+    assert files_read and all(0 < read <= 3 and stored == 8 for read, stored in files_read)
+
+
 def test_a_watched_inbox_is_loaded_while_the_stream_runs(spark, lake):
     with ThreadPoolExecutor(1) as pool:
         arguments = (spark, Inbox(lake.inbox), lake.silver, lake.errors, "1 second")
@@ -216,7 +254,12 @@ def test_a_watched_inbox_is_loaded_while_the_stream_runs(spark, lake):
             Path(lake.inbox, "a.json.tmp").rename(Path(lake.inbox, "a.json"))
             time.sleep(1)
             query.processAllAvailable()
+            land(lake.archive, "_hidden.json", [served("b")])
+            Path(lake.archive, "_hidden.json").rename(Path(lake.inbox, "_hidden.json"))
+            deadline = time.monotonic() + 120
+            while Store(spark, lake.silver).version < 2 and time.monotonic() < deadline:
+                time.sleep(0.2)
         finally:
             query.stop()
     watching.result()
-    assert tuples(read_silver(spark, lake.silver), "socrata_id") == [("a",)]
+    assert tuples(read_silver(spark, lake.silver), "socrata_id") == [("a",), ("b",)]
