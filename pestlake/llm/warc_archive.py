@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.operators.lookups import salted_lookup
-from pestlake.runtime import Scratch, parallelism
+from pestlake.runtime import Scratch
 from pestlake.sources.store import Store, Table
 
 # How many records of one payload a task rebuilds.
@@ -30,6 +30,7 @@ PAYLOADS = Table(
         "payload": "binary",
     },
     key=("address",),
+    bucket_by=("address",),
 )
 HEADERS = Table(
     "headers",
@@ -122,7 +123,7 @@ def write_archive(
         F.ceil(F.count("*") / records_per_share).alias("shares"),
         F.first("payload").alias("payload"),
     )
-    payloads = store.replace(PAYLOADS, distinct, buckets=parallelism(spark))
+    payloads = store.replace(PAYLOADS, distinct)
     if clash := payloads.where(~F.col("unambiguous")).agg(F.min("address")).first()[0]:
         raise DigestMismatchError(f"different payloads have the SHA-256 digest {clash}")
 
