@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.jobs import compaction, gold, recovery
-from pestlake.jobs.ingest import ingest, seed_cursors
+from pestlake.jobs.catch_up import catch_up
+from pestlake.jobs.ingest import ingest, landed_pages, seed_cursors
 from pestlake.jobs.lake import Lake, create_tables, run_daily, run_end_to_end
+from pestlake.jobs.resync import resync_silver
 from pestlake.jobs.silver import (
     compact_silver,
     create_silver,
@@ -21,8 +23,9 @@ from pestlake.jobs.silver import (
 )
 from pestlake.operators.cursors import PAGE_SIZE
 from pestlake.plans.catalog import all_plans
-from pestlake.runtime import build_session
+from pestlake.runtime import build_session, scratch_scope
 from pestlake.sources.bronze import FeedTree, Inbox
+from pestlake.sources.quarantine import explain_rejects, read_quarantine
 from pestlake.streaming.landing import stream_load_silver
 
 Arguments = argparse.Namespace
@@ -31,8 +34,22 @@ Command = Callable[[SparkSession, Arguments], int | None]
 _SHOWN_ROWS = 50
 
 
-def _inbox(args: Arguments) -> Inbox | FeedTree:
-    return FeedTree(args.lake.bronze) if args.from_bronze else Inbox(args.lake.inbox)
+def _inbox(spark: SparkSession, args: Arguments) -> Inbox | FeedTree:
+    lake = args.lake
+    return landed_pages(spark, lake.bronze, lake.cursors) if args.from_bronze else Inbox(lake.inbox)
+
+
+def _archive(args: Arguments) -> str | None:
+    if args.archive and getattr(args, "from_bronze", False):
+        raise SystemExit("--archive is for the inbox; pages stay in bronze")
+    return args.lake.archive if args.archive else None
+
+
+def _put_out(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS)
 
 
 def _print_load(files: DataFrame) -> None:
@@ -77,13 +94,31 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _load_silver(spark: SparkSession, args: Arguments) -> None:
     """Validate the new landed files and merge them into silver."""
-    _print_load(load_silver(spark, _inbox(args), args.lake.silver, args.lake.errors))
+    lake = args.lake
+    _print_load(load_silver(spark, _inbox(spark, args), lake.silver, lake.errors, _archive(args)))
 
 
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Load the inbox as a file stream, from its checkpoint on."""
     lake = args.lake
-    stream_load_silver(spark, Inbox(lake.inbox), lake.silver, lake.errors, args.every)
+    stream_load_silver(spark, Inbox(lake.inbox), lake.silver, lake.errors, args.every, _archive(args))
+
+
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Land and load a long backlog in waves, saving progress after each."""
+    progress = catch_up(spark.read.parquet(args.source), args.lake, args.page_size, period=args.wave)
+    progress.orderBy(F.desc("wave"), "feed").show(_SHOWN_ROWS, truncate=False)
+
+
+def _resync(spark: SparkSession, args: Arguments) -> None:
+    """Mend silver from a full read of the source, removing what the source has deleted."""
+    actions = resync_silver(spark.read.parquet(args.source), args.lake.silver, args.lake.errors)
+    actions.groupBy("action").count().show()
+
+
+def _explain_rejects(spark: SparkSession, args: Arguments) -> None:
+    """List every failed field in the error folder with its reason and value."""
+    _put_out(explain_rejects(read_quarantine(spark, args.lake.errors)), args)
 
 
 def _refresh_gold(spark: SparkSession, args: Arguments) -> None:
@@ -106,7 +141,7 @@ def _check_gold(spark: SparkSession, args: Arguments) -> int:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Load silver and, if that succeeds, refresh gold."""
-    _print_load(run_daily(spark, args.lake, inbox=_inbox(args)))
+    _print_load(run_daily(spark, args.lake, inbox=_inbox(spark, args), archive=_archive(args)))
 
 
 def _end_to_end(spark: SparkSession, args: Arguments) -> int:
@@ -128,22 +163,19 @@ def _replay_days(spark: SparkSession, args: Arguments) -> None:
 
 def _compact_bronze(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a range of day folders as full pages in a new tree."""
-    files = Inbox(args.tree, days=args.days).files(spark)
-    print(f"{compaction.compact_bronze(files, args.target, args.page_size).count()} records moved")
+    days = Inbox(args.tree, days=args.days)
+    moved = compaction.compact_bronze(spark, days, args.target, args.page_size)
+    print(f"{moved.count()} records moved")
 
 
 def _compact_silver(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite silver in buckets, so that later loads and reads need not shuffle it."""
-    compact_silver(spark, args.lake.silver, args.buckets)
+    """Rewrite silver as one part, which speeds up reads."""
+    compact_silver(spark, args.lake.silver)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a plan on a data folder."""
-    result = all_plans()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_SHOWN_ROWS)
+    _put_out(all_plans()[args.name](spark, args.data), args)
 
 
 _OPTIONS = {
@@ -155,13 +187,14 @@ _OPTIONS = {
     "--lookback-days": {"type": int, "default": 0, "help": "days before each cursor to land again"},
     "--cursor-column": {"choices": ["created_at", "updated_at"], "default": "created_at"},
     "--from-bronze": {"action": "store_true", "help": "load what ingest landed, not the inbox"},
+    "--archive": {"action": "store_true", "help": "move loaded files to <lake>/archive"},
+    "--wave": {"choices": ["week", "month", "quarter", "year"], "default": "quarter"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "refuse the refresh if a visit has no date"},
     "--refreshed": {"action": "store_true", "help": "check the refreshed, not the rebuilt tables"},
     "--tree": {"required": True, "help": "folder that holds raw/year=YYYY/month=MM/day=DD"},
     "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last"},
     "--target": {"required": True, "help": "folder to write to"},
-    "--buckets": {"required": True, "type": int, "help": "about one per gigabyte"},
     "name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder for the whole result, instead of showing its first rows"},
@@ -173,17 +206,20 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _ingest,
         ["--lake", "--source", "--page-size", "--lookback-days", "--cursor-column"],
     ),
-    "load-silver": (_load_silver, ["--lake", "--from-bronze"]),
-    "stream-silver": (_stream_silver, ["--lake", "--every"]),
+    "load-silver": (_load_silver, ["--lake", "--from-bronze", "--archive"]),
+    "stream-silver": (_stream_silver, ["--lake", "--every", "--archive"]),
+    "catch-up": (_catch_up, ["--lake", "--source", "--page-size", "--wave"]),
+    "resync": (_resync, ["--lake", "--source"]),
+    "explain-rejects": (_explain_rejects, ["--lake", "--output"]),
     "refresh-gold": (_refresh_gold, ["--lake", "--strict"]),
     "rebuild-gold": (_rebuild_gold, ["--lake"]),
     "check-gold": (_check_gold, ["--lake", "--refreshed"]),
-    "daily": (_daily, ["--lake", "--from-bronze"]),
+    "daily": (_daily, ["--lake", "--from-bronze", "--archive"]),
     "end-to-end": (_end_to_end, ["--lake", "--source", "--page-size"]),
     "replay-quarantine": (_replay_quarantine, ["--lake"]),
     "replay-days": (_replay_days, ["--tree", "--days", "--target"]),
     "compact-bronze": (_compact_bronze, ["--tree", "--days", "--target", "--page-size"]),
-    "compact-silver": (_compact_silver, ["--lake", "--buckets"]),
+    "compact-silver": (_compact_silver, ["--lake"]),
     "query": (_query, ["name", "--data", "--output"]),
 }
 
@@ -201,7 +237,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pestlake").setLevel(logging.INFO)
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+        with scratch_scope():
+            return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
     except gold.ConstraintViolation as refusal:
         print(f"Refresh refused: {refusal}", file=sys.stderr)
         return 1

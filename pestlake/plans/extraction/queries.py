@@ -1,15 +1,19 @@
 """Extraction from `feed_records`, starting at `feed_cursors`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestlake.analytics import feeds
+from pestlake.jobs.catch_up import catch_up
 from pestlake.jobs.ingest import CURSORS, ingest, land_backlog, save_cursors
+from pestlake.jobs.silver import create_silver
 from pestlake.operators import cursors
 from pestlake.plans.workspace import lake_with_cursors, landed_records, new_lake
 from pestlake.schemas import KEY
 from pestlake.sources.bronze import FeedTree
-from pestlake.sources.datasets import read_table
+from pestlake.sources.datasets import read_table, table_path
 from pestlake.sources.store import Store
 
 
@@ -74,6 +78,24 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_while_source_grows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop an ingest before it saves its cursors, finish on the later source, and read all back."""
+    lake = lake_with_cursors(spark, data_dir)
+    land_backlog(read_table(spark, data_dir, "feed_records"), lake.bronze, lake.cursors)
+    ingest(read_table(spark, data_dir, "feed_records_later"), lake.bronze, lake.cursors)
+    return landed_records(spark, lake, "zip_code", "result", "remarks")
+
+
+def catch_up_in_waves(
+    spark: SparkSession, data_dir: str, stop_before: date = date(2025, 10, 1)
+) -> DataFrame:
+    """The progress log of taking the backlog to silver quarter by quarter, with one stop."""
+    lake, source = lake_with_cursors(spark, data_dir), read_table(spark, data_dir, "feed_records")
+    create_silver(spark, lake.silver, table_path(data_dir, "inspections"))
+    catch_up(source, lake, stop_before=stop_before)
+    return catch_up(source, lake)
+
+
 def extract_edited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog by time of last edit, which also brings corrections to old records."""
     edited = feeds.extract_edited_records(*_source_and_cursors(spark, data_dir))

@@ -10,10 +10,12 @@ from pestlake.analytics import history
 from pestlake.functions.times import instant
 from pestlake.jobs import silver
 from pestlake.jobs.incremental import merge_and_restate, record_history
+from pestlake.jobs.resync import REMOVED, resync_silver
 from pestlake.plans.workspace import lake_with_silver, merge_updates, temporary_inbox
-from pestlake.schemas import ARRIVAL
+from pestlake.schemas import ARRIVAL, INSPECTIONS, KEY
 from pestlake.sources.bronze import restore_files
 from pestlake.sources.datasets import read_bronze_files, read_table
+from pestlake.sources.store import Store
 
 _MONTH_STARTS = tuple(date(2025, month, 1) for month in range(2, 9))
 
@@ -50,14 +52,24 @@ def load_silver_resume_after_stop(
         silver.load_silver(spark, inbox, lake.silver, lake.errors)
 
         restore_files(files.where(~early), inbox.root)
+        new_files = silver.with_is_new(inbox.listing(spark), lake.silver).where("is_new")
         stopped_run = silver.SilverLoad(spark, lake.silver, lake.errors)
-        stopped_run.store(inbox.listing(spark), inbox.root)
+        stopped_run.store(new_files, inbox.root)
 
         silver.load_silver(spark, inbox, lake.silver, lake.errors)
     processed = silver.processed_files(spark, lake.silver)
     return processed.select("source_file", "accepted", "errors", "current_rows")
 
 
+def resync_silver_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that silver has before or after a resync with `feed_records`, and its `action`."""
+    lake = lake_with_silver(spark, data_dir)
+    actions = resync_silver(read_table(spark, data_dir, "feed_records"), lake.silver, lake.errors)
+    store = Store(spark, lake.silver)
+    rows = store.read(silver.SILVER).union(store.read(REMOVED)).join(actions, KEY, "left")
+    return rows.select(*INSPECTIONS, F.coalesce("action", F.lit("kept")).alias("action"))
+
+
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merge does with each delivery."""
     return history.upsert_outcomes(*_stored_and_updates(spark, data_dir))
