@@ -15,8 +15,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Once a result is stored, nothing reads the shuffle files behind it again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SAVING = {
+    # Once a result is stored, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the heap, so long rows need a limit.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _settings_lock = threading.Lock()
 _settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
@@ -118,7 +122,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the result, with exact size statistics."""
         path = self.new_folder()
-        with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        with default_settings(rows.sparkSession, _WHILE_SAVING):
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
