@@ -90,7 +90,7 @@ def join_similar_documents(
             )
         )
         links = _Recursion(sets, rules, tile_weight, scratch).links()
-        links = results.save(links.distinct()) if all_links else links
+        links = results.save(links.distinct()) if all_links else scratch.save(links)
 
         names = rows.select("doc_id", "n_shingles", "digest")
         members = scratch.save(lookup(names, sets.select("digest", "id"), ["digest"], "doc_id"))
@@ -252,7 +252,7 @@ def _join_meetings(rules: JoinRules, batches: Batches) -> Batches:
         for start, stop in pairwise(run_bounds(rows["meeting"].to_numpy())):
             region = Region(hashes[bounds[start] : bounds[stop]], bounds[start : stop + 1], rules)
             if (side := sides[start:stop]).any():
-                region.compare(np.flatnonzero(side < 0), np.flatnonzero(side > 0))
+                region.link(np.flatnonzero(side < 0), np.flatnonzero(side > 0))
             else:
                 region.join(np.arange(stop - start))
             found.append(ids[start + region.links()])

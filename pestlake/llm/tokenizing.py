@@ -21,9 +21,9 @@ _STEP_BYTES = 1 << 19
 _CHUNKS_PER_TEXT = 128
 _TEXTS_PER_CALL = 64
 
-# A worker's memory of chunks takes 48 MB for its slots and about 32 MB for their ids.
-_MEMORY_SLOTS = 1 << 21
-_MEMORY_IDS = 1 << 23
+# A worker's memory of chunks takes 24 MB for its slots and about 16 MB for their ids.
+_MEMORY_SLOTS = 1 << 20
+_MEMORY_IDS = 1 << 22
 _REMEMBERED_BYTES = 15
 
 # Bytes that begin no white-space character in UTF-8, and those that are ASCII letters or digits.

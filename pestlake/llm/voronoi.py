@@ -20,7 +20,8 @@ from pestlake.llm.words import Words, gram_hashes
 WORTHWHILE = 0.75
 
 _ROUNDING_MARGIN = 1e-9
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,12 @@ class Region:
                 waiting += cells
             else:
                 largest_group = np.bincount(self.group[rest]).argmax()
-                self.compare(rest[self.group[rest] != largest_group], rest)
+                self.link(rest[self.group[rest] != largest_group], rest)
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Record the links between two long lists of sets, a strip at a time."""
+        for strip in np.array_split(left, len(left) * len(right) // _PAIRS_AT_ONCE + 1):
+            self.compare(strip, right)
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Record the links between two lists of sets; give their distances and which are linked."""
