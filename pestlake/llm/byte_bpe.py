@@ -1,6 +1,6 @@
 """Byte-level BPE in Spark expressions, for vocabularies given as ranked byte strings.
 
-A task gathers a few megabytes of documents into one row that holds their distinct words. The
+A task gathers some megabytes of documents into one row that holds their distinct words. The
 merges are folded over each of those words once, and the documents are put together from the
 results, so there is no shuffle. Only the splitting runs in Python, whose Unicode tables are as new
 as those of the common tokenizers while the JVM's may be years older.
@@ -9,17 +9,18 @@ as those of the common tokenizers while the JVM's may be years older.
 import base64
 import heapq
 import json
-from collections.abc import Mapping
-from itertools import chain, pairwise
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 from pathlib import Path
-from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import Batches, bounds_of, by_size, list_column, whole
+from pestlake.llm.arrays import Batches, bounds_of, by_size, flat_bytes, list_column, whole
 from pestlake.llm.expressions import concat_pieces, let
 from pestlake.llm.tokenizing import as_strings, split_chunks
 
@@ -31,9 +32,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold takes time quadratic in a word's length. Longer words reach it cut into their tokens.
 LONG_WORD_BYTES = 256
 
-_GROUP_BYTES = 16 << 20
-_NO_MERGE = (1 << 31) - 1
-_LOW_HALF = (1 << 32) - 1
+_GROUP_BYTES = 32 << 20
+
+# A part of a word is one number with three fields: the rank of its merger with the next part, the
+# place of its first byte, and its own rank. So the least number is the next merge.
+_FIELD_BITS = 20
+_NO_RANK = (1 << _FIELD_BITS) - 1
+_MERGER_SHIFT = 2 * _FIELD_BITS
+_SCATTER = 40_503
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,6 +56,8 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("the vocabulary must rank every single byte")
+    if max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"ranks must be below {_NO_RANK}")
     shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def group(batches: Batches) -> Batches:
@@ -58,11 +66,9 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     groups = rows.mapInArrow(
-        group, "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
-    )
-    word_ids = let(
-        _rank_map(ranks), lambda table: F.transform("words", lambda word: _word_ids(word, table))
+        group, "words array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
     )
+    word_ids = _merge_words(F.col("words"), ranks)
 
     def assemble(encoded: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -80,88 +86,106 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return concat_pieces(ids, (pieces.get(rank, b"") for rank in range(max(pieces) + 1)))
 
 
-def _rank_map(ranks: Ranks) -> Column:
-    """The ranks as a literal, in many small maps by checksum, as Spark scans a map for its key."""
-    buckets: list[list[dict]] = [[] for _ in range(len(ranks) // 2 + 1)]
-    for piece, rank in ranks.items():
-        entry = {"k": base64.b64encode(piece).decode(), "v": rank}
-        buckets[crc32(piece) % len(buckets)].append(entry)
-    spelled = F.lit(json.dumps(buckets, separators=(",", ":")))
-    entries = F.from_json(spelled, "array<array<struct<k: binary, v: long>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+def _merge_words(words: Column, ranks: Ranks) -> Column:
+    """The token ids of each word, which is given as the ranks of its bytes.
 
+    Spark scans a map for its key, so the literal rank map is a hash table of many small ones.
+    Within one, the left part of a pair determines the right.
+    """
+    mask = (1 << max(ranks.values()).bit_length()) - 1
+    buckets: list[list[dict]] = [[] for _ in range(mask + 1)]
+    for piece, merged in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                buckets[(left * _SCATTER ^ right) & mask].append({"k": left, "v": merged})
 
-def _word_ids(word: Column, table: Column) -> Column:
-    """Merge the lowest-ranked pair of neighbouring parts, leftmost first, until none has a rank.
+    def parse(spelled: Column) -> Column:
+        entries = F.from_json(spelled, "array<array<struct<k: long, v: long>>>")
+        return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
-    A part is one number: the rank of its merger with the next part in the high half, and the place
-    of its first byte in the low half. So the least number is the next merge.
-    """
+    def merge_all(table: Column) -> Column:
+        def merger(left: Column, right: Column) -> Column:
+            bucket = table[(left * _SCATTER).bitwiseXOR(right).bitwiseAND(mask)]
+            return F.shiftleft(F.coalesce(bucket[left], F.lit(_NO_RANK)), _MERGER_SHIFT)
+
+        return F.transform(words, lambda word: _merge_word(word, merger))
 
-    def rank(piece: Column) -> Column:
-        return table[F.crc32(piece) % F.array_size(table)][piece]
+    # One long string travels with each task much faster than the table that it spells.
+    return let(let(F.lit(json.dumps(buckets, separators=(",", ":"))), parse), merge_all)
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(word, start, end - start)
 
-    def part(start: Column, pair_end: Column) -> Column:
-        merger = F.coalesce(let(between(start, pair_end), rank), F.lit(_NO_MERGE))
-        return F.shiftleft(merger, 32).bitwiseOR(start)
+def _merge_word(word: Column, merger: Callable[[Column, Column], Column]) -> Column:
+    """Merge the lowest-ranked pair of neighbouring parts, leftmost first, until none has a rank."""
 
-    def place(number: Column) -> Column:
-        return number.bitwiseAND(_LOW_HALF).cast("int")
+    def own_rank(part: Column) -> Column:
+        return part.bitwiseAND(_NO_RANK)
 
-    def merge_at(parts: Column, at: Column) -> Column:
-        """Drop the part after `at`, and rank anew the two pairs that this changes."""
+    def single_byte(rank: Column, place: Column) -> Column:
+        fields = F.shiftleft(place, _FIELD_BITS).bitwiseOR(rank)
+        return merger(rank.cast("long"), F.get(word, place + 1)).bitwiseOR(fields)
 
-        def start(offset: int) -> Column:
-            return place(F.get(parts, at + offset))
+    def merge(parts: Column, best: Column, at: Column) -> Column:
+        """Join `best`, which `at` parts precede, with the next, and rank two pairs anew."""
+        rank = F.shiftright(best, _MERGER_SHIFT)
+        fields = best.bitwiseAND(_NO_RANK << _FIELD_BITS).bitwiseOR(rank)
+        merged = merger(rank, own_rank(F.get(parts, at + 2))).bitwiseOR(fields)
 
-        merged, rest = part(start(0), start(3)), F.slice(parts, at + 3, LONG_WORD_BYTES)
-        before = [F.slice(parts, 1, at - 1), F.array(part(start(-1), start(2)), merged)]
-        return F.when(at > 0, F.concat(*before, rest)).otherwise(F.concat(F.array(merged), rest))
+        def new_part(following: Column, place: Column) -> Column:
+            part = parts[place]
+            kept_fields = part.bitwiseAND((1 << _MERGER_SHIFT) - 1)
+            return (
+                F.when(place > at, following)
+                .when(place == at, merged)
+                .when(following == best, merger(own_rank(part), rank).bitwiseOR(kept_fields))
+                .otherwise(part)
+            )
+
+        return F.transform(F.slice(parts, 2, LONG_WORD_BYTES), new_part)
 
     def merge_best(parts: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
             at = F.array_position(parts, best).cast("int") - 1
-            merged = let(at, lambda at: merge_at(parts, at))
-            return F.when(best < _NO_MERGE << 32, merged).otherwise(parts)
+            merged = let(at, lambda at: merge(parts, best, at))
+            return F.when(best < _NO_RANK << _MERGER_SHIFT, merged).otherwise(parts)
 
         return let(F.array_min(parts), apply)
 
     def finish(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, LONG_WORD_BYTES),
-            lambda end, at: let(between(place(parts[at]), place(end)), rank).cast("int"),
-        )
-
-    length = F.length(word)
-    # The last of these stands past the end of the word and only closes the part before it.
-    single_bytes = F.transform(
-        F.sequence(F.lit(1), length + 1), lambda at: part(at, F.when(at < length, at + 2))
-    )
-    folded = F.aggregate(F.sequence(F.lit(2), length), single_bytes, merge_best, finish)
-    return let(
-        rank(word), lambda own: F.when(own.isNull(), folded).otherwise(F.array(own.cast("int")))
-    )
+        return F.transform(parts, lambda part: own_rank(part).cast("int"))
+
+    return F.aggregate(word, F.transform(word, single_byte), merge_best, finish)
 
 
 def _group_row(rows: pa.Table, ranks: Ranks) -> pa.RecordBatch:
     """One row with the distinct words of `rows`, and each document as numbers of those words."""
     chunks, chunk_bounds = split_chunks(rows["text"])
     chunks = chunks.dictionary_encode()
-    split = regex.compile(SPLIT_PATTERN).findall
-    chunk_words = [
-        split(chunk) if 4 * len(chunk) <= LONG_WORD_BYTES else _shortened(split(chunk), ranks)
-        for chunk in as_strings(chunks.dictionary)
-    ]
-    words = pa.array(list(chain.from_iterable(chunk_words)), pa.binary()).dictionary_encode()
-    per_chunk = list_column(words.indices, bounds_of(list(map(len, chunk_words))))
-    in_order = per_chunk.take(chunks.indices)
+    chunk_words = _split_words(chunks.dictionary, ranks)
+    words = chunk_words.values.dictionary_encode()
+    in_order = list_column(words.indices, chunk_words.offsets.to_numpy()).take(chunks.indices)
     per_doc = list_column(in_order.values, in_order.offsets.to_numpy()[chunk_bounds])
     docs = pa.StructArray.from_arrays([whole(rows["doc_id"]), per_doc], ["doc_id", "words"])
-    columns = [list_column(values, [0, len(values)]) for values in (words.dictionary, docs)]
-    return pa.record_batch(columns, ["words", "docs"])
+    columns = {"words": _first_parts(words.dictionary, ranks), "docs": docs}
+    return pa.record_batch({name: list_column(x, [0, len(x)]) for name, x in columns.items()})
+
+
+def _split_words(chunks: pa.Array, ranks: Ranks) -> pa.Array:
+    split = regex.compile(SPLIT_PATTERN).findall
+    words = (
+        split(chunk) if 4 * len(chunk) <= LONG_WORD_BYTES else _shortened(split(chunk), ranks)
+        for chunk in as_strings(chunks)
+    )
+    return pa.array(words, pa.list_(pa.binary()), size=len(chunks))
+
+
+def _first_parts(words: pa.Array, ranks: Ranks) -> pa.Array:
+    """The ranks of each word's bytes, or just its own if it is a token."""
+    data, bounds = flat_bytes(words)
+    of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    own = pa.array(ranks.values(), pa.int32()).take(pc.index_in(words, pa.array(ranks.keys())))
+    whole_word = list_column(own, np.arange(len(own) + 1))
+    return pc.if_else(own.is_valid(), whole_word, list_column(of_byte[data], bounds))
 
 
 def _shortened(words: list[str], ranks: Ranks) -> list[bytes]:

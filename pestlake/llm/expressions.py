@@ -17,7 +17,8 @@ def words_of(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute `value` once for all its uses in `body`; within lambdas Spark would repeat it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing binds its start value and, unlike `transform`, builds no array.
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def concat_pieces(numbers: Column, pieces: Iterable[bytes]) -> Column:
