@@ -22,6 +22,7 @@ from pestlake.llm.arrays import Batches, bounds_of, by_size, list_column, run_bo
 from pestlake.llm.blocks import BLOCK_BYTES, Blocks, identified
 from pestlake.llm.components import connected_components
 from pestlake.llm.shingle_regions import assign_regions
+from pestlake.llm.tiling import tile_meetings
 from pestlake.llm.voronoi import WORTHWHILE, JoinRules, Region, shingle_sets, voronoi_cells
 from pestlake.operators.lookups import lookup, salted_lookup
 from pestlake.runtime import Scratch
@@ -191,23 +192,12 @@ class _Recursion:
         groups = members.groupBy("region", "group").agg(F.sum("weight").alias("weight"))
         shapes = groups.groupBy("region").agg(
             F.max_by("group", "weight").alias("largest"),
-            self._tiles(F.max("weight")).alias("inner"),
-            self._tiles(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        inner, outer, inside = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
-        dealt = F.xxhash64("id")
-        tile = F.when(inside, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
-        partners = F.when(inside, outer).otherwise(outer + inner)
-        shapes = self._scratch.save(shapes.where(outer > 0))
-        return (
-            lookup(members, shapes, ["region"], "id", "inner")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select(
-                F.xxhash64("region", F.least(tile, "other"), F.greatest(tile, "other")),
-                F.signum(tile - F.col("other")).cast("int"),
-                "id",
-            )
+            self._tiles(F.max("weight")).alias("settled_tiles"),
+            self._tiles(F.sum("weight") - F.max("weight")).alias("open_tiles"),
         )
+        shaped = lookup(members, self._scratch.save(shapes), ["region"], "id", "inner")
+        meetings = tile_meetings(shaped, "region", F.col("group") == F.col("largest"))
+        return meetings.select("meeting", "side", "id")
 
     def _meet(self, meetings: DataFrame) -> DataFrame:
         dealt = self._with_text(meetings).repartition("meeting")

@@ -2,29 +2,35 @@
 
 Every vector keeps a list of the most similar vectors found so far. The lists start from random
 projections and improve by comparing the neighbours of neighbours. A list that is filled by links,
-that is by neighbours at or above the threshold, is doubled, so that no link is ever pushed out.
-An audit against brute force tells when enough has been found.
+that is by neighbours at or above the threshold, is doubled, so that no link is pushed out. An audit
+against brute force tells when enough has been found.
 
 An iteration compares all forward and reverse neighbours of a vector with each other. Near copies
 have nearly the same neighbours, so they put theirs into one pool, in which each pair is compared
 once. Pools are cut into tiles of bounded size.
+
+Lists that grew without end would hold all pairs of a large group of near copies. So a vector whose
+list is full at its greatest length counts as crowded. It keeps its farthest links, which hold the
+group together, and all links in its group are afterwards counted exactly by `crowds`.
 """
 
 import logging
 import math
 import warnings
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import ArrowColumn, Batches, run_bounds, whole, whole_groups
+from pestlake.llm import crowds
+from pestlake.llm.arrays import Batches, run_bounds, whole_groups
 from pestlake.llm.components import connected_components
+from pestlake.llm.tiling import tile_meetings
+from pestlake.llm.vectors import by_length, facing_rows, unit_vectors
 from pestlake.operators.lookups import lookup, salted_lookup
 from pestlake.runtime import Scratch, concurrently
 
@@ -39,15 +45,16 @@ _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. None of these limits the links of a vector.
+    """How hard to look. None of these limits the number of links of a vector.
 
-    Lists start with room for `neighbours`. Each of `projections` sorts the vectors by random
-    hyperplanes and compares runs of `leaf`. A task compares two `tile`s of vectors at a time. The
-    search ends once an iteration finds no new link and `target_recall` of the true links of
-    `audit_vectors` are known, or with a warning after `max_iterations`.
+    Lists start with room for `neighbours` and grow to `max_neighbours`. Each of `projections` sorts
+    the vectors by random hyperplanes and compares runs of `leaf`. A task compares two `tile`s of
+    vectors at a time. The search ends once an iteration finds no new link and `target_recall` of
+    the true links of `audit_vectors` are known, or with a warning after `max_iterations`.
     """
 
     neighbours: int = 6
+    max_neighbours: int = 48
     projections: int = 8
     leaf: int = 256
     tile: int = 512
@@ -61,8 +68,9 @@ class NearDuplicates:
     """What `find_near_duplicates` found.
 
     `vectors` has `vec_id`, `n_links`, `component_id`, `kept` and `representative`, the smallest id
-    with the same label and vector. `links` has `id`, `neighbour` and `similarity` for each pair of
-    linked representatives. `recall` is the audited share of true links that were found.
+    with the same label and vector. `links` has `id`, `neighbour` and `similarity` for the pairs of
+    linked representatives: all of them, or in a crowded group enough to connect it. `recall` is the
+    audited share of true links that `n_links` counts.
     """
 
     vectors: DataFrame
@@ -94,20 +102,19 @@ def find_near_duplicates(
                 F.first("vector").alias("vector"),
             )
         )
-        graph, recall = _descend(nodes.select("id", "space", "vector"), threshold, search, scratch)
-        both_ways = graph.where(F.col("similarity") >= threshold)
-        links = results.save(both_ways.where("id < neighbour"))
-        roots = connected_components(links.select("id", "neighbour"), scratch)
-
-        weights = nodes.select(F.col("id").alias("neighbour"), "copies")
-        degrees = both_ways.join(weights, "neighbour").groupBy("id").agg(F.sum("copies"))
-        per_node = (
-            nodes.select("content", "id", "copies")
-            .join(degrees.toDF("id", "others"), "id", "left")
-            .join(roots.toDF("id", "root"), "id", "left")
-        )
-        n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))
-        component = F.coalesce("root", "id", "vec_id")
+        graph, truth = _descend(nodes.select("id", "space", "vector"), threshold, search, scratch)
+        ends = F.least("id", "neighbour"), F.greatest("id", "neighbour")
+        pairs = graph.where(F.col("similarity") >= threshold).groupBy(*ends).max("similarity")
+        links = results.save(pairs.toDF("id", "neighbour", "similarity"))
+        roots = connected_components(links.select("id", "neighbour"), scratch).toDF("id", "root")
+        nodes = nodes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        per_node = scratch.save(_with_degrees(nodes, graph, links, threshold, search, scratch))
+
+        recall = _recall(per_node.select("id", F.col("links").alias("found")), truth)
+        if recall < search.target_recall:
+            warnings.warn(f"the search ended at an audited recall of {recall:.3f}", stacklevel=2)
+        n_links = F.zeroifnull(F.col("copies") - 1 + F.col("linked_copies"))
+        component = F.coalesce("root", "vec_id")
         vectors = salted_lookup(rows.select("vec_id", "content"), per_node, ["content"], "vec_id")
         vectors = vectors.select(
             "vec_id",
@@ -142,81 +149,106 @@ def _prepared(embeddings: DataFrame) -> DataFrame:
 
 def _descend(
     nodes: DataFrame, threshold: float, search: Search, scratch: Scratch
-) -> tuple[DataFrame, float]:
-    """The final neighbour lists and their audited recall."""
-    spark = nodes.sparkSession
-
-    def improved(*edges: DataFrame) -> DataFrame:
-        return scratch.save(_best_neighbours(edges, threshold, search.neighbours))
+) -> tuple[DataFrame, DataFrame]:
+    """The final neighbour lists, and the true number of links of each audited vector."""
+    spark, is_link = nodes.sparkSession, F.col("similarity") >= threshold
 
-    def count_links() -> int:
-        return graph.where(F.col("similarity") >= threshold).count()
+    def improved(*edges: DataFrame) -> tuple[DataFrame, int]:
+        return scratch.save_counted(_best_neighbours(edges, is_link, search), is_link)
 
-    graph, truth = concurrently(
+    (graph, found), truth = concurrently(
         spark,
-        lambda: improved(_projected_neighbours(nodes, search, seed=0)),
+        lambda: improved(_projected_neighbours(nodes, threshold, search, seed=0)),
         lambda: scratch.save(_true_degrees(nodes, threshold, search.audit_vectors)),
     )
-    found, recall, fresh = count_links(), 0.0, []
+    fresh = []
     for number in range(1, search.max_iterations + 1):
         with Scratch(spark) as pools:
             proposed = _neighbours_of_neighbours(graph, nodes, threshold, search, pools)
-            graph = improved(graph, proposed, *fresh)
-        before = found
-        found, recall = concurrently(spark, count_links, partial(_recall, graph, truth, threshold))
-        _log.info("Iteration %d: %d links, audited recall %.4f", number, found // 2, recall)
-        if found == before and recall >= search.target_recall:
-            return graph, recall
+            before, (graph, found) = found, improved(graph, proposed, *fresh)
+        recall = _recall(_audited_degrees(graph.where(is_link), truth), truth)
+        _log.info("Iteration %d: %d listed links, audited recall %.4f", number, found, recall)
+        falls_short = recall < search.target_recall
+        if found == before and not falls_short:
+            break
         # Neighbours of neighbours never leave their part of the graph; new projections do.
-        short = recall < search.target_recall
-        fresh = [_projected_neighbours(nodes, search, seed=number)] if short else []
-    if recall < search.target_recall:
-        warnings.warn(f"the search ended at an audited recall of {recall:.3f}", stacklevel=3)
-    return graph, recall
+        fresh = [_projected_neighbours(nodes, threshold, search, number)] if falls_short else []
+    return graph, truth
 
 
-def _best_neighbours(edges: tuple[DataFrame, ...], threshold: float, least: int) -> DataFrame:
+def _best_neighbours(edges: tuple[DataFrame, ...], is_link: Column, search: Search) -> DataFrame:
     """Each vector's list, from edges in either direction: doubled until links do not fill it."""
     ends = F.stack(F.lit(2), "id", "neighbour", "neighbour", "id").alias("id", "neighbour")
     distinct = (
-        reduce(DataFrame.unionByName, edges)
-        .select(ends, "similarity")
+        reduce(DataFrame.union, [each.select(ends, "similarity") for each in edges])
         .repartition("id")
         .groupBy("id", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )
-    own = Window.partitionBy("id")
-    links = F.count_if(F.col("similarity") >= threshold).over(own)
+    own, least = Window.partitionBy("id"), search.neighbours
+    links = F.count_if(is_link).over(own)
     room = least * F.pow(F.lit(2), F.greatest(F.ceil(F.log2((links + 1) / least)), F.lit(0)))
-    place = F.row_number().over(own.orderBy(F.desc("similarity"), "neighbour"))
-    return distinct.withColumn("listed", place <= room).where("listed").drop("listed")
+    farthest_link = F.asc_nulls_last(F.when(is_link, F.col("similarity")))
+    place = F.row_number().over(own.orderBy(farthest_link, F.desc("similarity"), "neighbour"))
+    marks = {
+        "listed": place <= F.least(room, F.lit(search.max_neighbours)),
+        "crowded": links >= search.max_neighbours,
+    }
+    return distinct.withColumns(marks).where("listed").drop("listed")
+
+
+def _with_degrees(
+    nodes: DataFrame,
+    graph: DataFrame,
+    links: DataFrame,
+    threshold: float,
+    search: Search,
+    scratch: Scratch,
+) -> DataFrame:
+    """Add each node's number of `links` and of `linked_copies`, counted anew in crowded groups."""
+    ends = F.stack(F.lit(2), "id", "neighbour", "neighbour", "id").alias("id", "neighbour")
+    weights = nodes.select(F.col("id").alias("neighbour"), F.col("copies").alias("linked_copies"))
+    listed = links.select(ends, F.lit(1).alias("links")).join(weights, "neighbour")
+    counts = listed.select("id", "links", "linked_copies", F.lit(False).alias("exact"))
+
+    crowded = nodes.join(graph.where("crowded"), "id", "left_semi").select("root").distinct()
+    crowded, groups = scratch.save_counted(crowded)
+    if groups:
+        members = scratch.save(lookup(nodes, crowded, ["root"], "id", "inner"))
+        exact = crowds.count_links(members, threshold, search.tile, scratch)
+        counts = counts.union(exact.withColumn("exact", F.lit(True)))
 
+    def best(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("exact"), F.col(name))), F.sum(name)).alias(name)
 
-def _projected_neighbours(nodes: DataFrame, search: Search, seed: int) -> DataFrame:
+    degrees = counts.groupBy("id").agg(best("links"), best("linked_copies"))
+    return nodes.select("id", "content", "copies", "root").join(degrees, "id", "left").fillna(0)
+
+
+def _projected_neighbours(
+    nodes: DataFrame, threshold: float, search: Search, seed: int
+) -> DataFrame:
     """Edges between vectors that random hyperplanes put close together."""
 
     def sign(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in _by_length(batch):
-                vectors = _unit_vectors(rows["vector"])
-                random = np.random.default_rng(seed)
-                for projection in range(search.projections):
-                    sides = vectors @ random.standard_normal((vectors.shape[1], 64)) > 0
-                    code = np.packbits(sides, axis=1).view(">i8").ravel().astype(np.int64)
-                    numbered = rows.append_column("projection", pa.repeat(projection, len(rows)))
-                    yield numbered.append_column("code", pa.array(code))
+        for rows in by_length(batches):
+            vectors, random = unit_vectors(rows["vector"]), np.random.default_rng(seed)
+            for projection in range(search.projections):
+                sides = vectors @ random.standard_normal((vectors.shape[1], 64)) > 0
+                code = np.packbits(sides, axis=1).view(">i8").ravel().astype(np.int64)
+                numbered = rows.append_column("projection", pa.repeat(projection, len(rows)))
+                yield numbered.append_column("code", pa.array(code))
 
     def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in _by_length(batch):
-                ids, vectors = rows["id"].to_numpy(), _unit_vectors(rows["vector"])
-                runs = run_bounds(rows["space"].to_numpy(), rows["projection"].to_numpy())
-                found = [
-                    _closest(vectors, leaf, leaf, search.neighbours)
-                    for run in np.split(np.arange(len(rows)), runs[1:-1])
-                    for leaf in np.array_split(run, math.ceil(len(run) / search.leaf))
-                ]
-                yield _edge_batch(ids, found)
+        for rows in by_length(batches):
+            ids, vectors = rows["id"].to_numpy(), unit_vectors(rows["vector"])
+            runs = run_bounds(rows["space"].to_numpy(), rows["projection"].to_numpy())
+            found = [
+                _closest(vectors, leaf, leaf, threshold, search)
+                for run in np.split(np.arange(len(rows)), runs[1:-1])
+                for leaf in np.array_split(run, math.ceil(len(run) / search.leaf))
+            ]
+            yield _edge_batch(ids, found)
 
     added = dict.fromkeys(["projection", "code"], F.lit(None).cast("long"))
     signed = nodes.mapInArrow(sign, nodes.withColumns(added).schema)
@@ -232,74 +264,71 @@ def _neighbours_of_neighbours(
     linked = F.when(F.col("similarity") >= threshold, F.col("neighbour"))
     to_beat = F.when(F.count("*") >= search.neighbours, F.min("similarity")).otherwise(-np.inf)
     lists = graph.groupBy("id").agg(
-        F.least(F.min(linked), F.col("id")).alias("first_link"), to_beat.alias("floor")
+        F.least(F.min(linked), F.col("id")).alias("first_link"),
+        to_beat.alias("floor"),
+        F.some("crowded").alias("crowded"),
     )
     # A vector's pool is named after the first link of its first link.
     onward = lists.select(F.col("id").alias("first_link"), F.col("first_link").alias("pool"))
-    lists = scratch.save(lists.join(onward, "first_link").select("id", "pool", "floor"))
+    lists = scratch.save(lists.join(onward, "first_link").drop("first_link"))
 
     ends = F.stack(F.lit(3), "id", "id", "id", "neighbour", "neighbour", "id").alias("id", "member")
-    pooled = graph.select(ends).join(lists, "id").select("pool", F.col("member").alias("id"))
-    members = scratch.save(pooled.distinct())
-    sizes = members.groupBy("pool").agg(F.ceil(F.count("*") / search.tile).alias("tiles"))
-    sized = lookup(members, scratch.save(sizes.where("tiles > 1")), ["pool"], "id").fillna(1)
-
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    meetings = (
-        sized.join(nodes.join(lists.drop("pool"), "id"), "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            F.xxhash64("pool", F.least(tile, "other"), F.greatest(tile, "other")).alias("meeting"),
-            F.signum(tile - F.col("other")).cast("byte").alias("side"),
-            "space",
-            "id",
-            "floor",
-            "vector",
-        )
-    )
+    pooled = graph.select(ends).join(lists.where("NOT crowded"), "id")
+    members = scratch.save(pooled.select("pool", F.col("member").alias("id")).distinct())
+    sizes = members.groupBy("pool").agg(F.ceil(F.count("*") / search.tile).alias("open_tiles"))
+    sized = lookup(members, scratch.save(sizes.where("open_tiles > 1")), ["pool"], "id").fillna(1)
+    described = sized.join(nodes.join(lists.select("id", "floor"), "id"), "id")
 
     def compare(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "meeting"):
-            for rows in _by_length(batch):
-                yield from _compare_meetings(rows, threshold, search.neighbours)
-
-    in_order = meetings.repartition("meeting").sortWithinPartitions("meeting", "space")
-    return in_order.mapInArrow(compare, _EDGES)
+        for rows in by_length(whole_groups(batches, "meeting")):
+            yield from _compare_meetings(rows, threshold, search)
+
+    return (
+        tile_meetings(described.withColumn("settled_tiles", F.lit(0)), "pool", F.lit(False))
+        .select("meeting", "side", "space", "id", "floor", "vector")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting", "space")
+        .mapInArrow(compare, _EDGES)
+    )
 
 
-def _compare_meetings(rows: pa.RecordBatch, threshold: float, neighbours: int) -> Batches:
-    """Compare each tile with itself (side 0), or two tiles with each other (sides -1 and 1)."""
-    ids, side, floor = (rows[name].to_numpy() for name in ("id", "side", "floor"))
-    vectors, found, size = _unit_vectors(rows["vector"]), [], 0
-    for start, stop in pairwise(run_bounds(rows["meeting"].to_numpy(), rows["space"].to_numpy())):
-        members, sides = np.arange(start, stop), side[start:stop]
-        left, right = members[sides <= 0], members[sides >= 0]
-        for own, others in [(left, right), (right, left)] if sides.any() else [(left, right)]:
-            here, there, similarity = _closest(vectors, own, others, neighbours, threshold)
-            # Lists are made from edges in either direction, so a link is sent only one way.
-            useful = np.where(similarity >= threshold, here < there, similarity > floor[here])
-            found.append((here[useful], there[useful], similarity[useful]))
-            size += len(found[-1][0])
-        if size >= _EDGES_PER_BATCH or stop == len(rows):
+def _compare_meetings(rows: pa.RecordBatch, threshold: float, search: Search) -> Batches:
+    ids, floor = rows["id"].to_numpy(), rows["floor"].to_numpy()
+    vectors, found, size = unit_vectors(rows["vector"]), [], 0
+    for own, others in facing_rows(rows):
+        if size >= _EDGES_PER_BATCH:
             yield _edge_batch(ids, found)
             found, size = [], 0
+        here, there, similarity = _closest(vectors, own, others, threshold, search)
+        useful = (similarity >= threshold) | (similarity > floor[here])
+        found.append((here[useful], there[useful], similarity[useful]))
+        size += useful.sum()
+    yield _edge_batch(ids, found)
 
 
 def _closest(
-    vectors: np.ndarray, own: np.ndarray, others: np.ndarray, count: int, all_from: float = np.inf
+    vectors: np.ndarray, own: np.ndarray, others: np.ndarray, threshold: float, search: Search
 ) -> _Found:
-    """For each of `own`, the `count` most similar `others` and all as similar as `all_from`."""
+    """For each of `own`, the `others` that its list could take: links, or else the most similar."""
     similarity = vectors[own] @ vectors[others].T
     similarity[own[:, None] == others] = -np.inf
-    wanted = similarity > -np.inf
-    if len(others) > count:
-        best = np.argpartition(similarity, -count, axis=1)[:, -count:]
-        wanted = similarity >= all_from
-        wanted[np.arange(len(own))[:, None], best] = True
+    linked, wanted = similarity >= threshold, similarity > -np.inf
+    if len(others) > search.neighbours:
+        wanted = linked | _greatest(similarity, search.neighbours)
+    if (full := linked.sum(axis=1) > search.max_neighbours).any():
+        farness = np.where(linked[full], -similarity[full], -np.inf)
+        wanted[full] = _greatest(farness, search.max_neighbours)
     here, there = np.nonzero(wanted)
     return own[here], others[there], similarity[here, there]
 
 
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """Marks on the `count` greatest values of each row."""
+    marks = np.zeros(values.shape, bool)
+    np.put_along_axis(marks, np.argpartition(values, -count, axis=1)[:, -count:], True, axis=1)
+    return marks
+
+
 def _edge_batch(ids: np.ndarray, found: list[_Found]) -> pa.RecordBatch:
     here, there, similarity = map(np.concatenate, zip(*found, strict=True))
     return pa.record_batch({"id": ids[here], "neighbour": ids[there], "similarity": similarity})
@@ -311,7 +340,7 @@ def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataF
     spaces, probes = sample["space"].to_numpy(), {}
     for start, stop in pairwise(run_bounds(spaces)):
         rows = sample[start:stop]
-        probes[spaces[start]] = rows["id"].to_numpy(), _unit_vectors(rows["vector"])
+        probes[spaces[start]] = rows["id"].to_numpy(), unit_vectors(rows["vector"])
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def count(batches: Batches) -> Batches:
@@ -321,7 +350,7 @@ def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataF
             for start, stop in pairwise(run_bounds(spaces, np.arange(len(batch)) // _AUDIT_BLOCK)):
                 if spaces[start] in shared.value:
                     (ids, vectors), rows = shared.value[spaces[start]], batch[start:stop]
-                    linked = vectors @ _unit_vectors(rows["vector"]).T >= threshold
+                    linked = vectors @ unit_vectors(rows["vector"]).T >= threshold
                     linked &= ids[:, None] != rows["id"].to_numpy()
                     yield pa.record_batch({"id": ids, "links": linked.sum(axis=1)})
 
@@ -329,23 +358,16 @@ def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataF
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def _recall(graph: DataFrame, truth: DataFrame, threshold: float) -> float:
-    """The mean share of an audited vector's links that were found, so each vector counts alike."""
-    links = graph.where(F.col("similarity") >= threshold).join(F.broadcast(truth), "id")
-    found = links.agg(F.sum(1 / F.col("links"))).first()[0] or 0.0
-    audited = truth.count()
-    return min(round(found / audited, 9), 1.0) if audited else 1.0
-
-
-def _by_length(batch: pa.RecordBatch) -> Batches:
-    """The rows in their order, apart for each length of vector."""
-    lengths = pc.list_value_length(batch["vector"])
-    for length in lengths.unique():
-        yield batch.filter(pc.equal(lengths, length))
+def _audited_degrees(links: DataFrame, truth: DataFrame) -> DataFrame:
+    """The links `found` so far per audited vector. One in a crowded group will get all of its own."""
+    crowded = links.where("crowded").select(F.col("id").alias("neighbour"), F.lit(True).alias("near"))
+    audited = links.join(F.broadcast(truth), "id").join(crowded.distinct(), "neighbour", "left")
+    found = F.when(F.some(F.col("crowded") | F.col("near")), F.max("links")).otherwise(F.count("*"))
+    return audited.groupBy("id").agg(found.alias("found"))
 
 
-def _unit_vectors(column: ArrowColumn) -> np.ndarray:
-    vectors = whole(column).flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
-    # Scaling first keeps the squares of huge and tiny components in range.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _recall(degrees: DataFrame, truth: DataFrame) -> float:
+    """The mean share of an audited vector's links that were `found`, so each vector counts alike."""
+    shares = degrees.join(F.broadcast(truth), "id").agg(F.sum(F.col("found") / F.col("links")))
+    (found,), audited = concurrently(truth.sparkSession, shares.first, truth.count)
+    return min(round((found or 0.0) / audited, 9), 1.0) if audited else 1.0

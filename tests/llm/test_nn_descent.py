@@ -39,12 +39,26 @@ def clustered(seed):
 
 def test_neighbours_of_neighbours_complete_a_poor_start(spark):
     rows = clustered(1)
-    search = Search(projections=3, leaf=16, tile=64, target_recall=1.0)
+    search = Search(max_neighbours=1000, projections=3, leaf=16, tile=64, target_recall=1.0)
     found = find_near_duplicates(embeddings(spark, rows), search=search)
     assert found.recall == 1.0
     assert sorted(row[:4] for row in found.vectors.collect()) == brute_force(rows)
 
 
+def test_links_in_crowds_are_counted_exactly_without_being_listed(spark):
+    draw = np.random.default_rng(3)
+    # Two tight groups that are linked with each other, and a loose one around the first.
+    vectors = [
+        np.pad([np.cos(angle), np.sin(angle)], (0, 22)) + spread * draw.standard_normal(24)
+        for angle, spread, size in [(0, 0.002, 700), (0.17, 0.002, 300), (0, 0.03, 200)]
+        for _ in range(size)
+    ]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors + vectors[::50])]
+    found = find_near_duplicates(embeddings(spark, rows), search=Search(tile=128))
+    assert sorted(row[:4] for row in found.vectors.collect()) == brute_force(rows)
+    assert found.links.count() <= Search.max_neighbours * len(rows) < len(true_links(rows)) / 8
+
+
 def test_a_search_that_is_cut_short_says_so_and_links_nothing_wrongly(spark, many_tasks):
     rows = clustered(2)
     search = Search(neighbours=1, projections=1, leaf=2, max_iterations=1)
