@@ -7,6 +7,7 @@ third of the corpus reaches its shard only once per block. Blocks depend on ids
 that is run again sends the same parcels.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -33,10 +34,14 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
-        """Measure `text` and deal the rows by `doc_id`."""
+        """Measure `text` and deal the rows by `doc_id`.
+
+        The shard of a very common key gets a parcel from every block. From some terabytes on,
+        blocks therefore grow with the root of the corpus, to about 30 MB at 100 TB.
+        """
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         total = docs.agg(F.sum(size)).first()[0] or 0
-        count = total // block_bytes + 1
+        count = total // max(block_bytes, math.isqrt(8 * total)) + 1
         rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
         return cls(rows, count, total)
 
