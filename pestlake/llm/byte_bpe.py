@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import Batches, bounds_of, by_size, flat_bytes, list_column, whole
+from pestlake.llm.arrays import Batches, by_size, flat_bytes, list_column, whole
 from pestlake.llm.expressions import concat_pieces, let
 from pestlake.llm.tokenizing import as_strings, split_chunks
 

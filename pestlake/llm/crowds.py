@@ -1,7 +1,7 @@
 """Exact numbers of links within large groups of similar vectors, without listing the pairs.
 
 Two vectors that each lie within half the threshold's angle of a group's centre are linked, so this
-core of a group needs no comparison at all. Only the fringe is compared, with all the group, in tiles.
+core of a group needs no comparison. Only the fringe is compared, with all the group, in tiles.
 """
 
 import math

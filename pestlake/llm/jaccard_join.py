@@ -46,7 +46,7 @@ class SimilarDocuments:
     reachable by links) and `representative` (the smallest id with the same set).
 
     If all links were asked for, `links` has the `left` and `right` id of each linked pair of
-    representatives, and `members` also has `n_links`, the number of other documents linked directly.
+    representatives, and `members` also has `n_links`, the number of documents linked directly.
     """
 
     members: DataFrame
@@ -173,7 +173,7 @@ class _Recursion:
         )
 
     def _part(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members of the cells of those regions that cells simplify, and of the other regions."""
+        """The members of the cells of those regions that cells simplify, and of the others."""
         in_cells = placed.select("*", F.posexplode("cells").alias("copy", "cell"))
         cells = in_cells.groupBy("region", "cell").agg(
             F.when(_is_open(), F.pow(F.count("*"), 2)).otherwise(0).alias("pairs"),

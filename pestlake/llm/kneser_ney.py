@@ -144,7 +144,10 @@ def score(docs: DataFrame, model: LanguageModel, resident_grams: int = RESIDENT_
     mean_weight = F.col("weight") / UNITS_PER_NAT / (F.col("words") + F.col("ends"))
     log_perplexity = F.when(F.col("words") > 0, -(F.col("unknown") + mean_weight))
     return lookup(sums, model.languages, ["language"], "doc_id").select(
-        "doc_id", "language", F.col("words").alias("n_words"), log_perplexity.alias("log_perplexity")
+        "doc_id",
+        "language",
+        F.col("words").alias("n_words"),
+        log_perplexity.alias("log_perplexity"),
     )
 
 

@@ -127,7 +127,7 @@ def find_near_duplicates(
 
 
 def _prepared(embeddings: DataFrame) -> DataFrame:
-    """One row per id, with the `space` it is compared in and, if it can link, its `content` hash."""
+    """One row per id, with the `space` it is compared in and, if it can link, a `content` hash."""
     single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = (
@@ -359,15 +359,15 @@ def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataF
 
 
 def _audited_degrees(links: DataFrame, truth: DataFrame) -> DataFrame:
-    """The links `found` so far per audited vector. One in a crowded group will get all of its own."""
-    crowded = links.where("crowded").select(F.col("id").alias("neighbour"), F.lit(True).alias("near"))
+    """The links `found` so far per audited vector. One in a crowded group will get them all."""
+    crowded = links.where("crowded").selectExpr("id AS neighbour", "true AS near")
     audited = links.join(F.broadcast(truth), "id").join(crowded.distinct(), "neighbour", "left")
     found = F.when(F.some(F.col("crowded") | F.col("near")), F.max("links")).otherwise(F.count("*"))
     return audited.groupBy("id").agg(found.alias("found"))
 
 
 def _recall(degrees: DataFrame, truth: DataFrame) -> float:
-    """The mean share of an audited vector's links that were `found`, so each vector counts alike."""
+    """The mean share of an audited vector's links that were `found`, so all count alike."""
     shares = degrees.join(F.broadcast(truth), "id").agg(F.sum(F.col("found") / F.col("links")))
     (found,), audited = concurrently(truth.sparkSession, shares.first, truth.count)
     return min(round((found or 0.0) / audited, 9), 1.0) if audited else 1.0

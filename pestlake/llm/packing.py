@@ -184,12 +184,13 @@ def _in_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     place = F.col("place") + skip
     length = F.least(F.col("length") - skip, capacity - place % capacity)
     width = TOKEN_ID.itemsize
+    ids = F.substring("ids", (width * skip + 1).cast("int"), (width * length).cast("int"))
     return pieces.withColumn("skip", F.explode(skips)).select(
         "doc_id",
         (F.col("start") + skip).alias("start"),
         length.alias("length"),
         "doc_tokens",
-        F.substring("ids", (width * skip + 1).cast("int"), (width * length).cast("int")).alias("ids"),
+        ids.alias("ids"),
         F.call_function("div", place, F.lit(capacity)).alias("sequence_id"),
         (place % capacity).alias("offset"),
     )

@@ -62,8 +62,8 @@ def apply_quality_rules(
         lines = scratch.save(_lines(rows))
         common = scratch.save(_common_lines(lines, rules, scratch))
         hits = lookup(lines, common, ["host", "line"], "id_key", "inner")
-        per_row = hits.groupBy(*_ROW_KEY).agg(F.collect_set(F.struct("at", "words")).alias("common"))
-        per_row = Scratch(docs.sparkSession).save(per_row)
+        places = F.collect_set(F.struct("at", "words")).alias("common")
+        per_row = Scratch(docs.sparkSession).save(hits.groupBy(*_ROW_KEY).agg(places))
 
     measured = rows.select("*", F.inline(F.array(text_statistics(F.col("text")))))
     joined = measured.join(per_row, _ROW_KEY, "left")

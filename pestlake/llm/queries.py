@@ -5,6 +5,8 @@ toxic), `embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html)
 from the folder that TOKENIZER_DIR names. Files are written below `spark.checkpoint.dir`.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ FILE_END_ID = 2
 SEQUENCE_END_ID = 0
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement of a query's result, for those that plain SQL can state in full."""
+    return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan one of the folder's tables."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -35,7 +42,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in passages seen earlier, and a digest of the rest."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir))
     kept_words = F.array_join(words_of(F.col("text")), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and read them back: each payload's size and digest, and what it revisits."""
+    """Archive all pages and read back each payload's size and digest, and what it revisits."""
     root = Scratch(spark).new_folder()
     pages = read_corpus_table(spark, data_dir, "pages")
     warc_archive.write_archive(warc_archive.response_records(pages), root)
@@ -103,7 +111,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

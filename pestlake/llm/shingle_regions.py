@@ -21,7 +21,7 @@ from pestlake.llm.words import scramble, shard_of
 
 
 def assign_regions(blocks: Blocks, rules: JoinRules) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles` and `regions`; with any, its `text` and its set's `digest`."""
+    """Per row: `doc_id`, `n_shingles` and `regions`; with any, its `text` and set's `digest`."""
     counts = blocks.map(
         partial(_count_shingles, rules, blocks.count // 2 + 1),
         parcel_schema("key", "holders", "first"),

@@ -128,7 +128,7 @@ class Encoder:
         return np.concatenate(ids), bounds_of(counts)
 
     def _is_plain_byte_level(self) -> bool:
-        """Whether texts are split by the usual pattern alone, into tokens that spell their bytes."""
+        """Whether texts are split by just the usual pattern, and tokens spell their bytes."""
         settings = json.loads(self._tokenizer.to_str())
         splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         return (
@@ -150,7 +150,7 @@ class Encoder:
 
 
 class _ChunkMemory:
-    """The ids of short chunks met before. A slot holds the last chunk that hashed to it, in full."""
+    """The ids of short chunks met before. A slot holds the last one that hashed to it, in full."""
 
     def __init__(self) -> None:
         self._forget()

@@ -4,10 +4,13 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestlake.llm.queries import plain_sql
+
 ODD_TEXTS = [
     None,
     "",
@@ -62,6 +65,14 @@ def stored_rows(folder: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def stated_rows(folder: str, query: str) -> list[tuple]:
+    """What the query's SQL gives, in order."""
+    with duckdb.connect() as database:
+        for table in ("documents", "pages"):
+            database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        return sorted(database.execute(plain_sql(query)).fetchall())
+
+
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest node that each node is connected to."""
     above = {node: node for node in nodes}

@@ -10,7 +10,15 @@ import pytest
 from pestlake.llm import queries
 from pestlake.llm.jaccard_join import DOCUMENT_WEIGHT, join_similar_documents
 from pestlake.llm.voronoi import JoinRules, Region, shingle_sets
-from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, stored_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    components,
+    documents,
+    edited,
+    prose,
+    stated_rows,
+    stored_rows,
+)
 
 
 def shingles(text, length=5):
@@ -96,3 +104,4 @@ def test_the_query_matches_brute_force(spark, data_root):
     expected = brute_force((row["doc_id"], row["text"]) for row in stored_rows(folder))
     found = queries.jaccard_groups(spark, folder).collect()
     assert sorted(map(tuple, found)) == [row[:3] for row in expected]
+    assert sorted(map(tuple, found)) == stated_rows(folder, "jaccard_groups")

@@ -18,7 +18,8 @@ class TextbookModel:
 
     def __init__(self, texts, order):
         self.order = order
-        counts = {order: Counter(gram for text in texts if words(text) for gram in self.grams(text))}
+        top = Counter(gram for text in filter(words, texts) for gram in self.grams(text))
+        counts = {order: top}
         for length in range(order - 1, 0, -1):
             counts[length] = Counter(gram[1:] for gram in counts[length + 1])
         self.vocabulary = [token for (token,) in counts[1]]
@@ -91,7 +92,8 @@ def test_scores_match_the_definition(spark, monkeypatch, order):
 def test_odd_rows_get_their_stated_verdicts(spark):
     clean = [(n, skewed(n, 200), "a") for n in range(60)]
     copies = [(n, clean[50][1], "a") for n in range(1000, 1200)]
-    rejected = [(100, prose(1, 200), "a"), (101, "w1 " * 200, "a"), (102, None, "a"), (103, " ", "b")]
+    rejected = [(100, prose(1, 200), "a"), (101, "w1 " * 200, "a")]
+    rejected += [(102, None, "a"), (103, " ", "b")]
     others = [(200, skewed(0, 100_000), "a"), (201, "no model", "b"), (202, "no language", None)]
     rows = [*clean, *copies, *rejected, *others, clean[55], (None, "no id", "a")]
     trusted = spark.range(40).toDF("doc_id")

@@ -32,7 +32,8 @@ def brute_force(rows, rules):
         lines = (text or "").split("\n")
         kept = [line for line in lines if len(holders[host, normal(line)]) <= limit]
         counts, left = statistics(text), len(words("\n".join(kept)))
-        failed = counts[0] < rules.min_words or 100 * counts[4] > rules.max_repeat_percent * counts[0]
+        repetitive = 100 * counts[4] > rules.max_repeat_percent * counts[0]
+        failed = counts[0] < rules.min_words or repetitive
         least = max(rules.min_remaining_words, rules.min_remaining_percent * counts[0] / 100)
         removed = len(lines) - len(kept), counts[0] - left
         verdict = left < least, not failed and left >= least
@@ -42,7 +43,8 @@ def brute_force(rows, rules):
 
 def test_matches_brute_force_on_odd_rows(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b c x", "x\n\n \nx\nx \n<#>", prose(0, 90_000, 99)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b c x", "x\n\n \nx\nx \n<#>"]
+    texts.append(prose(0, 90_000, 99))
     texts += [f"{prose(n, 3 * n, 5 + n)}\n\nPage {n} of  9\n{prose(n % 3, 40)}" for n in range(60)]
     rows = [(n, text, [None, "a"][n % 2]) for n, text in enumerate(texts)]
     rows += [rows[20], rows[20], (None, *rows[21][1:]), (22, "another text with that id", "a")]

@@ -4,7 +4,7 @@ import pytest
 
 from pestlake.llm import queries
 from pestlake.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows, words
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stated_rows, stored_rows, words
 
 
 def brute_force(rows, window):
@@ -26,7 +26,8 @@ def brute_force(rows, window):
 
 
 @pytest.mark.parametrize(
-    ("window", "sketch_width", "vocabulary"), [(50, None, 1000), (50, 2, 1000), (6, None, 4), (1, 9, 9000)]
+    ("window", "sketch_width", "vocabulary"),
+    [(50, None, 1000), (50, 2, 1000), (6, None, 4), (1, 9, 9000)],
 )
 def test_matches_brute_force(spark, many_tasks, window, sketch_width, vocabulary):
     passage = prose(0, 120, vocabulary)
@@ -85,5 +86,6 @@ def test_the_query_shuffles_text_once_and_matches_brute_force(spark, data_root):
     ]
     result = queries.substring_dedup(spark, folder)
     assert sorted(map(tuple, result.collect())) == expected
+    assert stated_rows(folder, "substring_dedup") == expected
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
     assert plan.count("FileScan") == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pestlake.llm import queries, warc_archive
 from pestlake.llm.warc_archive import PAYLOADS, read_archive, response_records, write_archive
 from pestlake.sources.store import Store
-from tests.llm.corpora import stored_rows, with_clashing_columns
+from tests.llm.corpora import stated_rows, stored_rows, with_clashing_columns
 
 # Made up for the test; one page imitates a record and one url tries to add a header.
 PAGES = [
@@ -100,3 +100,4 @@ def test_the_query_reports_every_page(spark, data_root):
         first.setdefault(payload, row["page_id"])
         expected.append((row["page_id"], len(payload), digest(payload), *kind))
     assert sorted(map(tuple, queries.warc_round_trip(spark, folder).collect())) == expected
+    assert stated_rows(folder, "warc_round_trip") == expected
