@@ -100,13 +100,14 @@ def _load_silver(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Load the inbox as a file stream, from its checkpoint on."""
-    lake = args.lake
-    stream_load_silver(spark, Inbox(lake.inbox), lake.silver, lake.errors, args.every, _archive(args))
+    lake, inbox = args.lake, Inbox(args.lake.inbox)
+    stream_load_silver(spark, inbox, lake.silver, lake.errors, args.every, _archive(args))
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Land and load a long backlog in waves, saving progress after each."""
-    progress = catch_up(spark.read.parquet(args.source), args.lake, args.page_size, period=args.wave)
+    source = spark.read.parquet(args.source)
+    progress = catch_up(source, args.lake, args.page_size, period=args.wave)
     progress.orderBy(F.desc("wave"), "feed").show(_SHOWN_ROWS, truncate=False)
 
 

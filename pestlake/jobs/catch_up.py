@@ -42,11 +42,11 @@ def catch_up(
     period: str = "quarter",
     stop_before: date | None = None,
 ) -> DataFrame:
-    """Land and load the whole backlog one `period` at a time, oldest first; return the progress log.
+    """Land and load the whole backlog one `period` at a time, oldest first, and log the progress.
 
-    The log has a row per feed and wave: the call that completed it, what it landed, where that left
-    the cursor, and what silver made of its records. It is committed together with silver. A later
-    call goes on after the last finished wave, whether this one failed or reached `stop_before`.
+    Returns the log, with a row per feed and wave: the call that completed it, what it landed, where
+    that left the cursor, and what silver made of its records. It is committed together with silver.
+    A later call goes on after the last finished wave, if this one fails or reaches `stop_before`.
     """
     spark = source.sparkSession
     silver = Store(spark, lake.silver)

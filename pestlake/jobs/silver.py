@@ -175,9 +175,10 @@ class SilverLoad:
             load_no = F.lit(self._ledger.version + 1).alias("load_no")
             counts = validated.groupBy(_DELIVERY).agg(*verdict_counts(), load_no)
             rejects = validated.where(is_rejected() | opens_file())
+            accepted = validated.where(is_accepted())
             concurrently(
                 self._spark,
-                lambda: stage_merge(self._silver, validated.where(is_accepted()), ["arrival", "pos"]),
+                lambda: stage_merge(self._silver, accepted, ["arrival", "pos"]),
                 lambda: write_quarantine(rejects, self._error_folder),
                 lambda: self._ledger.append(PROCESSED, counts),
             )

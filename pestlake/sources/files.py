@@ -164,7 +164,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def save_files(files: DataFrame, root: str, *, blank: str | None = None) -> None:
-    """Write each `body` to its `path` now. One that equals `blank` only replaces an existing file."""
+    """Write each `body` to its `path` now. One equal to `blank` only replaces an existing file."""
     folder = Folder.at(files.sparkSession, root)
 
     def write(batch: pa.RecordBatch) -> None:
@@ -176,7 +176,7 @@ def save_files(files: DataFrame, root: str, *, blank: str | None = None) -> None
 
 
 def move_files(listing: DataFrame, root: str, target: str) -> None:
-    """Move the listed files from `root` to `target`, except those that have changed or left since."""
+    """Move the listed files from `root` to `target`, except those changed or gone since."""
     folder, destination = (Folder.at(listing.sparkSession, each) for each in (root, target))
 
     def move(batch: pa.RecordBatch) -> None:

@@ -62,7 +62,8 @@ def read_elements(files: DataFrame, *, with_raw: bool = False) -> DataFrame:
     parsed, incomplete = _with_items(files, "map<string,variant>"), F.isnull("_items")
     arrays = {"fields": F.coalesce(F.transform("_scanned", _scanned_fields), "_items")}
     unreadable = F.col("_unreadable")
-    results = [F.when(unreadable, UNREADABLE_POS).otherwise(F.col("pos")).alias("pos"), "col.fields"]
+    position = F.when(unreadable, UNREADABLE_POS).otherwise(F.col("pos"))
+    results = [position.alias("pos"), "col.fields"]
     if with_raw:
         texts = F.when(~incomplete, F.regexp_extract_all("body", F.lit(_NEXT_ELEMENT)))
         parsed = parsed.withColumn("_texts", texts)

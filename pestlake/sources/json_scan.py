@@ -32,7 +32,7 @@ _ELEMENTS = pa.list_(pa.struct({"raw": pa.string(), "members": _MEMBERS}))
 
 
 def scan_array(text: Column) -> Column:
-    """The `raw` text and the `members` of each element; null unless `text` is a strict JSON array."""
+    """The `raw` text and the `members` of each element; null unless this is a strict JSON array."""
     return _per_text(_elements, _ELEMENTS, text)
 
 

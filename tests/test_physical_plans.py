@@ -15,7 +15,7 @@ from pestlake.plans.catalog import all_plans
 from pestlake.runtime import default_settings
 from pestlake.sources.datasets import read_table, table_path
 from pestlake.sources.store import Store
-from tests.support import assert_same_rows, run_sql
+from tests.support import FAILED, assert_same_rows, day, inspections, run_sql
 
 
 @pytest.fixture
@@ -48,8 +48,10 @@ def test_no_python_no_cross_join_and_no_single_partition(plan_of, tiny_slices, n
     )
 
 
-def test_crowded_areas_are_searched_without_a_cross_join(spark, data_root, capsys):
-    nearby_failures(read_table(spark, f"{data_root}/sf0.001", "inspections"), block_rows=2).explain()
+def test_crowded_areas_are_searched_without_a_cross_join(spark, capsys):
+    failure = {"longitude": -73.9, "inspection_date": day(0), "result": FAILED}
+    crowd = inspections(spark, [failure | {"latitude": 40.7 + n / 1e6} for n in range(30)])
+    nearby_failures(crowd, block_rows=5).explain()
     plan = capsys.readouterr().out
     assert "InPandas" in plan
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
@@ -65,8 +67,8 @@ def test_files_are_parsed_once_and_records_never_reach_python(plan_of):
 def test_chained_windows_over_cut_groups_do_not_multiply_the_scans(
     spark, data_root, tiny_slices, capsys
 ):
-    tables = [read_table(spark, f"{data_root}/sf0.01", n) for n in ("inspections", "inspection_updates")]
-    version_history(*tables).explain()
+    tables = ("inspections", "inspection_updates")
+    version_history(*(read_table(spark, f"{data_root}/sf0.01", name) for name in tables)).explain()
     assert capsys.readouterr().out.count("FileScan") == 4
 
 
@@ -82,14 +84,15 @@ def test_silver_is_merged_into_and_read_without_being_shuffled(spark, lake, data
             store, silver = Store(spark, lake.silver), read_silver(spark, lake.silver)
             changes = pending_changes(store.matching(SILVER, updates), updates, ["arrival_id"])
             for rows in (silver, zip_hotspots(silver), changes):
-                assert not moves_whole(rows._jdf.queryExecution().executedPlan(), store.parts(SILVER)[0])
+                plan = rows._jdf.queryExecution().executedPlan()
+                assert not moves_whole(plan, store.parts(SILVER)[0])
         assert_same_rows(
             silver.drop("id").collect(), run_sql(plain_sql("upsert_if_newer"), data_dir)[1]
         )
 
 
 def moves_whole(node, part, moving=False):
-    """Whether the part is shuffled or sorted before an aggregation or a semi join has thinned it."""
+    """Whether the part is shuffled or sorted before an aggregation or semi join has thinned it."""
     name, children = node.nodeName(), node.children()
     if name == "AdaptiveSparkPlan":
         return moves_whole(node.executedPlan(), part)

@@ -62,7 +62,8 @@ def test_a_resync_adds_thaws_and_removes_and_then_rests(spark, lake, tmp_path):
     served = [record("ahead", 5), record("frozen", 6), record(" rejected", 6, 2, approved_date="?")]
     served += [record(" missed", None, None), record("missed", None, 3)]
 
-    assert resync(served) == [("deleted", "removed"), ("frozen", "replaced"), ("missed", "inserted")]
+    actions = [("deleted", "removed"), ("frozen", "replaced"), ("missed", "inserted")]
+    assert resync(served) == actions
     assert tuples(read_quarantine(spark, lake.errors), "_error") == [
         ("approved_date: bad_timestamp",)
     ]

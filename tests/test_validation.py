@@ -234,7 +234,9 @@ def test_an_odd_element_neither_alters_nor_costs_its_neighbours(spark):
 def test_files_give_the_same_records_whichever_way_they_are_read(spark):
     landed = table(spark, BRONZE_FILES, awkward_tables()["bronze_files"])
     refused = landed.withColumn("body", F.regexp_replace("body", r"\}\s*\]\z", '},{"a":0,"a":0}]'))
-    usual, scanned = (validate_records(read_elements(each, with_raw=True)) for each in (landed, refused))
+    usual, scanned = (
+        validate_records(read_elements(each, with_raw=True)) for each in (landed, refused)
+    )
     assert_same_rows(scanned.where("""NOT raw <=> '{"a":0,"a":0}'""").collect(), usual.collect())
 
 
