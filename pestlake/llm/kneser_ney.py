@@ -46,8 +46,8 @@ RESIDENT_GRAMS = 1 << 19
 _MAX_FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (40, 46, 52)
 
-_SHARD_GRAMS = 1 << 17
-_JOIN_TEXT_BYTES = 32 << 20
+_SHARD_GRAMS = 1 << 19
+_JOIN_TEXT_BYTES = 128 << 20
 _STEP_BYTES = 1 << 20
 
 
@@ -81,24 +81,19 @@ def train(docs: DataFrame, scratch: Scratch, order: int = ORDER) -> LanguageMode
     schema = ", ".join(f"{name} long" for name in ["language", *words])
     grams = rows.mapInArrow(partial(_top_grams, words), schema)
 
-    with Scratch(docs.sparkSession) as steps:
-        count = F.count("*").alias("count")
-        top = grams.groupBy("language", *words).agg(count, F.count("*").alias("adjusted"))
-        counts = [steps.save(top)]
-        for first in range(1, order):
-            # Below the top order, an n-gram counts once for each word that it continues.
-            grouped = counts[0].groupBy("language", *words[first:])
-            totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-            counts.insert(0, steps.save(grouped.agg(*totals)))
-        discounted = concurrently(
-            docs.sparkSession, *(partial(_with_discount, each, steps) for each in counts)
-        )
-
-        languages = scratch.save(_language_totals(discounted[0]))
-        levels = [steps.save(_unigrams(discounted[0], languages, words[-1]))]
-        for length in range(2, order + 1):
-            level = _interpolate(discounted[length - 1], levels[-1], words[-length:])
-            levels.append(steps.save(level))
+    # Each kind of intermediate table is as large as the model, so it goes as soon as it has served.
+    with Scratch(docs.sparkSession) as estimates, Scratch(docs.sparkSession) as sharing:
+        with Scratch(docs.sparkSession) as counting:
+            unigrams, *longer = _with_discounts(_count(grams, words, counting), counting)
+            languages = scratch.save(_language_totals(unigrams))
+            levels = [estimates.save(_unigrams(unigrams, languages, words[-1]))]
+            shares = [
+                sharing.save(_context_shares(counts, words[-length:]))
+                for length, counts in enumerate(longer, 2)
+            ]
+        for level in shares:
+            levels.append(estimates.save(_interpolate(level, levels[-1])))
+        sharing.release()
         weights = scratch.save(_weights(levels))
     return LanguageModel(order, weights, languages.select("language", "unknown"))
 
@@ -118,7 +113,7 @@ def score(docs: DataFrame, model: LanguageModel, resident_grams: int = RESIDENT_
     # Each shard of the model is copied to as many tasks as the corpus needs, by document.
     shards = size // _SHARD_GRAMS + 1
     copies = text_bytes // (_JOIN_TEXT_BYTES * shards) + 1
-    resident = spark.sparkContext.broadcast(vars(_Resident.of(model.grams, size, resident_grams)))
+    resident = spark.sparkContext.broadcast(vars(_resident_part(model.grams, size, resident_grams)))
     order = model.order
 
     def ask(batches: Batches) -> Batches:
@@ -189,24 +184,40 @@ def _key(words: list[str]) -> Column:
     return reduce(extend, map(F.col, words))
 
 
-def _with_discount(counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add each n-gram's `discount`, estimated per language from how many have counts of 1 to 4."""
+def _count(grams: DataFrame, words: list[str], scratch: Scratch) -> list[DataFrame]:
+    """For each length from 1 on, the distinct n-grams with their `count` and `adjusted` count."""
+    top = scratch.save(grams.groupBy("language", *words).count())
+    counts = [top.withColumn("adjusted", F.col("count"))]
+    for first in range(1, len(words)):
+        # Below the top order, an n-gram counts once for each word that it continues.
+        totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
+        counts.insert(0, scratch.save(counts[0].groupBy("language", *words[first:]).agg(*totals)))
+    return counts
+
+
+def _with_discounts(counts: list[DataFrame], scratch: Scratch) -> list[DataFrame]:
+    """Add each n-gram's `discount`, from how many of its language and length have counts 1 to 4."""
     having = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = {k: k - (k + 1) * ratio * F.try_divide(having[k + 1], having[k]) for k in (1, 2, 3)}
     usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
     chosen = F.when(usable, F.array(*estimates.values())).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    discounts = scratch.save(counts.groupBy("language").agg(chosen.alias("discounts")))
+    levels = [each.withColumn("level", F.lit(number)) for number, each in enumerate(counts)]
+    kind = ["language", "level"]
+    together = reduce(DataFrame.union, [each.select(*kind, "adjusted") for each in levels])
+    discounts = scratch.save(together.groupBy(kind).agg(chosen.alias("discounts")).coalesce(1))
     discount = F.col("discounts")[F.least(F.col("adjusted"), F.lit(3)) - 1]
-    joined = lookup(counts, discounts, ["language"], F.struct(*counts.columns))
-    return joined.withColumn("discount", discount).drop("discounts")
+    return [
+        lookup(each, discounts, kind, F.struct(*each.columns)).withColumn("discount", discount)
+        for each in levels
+    ]
 
 
 def _language_totals(unigrams: DataFrame) -> DataFrame:
     """The discounted mass goes in equal shares to the known words and to one unknown word."""
     share = F.sum("discount") / F.sum("adjusted") / (F.count("*") + 1)
     totals = F.sum("adjusted").alias("total"), F.log(share).alias("unknown")
-    return unigrams.groupBy("language").agg(*totals)
+    return unigrams.groupBy("language").agg(*totals).coalesce(1)
 
 
 def _units(nats: Column) -> Column:
@@ -223,8 +234,8 @@ def _unigrams(counts: DataFrame, languages: DataFrame, word: str) -> DataFrame:
     )
 
 
-def _interpolate(counts: DataFrame, shorter: DataFrame, words: list[str]) -> DataFrame:
-    """The level above `shorter`. One n-gram of each context carries that context's `backoff`."""
+def _context_shares(counts: DataFrame, words: list[str]) -> DataFrame:
+    """Each n-gram's `own` share of its context, and that `left_over`. One names the `context`."""
     keyed = counts.select(
         _key(words).alias("key"),
         _key(words[:-1]).alias("context"),
@@ -235,7 +246,7 @@ def _interpolate(counts: DataFrame, shorter: DataFrame, words: list[str]) -> Dat
     )
     context = Window.partitionBy("context")
     total = F.sum("adjusted").over(context)
-    shared = keyed.select(
+    return keyed.select(
         "key",
         "suffix",
         "count",
@@ -243,9 +254,13 @@ def _interpolate(counts: DataFrame, shorter: DataFrame, words: list[str]) -> Dat
         ((F.col("adjusted") - F.col("discount")) / total).alias("own"),
         (F.sum("discount").over(context) / total).alias("left_over"),
     )
+
+
+def _interpolate(shares: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The level above `shorter`. One n-gram of each context carries that context's `backoff`."""
     lower = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
     backed_off = F.col("left_over") * F.col("lower")
-    return shared.join(lower, "suffix").select(
+    return shares.join(lower, "suffix").select(
         "key",
         "count",
         (F.col("own") + backed_off).alias("probability"),
@@ -273,27 +288,6 @@ class _Resident:
     keys: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, grams: DataFrame, size: int, limit: int) -> "_Resident":
-        filter_words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (size // 2).bit_length()), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _FILTER_SHIFTS)
-        word = F.col("key").bitwiseAND(len(filter_words) - 1).alias("word")
-        marked = grams.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits"))
-        # The opening marks are contexts of every text, though they have no count of their own.
-        frequent = grams.where(f"count > {_count_to_beat(grams, limit)} OR count = 0")
-        marked, frequent = concurrently(
-            grams.sparkSession, marked.toArrow, frequent.limit(limit).toArrow
-        )
-        filter_words[marked["word"].to_numpy()] = marked["bits"].to_numpy()
-
-        # A slot holds its most frequent n-gram, and starts with a key that cannot belong there.
-        frequent = frequent.sort_by("count")
-        slots = 2 << max(2 * len(frequent) - 1, 1).bit_length()
-        keys, weights = ~np.arange(slots), np.zeros(slots, np.int32)
-        slot = frequent["key"].to_numpy() & slots - 1
-        keys[slot], weights[slot] = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
-        return cls(filter_words, keys, weights)
-
     def settle(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights known here (else 0), and the places of the other keys the model may have."""
         slot = keys & len(self.keys) - 1
@@ -305,6 +299,28 @@ class _Resident:
         return self.weights.take(slot) * known, others[possible]
 
 
+def _resident_part(grams: DataFrame, size: int, limit: int) -> _Resident:
+    filter_words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (size // 2).bit_length()), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _FILTER_SHIFTS)
+    word = F.col("key").bitwiseAND(len(filter_words) - 1).alias("word")
+    marked = grams.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits"))
+    # The opening marks are contexts of every text, though they have no count of their own.
+    frequent = grams.where(f"count > {_count_to_beat(grams, limit)} OR count = 0").limit(limit)
+    with Scratch(grams.sparkSession) as scratch:
+        marked, frequent = concurrently(
+            grams.sparkSession, lambda: scratch.save(marked).toArrow(), frequent.toArrow
+        )
+    filter_words[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+
+    # A slot holds its most frequent n-gram, and starts with a key that cannot belong there.
+    frequent = frequent.sort_by("count")
+    slots = 2 << max(2 * len(frequent) - 1, 1).bit_length()
+    keys, weights = ~np.arange(slots), np.zeros(slots, np.int32)
+    slot = frequent["key"].to_numpy() & slots - 1
+    keys[slot], weights[slot] = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
+    return _Resident(filter_words, keys, weights)
+
+
 def _count_to_beat(grams: DataFrame, limit: int) -> int:
     """The least count that at most `limit` n-grams exceed. Distinct counts are few."""
     at_least = F.sum("grams").over(Window.orderBy(F.desc("count")))
