@@ -68,7 +68,7 @@ def response_records(pages: DataFrame, fetched_at: str = "1970-01-01T00:00:00Z")
     rows = pages.select(
         F.col("page_id").cast("long"),
         url.alias("url"),
-        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
+        F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("sha1", F.sha1("payload"))
     size = F.octet_length("payload")
     http = _header(
