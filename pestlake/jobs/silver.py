@@ -105,12 +105,13 @@ def find_changes(
     stored = store.matching(SILVER, records).select("id", KEY, VERSION, *shown)
     changes = pending_changes(stored, _as_deliveries(records, order), order, thaw=thaw)
 
-    def adopt() -> None:
+    def note_highest_id() -> None:
         if _HIGHEST_ID not in store.notes:
             store.notes[_HIGHEST_ID] = store.read(SILVER).agg(F.max("id")).first()[0] or 0
-        store.ensure_buckets(SILVER)
 
-    return concurrently(store.spark, lambda: scratch.save(changes), adopt)[0]
+    # The first merge into an adopted table also takes stock of it.
+    first_time = note_highest_id, lambda: store.ensure_buckets(SILVER)
+    return concurrently(store.spark, lambda: scratch.save(changes), *first_time)[0]
 
 
 def stage_changes(store: Store, changes: DataFrame) -> DataFrame:

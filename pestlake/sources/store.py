@@ -86,7 +86,7 @@ class Store:
         wanted, touched = rows.select(columns).distinct(), None
         if buckets := self._bucket_count(table):
             touched = buckets_of(rows, columns, buckets)
-            wanted = wanted.repartition(buckets, *columns).hint("shuffle_hash")
+            wanted = wanted.repartition(buckets, *columns)
         return self._current(table, parts, touched).join(wanted, columns, "left_semi")
 
     def create(self, table: Table, existing: str | None = None) -> bool:
@@ -168,8 +168,9 @@ class Store:
             layers = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(later)]
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
             newest = reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1")
-        # Hashing the few changed keys of a bucket spares sorting the first part.
-        replaced = newest.hint("shuffle_hash") if parts[0] in self._buckets else newest
+        # Where a bucket has few changed keys, hashing them spares sorting the first part.
+        room = self._buckets.get(parts[0], 0) * REWRITE_SHARE * BUCKET_BYTES
+        replaced = newest.hint("shuffle_hash") if sum(map(self._size, parts[1:])) < room else newest
         unchanged = first.join(replaced, list(table.key), "left_anti")
         return unchanged.select(*table.columns).union(newest.select(*table.columns))
 

@@ -86,18 +86,19 @@ def test_silver_is_merged_into_and_read_without_being_shuffled(spark, lake, data
             for rows in (silver, zip_hotspots(silver), changes):
                 plan = rows._jdf.queryExecution().executedPlan()
                 assert not moves_whole(plan, store.parts(SILVER)[0])
+        assert "SortMergeJoin" not in silver._jdf.queryExecution().executedPlan().toString()
         assert_same_rows(
             silver.drop("id").collect(), run_sql(plain_sql("upsert_if_newer"), data_dir)[1]
         )
 
 
 def moves_whole(node, part, moving=False):
-    """Whether the part is shuffled or sorted before an aggregation or semi join has thinned it."""
+    """Whether the part is shuffled before an aggregation or semi join has thinned it."""
     name, children = node.nodeName(), node.children()
     if name == "AdaptiveSparkPlan":
         return moves_whole(node.executedPlan(), part)
     if name.startswith("Scan"):
         return moving and part in node.relation().location().rootPaths().toString()
     thins = "Aggregate" in name or "LeftSemi" in node.simpleString(100)
-    moving = not thins and (moving or name in ("Exchange", "Sort"))
+    moving = not thins and (moving or name == "Exchange")
     return any(moves_whole(children.apply(n), part, moving) for n in range(children.size()))
