@@ -26,9 +26,14 @@ def salted_lookup(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str | Column, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: str | Column,
+    how: str = "left",
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """The same for a stored `table` of short rows, which is counted and broadcast if small."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if table.count() <= (max_broadcast_rows or MAX_BROADCAST_ROWS):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_lookup(rows, table, keys, spread, how)
