@@ -336,7 +336,8 @@ def _edge_batch(ids: np.ndarray, found: list[_Found]) -> pa.RecordBatch:
 
 def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
     """How many links a sample of the vectors truly has, by comparing it with all, in blocks."""
-    sample = nodes.orderBy(F.xxhash64("id")).limit(sample_size).toArrow().sort_by("space")
+    drawn = F.pmod(F.xxhash64("id"), F.lit(max(nodes.count(), 1))) < sample_size
+    sample = nodes.where(drawn).limit(sample_size).toArrow().sort_by("space")
     spaces, probes = sample["space"].to_numpy(), {}
     for start, stop in pairwise(run_bounds(spaces)):
         rows = sample[start:stop]

@@ -28,6 +28,9 @@ from pestlake.runtime import Scratch
 CAPACITY = 1024
 MAX_PADDING = 0.03
 
+# Up to this many tasks, the number of the first full window of each is broadcast.
+_BROADCAST_TASKS = 2_000_000
+
 Pattern = tuple[list[int], int]
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "ids")
 
@@ -73,7 +76,8 @@ def pack_documents(
 
     rank = F.col("earlier") + F.col("serial")
     is_full = F.col("length") == capacity
-    full = lookup(pieces.where(is_full), counts.where(is_full), ["length", "task"], "serial")
+    per_task = counts.where(is_full).select("task", "earlier")
+    full = lookup(pieces.where(is_full), per_task, ["task"], "serial", "inner", _BROADCAST_TASKS)
     full = full.select(*_PIECE, rank.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
     first_place = capacity * histogram.pop(capacity, 0)
