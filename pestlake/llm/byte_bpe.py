@@ -1,9 +1,11 @@
 """Byte-level BPE in Spark expressions, for vocabularies given as ranked byte strings.
 
-A task gathers some megabytes of documents into one row that holds their distinct words. The
-merges are folded over each of those words once, and the documents are put together from the
-results, so there is no shuffle. Only the splitting runs in Python, whose Unicode tables are as new
-as those of the common tokenizers while the JVM's may be years older.
+A task gathers some megabytes of documents into one row that holds their distinct words. The merges
+are folded over each of those words once, and the documents are put together from the results, so
+no text is shuffled. Words that nearly every task would meet are folded beforehand, once for all.
+
+Only the splitting runs in Python, whose Unicode tables are as new as those of the common tokenizers
+while the JVM's may be years older.
 """
 
 import base64
@@ -20,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import Batches, by_size, flat_bytes, list_column, whole
+from pestlake.llm.arrays import Batches, bounds_of, by_size, flat_bytes, list_column, whole
 from pestlake.llm.expressions import concat_pieces, let
 from pestlake.llm.tokenizing import as_strings, split_chunks
 
@@ -32,7 +34,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold takes time quadratic in a word's length. Longer words reach it cut into their tokens.
 LONG_WORD_BYTES = 256
 
-_GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
+_STEP_BYTES = 1 << 20
+_STEP_CHUNKS = 1 << 14
+
+# The words folded beforehand are those of this share of the texts, within these bounds.
+_COMMON_SHARE = 1 / 8
+_COMMON_TEXT_BYTES = 128 << 20
+_COMMON_WORDS = 1_500_000
+_COMMON_WORD_BYTES = 24
+
+_WORDS = "words array<struct<done: boolean, parts: array<int>>>"
+_DOCS = "docs array<struct<doc_id: long, words: array<int>>>"
 
 # A part of a word is one number with three fields: the rank of its merger with the next part, the
 # place of its first byte, and its own rank. So the least number is the next merge.
@@ -48,27 +61,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """`doc_id` and the token `ids` of `text`, for every row, whatever its id.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. A null or
-    empty text has no ids. Texts and words of any length are encoded whole.
+    empty text has no ids. Texts and words of any length are encoded whole. `group_bytes` changes
+    the cost, never the result.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("the vocabulary must rank every single byte")
     if max(ranks.values()) >= _NO_RANK:
         raise ValueError(f"ranks must be below {_NO_RANK}")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-
-    def group(batches: Batches) -> Batches:
-        for rows in by_size(batches, "text", _GROUP_BYTES):
-            yield _group_row(rows, shared.value)
-
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    groups = rows.mapInArrow(
-        group, "words array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
-    )
     word_ids = _merge_words(F.col("words"), ranks)
+    known = _known_words(rows, dict(ranks), word_ids, group_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), known))
+
+    def group(batches: Batches) -> Batches:
+        for step in by_size(batches, "text", group_bytes):
+            yield _group_row(step, *shared.value)
+            pa.default_memory_pool().release_unused()
 
     def assemble(encoded: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -77,6 +89,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
         return F.transform("docs", document)
 
+    groups = rows.mapInArrow(group, f"{_WORDS}, {_DOCS}")
     return groups.select(F.inline(let(word_ids, assemble)))
 
 
@@ -86,8 +99,38 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return concat_pieces(ids, (pieces.get(rank, b"") for rank in range(max(pieces) + 1)))
 
 
+def _known_words(rows: DataFrame, ranks: Ranks, word_ids: Column, group_bytes: int) -> pa.Table:
+    """The `word` and `ids` of every token and of common words, to spare groups folding them."""
+    own_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
+    tokens = pa.table({"word": list(ranks), "ids": own_ids})
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if text_bytes <= group_bytes:
+        return tokens
+
+    def split(batches: Batches) -> Batches:
+        for step in by_size(batches, "text", group_bytes):
+            chunks, _ = _numbered_chunks(step)
+            yield pa.record_batch({"word": _split_words(chunks.dictionary, ranks).values.unique()})
+
+    def gather(batches: Batches) -> Batches:
+        for step in by_size(batches, "word", group_bytes):
+            words = step["word"].unique()
+            yield _one_row(words=_first_parts(words, ranks, tokens), word=words)
+
+    common = (
+        rows.sample(min(_COMMON_SHARE, _COMMON_TEXT_BYTES / text_bytes), seed=0)
+        .mapInArrow(split, "word binary")
+        .where(F.length("word") <= _COMMON_WORD_BYTES)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "word")
+        .mapInArrow(gather, f"{_WORDS}, word array<binary>")
+        .select(F.inline(F.arrays_zip("word", word_ids.alias("ids"))))
+        .limit(_COMMON_WORDS)
+    )
+    return pa.concat_tables([tokens, common.toArrow().cast(tokens.schema)]).combine_chunks()
+
+
 def _merge_words(words: Column, ranks: Ranks) -> Column:
-    """The token ids of each word, which is given as the ranks of its bytes.
+    """The token ids of each word, whose `parts` are the ranks of its bytes unless it is `done`.
 
     Spark scans a map for its key, so the literal rank map is a hash table of many small ones.
     Within one, the left part of a pair determines the right.
@@ -109,7 +152,11 @@ def _merge_words(words: Column, ranks: Ranks) -> Column:
             bucket = table[(left * _SCATTER).bitwiseXOR(right).bitwiseAND(mask)]
             return F.shiftleft(F.coalesce(bucket[left], F.lit(_NO_RANK)), _MERGER_SHIFT)
 
-        return F.transform(words, lambda word: _merge_word(word, merger))
+        def ids(word: Column) -> Column:
+            merged = let(word["parts"], lambda parts: _merge_word(parts, merger))
+            return F.when(word["done"], word["parts"]).otherwise(merged)
+
+        return F.transform(words, ids)
 
     # One long string travels with each task much faster than the table that it spells.
     return let(let(F.lit(json.dumps(buckets, separators=(",", ":"))), parse), merge_all)
@@ -157,35 +204,48 @@ def _merge_word(word: Column, merger: Callable[[Column, Column], Column]) -> Col
     return F.aggregate(word, F.transform(word, single_byte), merge_best, finish)
 
 
-def _group_row(rows: pa.Table, ranks: Ranks) -> pa.RecordBatch:
+def _group_row(rows: pa.Table, ranks: Ranks, known: pa.Table) -> pa.RecordBatch:
     """One row with the distinct words of `rows`, and each document as numbers of those words."""
-    chunks, chunk_bounds = split_chunks(rows["text"])
-    chunks = chunks.dictionary_encode()
+    chunks, chunk_bounds = _numbered_chunks(rows)
     chunk_words = _split_words(chunks.dictionary, ranks)
     words = chunk_words.values.dictionary_encode()
     in_order = list_column(words.indices, chunk_words.offsets.to_numpy()).take(chunks.indices)
     per_doc = list_column(in_order.values, in_order.offsets.to_numpy()[chunk_bounds])
     docs = pa.StructArray.from_arrays([whole(rows["doc_id"]), per_doc], ["doc_id", "words"])
-    columns = {"words": _first_parts(words.dictionary, ranks), "docs": docs}
-    return pa.record_batch({name: list_column(x, [0, len(x)]) for name, x in columns.items()})
+    return _one_row(words=_first_parts(words.dictionary, ranks, known), docs=docs)
 
 
-def _split_words(chunks: pa.Array, ranks: Ranks) -> pa.Array:
-    split = regex.compile(SPLIT_PATTERN).findall
-    words = (
-        split(chunk) if 4 * len(chunk) <= LONG_WORD_BYTES else _shortened(split(chunk), ranks)
-        for chunk in as_strings(chunks)
-    )
-    return pa.array(words, pa.list_(pa.binary()), size=len(chunks))
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
+    lists = [list_column(values, [0, len(values)]) for values in columns.values()]
+    return pa.record_batch(lists, list(columns))
+
 
+def _numbered_chunks(rows: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
+    steps = by_size(rows.to_batches(), "text", _STEP_BYTES)
+    chunks, bounds = zip(*(split_chunks(step["text"]) for step in steps), strict=True)
+    numbered = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    return numbered, bounds_of(np.concatenate(list(map(np.diff, bounds))))
 
-def _first_parts(words: pa.Array, ranks: Ranks) -> pa.Array:
-    """The ranks of each word's bytes, or just its own if it is a token."""
+
+def _split_words(chunks: pa.Array, ranks: Ranks) -> pa.Array:
+    split, steps = regex.compile(SPLIT_PATTERN).findall, []
+    for start in range(0, len(chunks) + 1, _STEP_CHUNKS):
+        words = [
+            split(chunk) if 4 * len(chunk) <= LONG_WORD_BYTES else _shortened(split(chunk), ranks)
+            for chunk in as_strings(chunks.slice(start, _STEP_CHUNKS))
+        ]
+        steps.append(pa.array(words, pa.list_(pa.binary())))
+    return pa.concat_arrays(steps)
+
+
+def _first_parts(words: pa.Array, ranks: Ranks, known: pa.Table) -> pa.Array:
+    """The ids of each known word, and the ranks of the bytes of each other one."""
     data, bounds = flat_bytes(words)
     of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    own = pa.array(ranks.values(), pa.int32()).take(pc.index_in(words, pa.array(ranks.keys())))
-    whole_word = list_column(own, np.arange(len(own) + 1))
-    return pc.if_else(own.is_valid(), whole_word, list_column(of_byte[data], bounds))
+    met = known.filter(pc.is_in(known["word"], words))
+    ids = whole(met["ids"]).take(pc.index_in(words, whole(met["word"])))
+    parts = pc.if_else(ids.is_valid(), ids, list_column(of_byte[data], bounds))
+    return pa.StructArray.from_arrays([ids.is_valid(), parts], ["done", "parts"])
 
 
 def _shortened(words: list[str], ranks: Ranks) -> list[bytes]:

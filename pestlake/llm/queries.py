@@ -51,12 +51,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     ids = F.col("ids")
     packed = concat_pieces(ids, (n.to_bytes(4, "little") for n in range(max(ranks.values()) + 1)))
-    return byte_bpe.encode(read_corpus_table(spark, data_dir), ranks).select(
+    digests = byte_bpe.encode(read_corpus_table(spark, data_dir), ranks).select(
         "doc_id",
         F.array_size(ids).cast("long").alias("n_tokens"),
         F.sha2(packed, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
+    return Scratch(spark).save(digests)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

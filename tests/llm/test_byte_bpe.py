@@ -23,8 +23,8 @@ def library(ranks):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-def assert_round_trip(spark, texts, ranks):
-    encoded = byte_bpe.encode(documents(spark, enumerate(texts)), ranks)
+def assert_round_trip(spark, texts, ranks, **options):
+    encoded = byte_bpe.encode(documents(spark, enumerate(texts)), ranks, **options)
     rows = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks)).collect()
     encode = library(ranks)
     for row, text in zip(sorted(rows), texts, strict=True):
@@ -40,12 +40,13 @@ def test_odd_texts_match_the_library_and_come_back(spark, ranks):
     assert_round_trip(spark, [*ODD_TEXTS, *noise, *long_words, prose(1, 50_000, 500)], ranks)
 
 
-def test_merges_go_by_rank_and_then_from_the_left(spark):
+@pytest.mark.parametrize("group_bytes", [byte_bpe.GROUP_BYTES, 500])
+def test_merges_go_by_rank_and_then_from_the_left(spark, group_bytes):
     merged = [b"abab", b"bb", b"aa", b"ab", b"aab", b"bba", b"baba", b"aaaaa"]
     ranks = {piece: rank for rank, piece in enumerate([bytes([n]) for n in range(256)] + merged)}
     draw = random.Random(2)
     texts = ["".join(draw.choices("ab", k=size)) for size in [*range(1, 12)] * 30 + [300, 900]]
-    assert_round_trip(spark, texts, ranks)
+    assert_round_trip(spark, texts, ranks, group_bytes=group_bytes)
 
 
 def test_every_row_is_encoded_whatever_its_id(spark):
