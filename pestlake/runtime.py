@@ -12,7 +12,7 @@ from functools import cache
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _WHILE_SAVING = {
@@ -127,11 +127,11 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_counted(self, rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
-        """The same, with the number of rows or the sum of their `amount`, at no further job."""
-        seen = Observation()
-        total = F.count("*") if amount is None else F.sum(amount.cast("bigint"))
-        saved = self.save(rows.observe(seen, total.alias("total")))
-        return saved, seen.get["total"] or 0
+        """The same, with the number of rows or the sum of their `amount`."""
+        # An `Observation` would spare a job, but after one Spark 4.1 cannot ship a trained model.
+        saved = self.save(rows)
+        total = F.count("*") if amount is None else F.sum(amount.cast("long"))
+        return saved, saved.agg(total).first()[0] or 0
 
     def release(self) -> None:
         """Remove the folder that this object made. Its tables cannot be read afterwards."""
