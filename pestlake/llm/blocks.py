@@ -57,7 +57,10 @@ class Blocks:
     ) -> DataFrame:
         """Apply `work` to each block and the parcels addressed to it."""
         together = self._grouped().cogroup(answers.groupBy("to"))
-        return together.applyInArrow(lambda block, parcels: work(block, parcels), schema)
+        # A block may come in several batches, and Arrow's `if_else` fails on strings sliced to fit.
+        return together.applyInArrow(
+            lambda block, parcels: work(block.combine_chunks(), parcels), schema
+        )
 
     def _grouped(self):
         # Fresh column identities let a pass meet answers that derive from the same rows.

@@ -4,6 +4,7 @@ import pytest
 
 from pestlake.llm import queries
 from pestlake.llm.substring_dedup import remove_repeated_passages
+from pestlake.runtime import default_settings
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stated_rows, stored_rows, words
 
 
@@ -73,6 +74,13 @@ def test_finds_a_passage_at_the_end_of_a_very_long_text(spark):
     assert dict(cut.select("doc_id", "n_removed").collect()) == {1: 0, 2: 50, 3: 0}
 
 
+def test_a_block_may_arrive_in_several_batches(spark):
+    rows = [(number, prose(number, 60)) for number in range(40)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 2000}):
+        cut = remove_repeated_passages(documents(spark, rows))
+        assert sorted(cut.select("doc_id", "text").collect()) == rows
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
