@@ -10,7 +10,7 @@ from pestlake.llm import kneser_ney
 from pestlake.llm.perplexity_filter import classify_by_perplexity, trusted_ids
 from pestlake.llm.queries import read_corpus_table
 from pestlake.runtime import Scratch
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
 
 
 class TextbookModel:
@@ -105,6 +105,28 @@ def test_odd_rows_get_their_stated_verdicts(spark):
     assert sum(row.trained_on for row in found) == 30
 
 
+def test_a_third_of_junk_and_a_third_of_near_copies_do_not_move_the_limit(spark):
+    # The junk and the near copies are made up for the test. Half of the near copies are trusted.
+    clean = [(n, skewed(n, 200), "a") for n in range(150)]
+    junk = [(n, prose(n, 200), "a") for n in range(150, 300)]
+    near_copies = [(n, edited(clean[0][1], n, 1), "a") for n in range(300, 450)]
+    trusted = spark.range(450).where("id < 80 OR id >= 375").toDF("doc_id")
+    alone, mixed = (
+        classify_by_perplexity(documents(spark, rows, "lang string"), trusted).collect()
+        for rows in (clean, clean + junk + near_copies)
+    )
+    assert sorted(row.doc_id for row in mixed if not row.kept) == list(range(150, 300))
+    assert {row.max_perplexity for row in mixed} == {alone[0].max_perplexity}
+
+
+def test_a_language_with_too_few_trusted_documents_is_filtered_with_a_warning(spark):
+    rows = [*((n, skewed(n, 200), "a") for n in range(60)), (60, prose(1, 200), "a")]
+    trusted = spark.range(10).toDF("doc_id")
+    with pytest.warns(UserWarning, match="too few trusted documents"):
+        found = classify_by_perplexity(documents(spark, rows, "lang string"), trusted).collect()
+    assert [row.doc_id for row in found if not row.kept] == [60]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [], "lang string")
     assert classify_by_perplexity(docs, docs).count() == 0
