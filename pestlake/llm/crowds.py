@@ -2,9 +2,13 @@
 
 Two vectors that each lie within half the threshold's angle of a group's centre are linked, so this
 core of a group needs no comparison. Only the fringe is compared, with all the group, in tiles.
+
+A vector outside a group can only link with it if it lies within the group's angular radius plus the
+threshold's angle of the centre. All such vectors are compared with the group, in tiles too.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +17,75 @@ from pyspark.sql import functions as F
 
 from pestlake.llm.arrays import Batches, whole_groups
 from pestlake.llm.expressions import let
-from pestlake.llm.tiling import tile_meetings
+from pestlake.llm.tiling import cross_meetings, tile_meetings
 from pestlake.llm.vectors import by_length, facing_rows, unit_vectors
 from pestlake.operators.lookups import lookup, salted_lookup
 from pestlake.runtime import Scratch
 
 _ROUNDING_MARGIN = 1e-9
+# Near a cosine of 1, an angle is only as exact as the root of the cosine's rounding error.
+_ANGLE_MARGIN = 1e-6
+
+
+def outside_links(
+    members: DataFrame, nodes: DataFrame, threshold: float, tile: int, scratch: Scratch
+) -> DataFrame:
+    """One link (`id`, `neighbour`, `similarity`) from `members` to each other group they link with.
+
+    Both tables have `id`, `space`, `vector` and the group's `root`; `nodes` holds all vectors.
+    """
+    # Any direction serves as a centre, should a group's vectors cancel out.
+    mean = F.col("centre").cast(dict(members.dtypes)["vector"])
+    centre = F.when(F.exists(mean, lambda x: x != 0), mean)
+    centre = centre.otherwise(F.transform(mean, lambda _: F.lit(1).cast("float")))
+    centres = scratch.save(_centres(members).withColumn("centre", centre))
+    cosine = _cosine(_scaled("vector"), _scaled("centre"))
+    # Core and fringe each have a radius, so that a far fringe does not widen the core's reach.
+    part = F.xxhash64("root", F.col("cosine") >= _half_angle(threshold))
+    centred = salted_lookup(members, centres, ["root"], "id").withColumn("cosine", cosine)
+    placed = scratch.save(
+        centred.select("id", "space", "vector", "root", "cosine", part.alias("part"))
+    )
+
+    reach = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    reach += math.acos(max(-1.0, min(threshold, 1.0))) + _ANGLE_MARGIN
+    least = F.when(reach < math.pi, F.cos(reach)).otherwise(-math.inf).alias("least")
+    parts = placed.groupBy("part", "root", "space").agg(least).join(centres, "root")
+    parts = parts.withColumnsRenamed({"part": "id", "centre": "vector"})
+    nodes = nodes.select("id", "space", "vector", "root")
+    within_reach = _pairs(cross_meetings(parts, nodes, "space", tile, scratch), np.nonzero)
+    near = scratch.save(within_reach.selectExpr("id AS part", "neighbour AS id").join(nodes, "id"))
+
+    def one_each(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        there = np.flatnonzero(linked.any(axis=0))
+        return linked.argmax(axis=0)[there], there
+
+    inside = placed.drop("cosine").withColumn("least", F.lit(float(threshold)))
+    links = _pairs(cross_meetings(inside, near, "part", tile, scratch), one_each)
+    link = F.min(F.struct("id", "neighbour", "similarity")).alias("link")
+    return links.groupBy("root", "other_root").agg(link).select("link.*")
+
+
+def _pairs(meetings: DataFrame, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """What `choose` takes of the pairs across groups that reach the left row's `least` cosine."""
+    names = ["id", "neighbour", "root", "other_root"]
+
+    def compare(batches: Batches) -> Batches:
+        for rows in by_length(whole_groups(batches, "meeting")):
+            ids, roots, side = (rows[name].to_numpy() for name in ("id", "root", "side"))
+            vectors, least = unit_vectors(rows["vector"]), rows["least"].fill_null(0).to_numpy()
+            for own, others in facing_rows(rows):
+                if len(own) and len(others) and side[own[0]] < 0:
+                    similarity = vectors[own] @ vectors[others].T
+                    apart = roots[own, None] != roots[others]
+                    here, there = choose((similarity >= least[own, None]) & apart)
+                    left, right = own[here], others[there]
+                    ends = [ids[left], ids[right], roots[left], roots[right]]
+                    yield pa.record_batch([*ends, similarity[here, there]], [*names, "similarity"])
+
+    schema = ", ".join([*(f"{name} long" for name in names), "similarity double"])
+    in_order = meetings.repartition("meeting").sortWithinPartitions("meeting", "space")
+    return in_order.mapInArrow(compare, schema)
 
 
 def count_links(members: DataFrame, threshold: float, tile: int, scratch: Scratch) -> DataFrame:

@@ -11,7 +11,8 @@ once. Pools are cut into tiles of bounded size.
 
 Lists that grew without end would hold all pairs of a large group of near copies. So a vector whose
 list is full at its greatest length counts as crowded. It keeps its farthest links, which hold the
-group together, and all links in its group are afterwards counted exactly by `crowds`.
+group together. Afterwards `crowds` joins to its group every vector that links with a member, and
+counts all links in the group, both exactly.
 """
 
 import logging
@@ -50,7 +51,8 @@ class Search:
     Lists start with room for `neighbours` and grow to `max_neighbours`. Each of `projections` sorts
     the vectors by random hyperplanes and compares runs of `leaf`. A task compares two `tile`s of
     vectors at a time. The search ends once an iteration finds no new link and `target_recall` of
-    the true links of `audit_vectors` are known, or with a warning after `max_iterations`.
+    the true links of those `audit_vectors` that lie outside crowded groups are known, or with a
+    warning after `max_iterations`.
     """
 
     neighbours: int = 6
@@ -70,7 +72,8 @@ class NearDuplicates:
     `vectors` has `vec_id`, `n_links`, `component_id`, `kept` and `representative`, the smallest id
     with the same label and vector. `links` has `id`, `neighbour` and `similarity` for the pairs of
     linked representatives: all of them, or in a crowded group enough to connect it. `recall` is the
-    audited share of true links that `n_links` counts.
+    audited share of true links that `n_links` counts, taken apart for the vectors inside and
+    outside crowded groups: the lower of the two.
     """
 
     vectors: DataFrame
@@ -103,14 +106,15 @@ def find_near_duplicates(
             )
         )
         graph, truth = _descend(nodes.select("id", "space", "vector"), threshold, search, scratch)
+        links, groups = _close_crowds(nodes, graph, threshold, search, scratch)
         ends = F.least("id", "neighbour"), F.greatest("id", "neighbour")
-        pairs = graph.where(F.col("similarity") >= threshold).groupBy(*ends).max("similarity")
+        pairs = links.groupBy(*ends).max("similarity")
         links = results.save(pairs.toDF("id", "neighbour", "similarity"))
-        roots = connected_components(links.select("id", "neighbour"), scratch).toDF("id", "root")
-        nodes = nodes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        per_node = scratch.save(_with_degrees(nodes, graph, links, threshold, search, scratch))
+        nodes = nodes.join(groups, "id")
+        per_node = scratch.save(_with_degrees(nodes, links, threshold, search, scratch))
 
-        recall = _recall(per_node.select("id", F.col("links").alias("found")), truth)
+        degrees = per_node.select("id", "in_crowd", F.col("links").alias("found"))
+        recall = _recall(degrees.join(F.broadcast(truth), "id"))
         if recall < search.target_recall:
             warnings.warn(f"the search ended at an audited recall of {recall:.3f}", stacklevel=2)
         n_links = F.zeroifnull(F.col("copies") - 1 + F.col("linked_copies"))
@@ -166,7 +170,7 @@ def _descend(
         with Scratch(spark) as pools:
             proposed = _neighbours_of_neighbours(graph, nodes, threshold, search, pools)
             before, (graph, found) = found, improved(graph, proposed, *fresh)
-        recall = _recall(_audited_degrees(graph.where(is_link), truth), truth)
+        recall = _recall(_audited_degrees(graph.where(is_link), truth).where("NOT in_crowd"))
         _log.info("Iteration %d: %d listed links, audited recall %.4f", number, found, recall)
         falls_short = recall < search.target_recall
         if found == before and not falls_short:
@@ -197,13 +201,36 @@ def _best_neighbours(edges: tuple[DataFrame, ...], is_link: Column, search: Sear
     return distinct.withColumns(marks).where("listed").drop("listed")
 
 
+def _close_crowds(
+    nodes: DataFrame, graph: DataFrame, threshold: float, search: Search, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The links, completed until none leaves a crowded group; and each `id`'s `root`, `in_crowd`.
+
+    Each pass compares with the outside only those members that the pass before has brought in.
+    """
+    links = graph.where(F.col("similarity") >= threshold).select("id", "neighbour", "similarity")
+    ids = nodes.select("id")
+    compared = ids.limit(0)
+    while True:
+        roots = connected_components(links.select("id", "neighbour"), scratch).toDF("id", "root")
+        rooted = ids.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        crowded = rooted.join(graph.where("crowded"), "id", "left_semi").select("root").distinct()
+        crowded = scratch.save(crowded.withColumn("in_crowd", F.lit(True)))
+        groups = scratch.save(lookup(rooted, crowded, ["root"], "id").fillna(False))
+        with Scratch(nodes.sparkSession) as tiles:
+            grouped = nodes.select("id", "space", "vector").join(groups, "id")
+            joined = grouped.where("in_crowd").join(compared, "id", "left_anti")
+            joined, pending = tiles.save_counted(joined)
+            if pending:
+                missed = crowds.outside_links(joined, grouped, threshold, search.tile, tiles)
+                missed, pending = scratch.save_counted(missed)
+        if not pending:
+            return links, groups
+        links, compared = links.union(missed), groups.where("in_crowd").select("id")
+
+
 def _with_degrees(
-    nodes: DataFrame,
-    graph: DataFrame,
-    links: DataFrame,
-    threshold: float,
-    search: Search,
-    scratch: Scratch,
+    nodes: DataFrame, links: DataFrame, threshold: float, search: Search, scratch: Scratch
 ) -> DataFrame:
     """Add each node's number of `links` and of `linked_copies`, counted anew in crowded groups."""
     ends = F.stack(F.lit(2), "id", "neighbour", "neighbour", "id").alias("id", "neighbour")
@@ -211,10 +238,8 @@ def _with_degrees(
     listed = links.select(ends, F.lit(1).alias("links")).join(weights, "neighbour")
     counts = listed.select("id", "links", "linked_copies", F.lit(False).alias("exact"))
 
-    crowded = nodes.join(graph.where("crowded"), "id", "left_semi").select("root").distinct()
-    crowded, groups = scratch.save_counted(crowded)
-    if groups:
-        members = scratch.save(lookup(nodes, crowded, ["root"], "id", "inner"))
+    members, any_crowd = scratch.save_counted(nodes.where("in_crowd"))
+    if any_crowd:
         exact = crowds.count_links(members, threshold, search.tile, scratch)
         counts = counts.union(exact.withColumn("exact", F.lit(True)))
 
@@ -222,7 +247,8 @@ def _with_degrees(
         return F.coalesce(F.sum(F.when(F.col("exact"), F.col(name))), F.sum(name)).alias(name)
 
     degrees = counts.groupBy("id").agg(best("links"), best("linked_copies"))
-    return nodes.select("id", "content", "copies", "root").join(degrees, "id", "left").fillna(0)
+    described = nodes.select("id", "content", "copies", "root", "in_crowd")
+    return described.join(degrees, "id", "left").fillna(0)
 
 
 def _projected_neighbours(
@@ -335,7 +361,7 @@ def _edge_batch(ids: np.ndarray, found: list[_Found]) -> pa.RecordBatch:
 
 
 def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
-    """How many links a sample of the vectors truly has, by comparing it with all, in blocks."""
+    """A sample's true number of `links`, and one `partner` each, by comparing it with all."""
     drawn = F.pmod(F.xxhash64("id"), F.lit(max(nodes.count(), 1))) < sample_size
     sample = nodes.where(drawn).limit(sample_size).toArrow().sort_by("space")
     spaces, probes = sample["space"].to_numpy(), {}
@@ -352,23 +378,27 @@ def _true_degrees(nodes: DataFrame, threshold: float, sample_size: int) -> DataF
                 if spaces[start] in shared.value:
                     (ids, vectors), rows = shared.value[spaces[start]], batch[start:stop]
                     linked = vectors @ unit_vectors(rows["vector"]).T >= threshold
-                    linked &= ids[:, None] != rows["id"].to_numpy()
-                    yield pa.record_batch({"id": ids, "links": linked.sum(axis=1)})
+                    others = rows["id"].to_numpy()
+                    linked &= ids[:, None] != others
+                    found = [ids, linked.sum(axis=1), others[linked.argmax(axis=1)]]
+                    yield pa.record_batch(found, ["id", "links", "partner"])
 
-    counted = nodes.mapInArrow(count, "id long, links long").where("links > 0")
-    return counted.groupBy("id").agg(F.sum("links").alias("links"))
+    counted = nodes.mapInArrow(count, "id long, links long, partner long").where("links > 0")
+    totals = F.sum("links").alias("links"), F.min("partner").alias("partner")
+    return counted.groupBy("id").agg(*totals)
 
 
 def _audited_degrees(links: DataFrame, truth: DataFrame) -> DataFrame:
-    """The links `found` so far per audited vector. One in a crowded group will get them all."""
-    crowded = links.where("crowded").selectExpr("id AS neighbour", "true AS near")
-    audited = links.join(F.broadcast(truth), "id").join(crowded.distinct(), "neighbour", "left")
-    found = F.when(F.some(F.col("crowded") | F.col("near")), F.max("links")).otherwise(F.count("*"))
-    return audited.groupBy("id").agg(found.alias("found"))
-
-
-def _recall(degrees: DataFrame, truth: DataFrame) -> float:
-    """The mean share of an audited vector's links that were `found`, so all count alike."""
-    shares = degrees.join(F.broadcast(truth), "id").agg(F.sum(F.col("found") / F.col("links")))
-    (found,), audited = concurrently(truth.sparkSession, shares.first, truth.count)
-    return min(round((found or 0.0) / audited, 9), 1.0) if audited else 1.0
+    """`truth` with the links `found` so far, and whether a vector is sure to end up `in_crowd`."""
+    listed = links.join(F.broadcast(truth), "id", "left_semi").select("id", "neighbour", F.lit(1))
+    known = truth.select("id", F.explode(F.array("id", "partner")), F.lit(0))
+    crowded = links.where("crowded").selectExpr("id AS neighbour", "true AS near").distinct()
+    ends = listed.union(known).toDF("id", "neighbour", "listed").join(crowded, "neighbour", "left")
+    totals = F.sum("listed").alias("found"), (F.count("near") > 0).alias("in_crowd")
+    return ends.groupBy("id").agg(*totals).join(F.broadcast(truth), "id")
+
+
+def _recall(audited: DataFrame) -> float:
+    """The mean share of a vector's `links` that were `found`, in crowds or outside: the lower."""
+    shares = audited.groupBy("in_crowd").agg(F.avg(F.col("found") / F.col("links")))
+    return min([1.0, *(round(share, 9) for _, share in shares.collect())])

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pestlake.operators.lookups import lookup
+from pestlake.runtime import Scratch
+
 
 def tile_meetings(members: DataFrame, region: str, settled: Column) -> DataFrame:
     """Copy each member into every `meeting` of its tile with a tile of its region.
@@ -21,3 +24,31 @@ def tile_meetings(members: DataFrame, region: str, settled: Column) -> DataFrame
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"meeting": meeting, "side": F.signum(tile - F.col("other")).cast("int")})
     )
+
+
+def cross_meetings(
+    left: DataFrame, right: DataFrame, region: str, tile: int, scratch: Scratch
+) -> DataFrame:
+    """Copy rows so that each tile of `left` has a `meeting` with each of `right` in its region.
+
+    Rows are dealt by `id` into tiles of about `tile`. `side` is -1 for `left` and 1 for `right`.
+    """
+    rows = left.withColumn("side", F.lit(-1)).unionByName(
+        right.withColumn("side", F.lit(1)), allowMissingColumns=True
+    )
+    is_left = F.col("side") < 0
+    sizes = rows.groupBy(region).agg(
+        F.ceil(F.count_if(is_left) / tile).alias("left_tiles"),
+        F.ceil(F.count_if(~is_left) / tile).alias("right_tiles"),
+    )
+    sizes = scratch.save(sizes.where("left_tiles > 0 AND right_tiles > 0"))
+    left_tiles, right_tiles = F.col("left_tiles"), F.col("right_tiles")
+    own = F.pmod(F.xxhash64("id"), F.when(is_left, left_tiles).otherwise(right_tiles))
+    partners = F.when(is_left, right_tiles).otherwise(left_tiles)
+    meeting = F.when(is_left, F.xxhash64(region, own, "other"))
+    return (
+        lookup(rows, sizes, [region], "id", "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("meeting", meeting.otherwise(F.xxhash64(region, "other", own)))
+        .select("meeting", *rows.columns)
+    )

@@ -59,6 +59,37 @@ def test_links_in_crowds_are_counted_exactly_without_being_listed(spark):
     assert found.links.count() <= Search.max_neighbours * len(rows) < len(true_links(rows)) / 8
 
 
+def test_vectors_at_the_rim_of_a_crowd_are_joined_to_it(spark):
+    draw = np.random.default_rng(4)
+    crowd = np.eye(24)[0] + 0.002 * draw.standard_normal((700, 24))
+    crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
+    vectors, step = list(crowd), np.arccos(0.98) - 1e-5
+    # Each arm starts with a vector that links with the crowd's outermost member alone.
+    for direction in np.eye(24)[1:7]:
+        member = crowd[np.argmax(crowd @ direction)]
+        away = direction - (direction @ member) * member
+        away /= np.linalg.norm(away)
+        vectors += [np.cos(n * step) * member + np.sin(n * step) * away for n in (1, 2)]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    rows.append((len(rows), rows[700][1], 1))
+    found = find_near_duplicates(embeddings(spark, rows), search=Search(leaf=64, tile=128))
+    assert sorted(row[:4] for row in found.vectors.collect()) == brute_force(rows)
+    assert found.recall == 1.0
+
+
+def test_a_crowd_does_not_hide_missed_links_from_the_audit(spark):
+    draw = np.random.default_rng(5)
+    crowd = np.eye(24)[0] + 0.002 * draw.standard_normal((600, 24))
+    pairs = np.repeat(draw.standard_normal((300, 24)), 2, axis=0)
+    pairs += 0.1 * draw.standard_normal(pairs.shape)
+    rows = [(n, vector.tolist(), n // 600) for n, vector in enumerate([*crowd, *pairs])]
+    search = Search(neighbours=1, max_neighbours=4, projections=1, leaf=16, max_iterations=1)
+    with pytest.warns(UserWarning, match="audited recall"):
+        found = find_near_duplicates(embeddings(spark, rows), search=search)
+    share = found.links.where("id >= 600").count() / len(true_links(rows[600:]))
+    assert found.recall == pytest.approx(share)
+
+
 def test_a_search_that_is_cut_short_says_so_and_links_nothing_wrongly(spark, many_tasks):
     rows = clustered(2)
     search = Search(neighbours=1, projections=1, leaf=2, max_iterations=1)
