@@ -26,8 +26,9 @@ class QualityRules:
 
     A document needs `min_words`, and at most `max_repeat_percent` of them in repeated three-word
     windows. A line is common if more than `max_line_documents` of a host's documents have it, and
-    these are more than `max_line_percent` of them. Without its common lines, a document must still
-    have `min_remaining_words` and `min_remaining_percent` of its words.
+    these are more than `max_line_percent` of them. In more than `always_common_above` documents it
+    is common whatever the host's size. Without its common lines, a document must still have
+    `min_remaining_words` and `min_remaining_percent` of its words.
     """
 
     min_words: int = 50
@@ -36,6 +37,7 @@ class QualityRules:
     max_line_percent: float = 0.5
     min_remaining_words: int = 25
     min_remaining_percent: int = 30
+    always_common_above: int = 10
 
 
 def apply_quality_rules(
@@ -159,13 +161,14 @@ def _total(numbers: Column) -> Column:
 
 
 def _common_lines(lines: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
-    """The `host` and `line` pairs above both limits. Counting distinct texts spreads hot lines."""
+    """The `host` and `line` pairs above the limits. Counting distinct texts spreads hot lines."""
     documents = F.count_distinct("content")
     hosts = scratch.save(lines.groupBy("host").agg(documents.alias("host_documents")))
     counted = lines.groupBy("host", "line").agg(documents.alias("documents"))
     frequent = counted.where(F.col("documents") > rules.max_line_documents)
+    large_share = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
     return (
         lookup(frequent, hosts, ["host"], "line")
-        .where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
+        .where(large_share | (F.col("documents") > rules.always_common_above))
         .select("host", "line")
     )

@@ -28,7 +28,8 @@ def brute_force(rows, rules):
             texts[host].add(text)
     result = []
     for doc_id, text, host in rows:
-        limit = max(rules.max_line_documents, rules.max_line_percent * len(texts[host]) / 100)
+        share = rules.max_line_percent * len(texts[host]) / 100
+        limit = max(rules.max_line_documents, min(share, rules.always_common_above))
         lines = (text or "").split("\n")
         kept = [line for line in lines if len(holders[host, normal(line)]) <= limit]
         counts, left = statistics(text), len(words("\n".join(kept)))
@@ -65,6 +66,15 @@ def test_lines_are_counted_per_host_and_copies_count_once(spark):
     assert found[1].text == prose(1, 60)
 
 
+def test_a_large_host_does_not_shelter_its_footer(spark):
+    footer = prose(0, 80)
+    rows = [(n, f"{prose(n, 10)}\n{footer}", "large") for n in range(1, 12)]
+    rows += [(n, prose(n, 3), "large") for n in range(12, 3500)]
+    judged = apply_quality_rules(documents(spark, rows, "source string"))
+    found = judged.where("n_common_lines > 0").select("doc_id", "depleted", "kept").collect()
+    assert sorted(found) == [(n, True, False) for n in range(1, 12)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert apply_quality_rules(documents(spark, [], "source string")).count() == 0
 
