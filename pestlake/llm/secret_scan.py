@@ -60,8 +60,21 @@ COMMON_WORDS = """
 """
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# Parts of a candidate: all that is left of it, the segments of a path, and the pieces of a name.
+_PARTS = [rf"[A-Za-z0-9+][A-Za-z0-9+{marks}]{{15,}}={{0,2}}" for marks in ("/_-", "_-", "")]
 _COMPOUND_IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}(?:[_A-Z][a-z]{2,15}){1,7}\b"
-_CONTEXT_CHARS = 40
+# What may part two candidates of one secret: punctuation, white space and escaped line breaks, or
+# a dotted part that is too short to be a candidate.
+_JOINT = r"(?:\W|\\[rn])*|\.[\w.-]*"
+# The armour of a private key, with any header lines in it, and the short last line of its body.
+_KEY_ARMOUR = (
+    r"-----BEGIN [A-Z0-9 ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:\s+[A-Za-z-]+: [^\n]*)*"
+)
+_LAST_KEY_LINE = r"(?:\s|\\[rn])+[A-Za-z0-9+/=]{1,17}(?=(?:\s|\\[rn])+-----END )"
+# Long numbers and rare words compress badly too, so they must follow a sensitive word closely.
+_PLAIN = r"[0-9]+|[A-Z]?[a-z]+"
+_PLAIN_CONTEXT_CHARS = 40
 _SURROUNDING_CHARS = 512
 _COMPRESSION_LEVEL = 19
 # Sets what each letter costs where little text is around. Spelled backwards, the words match
@@ -104,9 +117,14 @@ def scan_secrets(
 
     Spans are ordered by start, then as in `KINDS`. Those of the fixed kinds are the leftmost
     non-overlapping matches of each pattern, and may overlap each other. A string is a `novel`
-    secret if it overlaps none of them, has 16 characters or more, follows something sensitive
-    closely on its line, and adds `min_novelty` compressed bytes per character. `identifiers` prime
-    the compressor; by default they are the `common_identifiers` of `docs`.
+    secret if it overlaps none of them, has 16 characters or more, stands in a sensitive context,
+    and adds `min_novelty` compressed bytes per character. `identifiers` prime the compressor; by
+    default they are the `common_identifiers` of `docs`.
+
+    A context is sensitive from a sensitive word, which may be part of the string itself, to the end
+    of the next line that is not blank. It carries on over adjoining strings, such as the lines of a
+    key block or the parts of a web token. A plain number or word must follow the sensitive word
+    closely.
 
     Rows are scanned whole and one by one, whatever their length or id. A null text has no spans
     and stays null.
@@ -184,12 +202,58 @@ class Scanner:
         taken = bytearray(len(text))
         for span in fixed:
             taken[span.start : span.end] = b"\1" * (span.end - span.start)
-        for match in re.finditer(_CANDIDATE, text):
-            start, end = match.span()
-            context = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
-            if re.search(SENSITIVE, context, re.ASCII) and not any(taken[start:end]):
-                if (novelty := self.novelty(text, start, end)) >= self._min_novelty:
-                    yield Span(NOVEL, start, end, novelty)
+        last_line = re.compile(_LAST_KEY_LINE)
+        for start, end in _sensitive_candidates(text):
+            for first, last in _readings(text, start, end):
+                if not any(taken[first:last]) and not _is_plain_text(text, first, last):
+                    if (novelty := self.novelty(text, first, last)) >= self._min_novelty:
+                        # The last line of a key may be too short to be measured by itself.
+                        tail = last_line.match(text, last)
+                        done = tail.end() if tail and not any(taken[last : tail.end()]) else last
+                        taken[first:done] = b"\1" * (done - first)
+                        yield Span(NOVEL, first, done, novelty)
+
+
+def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each candidate in a sensitive context."""
+    sensitive, rest_and_next = bytearray(len(text)), re.compile(r"[^\n]*\s*[^\n]*")
+    word, joint, at = re.compile(SENSITIVE, re.ASCII), re.compile(_JOINT), 0
+    while found := word.search(text, at):
+        start, end = rest_and_next.match(text, found.start()).span()
+        sensitive[start:end] = b"\1" * (end - start)
+        at = text.find("\n", start) + 1 or len(text)
+    armour_ends = [match.end() for match in re.finditer(_KEY_ARMOUR, text)][::-1]
+
+    previous = None
+    for match in re.finditer(_CANDIDATE, text):
+        start, end = match.span()
+        while armour_ends and armour_ends[-1] <= start:
+            previous = armour_ends.pop()
+        if any(sensitive[start:end]) or (previous and joint.fullmatch(text, previous, start)):
+            previous = end
+            yield start, end
+        else:
+            previous = None
+
+
+def _is_plain_text(text: str, start: int, end: int) -> bool:
+    """Whether a string is a number or a word, with no sensitive word close before it."""
+    if not re.fullmatch(_PLAIN, text[start:end]):
+        return False
+    before = " ".join(text[max(0, start - _SURROUNDING_CHARS) : start].split())
+    return not re.search(SENSITIVE, before[-_PLAIN_CONTEXT_CHARS:], re.ASCII)
+
+
+def _readings(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where a candidate's secret may lie, in order: all of it, or a part after a sensitive word.
+
+    The parts are measured by themselves, as a readable prefix or path would dilute their novelty.
+    """
+    places = {(start, end)}
+    if word := re.compile(SENSITIVE, re.ASCII).search(text, start, end):
+        for part in _PARTS:
+            places |= {match.span() for match in re.compile(part).finditer(text, word.end(), end)}
+    return sorted(places, key=lambda place: (place[0], -place[1]))
 
 
 def redact(text: str, spans: Sequence[Span]) -> str:
