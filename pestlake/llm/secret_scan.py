@@ -83,17 +83,27 @@ _LEAD_IN = "_".join(COMMON_WORDS.split())[::-1].encode()
 _STEP_BYTES = 4 << 20
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "novelty": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, end exclusive; for novel ones, bytes added per character."""
+    """A secret's place in code points, end exclusive; for novel ones, bytes added per character.
+
+    The pattern of a fixed kind matches from `match_start`, which takes in the name assigned to.
+    """
 
     kind: str
     start: int
     end: int
     novelty: float | None = None
+    match_start: int | None = None
 
 
 def common_identifiers(docs: DataFrame, limit: int = DICTIONARY_IDENTIFIERS) -> list[str]:
@@ -143,8 +153,8 @@ def scan_secrets(
             spans, texts = scanner.scan(whole(step["text"]))
             yield from step.set_column(1, "text", texts).append_column("spans", spans).to_batches()
 
-    span_type = "array<struct<kind: string, start: long, end: long, novelty: double>>"
-    schema = rows.withColumn("spans", F.lit(None).cast(span_type)).schema
+    span_type = "struct<kind: string, start: long, end: long, novelty: double, match_start: long>"
+    schema = rows.withColumn("spans", F.lit(None).cast(f"array<{span_type}>")).schema
     restored = [F.col(alias).alias(name) for alias, name in carried.items()]
     return rows.mapInArrow(scan, schema).select("doc_id", "spans", "text", *restored)
 
@@ -178,7 +188,7 @@ class Scanner:
     def spans(self, text: str) -> list[Span]:
         """All secrets in a text."""
         fixed = [
-            Span(kind, *match.span(group))
+            Span(kind, *match.span(group), match_start=match.start())
             for kind, (pattern, group, least) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
