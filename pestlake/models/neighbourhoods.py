@@ -61,10 +61,12 @@ def predict_missing_nta(inspections: DataFrame, train_before: datetime) -> DataF
             F.round(1000 * F.log1p(leading / (others + 0.5))).cast("bigint").alias("strength"),
         )
     )
+    # Votes and predictions grow with the map, and compress so well that Spark would take them for
+    # small enough to broadcast through the driver. Adaptive execution splits the crowded keys.
     predictions = scratch.save(
         places.where("label IS NULL")
         .select("place", _regions())
-        .join(votes, "region")
+        .join(votes.hint("merge"), "region")
         .groupBy("place", "label")
         .agg(F.sum("strength").alias("support"))
         .groupBy("place")
@@ -73,6 +75,6 @@ def predict_missing_nta(inspections: DataFrame, train_before: datetime) -> DataF
     role = F.when(labelled, "test").otherwise("fill").alias("role")
     return (
         rows.where("label IS NULL")
-        .join(predictions, "place", "left")
+        .join(predictions.hint("merge"), "place", "left")
         .select(KEY, role, "nta", "predicted_nta")
     )

@@ -9,10 +9,11 @@ from pestlake.analytics.history import version_history
 from pestlake.analytics.summaries import zip_hotspots
 from pestlake.analytics.vicinity import nearby_failures
 from pestlake.jobs.silver import SILVER, create_silver, merge_records, read_silver
+from pestlake.models.neighbourhoods import predict_missing_nta
 from pestlake.operators.merge import pending_changes
 from pestlake.plans import plain_sql
 from pestlake.plans.catalog import all_plans
-from pestlake.runtime import default_settings
+from pestlake.runtime import Scratch, default_settings
 from pestlake.sources.datasets import read_table, table_path
 from pestlake.sources.store import Store
 from tests.support import FAILED, assert_same_rows, day, inspections, run_sql
@@ -57,6 +58,16 @@ def test_crowded_areas_are_searched_without_a_cross_join(spark, capsys):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_learned_neighbourhoods_do_not_pass_through_the_driver(spark, monkeypatch, capsys):
+    visit = {"latitude": 40.7, "longitude": -73.9, "inspection_date": day(-1)}
+    save = Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, rows: rows.explain() or save(self, rows))
+    predicted = predict_missing_nta(inspections(spark, [visit | {"nta": "Docks"}, visit]), day(0))
+    assert predicted.collect() == [("r00001", "fill", None, "Docks")]
+    predicted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_files_are_parsed_once_and_records_never_reach_python(plan_of):
     plan = plan_of("clean_records")
     assert plan.count("parseJson(concat") == 1
