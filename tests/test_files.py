@@ -2,6 +2,9 @@
 
 import tracemalloc
 
+from pyspark.sql import functions as F
+
+from pestlake.sources import files
 from pestlake.sources.files import Folder, list_files
 
 
@@ -21,3 +24,12 @@ def test_a_crowded_folder_is_listed_whole_without_being_held(spark, tmp_path):
         assert tracemalloc.get_traced_memory()[1] < 200_000
     finally:
         tracemalloc.stop()
+
+
+def test_bodies_reach_their_writer_a_few_megabytes_at_a_time(spark):
+    def write(batch):
+        if batch.nbytes > 5 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+
+    bodies = spark.range(200, numPartitions=1).select(F.rpad("id", 100_000, " ").alias("body"))
+    files._for_each_batch(bodies, write)
