@@ -65,3 +65,15 @@ def test_only_parts_that_can_never_be_read_again_are_superseded(spark, tmp_path)
 
     (folder,) = Store(spark, str(tmp_path)).superseded_parts()
     assert tuples(spark.read.parquet(folder)) == [(0, 1)]
+
+
+def test_file_names_are_tested_only_where_a_bucket_can_be_skipped(spark, tmp_path, capsys):
+    table = Table("bucketed", PAIRS.columns, key=["id"], bucket_by=["id"])
+    store = Store(spark, str(tmp_path))
+    store.append(table, pairs(spark, 0, 300, 1))
+    for wanted, skips in ((1, True), (200, False)):
+        found = store.matching(table, pairs(spark, 0, wanted, 2))
+        assert tuples(found) == tuples(pairs(spark, 0, wanted, 1))
+        found.explain("formatted")
+        plan = capsys.readouterr().out
+        assert ("file_name#" in plan, "regexp_extract" in plan) == (skips, False)
