@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestlake.sources.json_scan import member_value, scan_array
+from pestlake.sources.json_scan import member_value, possible_array, scan_array
 
 SUFFIX = ".json"
 UNREADABLE_POS = -1
@@ -40,7 +40,7 @@ def _with_items(files: DataFrame, item_type: str) -> DataFrame:
     with its own hash, inside an array, shows whether exactly one value came before.
     """
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), F.try_validate_utf8("body"), F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), possible_array(F.col("body")), F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get("_items", "$[1]", "bigint") == seal
     items = F.try_variant_get("_items", "$[0]", f"array<{item_type}>")
     parsed = files.where(is_batch_file()).withColumn("_items", F.try_parse_json(sealed))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pestlake.operators.validation import load_metrics, validate_records
 from pestlake.schemas import BRONZE_FILES
 from pestlake.sources.json_batches import count_elements, read_elements, read_json_batches
-from pestlake.sources.json_scan import inner_texts
+from pestlake.sources.json_scan import inner_texts, possible_array
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, batch_files, served, table, tuples
 
@@ -267,3 +267,17 @@ def test_metrics_cover_empty_arrays_but_not_other_file_names(spark):
         ("b.json", 0, 0, "None"),
         ("c.json", 0, 1, "100.00"),
     ]
+
+
+def test_a_file_that_is_cut_off_is_set_aside_without_being_parsed(spark):
+    # The broken files are made up for the test.
+    bodies = {"cut.json": '[{"a": 1}', "inner.json": "[[1]", "whole.json": "[1] \r\n\t"}
+    files = batch_files(spark, bodies)
+    parsed = files.where(possible_array(files.body).isNotNull())
+    assert sorted(row.source_file for row in parsed.collect()) == ["inner.json", "whole.json"]
+    elements = read_elements(files, with_raw=True).select("source_file", "pos", "raw")
+    assert sorted(elements.collect()) == [
+        ("cut.json", -1, bodies["cut.json"]),
+        ("inner.json", -1, bodies["inner.json"]),
+        ("whole.json", 0, "1"),
+    ]
