@@ -278,3 +278,18 @@ def test_history_kept_load_by_load_equals_history_of_all_deliveries(spark, lake)
     for deliveries in (early, late, late):
         history = record_history(deliveries, lake.silver)
     assert_same_rows(history.collect(), version_history(updates.limit(0), updates).collect())
+
+
+def test_a_load_validates_in_methods_that_the_jvm_compiles(spark, lake, monkeypatch):
+    setting, limits, save = "spark.sql.codegen.hugeMethodLimit", [], Scratch.save
+
+    def watched(scratch, rows):
+        if "error_type" in rows.columns:
+            limits.append(int(spark.conf.get(setting)))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    land(lake.inbox, "a.json", [served("a")])
+    assert tuples(load_silver(spark, lake.inbox, lake.silver, lake.errors), "accepted") == [(1,)]
+    assert limits == [8000]
+    assert spark.conf.get(setting, None) is None
