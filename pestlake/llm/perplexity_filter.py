@@ -1,6 +1,7 @@
 """A quality classifier: reject documents that a model of trusted text finds too surprising."""
 
 import warnings
+from itertools import permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from pestlake.llm import kneser_ney
 from pestlake.llm.blocks import identified
 from pestlake.llm.expressions import WORD
 from pestlake.llm.jaccard_join import join_similar_documents
+from pestlake.llm.kneser_ney import LanguageModel
 from pestlake.operators.lookups import lookup
+from pestlake.operators.ordered import top_k
 from pestlake.runtime import Scratch, scratch_scope
 
-MAX_TRUSTED_DOCUMENTS = 1000
 FENCE = 3.0
 MIN_DISTINCT_SCORES = 8
-MIN_HELD_OUT_SHARE = 0.25
+
+_DOCUMENT = ["doc_id", "language"]
 
 # Quantiles are taken over log-perplexities rounded to this many steps per nat.
 _STEPS_PER_NAT = 1000
@@ -32,16 +35,17 @@ def classify_by_perplexity(
     trusted: DataFrame,
     *,
     order: int = kneser_ney.ORDER,
-    max_trusted_documents: int = MAX_TRUSTED_DOCUMENTS,
+    max_trusted_documents: int | None = None,
     fence: float = FENCE,
 ) -> DataFrame:
     """Score the `text` of every document by a model of its `lang`, and keep the unsurprising.
 
     Of the documents whose `doc_id` is in `trusted`, one stands for each group of copies and near
-    copies. A language's model is trained on at most `max_trusted_documents` of these, chosen by
-    hash. All the rest, at least `MIN_HELD_OUT_SHARE`, are held out, and the quartiles of their
-    log-perplexities give the limit: the upper quartile plus `fence` times their distance. Documents
-    that are not trusted therefore cannot move it, however many of them are junk or copies.
+    copies. A language's model is trained on all of these, and all of them set its limit: each half
+    is scored by a model of the other half, and the limit is the upper quartile of these
+    log-perplexities plus `fence` times the distance of the quartiles. Documents that are not
+    trusted therefore cannot move it, however many of them are junk or copies. For a quick trial, a
+    caller can ask for only `max_trusted_documents` per language, which are then chosen by hash.
 
     A language with fewer than twice `MIN_DISTINCT_SCORES` such documents has too few to hold out.
     Its quartiles come from all its documents not trained on, with a warning, as much junk among
@@ -57,16 +61,18 @@ def classify_by_perplexity(
     rows = identified(docs, [F.col("lang").cast("string")])
     names = rows.select("doc_id", "lang", kneser_ney.language_key()).distinct()
     with Scratch(docs.sparkSession) as scratch:
-        candidates = _distinct_trusted(rows, trusted, scratch)
-        sample = scratch.save(_sample(candidates, max_trusted_documents, scratch))
-        training = lookup(rows, sample, ["doc_id"], "doc_id", "inner")
-        model = kneser_ney.train(training, scratch, order)
-        scored = kneser_ney.score(rows, model).join(names, ["doc_id", "language"])
-        scores = results.save(lookup(scored, sample, ["doc_id"], "doc_id").fillna(False))
+        chosen = _distinct_trusted(rows, trusted, scratch)
+        if max_trusted_documents is not None:
+            by_lot = [F.xxhash64("doc_id"), "doc_id"]
+            drawn = top_k(chosen, ["language"], by_lot, max_trusted_documents, "rank")
+            chosen = scratch.save(drawn.drop("rank"))
+        limits = scratch.save(_limits(_held_out_scores(rows, chosen, scratch, order), fence))
+
+        scored = kneser_ney.score(rows, _train(rows, chosen, scratch, order)).join(names, _DOCUMENT)
+        marked = chosen.withColumn("trained_on", F.lit(True)).hint("merge")
+        scores = results.save(scored.join(marked, _DOCUMENT, "left").fillna(False))
 
         unseen = scores.where(~F.col("trained_on"))
-        held_out = unseen.join(candidates, ["doc_id", "language"], "left_semi")
-        limits = scratch.save(_limits(held_out, fence))
         others = lookup(unseen, limits, ["language"], "doc_id").where(F.col("limit").isNull())
         unsure, languages = scratch.save_counted(_limits(others, fence))
         limits = results.save(limits.union(unsure))
@@ -101,20 +107,27 @@ def _distinct_trusted(rows: DataFrame, trusted: DataFrame, scratch: Scratch) ->
         return scratch.save(first.drop("component_id"))
 
 
-def _sample(candidates: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """The ids of up to `size` documents per language, leaving enough others to hold out.
+def _train(rows: DataFrame, chosen: DataFrame, scratch: Scratch, order: int) -> LanguageModel:
+    """The models of the rows that `chosen` names."""
+    return kneser_ney.train(_texts_of(rows, chosen), scratch, order)
 
-    Only a few more than `size` are ever ranked.
-    """
-    counts = scratch.save(candidates.groupBy("language").count().coalesce(1))
-    lot = F.pmod(F.xxhash64("doc_id"), F.col("count"))
-    shortlist = lookup(candidates, counts, ["language"], "doc_id").where(lot < 1.2 * size + 20)
-    drawn = F.row_number().over(Window.partitionBy("language").orderBy(lot, "doc_id"))
-    held_out = F.greatest(F.ceil(F.col("count") * MIN_HELD_OUT_SHARE), F.lit(MIN_DISTINCT_SCORES))
-    held_out = F.when(F.col("count") >= 2 * MIN_DISTINCT_SCORES, held_out).otherwise(0)
-    wanted = F.least(F.lit(size), F.col("count") - held_out)
-    chosen = shortlist.withColumn("trained_on", drawn <= wanted).where("trained_on")
-    return chosen.select("doc_id", "trained_on").distinct()
+
+def _texts_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.select("*", kneser_ney.language_key()).join(chosen, _DOCUMENT, "left_semi")
+
+
+def _held_out_scores(rows: DataFrame, chosen: DataFrame, scratch: Scratch, order: int) -> DataFrame:
+    """Each chosen document's score under a model of the half of them that it is not in."""
+    counts = scratch.save(chosen.groupBy("language").count().coalesce(1))
+    counted = lookup(chosen, counts, ["language"], "doc_id")
+    enough = counted.where(F.col("count") >= 2 * MIN_DISTINCT_SCORES)
+    halves = [enough.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1)]
+    scores = []
+    for seen, unseen in permutations(halves):
+        with Scratch(rows.sparkSession) as passing:
+            model = _train(rows, seen, passing, order)
+            scores.append(scratch.save(kneser_ney.score(_texts_of(rows, unseen), model)))
+    return scores[0].union(scores[1])
 
 
 def _limits(scores: DataFrame, fence: float) -> DataFrame:

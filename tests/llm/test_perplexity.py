@@ -147,3 +147,19 @@ def test_held_out_labels_are_predicted(spark, data_root):
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97
     assert kept[0] < 0.15
+
+
+def test_every_trusted_document_counts_in_the_model_and_in_the_limit(spark):
+    texts = [skewed(n, 25) for n in range(1401)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "lang string")
+    trusted = spark.range(1400).toDF("doc_id")
+    found = classify_by_perplexity(docs, trusted).orderBy("doc_id").collect()
+    assert [row.trained_on for row in found] == [True] * 1400 + [False]
+    expected = TextbookModel(texts[:-1], 3).log_perplexity(texts[-1])
+    assert math.log(found[-1].perplexity) == pytest.approx(expected, abs=1e-5)
+
+    halves = dict(trusted.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(2))).collect())
+    models = [TextbookModel([texts[n] for n in halves if halves[n] != half], 3) for half in (0, 1)]
+    scores = sorted(models[half].log_perplexity(texts[n]) for n, half in halves.items())
+    lower, upper = scores[349], scores[1049]
+    assert math.log(found[0].max_perplexity) == pytest.approx(4 * upper - 3 * lower, abs=0.005)
