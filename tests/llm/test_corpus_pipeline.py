@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from pestlake.llm import kneser_ney
 from tests.llm.corpora import documents, edited, prose
 
 EXTRA = "lang string, source string, n_chars long"
@@ -48,3 +49,21 @@ def test_an_empty_table_passes_every_stage(spark, folder):
         result = stage(spark, docs, folder)
         assert result.count() == 0
         assert result.dtypes == docs.select(DOCUMENT_COLUMNS).dtypes or name == "packing"
+
+
+def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path, monkeypatch):
+    labels = spark.range(1400).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    # The last text is junk that is made up for the test.
+    texts = [*(prose(n, 30, vocabulary=40) for n in range(1400)), prose(0, 30).upper()]
+    docs = documents(spark, [(n, text, "en", None, None) for n, text in enumerate(texts)], EXTRA)
+    sizes, train = [], kneser_ney.train
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return train(rows, *arguments)
+
+    monkeypatch.setattr(kneser_ney, "train", counting)
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert max(sizes) == 1400
+    assert kept.where("doc_id = 1400").isEmpty()
