@@ -7,60 +7,85 @@ one inner join and a sum. Weights are whole numbers, so sums do not depend on th
 
 A token is a word together with the number of equal words right before it. A run of one word is
 thus as unlikely as it is in the training text, rather than as likely as that many common words.
+
+The n-grams of a text are several times its size. They are therefore shuffled as packed parcels
+(see `blocks`), and in a few waves: each takes one range of the keys, and its shuffle files are gone
+before the next begins.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import and_, or_
+from operator import and_
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import (
-    Batches,
-    binary_column,
-    bounds_of,
-    by_size,
-    flat_bytes,
-    row_numbers,
-    run_bounds,
-    whole,
+from pestlake.llm.arrays import Batches, by_size, row_numbers
+from pestlake.llm.blocks import identified, parcel_schema, unpack
+from pestlake.llm.gram_shards import (
+    CENSUS,
+    STEP_BYTES,
+    UNITS_PER_NAT,
+    Training,
+    Wave,
+    addressed,
+    by_language,
+    extended,
+    shared,
+    summed,
+    tokens_of,
 )
-from pestlake.llm.blocks import identified
-from pestlake.llm.words import Words, scramble
+from pestlake.llm.words import scramble, shard_of
 from pestlake.operators.lookups import lookup
-from pestlake.runtime import Scratch, concurrently
+from pestlake.runtime import SMALL_BATCHES, Scratch, default_settings
 
 ORDER = 3
-UNITS_PER_NAT = 1 << 20
 
 # Used for counts of 1, 2 and more where the training text is too small to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Every task holds the weights of at most this many frequent n-grams, which keeps hot keys out of
-# the join, and a Bloom filter of at most this many 64-bit words, which keeps unknown ones out.
+# the join.
 RESIDENT_GRAMS = 1 << 19
-_MAX_FILTER_WORDS = 1 << 20
-_FILTER_SHIFTS = (40, 46, 52)
+
+# Each wave reads the text once more, so more waves trade time for disk.
+WAVES = 6
+_WAVE_TEXT_BYTES = 16 << 20
 
 _SHARD_GRAMS = 1 << 19
-_JOIN_TEXT_BYTES = 128 << 20
-_STEP_BYTES = 1 << 20
+_TEXT_BYTES_PER_GRAM = 4
+_JOIN_TEXT_BYTES = 16 << 20
+
+# A packed row can be megabytes long. Parquet would buffer a hundred, and keep copies as statistics.
+_LONG_ROWS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.column.statistics.enabled": "false",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored tables: `grams` (key, weight, count) and `languages` (language, unknown).
+    """Stored tables: `grams` and `languages` (language, shards, unknown).
 
-    `unknown` is the log-probability of an unseen word, which every token's score starts from.
+    A row of `grams` has the packed `keys`, `weights` and `counts` (of `count_type`) of one shard of
+    a `language`. `unknown` is the log-probability of an unseen word, which every token's score
+    starts from.
     """
 
     order: int
     grams: DataFrame
     languages: DataFrame
+    count_type: np.dtype
 
 
 def language_key() -> Column:
@@ -68,77 +93,90 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
-def train(docs: DataFrame, scratch: Scratch, order: int = ORDER) -> LanguageModel:
+def train(
+    docs: DataFrame, scratch: Scratch, order: int = ORDER, max_waves: int = WAVES
+) -> LanguageModel:
     """Estimate a model for each `lang` from the `text` of every row, and store it in `scratch`.
 
-    Each text is one sequence; those without words are ignored. The words that follow one context
-    are ranked in one task, so their number is bounded by the vocabulary of a language.
+    Each text is one sequence; those without words are ignored. The n-grams that end in one pair of
+    words are counted in one task; for trigrams, the vocabulary of a language bounds their number.
+    `docs` is read once for each wave and once before them. `max_waves` never changes the result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    rows = docs.select(language_key(), F.col("text").cast("string"))
-    words = [f"word{place}" for place in range(order)]
-    schema = ", ".join(f"{name} long" for name in ["language", *words])
-    grams = rows.mapInArrow(partial(_top_grams, words), schema)
-
-    # Each kind of intermediate table is as large as the model, so it goes as soon as it has served.
-    with Scratch(docs.sparkSession) as estimates, Scratch(docs.sparkSession) as sharing:
-        with Scratch(docs.sparkSession) as counting:
-            unigrams, *longer = _with_discounts(_count(grams, words, counting), counting)
-            languages = scratch.save(_language_totals(unigrams))
-            levels = [estimates.save(_unigrams(unigrams, languages, words[-1]))]
-            shares = [
-                sharing.save(_context_shares(counts, words[-length:]))
-                for length, counts in enumerate(longer, 2)
-            ]
-        for level in shares:
-            levels.append(estimates.save(_interpolate(level, levels[-1])))
-        sharing.release()
-        weights = scratch.save(_weights(levels))
-    return LanguageModel(order, weights, languages.select("language", "unknown"))
-
-
-def score(docs: DataFrame, model: LanguageModel, resident_grams: int = RESIDENT_GRAMS) -> DataFrame:
+    spark = docs.sparkSession
+    with ExitStack() as stack:
+        stack.enter_context(default_settings(spark, _LONG_ROWS))
+        passing = stack.enter_context(Scratch(spark))
+        texts = docs.select(language_key(), F.col("text").cast("string"))
+        sizes = texts.groupBy("language").agg(F.sum(_text_bytes()).alias("bytes"))
+        sizes, text_bytes = passing.save_counted(sizes.coalesce(1), F.col("bytes"))
+        waves = _waves(text_bytes, max_waves)
+        # No shard lies in two waves, and no text has more tokens than bytes.
+        per_wave = F.ceil(F.col("bytes") / (_SHARD_GRAMS * _TEXT_BYTES_PER_GRAM * len(waves)))
+        layout = sizes.select("language", (per_wave * len(waves)).alias("shards"))
+        training = Training(order, np.min_scalar_type(text_bytes))
+
+        texts = lookup(texts, layout, ["language"], "text")
+        stores = [stack.enter_context(Scratch(spark)) for _ in waves]
+        counts = [stores[wave.number].save(_count(texts, training, wave)) for wave in waves]
+
+        counted = lookup(_union(counts), layout, ["language"], "to")
+        totals = _union([passing.save(_total(counted, training, wave)) for wave in waves])
+        census = counted.select("language", "census").union(totals.select("language", "census"))
+        languages = scratch.save(_estimates(census, order).join(layout, "language").coalesce(1))
+
+        totals, grams = lookup(totals.drop("census"), layout, ["language"], "to"), []
+        for wave, shards, store in zip(waves, counts, stores, strict=True):
+            answers = totals.where(f"`to` * {wave.count} DIV shards = {wave.number}")
+            shards = lookup(shards.drop("census"), languages, ["language"], "to")
+            grams.append(scratch.save(_weigh(shards, answers.drop("shards"), training)))
+            store.release()
+    languages = languages.select("language", "shards", "unknown")
+    return LanguageModel(order, _union(grams), languages, training.count_type)
+
+
+def score(
+    docs: DataFrame,
+    model: LanguageModel,
+    resident_grams: int = RESIDENT_GRAMS,
+    max_waves: int = WAVES,
+) -> DataFrame:
     """`doc_id`, `language`, `n_words` and `log_perplexity` of each document's whole `text`.
 
     The end of the text counts as a token. The perplexity is null without words or without a model
     for `lang`. Rows with one id and language are scored as one document, and rows without an id are
-    left out. `resident_grams` changes the cost, never the result.
+    left out. `resident_grams` and `max_waves` change the cost, never the result. `docs` is read
+    once for each wave and once before them.
     """
-    spark = docs.sparkSession
+    spark, order = docs.sparkSession, model.order
+    results = Scratch(spark)
     rows = identified(docs, [language_key()])
-    size, text_bytes = concurrently(
-        spark, model.grams.count, lambda: rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    resident = spark.sparkContext.broadcast(_frequent(model, resident_grams))
+    settled = rows.withColumn("bytes", _text_bytes()).mapInArrow(
+        partial(_settle, order, resident),
+        "doc_id long, language long, bytes long, weight long, words long, ends long",
     )
+    parts = [results.save(settled)]
+
     # Each shard of the model is copied to as many tasks as the corpus needs, by document.
-    shards = size // _SHARD_GRAMS + 1
-    copies = text_bytes // (_JOIN_TEXT_BYTES * shards) + 1
-    resident = spark.sparkContext.broadcast(vars(_resident_part(model.grams, size, resident_grams)))
-    order = model.order
-
-    def ask(batches: Batches) -> Batches:
-        for step in by_size(batches, "text", _STEP_BYTES):
-            yield _questions(step, order, _Resident(**resident.value), shards)
-
-    amounts = "doc_id long, language long, weight long, words long, ends long"
-    questions = rows.mapInArrow(ask, f"{amounts}, shard long, keys binary")
-    questions = questions.withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.lit(copies)))
-    sharded = model.grams.select(
-        F.pmod(F.col("key"), F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias("copy"),
-        "key",
-        "weight",
-    )
-    sums = (
-        questions.groupBy("shard", "copy")
-        .cogroup(sharded.groupBy("shard", "copy"))
-        .applyInArrow(_join_shard, amounts)
-        .groupBy("doc_id", "language")
-        .agg(*(F.sum(name).alias(name) for name in ("weight", "words", "ends")))
+    sizes = parts[0].groupBy("language").agg(F.sum("bytes").alias("bytes"))
+    blocks = F.ceil(F.col("bytes") / _JOIN_TEXT_BYTES)
+    layout = sizes.join(model.languages, "language").withColumns(
+        {"blocks": blocks, "copies": F.ceil(blocks / F.col("shards"))}
     )
+    layout, text_bytes = results.save_counted(layout.coalesce(1), F.col("bytes"))
+    rows = lookup(rows, layout, ["language"], "doc_id", "inner")
+    grams = lookup(model.grams.drop("counts"), layout, ["language"], "to", "inner")
+    for wave in _waves(text_bytes, max_waves):
+        parts.append(results.save(_look_up(rows, grams, order, resident, wave)))
+    resident.destroy()
+
+    amounts = (F.sum(name).alias(name) for name in ("weight", "words", "ends"))
+    sums = _union(parts).groupBy("doc_id", "language").agg(*amounts)
     mean_weight = F.col("weight") / UNITS_PER_NAT / (F.col("words") + F.col("ends"))
     log_perplexity = F.when(F.col("words") > 0, -(F.col("unknown") + mean_weight))
-    return lookup(sums, model.languages, ["language"], "doc_id").select(
+    return lookup(sums, layout, ["language"], "doc_id").select(
         "doc_id",
         "language",
         F.col("words").alias("n_words"),
@@ -146,179 +184,123 @@ def score(docs: DataFrame, model: LanguageModel, resident_grams: int = RESIDENT_
     )
 
 
-def _tokens(step: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of each text, between `order - 1` opening marks and a closing one."""
-    words = Words.of(step["text"])
-    hashes, row = words.hashes(), row_numbers(words.bounds)
-    runs = run_bounds(hashes, row)
-    place = np.arange(len(hashes))
-    hashes += (place - np.repeat(runs[:-1], np.diff(runs))).view(np.uint64)
-
-    bounds = bounds_of(words.counts + order)
-    tokens = np.zeros(bounds[-1], np.uint64)
-    tokens[place + row * order + order - 1] = hashes
-    for mark in range(order - 1):
-        tokens[bounds[:-1] + mark] = mark + 1
-    languages = step["language"].to_numpy().view(np.uint64)
-    return scramble(tokens ^ np.repeat(languages, np.diff(bounds))), bounds
+def _text_bytes() -> Column:
+    """The size of a text, with one byte for its end."""
+    return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
-def _top_grams(names: list[str], batches: Batches) -> Batches:
-    order = len(names)
-    for step in by_size(batches, "text", _STEP_BYTES):
-        tokens, bounds = _tokens(step, order)
-        row = row_numbers(bounds)
-        has_words = np.diff(bounds) > order
-        starts = np.flatnonzero((np.arange(len(row)) + order <= bounds[row + 1]) & has_words[row])
-        columns = [tokens[starts + place].view(np.int64) for place in range(order)]
-        language = step["language"].to_numpy()[row[starts]]
-        yield pa.record_batch([language, *columns], ["language", *names])
+def _waves(text_bytes: int, limit: int) -> list[Wave]:
+    if limit < 1:
+        raise ValueError("there must be at least one wave")
+    count = min(limit, text_bytes // _WAVE_TEXT_BYTES + 1)
+    return [Wave(number, count) for number in range(count)]
 
 
-def _key(words: list[str]) -> Column:
-    """An n-gram's key: that of its context, rotated by one bit, XOR its last token."""
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
-    def extend(key: Column, word: Column) -> Column:
-        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(word)
 
-    return reduce(extend, map(F.col, words))
+def _parcels(*fields: str, census: bool = False) -> str:
+    return f"{parcel_schema(*fields)}, language long" + census * ", census array<array<long>>"
 
 
-def _count(grams: DataFrame, words: list[str], scratch: Scratch) -> list[DataFrame]:
-    """For each length from 1 on, the distinct n-grams with their `count` and `adjusted` count."""
-    top = scratch.save(grams.groupBy("language", *words).count())
-    counts = [top.withColumn("adjusted", F.col("count"))]
-    for first in range(1, len(words)):
-        # Below the top order, an n-gram counts once for each word that it continues.
-        totals = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-        counts.insert(0, scratch.save(counts[0].groupBy("language", *words[first:]).agg(*totals)))
-    return counts
-
-
-def _with_discounts(counts: list[DataFrame], scratch: Scratch) -> list[DataFrame]:
-    """Add each n-gram's `discount`, from how many of its language and length have counts 1 to 4."""
-    having = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
-    ratio = F.try_divide(having[1], having[1] + 2 * having[2])
-    estimates = {k: k - (k + 1) * ratio * F.try_divide(having[k + 1], having[k]) for k in (1, 2, 3)}
-    usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
-    chosen = F.when(usable, F.array(*estimates.values())).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    levels = [each.withColumn("level", F.lit(number)) for number, each in enumerate(counts)]
-    kind = ["language", "level"]
-    together = reduce(DataFrame.union, [each.select(*kind, "adjusted") for each in levels])
-    discounts = scratch.save(together.groupBy(kind).agg(chosen.alias("discounts")).coalesce(1))
-    discount = F.col("discounts")[F.least(F.col("adjusted"), F.lit(3)) - 1]
-    return [
-        lookup(each, discounts, kind, F.struct(*each.columns)).withColumn("discount", discount)
-        for each in levels
-    ]
-
+def _by_address(parcels: DataFrame) -> GroupedData:
+    return parcels.groupBy("language", "to")
 
-def _language_totals(unigrams: DataFrame) -> DataFrame:
-    """The discounted mass goes in equal shares to the known words and to one unknown word."""
-    share = F.sum("discount") / F.sum("adjusted") / (F.count("*") + 1)
-    totals = F.sum("adjusted").alias("total"), F.log(share).alias("unknown")
-    return unigrams.groupBy("language").agg(*totals).coalesce(1)
 
+def _count(texts: DataFrame, training: Training, wave: Wave) -> DataFrame:
+    """A row for each shard of the wave, with its longest n-grams and their counts."""
+    dealt = texts.mapInArrow(partial(training.deal, wave), _parcels("grams", "counts"))
+    schema = _parcels("grams", "counts", census=True)
+    return _by_address(dealt).applyInArrow(lambda parcels: training.count(parcels), schema)
 
-def _units(nats: Column) -> Column:
-    return F.rint(nats * UNITS_PER_NAT).cast("int")
 
-
-def _unigrams(counts: DataFrame, languages: DataFrame, word: str) -> DataFrame:
-    probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + F.exp("unknown")
-    return lookup(counts, languages, ["language"], word).select(
-        F.col(word).alias("key"),
-        "count",
-        probability.alias("probability"),
-        _units(F.log(probability) - F.col("unknown")).alias("gain"),
+def _total(shards: DataFrame, training: Training, wave: Wave) -> DataFrame:
+    """Parcels to every shard, with the totals of those of its contexts and words in the wave."""
+    asked = shards.drop("census").mapInArrow(
+        partial(training.ask, wave), _parcels("keys", "tallies")
     )
+    schema = _parcels("tallies", "owned", census=True)
+    return _by_address(asked).applyInArrow(lambda parcels: training.answer(parcels), schema)
 
 
-def _context_shares(counts: DataFrame, words: list[str]) -> DataFrame:
-    """Each n-gram's `own` share of its context, and that `left_over`. One names the `context`."""
-    keyed = counts.select(
-        _key(words).alias("key"),
-        _key(words[:-1]).alias("context"),
-        _key(words[1:]).alias("suffix"),
-        "count",
-        "adjusted",
-        "discount",
-    )
-    context = Window.partitionBy("context")
-    total = F.sum("adjusted").over(context)
-    return keyed.select(
-        "key",
-        "suffix",
-        "count",
-        F.when(F.col("key") == F.min("key").over(context), F.col("context")).alias("context"),
-        ((F.col("adjusted") - F.col("discount")) / total).alias("own"),
-        (F.sum("discount").over(context) / total).alias("left_over"),
-    )
+def _weigh(shards: DataFrame, answers: DataFrame, training: Training) -> DataFrame:
+    together = _by_address(shards).cogroup(_by_address(answers))
+    schema = _parcels("keys", "weights", "counts")
+    return together.applyInArrow(lambda shard, parcels: training.weigh(shard, parcels), schema)
 
 
-def _interpolate(shares: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The level above `shorter`. One n-gram of each context carries that context's `backoff`."""
-    lower = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-    backed_off = F.col("left_over") * F.col("lower")
-    return shares.join(lower, "suffix").select(
-        "key",
-        "count",
-        (F.col("own") + backed_off).alias("probability"),
-        _units(F.log1p(F.col("own") / backed_off)).alias("gain"),
-        "context",
-        _units(F.log("left_over")).alias("backoff"),
+def _estimates(census: DataFrame, order: int) -> DataFrame:
+    """Each language's `discounts` by length, the `total` of its single words, and `unknown`."""
+    levels = [
+        {name: F.sum(F.col("census")[level][place]) for place, name in enumerate(CENSUS)}
+        for level in range(order)
+    ]
+    words = levels[0]
+    languages = census.groupBy("language").agg(
+        F.array(*map(_discounts, levels)).alias("discounts"),
+        F.array(words[1], words[2], words["grams"] - words[1] - words[2]).alias("having"),
+        words["grams"].alias("words"),
+        words["total"].alias("total"),
     )
+    # The discounted mass goes in equal shares to the known words and to one unknown word.
+    freed = sum(F.col("having")[place] * F.col("discounts")[0][place] for place in range(3))
+    share = freed / F.col("total") / (F.col("words") + 1)
+    return languages.select("language", "discounts", "total", F.log(share).alias("unknown"))
 
 
-def _weights(levels: list[DataFrame]) -> DataFrame:
-    gains = [level.select("key", F.col("gain").alias("weight"), "count") for level in levels]
-    costs = [
-        level.where("context IS NOT NULL").select("context", "backoff", F.lit(0))
-        for level in levels[1:]
-    ]
-    totals = F.sum("weight").cast("int").alias("weight"), F.sum("count").alias("count")
-    return reduce(DataFrame.union, gains + costs).groupBy("key").agg(*totals)
+def _discounts(having: dict[int | str, Column]) -> Column:
+    """The discounts for counts of 1, 2 and more, from how many n-grams have counts 1 to 4."""
+    ratio = F.try_divide(having[1], having[1] + 2 * having[2])
+    estimates = {k: k - (k + 1) * ratio * F.try_divide(having[k + 1], having[k]) for k in (1, 2, 3)}
+    usable = reduce(and_, [(value > 0) & (value < k) for k, value in estimates.items()])
+    return F.when(usable, F.array(*estimates.values())).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
 
 
 @dataclass(frozen=True)
 class _Resident:
-    """The part of a model that every task holds: at most 32 MB, whatever the model's size."""
+    """The part of a model that every task holds: at most 24 MB, whatever the model's size."""
 
-    filter_words: np.ndarray
     keys: np.ndarray
     weights: np.ndarray
 
-    def settle(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights known here (else 0), and the places of the other keys the model may have."""
-        slot = keys & len(self.keys) - 1
-        known = self.keys.take(slot) == keys
-        others = np.flatnonzero(~known)
-        keys = keys[others]
-        bits = reduce(or_, [1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS])
-        possible = self.filter_words.take(keys & len(self.filter_words) - 1) & bits == bits
-        return self.weights.take(slot) * known, others[possible]
-
-
-def _resident_part(grams: DataFrame, size: int, limit: int) -> _Resident:
-    filter_words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (size // 2).bit_length()), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _FILTER_SHIFTS)
-    word = F.col("key").bitwiseAND(len(filter_words) - 1).alias("word")
-    marked = grams.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits"))
-    # The opening marks are contexts of every text, though they have no count of their own.
-    frequent = grams.where(f"count > {_count_to_beat(grams, limit)} OR count = 0").limit(limit)
-    with Scratch(grams.sparkSession) as scratch:
-        marked, frequent = concurrently(
-            grams.sparkSession, lambda: scratch.save(marked).toArrow(), frequent.toArrow
-        )
-    filter_words[marked["word"].to_numpy()] = marked["bits"].to_numpy()
-
-    # A slot holds its most frequent n-gram, and starts with a key that cannot belong there.
-    frequent = frequent.sort_by("count")
-    slots = 2 << max(2 * len(frequent) - 1, 1).bit_length()
-    keys, weights = ~np.arange(slots), np.zeros(slots, np.int32)
-    slot = frequent["key"].to_numpy() & slots - 1
-    keys[slot], weights[slot] = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
-    return _Resident(filter_words, keys, weights)
+    @classmethod
+    def of(cls, keys: np.ndarray, weights: np.ndarray) -> Self:
+        """A slot holds the last of its keys, and starts with one that cannot belong there."""
+        size = 2 << max(2 * len(keys) - 1, 1).bit_length()
+        resident = cls(~np.arange(size, dtype=np.uint64), np.zeros(size, np.int32))
+        slots = resident.slots(keys)
+        resident.keys[slots], resident.weights[slots] = keys, weights
+        return resident
+
+    def knows(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's weight is held here."""
+        return self.keys.take(self.slots(keys)) == keys
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        """The one place at which each key can be."""
+        return keys.view(np.int64) & len(self.keys) - 1
+
+
+def _frequent(model: LanguageModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and weights of at most `limit` n-grams, the most frequent last."""
+    schema = "key long, weight int, count long"
+    grams = model.grams.mapInArrow(partial(_repeated, model.count_type), schema)
+    with default_settings(grams.sparkSession, SMALL_BATCHES):
+        # The opening marks are contexts of every text, though they have no count of their own.
+        frequent = grams.where(f"count > {_count_to_beat(grams, limit)} OR count = 0")
+        frequent = frequent.limit(limit).toArrow().sort_by("count")
+    return frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy()
+
+
+def _repeated(count_type: np.dtype, batches: Batches) -> Batches:
+    """A row for each n-gram of the model, except those seen just once."""
+    for shards in batches:
+        counts = unpack(shards, "counts", count_type)
+        at = np.flatnonzero(counts != 1)
+        keys, weights = unpack(shards, "keys", np.int64), unpack(shards, "weights", np.int32)
+        columns = {"key": keys[at], "weight": weights[at], "count": counts[at].astype(np.int64)}
+        yield pa.record_batch(columns)
 
 
 def _count_to_beat(grams: DataFrame, limit: int) -> int:
@@ -329,46 +311,90 @@ def _count_to_beat(grams: DataFrame, limit: int) -> int:
     return too_many.agg(F.max("count")).first()[0] or 1
 
 
-def _questions(step: pa.Table, order: int, resident: _Resident, shards: int) -> pa.RecordBatch:
-    """For each document and shard, the `keys` that are left to look up there.
-
-    One more row for each document carries its settled `weight` and its `words` and `ends`.
-    """
-    tokens, bounds = _tokens(step, order)
-    settled, keys, open_keys, open_rows = np.zeros(len(tokens), np.int64), tokens, [], []
-    row_of_token = row_numbers(bounds)
-    for last in range(order):
+def _keys_by_length(tokens: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the place of the first n-gram's last token, and the keys from there on."""
+    yield 0, (keys := tokens)
+    for last in range(1, order):
         # An n-gram across two texts has an end mark before its last token, so no model has it.
-        weights, places = resident.settle(keys.view(np.int64))
-        settled[last:] += weights
-        open_keys.append(keys[places].view(np.int64))
-        open_rows.append(row_of_token[places + last])
-        keys = (keys[:-1] << 1 | keys[:-1] >> 63) ^ tokens[last + 1 :]
-
-    keys = np.concatenate(open_keys)
-    address = np.concatenate(open_rows) * shards + keys % shards
-    in_order = np.argsort(address)
-    runs = run_bounds(address[in_order])
-    row, shard = np.divmod(address[in_order[runs[:-1]]], shards)
-    doc_ids, nothing = step["doc_id"].to_numpy(), np.zeros(len(row), np.int64)
-    row = np.concatenate([np.arange(len(step)), row])
-    columns = {
-        "doc_id": doc_ids[row],
-        "language": step["language"].to_numpy()[row],
-        "weight": np.concatenate([np.add.reduceat(settled, bounds[:-1]), nothing]),
-        "words": np.concatenate([np.diff(bounds) - order, nothing]),
-        "ends": np.concatenate([np.ones(len(step), np.int64), nothing]),
-        "shard": np.concatenate([doc_ids % shards, shard]),
-        "keys": binary_column(keys[in_order], np.concatenate([np.zeros(len(step), int), runs])),
-    }
-    return pa.record_batch(columns)
+        yield last, (keys := extended(keys[:-1], tokens[last:]))
+
+
+def _settle(order: int, held: Broadcast, batches: Batches) -> Batches:
+    """Each text's `words` and `ends`, and the `weight` of its n-grams that every task holds."""
+    resident = _Resident.of(*held.value)
+    for step in by_size(batches, "text", STEP_BYTES):
+        tokens, bounds = tokens_of(step, order)
+        settled = np.zeros(len(tokens), np.int64)
+        for last, keys in _keys_by_length(tokens, order):
+            settled[last:] += resident.weights.take(resident.slots(keys)) * resident.knows(keys)
+        columns = {name: step[name].to_numpy() for name in ("doc_id", "language", "bytes")} | {
+            "weight": np.add.reduceat(settled, bounds[:-1]),
+            "words": np.diff(bounds) - order,
+            "ends": np.ones(len(step), np.int64),
+        }
+        yield pa.record_batch(columns)
+
+
+def _look_up(
+    rows: DataFrame, grams: DataFrame, order: int, held: Broadcast, wave: Wave
+) -> DataFrame:
+    """The `weight` of each document's other n-grams in the wave."""
+    questions = rows.mapInArrow(partial(_questions, order, held, wave), _parcels("keys", "doc_ids"))
+    schema = f"{_parcels('keys', 'weights')}, blocks long, copies long"
+    first = F.col("to") * F.col("copies")
+    every_copy = F.explode(F.sequence(first, first + F.col("copies") - 1))
+    sharded = grams.mapInArrow(partial(_by_key, wave), schema).withColumn("to", every_copy)
+    together = _by_address(questions).cogroup(_by_address(sharded))
+    answers = together.applyInArrow(_join_shard, _parcels("doc_ids", "weights"))
+    return _by_address(answers).applyInArrow(_sum_block, "doc_id long, language long, weight long")
+
+
+def _questions(order: int, held: Broadcast, wave: Wave, batches: Batches) -> Batches:
+    """Send the `keys` that are left to look up, and their `doc_ids`, to a copy of their shard."""
+    resident = _Resident.of(*held.value)
+    for step in by_language(batches):
+        tokens, bounds = tokens_of(step, order)
+        row_of_token, open_keys, open_rows = row_numbers(bounds), [], []
+        for last, keys in _keys_by_length(tokens, order):
+            places = np.flatnonzero(wave.holds(keys))
+            places = places[~resident.knows(keys[places])]
+            open_keys.append(keys[places])
+            open_rows.append(row_of_token[places + last])
+
+        keys, row = np.concatenate(open_keys), np.concatenate(open_rows)
+        doc_ids, copies = step["doc_id"].to_numpy(), shared(step, "copies")
+        to = shard_of(keys, shared(step, "shards")) * copies + _dealt(doc_ids, copies)[row]
+        yield from addressed(step, to, keys=keys, doc_ids=doc_ids[row]).to_batches()
+
+
+def _by_key(wave: Wave, batches: Batches) -> Batches:
+    """Send the model's `weights` in the wave to the shards of their `keys`."""
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        keys, weights = unpack(shard, "keys", np.uint64), unpack(shard, "weights", np.int32)
+        here = np.flatnonzero(wave.holds(keys))
+        to = shard_of(keys[here], shared(shard, "shards"))
+        parcels = addressed(shard, to, keys=keys[here], weights=weights[here])
+        for name in ("blocks", "copies"):
+            parcels = parcels.append_column(name, pa.repeat(shard[name][0], len(parcels)))
+        yield from parcels.to_batches()
 
 
 def _join_shard(questions: pa.Table, grams: pa.Table) -> pa.Table:
-    """Add to each question's weight those of its keys that this shard of the model has."""
-    data, byte_bounds = flat_bytes(questions["keys"])
-    found = pc.index_in(pa.array(data.view(np.int64)), whole(grams["key"]))
-    weights = whole(grams["weight"]).take(found).fill_null(0).to_numpy()
-    total = questions["weight"].to_numpy() + np.diff(bounds_of(weights)[byte_bounds // 8])
-    answered = questions.select(["doc_id", "language", "words", "ends"])
-    return answered.append_column("weight", pa.array(total))
+    """Send each document's block the weight of those of its keys that this shard has."""
+    asked, known = (pa.array(unpack(side, "keys", np.int64)) for side in (questions, grams))
+    places = pc.index_in(asked, known).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    weights = unpack(grams, "weights", np.int32)[places[found]].astype(np.int64)
+    doc_ids, weights = summed(unpack(questions, "doc_ids", np.int64)[found], weights)
+    source, blocks = (grams, shared(grams, "blocks")) if len(grams) else (questions, 1)
+    return addressed(source, _dealt(doc_ids, blocks), doc_ids=doc_ids, weights=weights)
+
+
+def _sum_block(answers: pa.Table) -> pa.Table:
+    doc_ids, weights = summed(*(unpack(answers, name, np.int64) for name in ("doc_ids", "weights")))
+    language = pa.repeat(answers["language"][0], len(doc_ids))
+    return pa.table({"doc_id": doc_ids, "language": language, "weight": weights})
+
+
+def _dealt(doc_ids: np.ndarray, hands: int) -> np.ndarray:
+    return shard_of(scramble(doc_ids.view(np.uint64)), hands)

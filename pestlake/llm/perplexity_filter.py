@@ -10,7 +10,6 @@ from pestlake.llm import kneser_ney
 from pestlake.llm.blocks import identified
 from pestlake.llm.expressions import WORD
 from pestlake.llm.jaccard_join import join_similar_documents
-from pestlake.llm.kneser_ney import LanguageModel
 from pestlake.operators.lookups import lookup
 from pestlake.operators.ordered import top_k
 from pestlake.runtime import Scratch, scratch_scope
@@ -23,6 +22,9 @@ _DOCUMENT = ["doc_id", "language"]
 # Quantiles are taken over log-perplexities rounded to this many steps per nat.
 _STEPS_PER_NAT = 1000
 
+# Half of the trusted text needs much less disk than all of it, and so fewer waves.
+_HALF_WAVES = 2
+
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """The `doc_id` of documents that are labelled good, and never as poor or toxic."""
@@ -60,17 +62,24 @@ def classify_by_perplexity(
     results = Scratch(docs.sparkSession)
     rows = identified(docs, [F.col("lang").cast("string")])
     names = rows.select("doc_id", "lang", kneser_ney.language_key()).distinct()
-    with Scratch(docs.sparkSession) as scratch:
-        chosen = _distinct_trusted(rows, trusted, scratch)
-        if max_trusted_documents is not None:
-            by_lot = [F.xxhash64("doc_id"), "doc_id"]
-            drawn = top_k(chosen, ["language"], by_lot, max_trusted_documents, "rank")
-            chosen = scratch.save(drawn.drop("rank"))
-        limits = scratch.save(_limits(_held_out_scores(rows, chosen, scratch, order), fence))
-
-        scored = kneser_ney.score(rows, _train(rows, chosen, scratch, order)).join(names, _DOCUMENT)
-        marked = chosen.withColumn("trained_on", F.lit(True)).hint("merge")
-        scores = results.save(scored.join(marked, _DOCUMENT, "left").fillna(False))
+    with Scratch(docs.sparkSession) as scratch, Scratch(docs.sparkSession) as training:
+        # This join shuffles the whole corpus, so it is made only once.
+        with Scratch(docs.sparkSession) as choosing:
+            texts = choosing.save(rows.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+            chosen = _distinct_trusted(texts, scratch)
+            if max_trusted_documents is not None:
+                by_lot = [F.xxhash64("doc_id"), "doc_id"]
+                drawn = top_k(chosen, ["language"], by_lot, max_trusted_documents, "rank")
+                chosen = scratch.save(drawn.drop("rank"))
+            texts = training.save(_texts_of(texts, chosen))
+        limits = scratch.save(_limits(_held_out_scores(texts, chosen, scratch, order), fence))
+
+        with scratch_scope():
+            model = kneser_ney.train(texts, Scratch(docs.sparkSession), order)
+            training.release()
+            scored = kneser_ney.score(rows, model).join(names, _DOCUMENT)
+            marked = chosen.withColumn("trained_on", F.lit(True)).hint("merge")
+            scores = results.save(scored.join(marked, _DOCUMENT, "left").fillna(False))
 
         unseen = scores.where(~F.col("trained_on"))
         others = lookup(unseen, limits, ["language"], "doc_id").where(F.col("limit").isNull())
@@ -95,38 +104,31 @@ def classify_by_perplexity(
     )
 
 
-def _distinct_trusted(rows: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+def _distinct_trusted(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """`language` and `doc_id` of the first trusted document of each group of near copies."""
-    texts = rows.join(trusted.select("doc_id"), "doc_id", "left_semi")
     texts = texts.where(F.col("text").rlike(WORD))
     with scratch_scope():
-        texts = Scratch(rows.sparkSession).save(texts)
         groups = join_similar_documents(texts).members.select("doc_id", "component_id")
         named = texts.select("doc_id", kneser_ney.language_key()).distinct().join(groups, "doc_id")
         first = named.groupBy("language", "component_id").agg(F.min("doc_id").alias("doc_id"))
         return scratch.save(first.drop("component_id"))
 
 
-def _train(rows: DataFrame, chosen: DataFrame, scratch: Scratch, order: int) -> LanguageModel:
-    """The models of the rows that `chosen` names."""
-    return kneser_ney.train(_texts_of(rows, chosen), scratch, order)
-
-
 def _texts_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.select("*", kneser_ney.language_key()).join(chosen, _DOCUMENT, "left_semi")
 
 
 def _held_out_scores(rows: DataFrame, chosen: DataFrame, scratch: Scratch, order: int) -> DataFrame:
-    """Each chosen document's score under a model of the half of them that it is not in."""
+    """Each chosen document's score under a model of the half of their `rows` that it is not in."""
     counts = scratch.save(chosen.groupBy("language").count().coalesce(1))
-    counted = lookup(chosen, counts, ["language"], "doc_id")
+    counted = lookup(rows, counts, ["language"], "doc_id")
     enough = counted.where(F.col("count") >= 2 * MIN_DISTINCT_SCORES)
     halves = [enough.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1)]
     scores = []
     for seen, unseen in permutations(halves):
-        with Scratch(rows.sparkSession) as passing:
-            model = _train(rows, seen, passing, order)
-            scores.append(scratch.save(kneser_ney.score(_texts_of(rows, unseen), model)))
+        with scratch_scope():
+            model = kneser_ney.train(seen, Scratch(rows.sparkSession), order, _HALF_WAVES)
+            scores.append(scratch.save(kneser_ney.score(unseen, model, max_waves=_HALF_WAVES)))
     return scores[0].union(scores[1])
 
 

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from pestlake import runtime
 from pestlake.llm import kneser_ney
 from pestlake.llm.perplexity_filter import classify_by_perplexity, trusted_ids
 from pestlake.llm.queries import read_corpus_table
@@ -89,6 +90,36 @@ def test_scores_match_the_definition(spark, monkeypatch, order):
         assert found == pytest.approx(expected, abs=1e-5)
 
 
+def test_scores_match_the_definition_over_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_WAVE_TEXT_BYTES", 100)
+    monkeypatch.setattr(kneser_ney, "_SHARD_GRAMS", 1500)
+    monkeypatch.setattr(kneser_ney, "_JOIN_TEXT_BYTES", 500)
+    texts = [skewed(n % 30, 300) for n in range(35)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "lang string")
+    model = kneser_ney.train(docs.where("doc_id NOT BETWEEN 5 AND 9"), Scratch(spark), 4, 3)
+    found = kneser_ney.score(docs, model, 50, 2).select("doc_id", "log_perplexity")
+    textbook = TextbookModel(texts[:5] + texts[10:], 4)
+    expected = dict(enumerate(map(textbook.log_perplexity, texts)))
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-5)
+
+
+def test_training_stores_at_most_twice_the_keys_and_weights(spark, monkeypatch, tmp_path):
+    stored, save, folders = [], Scratch.save, iter(range(1000))
+
+    def measuring(scratch, rows):
+        saved = save(scratch, rows)
+        stored.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        return saved
+
+    monkeypatch.setattr(runtime, "work_folder", lambda *_: f"{tmp_path}/{next(folders)}")
+    monkeypatch.setattr(Scratch, "save", measuring)
+    texts = [prose(n, 1000, vocabulary=2000) for n in range(100)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "lang string")
+    kneser_ney.train(docs, Scratch(spark))
+    grams = sum(map(len, TextbookModel(texts, 3).followers.values()))
+    assert max(stored) / grams < 2 * (8 + 4)
+
+
 def test_odd_rows_get_their_stated_verdicts(spark):
     clean = [(n, skewed(n, 200), "a") for n in range(60)]
     copies = [(n, clean[50][1], "a") for n in range(1000, 1200)]
