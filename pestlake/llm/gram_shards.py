@@ -3,6 +3,10 @@
 An n-gram lies in the shard of its last two tokens, and so do its suffixes. What a shard lacks are
 the totals of its contexts and single words. It sends its own part of these, a tally, to the shard
 of their key, and gets the sums back in the order in which it asked.
+
+Arrays of counts and weights have a row for each model: that of all text and, for cross-validation,
+those of its two halves. A half's model only scores the other half, so it keeps the weights of just
+those n-grams that are in both.
 """
 
 from collections.abc import Iterator
@@ -11,51 +15,70 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from pestlake.llm.arrays import Batches, bounds_of, by_size, row_numbers, run_bounds
+from pestlake.llm.arrays import Batches, binary_column, bounds_of, by_size, row_numbers, run_bounds
 from pestlake.llm.blocks import own_number, pack, senders, unpack
 from pestlake.llm.words import Words, scramble, shard_of
 
 UNITS_PER_NAT = 1 << 20
 STEP_BYTES = 2 << 20
 
+# Text is split into words in pieces whose arrays stay in the processor's cache.
+_PIECE_BYTES = 256 << 10
+
 # For each length: how many n-grams have an adjusted count of 1 to 4, their number, and their total.
 CENSUS = (1, 2, 3, 4, "grams", "total")
 
-# A tally has the total of a context, and how many of its followers count 1, 2 and more. Then come
-# the adjusted count of a single word, and the plain count of any n-gram.
-_TOTAL, _FOLLOWERS, _ADJUSTED, _COUNT = 0, slice(1, 4), 4, 5
-_TALLY_WIDTH = 6
+# For each model, a tally has the total of a context, how many of its followers count 1, 2 and more,
+# and the adjusted count of a single word. It ends with the plain count of any n-gram.
+_TOTAL, _FOLLOWERS, _ADJUSTED, _COUNT = 0, slice(1, 4), 4, -1
+_PER_MODEL = 5
+
+# Nearly all counts fit a byte. This value says that the count is the next of the large ones.
+_LARGE = 255
 
 
 @dataclass(frozen=True)
 class Wave:
-    """One of `count` equal ranges of keys, which are shuffled one after the other."""
+    """One of `count` ranges of whole shards, which are shuffled one after the other."""
 
     number: int
     count: int
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key lies in this range."""
-        return shard_of(keys, self.count) == self.number
+    def holds(self, keys: np.ndarray, shards: int) -> np.ndarray:
+        """Whether each key's shard lies in this range."""
+        inside = np.arange(shards) * self.count // shards == self.number
+        return inside.take(shard_of(keys, shards))
 
 
 def tokens_of(step: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of each text, between `order - 1` opening marks and a closing one."""
+    pieces = by_size(step.select(["text", "language"]).to_batches(), "text", _PIECE_BYTES)
+    tokens, lengths = zip(*(_tokens(piece, order) for piece in pieces), strict=True)
+    return np.concatenate(tokens), bounds_of(np.concatenate(lengths))
+
+
+def _tokens(step: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(step["text"])
-    hashes, row = words.hashes(), row_numbers(words.bounds)
-    runs = run_bounds(hashes, row)
-    place = np.arange(len(hashes))
-    hashes += (place - np.repeat(runs[:-1], np.diff(runs))).view(np.uint64)
-
-    bounds = bounds_of(words.counts + order)
-    tokens = np.zeros(bounds[-1], np.uint64)
-    tokens[place + row * order + order - 1] = hashes
+    hashes = words.hashes()
+    repeats = np.zeros(len(hashes) + 1, bool)
+    repeats[1:-1] = hashes[1:] == hashes[:-1]
+    repeats[words.bounds] = False
+    at = np.flatnonzero(repeats)
+    runs = run_bounds(at - np.arange(len(at)))
+    hashes[at] += (at + 1 - np.repeat(at[runs[:-1]], np.diff(runs))).view(np.uint64)
+
+    lengths = words.counts + order
+    bounds = bounds_of(lengths)
+    tokens, is_word = np.zeros(bounds[-1], np.uint64), np.ones(bounds[-1], bool)
+    is_word[bounds[1:] - 1] = False
     for mark in range(order - 1):
-        tokens[bounds[:-1] + mark] = mark + 1
-    languages = step["language"].to_numpy().view(np.uint64)
-    return scramble(tokens ^ np.repeat(languages, np.diff(bounds))), bounds
+        tokens[bounds[:-1] + mark], is_word[bounds[:-1] + mark] = mark + 1, False
+    tokens[is_word] = hashes
+    tokens ^= np.repeat(step["language"].to_numpy().view(np.uint64), lengths)
+    return scramble(tokens), lengths
 
 
 def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -76,9 +99,14 @@ def shared(rows: pa.Table | pa.RecordBatch, column: str):
     return rows[column][0].as_py()
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The places that sort small numbers from zero up, with equal ones staying in order."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 def addressed(source: pa.Table, to: np.ndarray, **fields: np.ndarray) -> pa.Table:
     """A parcel for each address, with the rows of `fields` in order. `source` is who sends them."""
-    in_order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
+    in_order = stable_order(to)
     for name, values in fields.items():
         row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
         fields[name] = values.take(in_order, axis=0).ravel().view(f"V{row_bytes}")
@@ -87,21 +115,42 @@ def addressed(source: pa.Table, to: np.ndarray, **fields: np.ndarray) -> pa.Tabl
 
 
 def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the sum of the amounts of each."""
-    in_order = np.argsort(keys)
-    runs = run_bounds(keys[in_order])
-    return keys[in_order[runs[:-1]]], _run_sums(amounts.take(in_order, axis=0), runs)
+    """The distinct keys, and the sums of each row of `amounts` by key."""
+    keys, places = _distinct(keys)
+    return keys, _sums_at(places, amounts, len(keys))
+
+
+def matches(asked: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those asked keys that are known, and their places among the known."""
+    # Most keys are unknown, which their last bits nearly always show.
+    taken = np.zeros(8 << len(known).bit_length(), bool)
+    taken[known.view(np.int64) & len(taken) - 1] = True
+    maybe = np.flatnonzero(taken.take(asked.view(np.int64) & len(taken) - 1))
+    keys, (of_known, of_asked) = _together([known, asked[maybe]])
+    places = np.full(len(keys), -1)
+    places[of_known] = np.arange(len(known))
+    places = places[of_asked]
+    return maybe[places >= 0], places[places >= 0]
+
+
+def run_sums(amounts: np.ndarray, runs: np.ndarray, kind: np.dtype = np.int64) -> np.ndarray:
+    """The sums of each row of `amounts` within the bounds `runs`, which may be empty."""
+    reached = np.zeros((len(amounts), amounts.shape[1] + 1), kind)
+    amounts.cumsum(axis=1, dtype=kind, out=reached[:, 1:])
+    return np.diff(reached.take(runs, axis=1))
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A shard's distinct n-grams of one length. `suffixes` are places in the level below."""
+    """A shard's distinct n-grams of one length. `runs` bound those that share their suffix."""
 
     keys: np.ndarray
-    counts: np.ndarray
-    adjusted: np.ndarray
     contexts: np.ndarray | None = None
-    suffixes: np.ndarray | None = None
+    runs: np.ndarray | None = None
+
+    def inherited(self, of_suffixes: np.ndarray) -> np.ndarray:
+        """For each n-gram, the value that its suffix has in the level below."""
+        return np.repeat(of_suffixes, np.diff(self.runs))
 
 
 @dataclass(frozen=True)
@@ -110,162 +159,328 @@ class Training:
 
     order: int
     count_type: np.dtype
+    cross_validated: bool
+
+    @property
+    def models(self) -> int:
+        """How many models are trained at once."""
+        return 3 if self.cross_validated else 1
 
     def deal(self, wave: Wave, batches: Batches) -> Batches:
-        """Send the longest `grams` of the texts to their shards, with their `counts` so far."""
+        """Send the longest `grams` of the texts to their shards, with their counts by `part`."""
         for step in by_language(batches):
             tokens, bounds = tokens_of(step, self.order)
             grams = np.lib.stride_tricks.sliding_window_view(tokens, self.order)
-            starts = np.flatnonzero(wave.holds(_key(grams[:, -2:])))
-            row = row_numbers(bounds)[starts]
+            starts = np.flatnonzero(wave.holds(_key(grams.T[-2:]), shared(step, "shards")))
+            row = row_numbers(np.searchsorted(starts, bounds))
             has_words = np.diff(bounds) > self.order
-            grams = grams[starts[(starts + self.order <= bounds[row + 1]) & has_words[row]]]
-            grams = grams.take(np.argsort(_key(grams)), axis=0)
+            whole = (starts + self.order <= bounds[row + 1]) & has_words[row]
+            grams, part = grams[starts[whole]], step["part"].to_numpy()[row[whole]]
+            in_order = np.argsort(_key(grams.T))
+            grams = grams.take(in_order, axis=0)
             runs = run_bounds(*grams.T)
-            grams, counts = grams.take(runs[:-1], axis=0), np.diff(runs).astype(self.count_type)
-            to = shard_of(_key(grams[:, -2:]), shared(step, "shards"))
-            yield from addressed(step, to, grams=grams, counts=counts).to_batches()
+            counts = run_sums(part[in_order] == np.arange(self._parts)[:, None], runs)
+            grams = grams.take(runs[:-1], axis=0)
+            to = shard_of(_key(grams.T[-2:]), shared(step, "shards"))
+            yield from self._with_counts(step, to, counts, grams=grams).to_batches()
 
     def count(self, parcels: pa.Table) -> pa.Table:
-        """One row with a shard's distinct `grams`, sorted from their last token backwards."""
-        grams, counts = self._unpack(parcels)
-        in_order = np.lexsort(grams.T)
+        """One row with a shard's distinct `grams`, sorted from their last token backwards.
+
+        A token is stored as its place among the shard's `words`. These are stored as differences,
+        the most used first and otherwise ascending, which keeps both kinds of number small.
+        """
+        words, grams = _distinct(unpack(parcels, "grams", np.uint64))
+        by_use, uses = np.argsort(words), np.bincount(grams)
+        by_use = by_use[stable_order(uses.max() - uses[by_use])]
+        words = _planes(np.diff(words[by_use], prepend=np.uint64(0)))
+        grams = _inverse(by_use).astype(np.int32)[grams].reshape(-1, self.order)
+        # NumPy sorts keys of 16 bits by radix, which is several times as fast.
+        in_order = np.lexsort(grams.view(np.uint16).T)
         grams = grams.take(in_order, axis=0)
         runs = run_bounds(*grams.T)
-        grams, counts = grams.take(runs[:-1], axis=0), _run_sums(counts[in_order], runs)
-        to = np.full(len(counts), own_number(parcels))
-        shard = addressed(parcels, to, grams=grams, counts=counts)
-        longer = enumerate(self._levels(shard)[1:], 2)
-        return self._with_census(shard, {length: level.adjusted for length, level in longer})
+        counts = run_sums(self._counts(parcels, self._parts).take(in_order, axis=1), runs)
+        shard = self._with_counts(parcels, np.full(len(runs) - 1, own_number(parcels)), counts)
+        shard = _with_arrays(shard, words=words, grams=_planes(grams.take(runs[:-1], axis=0).T))
+        _, adjusted = self._level_counts(shard, self._levels(shard))
+        return self._with_census(shard, dict(enumerate(adjusted[1:], 2)))
 
     def ask(self, wave: Wave, batches: Batches) -> Batches:
-        """Send each counted shard's `tallies` to the shards of their `keys`."""
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            levels, keys, tallies = self._levels(shard), [], []
-            for level in _asked_about(levels):
-                here = np.flatnonzero(wave.holds(level.keys))
-                tally = np.zeros((len(here), _TALLY_WIDTH), self.count_type)
-                tally[:, _COUNT] = level.counts[here]
-                if level is levels[0]:
-                    tally[:, _ADJUSTED] = level.adjusted[here]
-                keys.append(level.keys[here])
-                tallies.append(tally)
-            for level in levels[1:]:
-                here = np.flatnonzero(wave.holds(level.contexts))
-                tally = np.zeros((len(here), _TALLY_WIDTH), self.count_type)
-                tally[:, _TOTAL] = level.adjusted[here]
-                tally[np.arange(len(here)), np.minimum(level.adjusted[here], 3)] = 1
-                keys.append(level.contexts[here])
-                tallies.append(tally)
-            keys, tallies = summed(np.concatenate(keys), np.concatenate(tallies))
+        """Send each counted shard's tallies to the shards of their `keys`."""
+        for shard in (shard for batch in batches for shard in _one_by_one(batch)):
+            levels = self._levels(shard)
+            counts, adjusted = self._level_counts(shard, levels)
+            asked = _asked_about(levels)
+            here = [np.flatnonzero(wave.holds(keys, shared(shard, "shards"))) for keys in asked]
+            keys, places = _together([keys[at] for keys, at in zip(asked, here, strict=True)])
+            own = len(asked) - self.order + 1
+
+            tallies = np.zeros((self._tally_width, len(keys)), self.count_type)
+            by_model = self._by_model(tallies)
+            by_model[:, _ADJUSTED, places[0]] = adjusted[0][:, here[0]]
+            for plain, at, place in zip(counts[:own], here, places, strict=False):
+                tallies[_COUNT, place] = plain[at]
+            for level, at, place in zip(adjusted[1:], here[own:], places[own:], strict=True):
+                for tally, times in zip(by_model, level.take(at, axis=1), strict=True):
+                    np.add.at(tally[_TOTAL], place, times)
+                    cells = np.minimum(times, 3).astype(np.int64) * len(keys) + place
+                    followers = np.bincount(cells, minlength=4 * len(keys)).reshape(4, len(keys))
+                    tally[_FOLLOWERS] += followers[1:].astype(self.count_type)
             to = shard_of(keys, shared(shard, "shards"))
-            yield from addressed(shard, to, keys=keys, tallies=tallies).to_batches()
+            yield from self._with_counts(shard, to, tallies, keys=keys).to_batches()
 
     def answer(self, parcels: pa.Table) -> pa.Table:
-        """Return the summed `tallies`. Each key is `owned` by one asker, who stores its weight."""
-        tallies, to = self._tallies(parcels), senders(parcels, "keys", np.uint64)
-        keys = unpack(parcels, "keys", np.uint64)
-        in_order = np.argsort(keys)
-        runs = run_bounds(keys[in_order])
-        tallies, to, key = tallies.take(in_order, axis=0), to[in_order], row_numbers(runs)
-        totals = _run_sums(tallies, runs)
+        """Return the summed tallies. Each key is `owned` by one asker, who finds its weight."""
+        tallies, to = self._counts(parcels, self._tally_width), senders(parcels, "keys", np.uint64)
+        keys, key = _distinct(unpack(parcels, "keys", np.uint64))
+        totals = _sums_at(key, tallies, len(keys))
 
         # Only a shard that has counted an n-gram knows its gain, and needs its counts.
-        counted = tallies[:, _COUNT] > 0
-        claims = np.where(counted, to, ~to)
-        owned = claims == np.maximum.reduceat(claims, runs[:-1])[key]
-        tallies = totals.take(key, axis=0)
-        tallies[~counted, _ADJUSTED:] = 0
-        words = totals[:, _ADJUSTED]
-        answers = addressed(parcels, to, tallies=tallies, owned=owned)
-        return self._with_census(answers, {1: words[words > 0]})
+        counted = tallies[_COUNT] > 0
+        claims, best = np.where(counted, to, ~to), np.full(len(keys), ~to.max())
+        np.maximum.at(best, key, claims)
+        owned = claims == best[key]
+        in_both = self._in_both(tallies) | owned & self._in_both(totals)[key]
+        tallies = totals.take(key, axis=1)
+        tallies[_COUNT] *= owned
+        self._by_model(tallies)[:, _ADJUSTED] *= counted
+        self._by_model(tallies)[1:] *= in_both
+        answers = self._with_counts(parcels, to, tallies, owned=owned)
+        return self._with_census(answers, {1: self._by_model(totals)[:, _ADJUSTED]})
 
     def weigh(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
-        """One row with the `keys`, `weights` and `counts` that a shard adds to the model."""
+        """The rows that a shard adds to the model, as `entries` reads them.
+
+        One has the weights of its n-grams of several tokens, whose keys follow from `words` and
+        `grams`. Single words and opening marks belong to other shards, and are sent there `loose`.
+        """
         levels, answers = self._levels(shard), answers.sort_by("sender")
-        tallies, owned = self._tallies(answers), unpack(answers, "owned", np.bool_)
-        discounts, unknown = np.array(shared(shard, "discounts")), shared(shard, "unknown")
-
-        own_keys = [level.keys for level in _asked_about(levels)]
-        asked = own_keys + [level.contexts for level in levels[1:]]
-        keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-        places = np.split(places, bounds_of([len(each) for each in asked])[1:-1])
-        grams, contexts = places[: len(own_keys)], places[len(own_keys) :]
-
-        # The share that each context leaves to the level below; all of it if nothing follows.
-        left_over, totals = np.ones(len(keys)), tallies[:, _TOTAL]
-        for length in range(1, self.order):
-            at = np.concatenate([grams[length - 1], contexts[length - 1]])
-            at = at[totals[at] > 0]
-            freed = np.einsum("ij,j->i", tallies.take(at, axis=0)[:, _FOLLOWERS], discounts[length])
-            left_over[at] = freed / totals[at]
-
-        own = _discounted(tallies[grams[0], _ADJUSTED], discounts[0]) / shared(shard, "total")
-        probability = own + np.exp(unknown)
-        gains = [_units(np.log(probability) - unknown)]
-        for level, context, discount in zip(levels[1:], contexts, discounts[1:], strict=True):
-            own = _discounted(level.adjusted, discount) / totals[context]
-            backed_off = left_over[context] * probability[level.suffixes]
-            probability = own + backed_off
-            gains.append(_units(np.log1p(own / backed_off)))
-
-        weights = _units(np.log(left_over))
-        for at, gain in zip(grams, gains, strict=False):
-            weights[at] += gain
-        parts = [(keys[owned], weights[owned], tallies[owned, _COUNT])]
-        if self.order > 1:
-            parts.append((levels[-1].keys, gains[-1], levels[-1].counts))
-        keys, weights, counts = map(np.concatenate, zip(*parts, strict=True))
-        to = np.full(len(keys), own_number(shard))
-        return addressed(shard, to, keys=keys, weights=weights, counts=counts)
-
-    def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        grams = unpack(parcels, "grams", np.uint64).reshape(-1, self.order)
-        return grams, unpack(parcels, "counts", self.count_type)
-
-    def _tallies(self, parcels: pa.Table) -> np.ndarray:
-        return unpack(parcels, "tallies", self.count_type).reshape(-1, _TALLY_WIDTH)
+        counts, adjusted = self._level_counts(shard, levels)
+        keys, places = _together(_asked_about(levels))
+        as_asked = stable_order(shard_of(keys, shared(shard, "shards")))
+        answer_of = _inverse(as_asked)
+        keys, places = keys[as_asked], [answer_of[at] for at in places]
+        own = len(places) - self.order + 1
+        grams, contexts = places[:own], places[own:]
+
+        tallies = self._counts(answers, self._tally_width)
+        asked = np.zeros((self.models, len(keys)), np.int32)
+        longest = np.zeros(adjusted[-1].shape, np.int32)
+        for model, estimates in enumerate(shared(shard, "estimates")):
+            if estimates["total"]:
+                tally, times = self._by_model(tallies)[model], [each[model] for each in adjusted]
+                found = _weights(levels, times, grams, contexts, tally, estimates)
+                asked[model], longest[model] = found
+
+        loose, homes = unpack(answers, "owned", np.bool_).copy(), keys.copy()
+        for at in grams[1:]:
+            loose[at] = False
+        for level, (shorter, at) in zip(levels[3:], pairwise(contexts[1:]), strict=True):
+            homes[at] = level.inherited(homes[shorter])
+        entries = np.empty(np.count_nonzero(loose), self._entry_type)
+        entries["key"], entries["count"] = keys[loose], tallies[_COUNT, loose]
+        entries["weights"] = asked[:, loose].T
+        rows = addressed(shard, shard_of(homes[loose], shared(shard, "shards")), loose=entries)
+
+        weights = np.hstack([*(asked.take(at, axis=1) for at in grams[1:]), longest])
+        # A model of single words has them all loose, and takes only the columns of this row.
+        first = min(1, self.order - 1)
+        in_both = np.hstack(adjusted[first:]).all(axis=0)
+        row = _with_arrays(
+            shard.select(["to", "sender", "language", "words", "grams"]),
+            weights=_planes(np.concatenate([weights[0], *weights[1:, in_both]])),
+            counts=_planes(np.concatenate(counts[first:])),
+            in_both=np.packbits(in_both),
+        )
+        return pa.concat_tables([rows, row[:first]], promote_options="default")
+
+    def entries(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and weights of the n-grams in some rows of a model."""
+        loose = unpack(rows, "loose", self._entry_type)
+        parts = [(loose["key"], loose["weights"].T)]
+        for shard in _one_by_one(rows.filter(rows["grams"].is_valid())):
+            keys = np.concatenate([level.keys for level in self._levels(shard)[1:]])
+            in_both = np.flatnonzero(np.unpackbits(unpack(shard, "in_both", np.uint8)))
+            stored = _from_planes(shard, "weights", np.int32)
+            weights = np.zeros((self.models, len(keys)), np.int32)
+            weights[0] = stored[: len(keys)]
+            weights[1:, in_both] = stored[len(keys) :].reshape(self.models - 1, len(in_both))
+            parts.append((keys, weights))
+        return tuple(map(np.hstack, zip(*parts, strict=True)))
+
+    def entry_counts(self, rows: pa.Table) -> np.ndarray:
+        """The plain counts of the same n-grams."""
+        shards = _one_by_one(rows.select(["counts"]).drop_null())
+        counts = (_from_planes(shard, "counts", self.count_type) for shard in shards)
+        return np.concatenate([unpack(rows, "loose", self._entry_type)["count"], *counts])
+
+    @property
+    def _parts(self) -> int:
+        return 2 if self.cross_validated else 1
+
+    @property
+    def _tally_width(self) -> int:
+        return self.models * _PER_MODEL + 1
+
+    @property
+    def _entry_type(self) -> np.dtype:
+        weights = ("weights", np.int32, (self.models,))
+        return np.dtype([("key", np.uint64), weights, ("count", self.count_type)])
+
+    def _by_model(self, tallies: np.ndarray) -> np.ndarray:
+        return tallies[:_COUNT].reshape(self.models, _PER_MODEL, tallies.shape[1])
+
+    def _in_both(self, tallies: np.ndarray) -> np.ndarray:
+        halves = self._by_model(tallies)[1:]
+        return (halves[:, _TOTAL] | halves[:, _ADJUSTED]).all(axis=0)
+
+    def _with_counts(
+        self, source: pa.Table, to: np.ndarray, counts: np.ndarray, **fields: np.ndarray
+    ) -> pa.Table:
+        """Parcels of `fields` and the columns of `counts`: a byte each, and the `large` apart."""
+        small = np.minimum(counts, _LARGE, out=np.empty(counts.shape, np.uint8), casting="unsafe")
+        parcels, in_order = addressed(source, to, counts=small.T, **fields), stable_order(to)
+        at = np.flatnonzero(unpack(parcels, "counts", np.uint8) == _LARGE)
+        column, row = np.divmod(at, len(counts))
+        large = counts[row, in_order[column]].astype(self.count_type)
+        bounds = np.searchsorted(column, run_bounds(to[in_order]))
+        last = parcels.num_columns - 1
+        return parcels.add_column(last, "large", binary_column(large, bounds))
+
+    def _counts(self, parcels: pa.Table, rows: int) -> np.ndarray:
+        small = unpack(parcels, "counts", np.uint8)
+        counts = small.reshape(-1, rows).T.astype(self.count_type, order="C")
+        column, row = np.divmod(np.flatnonzero(small == _LARGE), rows)
+        counts[row, column] = unpack(parcels, "large", self.count_type)
+        return counts
 
     def _levels(self, shard: pa.Table) -> list[_Level]:
-        """The levels from length 1 on. A single word may have further counts in other shards."""
-        grams, counts = self._unpack(shard)
-        longer, adjusted = [], counts
+        """The levels from length 1 on."""
+        places = _from_planes(shard, "grams", np.int32).reshape(self.order, -1)
+        grams, longer = _from_planes(shard, "words", np.uint64).cumsum().take(places), []
         for _ in range(1, self.order):
-            runs, contexts = run_bounds(*grams.T[1:]), _key(grams[:, :-1])
-            keys = extended(contexts, grams[:, -1])
-            longer.insert(0, _Level(keys, counts, adjusted, contexts, row_numbers(runs)))
+            runs, contexts = run_bounds(*grams[1:]), _key(grams[:-1])
+            longer.insert(0, _Level(extended(contexts, grams[-1]), contexts, runs))
+            grams = grams[1:].take(runs[:-1], axis=1)
+        return [_Level(grams[0]), *longer]
+
+    def _level_counts(self, shard: pa.Table, levels: list[_Level]) -> tuple[list, list]:
+        """Each level's plain and adjusted counts. A single word may have more in other shards."""
+        longest = self._counts(shard, self._parts)
+        if self.cross_validated:
+            longest = np.vstack([longest[0] + longest[1], longest])
+        counts, adjusted = [longest[0]], [longest]
+        for level in levels[:0:-1]:
+            counts.insert(0, run_sums(counts[0][None], level.runs, self.count_type)[0])
             # Below the top order, an n-gram counts once for each word that it continues.
-            counts, adjusted = _run_sums(counts, runs), np.diff(runs)
-            grams = grams.take(runs[:-1], axis=0)[:, 1:]
-        return [_Level(grams[:, 0], counts, adjusted), *longer]
+            adjusted.insert(0, run_sums(adjusted[0] > 0, level.runs, self.count_type))
+        return counts, adjusted
 
     def _with_census(self, parcels: pa.Table, adjusted: dict[int, np.ndarray]) -> pa.Table:
         """Let the first parcel carry the `census` of these adjusted counts, given by length."""
-        census = np.zeros((self.order, len(CENSUS)), np.int64)
-        for length, counts in adjusted.items():
-            having = [np.count_nonzero(counts == times) for times in CENSUS[:4]]
-            census[length - 1] = [*having, len(counts), int(counts.sum())]
+        census = np.zeros((self.models, self.order, len(CENSUS)), np.int64)
+        for length, by_model in adjusted.items():
+            for model, counts in enumerate(by_model):
+                having = [np.count_nonzero(counts == times) for times in CENSUS[:4]]
+                census[model, length - 1] = [*having, np.count_nonzero(counts), int(counts.sum())]
         column = [census.tolist(), *[None] * (len(parcels) - 1)]
-        return parcels.append_column("census", pa.array(column, pa.list_(pa.list_(pa.int64()))))
+        kind = pa.list_(pa.list_(pa.list_(pa.int64())))
+        return parcels.append_column("census", pa.array(column, kind))
+
+
+def _weights(
+    levels: list[_Level],
+    adjusted: list[np.ndarray],
+    grams: list[np.ndarray],
+    contexts: list[np.ndarray],
+    tallies: np.ndarray,
+    estimates: dict,
+) -> tuple[np.ndarray, np.ndarray]:
+    """One model's weights of the keys with `tallies`, and of the longest n-grams.
+
+    For each level, `grams` and `contexts` are the places of its tallies.
+    """
+    discounts, unknown = np.array(estimates["discounts"]), estimates["unknown"]
+
+    # The share that each context leaves to the level below; all of it if nothing follows.
+    left_over, totals = np.ones(tallies.shape[1]), tallies[_TOTAL]
+    for length in range(1, len(levels)):
+        at = np.concatenate([grams[length - 1], contexts[length - 1]])
+        at = at[totals[at] > 0]
+        freed = (tallies[_FOLLOWERS].take(at, axis=1) * discounts[length][:, None]).sum(axis=0)
+        left_over[at] = freed / totals[at]
+
+    own = _discounted(tallies[_ADJUSTED, grams[0]], discounts[0]) / estimates["total"]
+    probability = own + np.exp(unknown)
+    gains = [_units(np.log(probability) - unknown)]
+    for length, context in enumerate(contexts, 1):
+        own = _discounted(adjusted[length], discounts[length]) / np.maximum(totals[context], 1)
+        backed_off = left_over[context] * levels[length].inherited(probability)
+        probability = own + backed_off
+        gains.append(_units(np.log1p(own / backed_off)))
+
+    weights = _units(np.log(left_over))
+    for at, gain in zip(grams, gains, strict=False):
+        weights[at] += gain
+    return weights, gains[-1]
+
+
+def _asked_about(levels: list[_Level]) -> list[np.ndarray]:
+    """The keys that depend on other shards: words, n-grams that can be contexts, and contexts."""
+    own = levels[:-1] or levels
+    return [level.keys for level in own] + [level.contexts for level in levels[1:]]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order in which they first appear, and each key's place there."""
+    places, distinct = pd.factorize(keys)
+    return distinct, places
+
+
+def _together(groups: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    keys, places = _distinct(np.concatenate(groups))
+    return keys, np.split(places, bounds_of([len(each) for each in groups])[1:-1])
+
+
+def _inverse(in_order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(in_order)
+    places[in_order] = np.arange(len(in_order))
+    return places
+
+
+def _sums_at(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros((len(amounts), size), amounts.dtype)
+    for total, row in zip(sums, amounts, strict=True):
+        np.add.at(total, places, row)
+    return sums
+
 
+def _one_by_one(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (rows.slice(row, 1) for row in range(len(rows)))
 
-def _asked_about(levels: list[_Level]) -> list[_Level]:
-    """The levels whose weights depend on other shards: single words, and all that are contexts."""
-    return levels[:-1] or levels
 
+def _with_arrays(row: pa.Table, **fields: np.ndarray) -> pa.Table:
+    for name, values in fields.items():
+        row = row.append_column(name, binary_column(values, [0, values.size]))
+    return row
 
-def _key(grams: np.ndarray) -> np.ndarray:
-    return reduce(extended, grams.T)
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The first bytes of all values, then all second bytes and so on, which compresses better."""
+    return values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.ravel()
 
-def _run_sums(amounts: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    sums = amounts.cumsum(axis=0, dtype=amounts.dtype).take(runs[1:] - 1, axis=0)
-    sums[1:] -= sums[:-1].copy()
-    return sums
+
+def _from_planes(row: pa.Table, field: str, kind: np.dtype) -> np.ndarray:
+    planes = unpack(row, field, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).ravel().view(kind)
+
+
+def _key(columns: np.ndarray) -> np.ndarray:
+    return reduce(extended, columns)
 
 
 def _discounted(adjusted: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    return adjusted - discounts[np.minimum(adjusted, 3) - 1]
+    return adjusted - np.append(0, discounts).take(np.minimum(adjusted, 3).astype(np.intp))
 
 
 def _units(nats: np.ndarray) -> np.ndarray:

@@ -13,21 +13,19 @@ The n-grams of a text are several times its size. They are therefore shuffled as
 before the next begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import and_
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pestlake.llm.arrays import Batches, by_size, row_numbers
+from pestlake.llm.arrays import Batches, binary_column, bounds_of, by_size, row_numbers, run_bounds
 from pestlake.llm.blocks import identified, parcel_schema, unpack
 from pestlake.llm.gram_shards import (
     CENSUS,
@@ -38,7 +36,10 @@ from pestlake.llm.gram_shards import (
     addressed,
     by_language,
     extended,
+    matches,
+    run_sums,
     shared,
+    stable_order,
     summed,
     tokens_of,
 )
@@ -55,8 +56,11 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # the join.
 RESIDENT_GRAMS = 1 << 19
 
-# Each wave reads the text once more, so more waves trade time for disk.
-WAVES = 6
+# Each wave reads its input once more, so more waves trade time for disk. Tallies share the disk
+# with neither the text nor the model, whereas a whole corpus is scored beside the whole model.
+WAVES = 4
+SCORING_WAVES = 12
+_TALLY_WAVES = 3
 _WAVE_TEXT_BYTES = 16 << 20
 
 _SHARD_GRAMS = 1 << 19
@@ -69,6 +73,7 @@ _LONG_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
     "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#language": "true",
     "parquet.enable.dictionary": "false",
 }
 
@@ -77,15 +82,15 @@ _LONG_ROWS = {
 class LanguageModel:
     """Stored tables: `grams` and `languages` (language, shards, unknown).
 
-    A row of `grams` has the packed `keys`, `weights` and `counts` (of `count_type`) of one shard of
-    a `language`. `unknown` is the log-probability of an unseen word, which every token's score
+    A row of `grams` has packed n-grams of one shard of a `language`, which `training.entries`
+    reads. `unknown` has each model's log-probability of an unseen word, which every token's score
     starts from.
     """
 
-    order: int
+    training: Training
     grams: DataFrame
     languages: DataFrame
-    count_type: np.dtype
+    half: Column | None
 
 
 def language_key() -> Column:
@@ -94,13 +99,22 @@ def language_key() -> Column:
 
 
 def train(
-    docs: DataFrame, scratch: Scratch, order: int = ORDER, max_waves: int = WAVES
+    docs: DataFrame,
+    scratch: Scratch,
+    order: int = ORDER,
+    max_waves: int = WAVES,
+    half: Column | None = None,
+    when_read: Callable[[], None] | None = None,
 ) -> LanguageModel:
     """Estimate a model for each `lang` from the `text` of every row, and store it in `scratch`.
 
     Each text is one sequence; those without words are ignored. The n-grams that end in one pair of
     words are counted in one task; for trigrams, the vocabulary of a language bounds their number.
     `docs` is read once for each wave and once before them. `max_waves` never changes the result.
+    `when_read` is called once `docs` is no longer needed, so that a stored copy can make room.
+
+    For cross-validation, `half` maps each `doc_id` to 0 or 1. The same passes then also estimate a
+    model of each half, and store the weights that the other half will ask for.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -108,21 +122,25 @@ def train(
     with ExitStack() as stack:
         stack.enter_context(default_settings(spark, _LONG_ROWS))
         passing = stack.enter_context(Scratch(spark))
-        texts = docs.select(language_key(), F.col("text").cast("string"))
+        part = F.lit(0) if half is None else half
+        texts = docs.select(language_key(), F.col("text").cast("string"), part.alias("part"))
         sizes = texts.groupBy("language").agg(F.sum(_text_bytes()).alias("bytes"))
         sizes, text_bytes = passing.save_counted(sizes.coalesce(1), F.col("bytes"))
         waves = _waves(text_bytes, max_waves)
-        # No shard lies in two waves, and no text has more tokens than bytes.
+        # Every wave counts as many shards, and no text has more tokens than bytes.
         per_wave = F.ceil(F.col("bytes") / (_SHARD_GRAMS * _TEXT_BYTES_PER_GRAM * len(waves)))
         layout = sizes.select("language", (per_wave * len(waves)).alias("shards"))
-        training = Training(order, np.min_scalar_type(text_bytes))
+        training = Training(order, np.min_scalar_type(text_bytes), half is not None)
 
         texts = lookup(texts, layout, ["language"], "text")
         stores = [stack.enter_context(Scratch(spark)) for _ in waves]
         counts = [stores[wave.number].save(_count(texts, training, wave)) for wave in waves]
+        if when_read:
+            when_read()
 
         counted = lookup(_union(counts), layout, ["language"], "to")
-        totals = _union([passing.save(_total(counted, training, wave)) for wave in waves])
+        fewer = _waves(text_bytes, min(max_waves, _TALLY_WAVES))
+        totals = _union([passing.save(_total(counted, training, wave)) for wave in fewer])
         census = counted.select("language", "census").union(totals.select("language", "census"))
         languages = scratch.save(_estimates(census, order).join(layout, "language").coalesce(1))
 
@@ -132,15 +150,15 @@ def train(
             shards = lookup(shards.drop("census"), languages, ["language"], "to")
             grams.append(scratch.save(_weigh(shards, answers.drop("shards"), training)))
             store.release()
-    languages = languages.select("language", "shards", "unknown")
-    return LanguageModel(order, _union(grams), languages, training.count_type)
+    languages = languages.select("language", "shards", "estimates.unknown")
+    return LanguageModel(training, _union(grams), languages, half)
 
 
 def score(
     docs: DataFrame,
     model: LanguageModel,
     resident_grams: int = RESIDENT_GRAMS,
-    max_waves: int = WAVES,
+    max_waves: int = SCORING_WAVES,
 ) -> DataFrame:
     """`doc_id`, `language`, `n_words` and `log_perplexity` of each document's whole `text`.
 
@@ -148,42 +166,68 @@ def score(
     for `lang`. Rows with one id and language are scored as one document, and rows without an id are
     left out. `resident_grams` and `max_waves` change the cost, never the result. `docs` is read
     once for each wave and once before them.
+
+    A cross-validated model adds `held_out`, the log-perplexity under the model of the other half.
+    It has a meaning only for the documents that the model was trained on.
     """
-    spark, order = docs.sparkSession, model.order
+    spark, training = docs.sparkSession, model.training
     results = Scratch(spark)
     rows = identified(docs, [language_key()])
     resident = spark.sparkContext.broadcast(_frequent(model, resident_grams))
     settled = rows.withColumn("bytes", _text_bytes()).mapInArrow(
-        partial(_settle, order, resident),
-        "doc_id long, language long, bytes long, weight long, words long, ends long",
+        partial(_settle, training, resident),
+        f"{_sum_schema(training)}, bytes long, words long, ends long",
     )
     parts = [results.save(settled)]
 
     # Each shard of the model is copied to as many tasks as the corpus needs, by document.
     sizes = parts[0].groupBy("language").agg(F.sum("bytes").alias("bytes"))
     blocks = F.ceil(F.col("bytes") / _JOIN_TEXT_BYTES)
+    before = F.sum("bytes").over(Window.orderBy("language")) - F.col("bytes")
     layout = sizes.join(model.languages, "language").withColumns(
-        {"blocks": blocks, "copies": F.ceil(blocks / F.col("shards"))}
+        {"blocks": blocks, "copies": F.ceil(blocks / F.col("shards")), "before": before}
     )
     layout, text_bytes = results.save_counted(layout.coalesce(1), F.col("bytes"))
-    rows = lookup(rows, layout, ["language"], "doc_id", "inner")
-    grams = lookup(model.grams.drop("counts"), layout, ["language"], "to", "inner")
+    rows = lookup(rows, layout, ["language"], "doc_id", "inner").drop("unknown")
+    grams = lookup(model.grams, layout, ["language"], "to", "inner").drop("unknown", "counts")
     for wave in _waves(text_bytes, max_waves):
-        parts.append(results.save(_look_up(rows, grams, order, resident, wave)))
+        key_range = _key_range(wave, text_bytes)
+        # Plain bounds let the scan skip the stored models of other languages.
+        reached = layout.withColumns(key_range).where("low < high")
+        first, last = reached.agg(F.min("language"), F.max("language")).first()
+        sides = rows, grams.where(F.col("language").between(first, last))
+        inside = (side.withColumns(key_range).where("low < high") for side in sides)
+        parts.append(results.save(_look_up(*inside, training, resident)))
     resident.destroy()
 
-    amounts = (F.sum(name).alias(name) for name in ("weight", "words", "ends"))
+    weights = _weight_names(training)
+    amounts = (F.sum(name).alias(name) for name in (*weights, "words", "ends"))
     sums = _union(parts).groupBy("doc_id", "language").agg(*amounts)
-    mean_weight = F.col("weight") / UNITS_PER_NAT / (F.col("words") + F.col("ends"))
-    log_perplexity = F.when(F.col("words") > 0, -(F.col("unknown") + mean_weight))
+    means = [F.col(name) / UNITS_PER_NAT / (F.col("words") + F.col("ends")) for name in weights]
+    whole, *halves = (
+        F.when(F.col("words") > 0, -(F.col("unknown")[number] + mean))
+        for number, mean in enumerate(means)
+    )
+    scores = [whole.alias("log_perplexity")]
+    if halves:
+        scores.append(F.when(model.half == 0, halves[1]).otherwise(halves[0]).alias("held_out"))
     return lookup(sums, layout, ["language"], "doc_id").select(
-        "doc_id",
-        "language",
-        F.col("words").alias("n_words"),
-        log_perplexity.alias("log_perplexity"),
+        "doc_id", "language", F.col("words").alias("n_words"), *scores
     )
 
 
+def _weight_names(training: Training) -> list[str]:
+    return [f"weight_{number}" for number in range(training.models)]
+
+
+def _by_name(training: Training, weights: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(_weight_names(training), weights, strict=True))
+
+
+def _sum_schema(training: Training) -> str:
+    return ", ".join(f"{name} long" for name in ("doc_id", "language", *_weight_names(training)))
+
+
 def _text_bytes() -> Column:
     """The size of a text, with one byte for its end."""
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
@@ -201,7 +245,8 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 
 
 def _parcels(*fields: str, census: bool = False) -> str:
-    return f"{parcel_schema(*fields)}, language long" + census * ", census array<array<long>>"
+    by_model_and_length = ", census array<array<array<long>>>"
+    return f"{parcel_schema(*fields)}, language long" + census * by_model_and_length
 
 
 def _by_address(parcels: DataFrame) -> GroupedData:
@@ -210,34 +255,35 @@ def _by_address(parcels: DataFrame) -> GroupedData:
 
 def _count(texts: DataFrame, training: Training, wave: Wave) -> DataFrame:
     """A row for each shard of the wave, with its longest n-grams and their counts."""
-    dealt = texts.mapInArrow(partial(training.deal, wave), _parcels("grams", "counts"))
-    schema = _parcels("grams", "counts", census=True)
+    dealt = texts.mapInArrow(partial(training.deal, wave), _parcels("counts", "grams", "large"))
+    schema = _parcels("words", "grams", "counts", "large", census=True)
     return _by_address(dealt).applyInArrow(lambda parcels: training.count(parcels), schema)
 
 
 def _total(shards: DataFrame, training: Training, wave: Wave) -> DataFrame:
     """Parcels to every shard, with the totals of those of its contexts and words in the wave."""
     asked = shards.drop("census").mapInArrow(
-        partial(training.ask, wave), _parcels("keys", "tallies")
+        partial(training.ask, wave), _parcels("counts", "keys", "large")
     )
-    schema = _parcels("tallies", "owned", census=True)
+    schema = _parcels("counts", "owned", "large", census=True)
     return _by_address(asked).applyInArrow(lambda parcels: training.answer(parcels), schema)
 
 
 def _weigh(shards: DataFrame, answers: DataFrame, training: Training) -> DataFrame:
     together = _by_address(shards).cogroup(_by_address(answers))
-    schema = _parcels("keys", "weights", "counts")
+    schema = _parcels("words", "grams", "weights", "counts", "in_both", "loose")
     return together.applyInArrow(lambda shard, parcels: training.weigh(shard, parcels), schema)
 
 
 def _estimates(census: DataFrame, order: int) -> DataFrame:
-    """Each language's `discounts` by length, the `total` of its single words, and `unknown`."""
+    """Each language's `estimates` by model: `discounts` by length, word `total` and `unknown`."""
+    census = census.select("language", F.posexplode("census").alias("model", "census"))
     levels = [
         {name: F.sum(F.col("census")[level][place]) for place, name in enumerate(CENSUS)}
         for level in range(order)
     ]
     words = levels[0]
-    languages = census.groupBy("language").agg(
+    models = census.groupBy("language", "model").agg(
         F.array(*map(_discounts, levels)).alias("discounts"),
         F.array(words[1], words[2], words["grams"] - words[1] - words[2]).alias("having"),
         words["grams"].alias("words"),
@@ -245,8 +291,9 @@ def _estimates(census: DataFrame, order: int) -> DataFrame:
     )
     # The discounted mass goes in equal shares to the known words and to one unknown word.
     freed = sum(F.col("having")[place] * F.col("discounts")[0][place] for place in range(3))
-    share = freed / F.col("total") / (F.col("words") + 1)
-    return languages.select("language", "discounts", "total", F.log(share).alias("unknown"))
+    share = F.try_divide(freed, F.col("total")) / (F.col("words") + 1)
+    each = F.struct("model", "discounts", "total", F.log(share).alias("unknown"))
+    return models.groupBy("language").agg(F.sort_array(F.collect_list(each)).alias("estimates"))
 
 
 def _discounts(having: dict[int | str, Column]) -> Column:
@@ -259,58 +306,79 @@ def _discounts(having: dict[int | str, Column]) -> Column:
 
 @dataclass(frozen=True)
 class _Resident:
-    """The part of a model that every task holds: at most 24 MB, whatever the model's size."""
+    """The part of a model that every task holds: at most 34 MB, whatever the model's size."""
 
     keys: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, keys: np.ndarray, weights: np.ndarray) -> Self:
-        """A slot holds the last of its keys, and starts with one that cannot belong there."""
-        size = 2 << max(2 * len(keys) - 1, 1).bit_length()
-        resident = cls(~np.arange(size, dtype=np.uint64), np.zeros(size, np.int32))
-        slots = resident.slots(keys)
-        resident.keys[slots], resident.weights[slots] = keys, weights
-        return resident
-
     def knows(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key's weight is held here."""
-        return self.keys.take(self.slots(keys)) == keys
+        """Whether each key's weights are held here."""
+        return self._slot_keys.take(self._slots(keys)) == keys
 
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The one place at which each key can be."""
-        return keys.view(np.int64) & len(self.keys) - 1
+    def weights_of(self, known: np.ndarray) -> np.ndarray:
+        """Each model's weights of keys that are held here."""
+        return self.weights.take(self._slot_places.take(self._slots(known)), axis=0).T
 
+    @property
+    def _size(self) -> int:
+        return 2 << max(2 * len(self.keys) - 1, 1).bit_length()
 
-def _frequent(model: LanguageModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and weights of at most `limit` n-grams, the most frequent last."""
-    schema = "key long, weight int, count long"
-    grams = model.grams.mapInArrow(partial(_repeated, model.count_type), schema)
-    with default_settings(grams.sparkSession, SMALL_BATCHES):
-        # The opening marks are contexts of every text, though they have no count of their own.
-        frequent = grams.where(f"count > {_count_to_beat(grams, limit)} OR count = 0")
-        frequent = frequent.limit(limit).toArrow().sort_by("count")
-    return frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy()
-
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & self._size - 1
 
-def _repeated(count_type: np.dtype, batches: Batches) -> Batches:
-    """A row for each n-gram of the model, except those seen just once."""
-    for shards in batches:
-        counts = unpack(shards, "counts", count_type)
-        at = np.flatnonzero(counts != 1)
-        keys, weights = unpack(shards, "keys", np.int64), unpack(shards, "weights", np.int32)
-        columns = {"key": keys[at], "weight": weights[at], "count": counts[at].astype(np.int64)}
-        yield pa.record_batch(columns)
+    @cached_property
+    def _slot_keys(self) -> np.ndarray:
+        """A slot holds the last of its keys, and starts with one that cannot belong there."""
+        keys = ~np.arange(self._size, dtype=np.uint64)
+        keys[self._slots(self.keys)] = self.keys
+        return keys
+
+    @cached_property
+    def _slot_places(self) -> np.ndarray:
+        places = np.zeros(self._size, np.int32)
+        places[self._slots(self.keys)] = np.arange(len(self.keys))
+        return places
+
+
+def _frequent(model: LanguageModel, limit: int) -> _Resident:
+    """At most `limit` n-grams, the most frequent last."""
+    names = _weight_names(model.training)
+    schema = ", ".join(["key long", "count long", *(f"{name} int" for name in names)])
+    with default_settings(model.grams.sparkSession, SMALL_BATCHES):
+        above = partial(_counted_above, _count_to_beat(model, limit), model.training)
+        frequent = model.grams.mapInArrow(above, schema).limit(limit).toArrow().sort_by("count")
+    weights = np.stack([frequent[name].to_numpy() for name in names], axis=1)
+    return _Resident(frequent["key"].to_numpy().view(np.uint64), weights)
+
+
+def _counted_above(least: int, training: Training, batches: Batches) -> Batches:
+    for rows in map(pa.table, batches):
+        (keys, weights), counts = training.entries(rows), training.entry_counts(rows)
+        # The opening marks are contexts of every text, though they have no count of their own.
+        at = np.flatnonzero((counts > least) | (counts == 0))
+        columns = {"key": keys[at].view(np.int64), "count": counts[at].astype(np.int64)}
+        yield pa.record_batch(columns | _by_name(training, weights.take(at, axis=1)))
 
 
-def _count_to_beat(grams: DataFrame, limit: int) -> int:
+def _count_to_beat(model: LanguageModel, limit: int) -> int:
     """The least count that at most `limit` n-grams exceed. Distinct counts are few."""
+    parts = model.grams.select("counts", "loose").mapInArrow(
+        partial(_histogram, model.training), "count long, grams long"
+    )
+    histogram = parts.groupBy("count").agg(F.sum("grams").alias("grams"))
     at_least = F.sum("grams").over(Window.orderBy(F.desc("count")))
-    histogram = grams.groupBy("count").agg(F.count("*").alias("grams"))
     too_many = histogram.withColumn("at_least", at_least).where(F.col("at_least") > limit)
     return too_many.agg(F.max("count")).first()[0] or 1
 
 
+def _histogram(training: Training, batches: Batches) -> Batches:
+    """How many n-grams have each `count`, except those seen just once."""
+    for rows in map(pa.table, batches):
+        counts = training.entry_counts(rows)
+        counts, grams = np.unique(counts[counts != 1], return_counts=True)
+        yield pa.record_batch({"count": counts.astype(np.int64), "grams": grams})
+
+
 def _keys_by_length(tokens: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, the place of the first n-gram's last token, and the keys from there on."""
     yield 0, (keys := tokens)
@@ -319,81 +387,106 @@ def _keys_by_length(tokens: np.ndarray, order: int) -> Iterator[tuple[int, np.nd
         yield last, (keys := extended(keys[:-1], tokens[last:]))
 
 
-def _settle(order: int, held: Broadcast, batches: Batches) -> Batches:
-    """Each text's `words` and `ends`, and the `weight` of its n-grams that every task holds."""
-    resident = _Resident.of(*held.value)
+def _settle(training: Training, held: Broadcast, batches: Batches) -> Batches:
+    """Each text's `words` and `ends`, and the weights of its n-grams that every task holds."""
+    resident = held.value
     for step in by_size(batches, "text", STEP_BYTES):
-        tokens, bounds = tokens_of(step, order)
-        settled = np.zeros(len(tokens), np.int64)
-        for last, keys in _keys_by_length(tokens, order):
-            settled[last:] += resident.weights.take(resident.slots(keys)) * resident.knows(keys)
-        columns = {name: step[name].to_numpy() for name in ("doc_id", "language", "bytes")} | {
-            "weight": np.add.reduceat(settled, bounds[:-1]),
-            "words": np.diff(bounds) - order,
+        tokens, bounds = tokens_of(step, training.order)
+        settled = 0
+        for last, keys in _keys_by_length(tokens, training.order):
+            known = np.flatnonzero(resident.knows(keys))
+            found = resident.weights_of(keys[known])
+            settled += run_sums(found, np.searchsorted(known, bounds - last))
+        columns = {name: step[name].to_numpy() for name in ("doc_id", "language")}
+        sizes = {
+            "bytes": step["bytes"].to_numpy(),
+            "words": np.diff(bounds) - training.order,
             "ends": np.ones(len(step), np.int64),
         }
-        yield pa.record_batch(columns)
+        yield pa.record_batch(columns | _by_name(training, settled) | sizes)
 
 
-def _look_up(
-    rows: DataFrame, grams: DataFrame, order: int, held: Broadcast, wave: Wave
-) -> DataFrame:
-    """The `weight` of each document's other n-grams in the wave."""
-    questions = rows.mapInArrow(partial(_questions, order, held, wave), _parcels("keys", "doc_ids"))
-    schema = f"{_parcels('keys', 'weights')}, blocks long, copies long"
+def _key_range(wave: Wave, text_bytes: int) -> dict[str, Column]:
+    """The upper 32 bits of a language's keys in the wave, from `low` to before `high`.
+
+    The languages' keys lie end to end, each as long as its text, and a wave is one stretch of them.
+    A text is thus split into words only in the waves that reach its language.
+    """
+    bounds = {}
+    for name, number in (("low", wave.number), ("high", wave.number + 1)):
+        share = (text_bytes * number // wave.count - F.col("before")) / F.col("bytes")
+        bounds[name] = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (1 << 32))
+    return bounds
+
+
+def _look_up(rows: DataFrame, grams: DataFrame, training: Training, held: Broadcast) -> DataFrame:
+    """The weights of each document's other n-grams in the range of keys."""
+    ask = partial(_questions, training.order, held)
+    questions = rows.mapInArrow(ask, _parcels("keys", "doc_ids", "lengths"))
+    # A shard on the border of two waves takes part in both.
+    reached = "`to` BETWEEN shiftright(low * shards, 32) AND shiftright((high - 1) * shards, 32)"
     first = F.col("to") * F.col("copies")
     every_copy = F.explode(F.sequence(first, first + F.col("copies") - 1))
-    sharded = grams.mapInArrow(partial(_by_key, wave), schema).withColumn("to", every_copy)
+    sharded = grams.where(reached).withColumn("to", every_copy)
     together = _by_address(questions).cogroup(_by_address(sharded))
-    answers = together.applyInArrow(_join_shard, _parcels("doc_ids", "weights"))
-    return _by_address(answers).applyInArrow(_sum_block, "doc_id long, language long, weight long")
+    answers = together.applyInArrow(
+        lambda asked, shard: _join_shard(training, asked, shard), _parcels("doc_ids", "weights")
+    )
+    return _by_address(answers).applyInArrow(
+        lambda parcels: _sum_block(training, parcels), _sum_schema(training)
+    )
 
 
-def _questions(order: int, held: Broadcast, wave: Wave, batches: Batches) -> Batches:
-    """Send the `keys` that are left to look up, and their `doc_ids`, to a copy of their shard."""
-    resident = _Resident.of(*held.value)
+def _questions(order: int, held: Broadcast, batches: Batches) -> Batches:
+    """Send the `keys` that are left to look up to a copy of their shard.
+
+    They come document by document, and `lengths` says how many each of the `doc_ids` has.
+    """
+    resident = held.value
     for step in by_language(batches):
         tokens, bounds = tokens_of(step, order)
-        row_of_token, open_keys, open_rows = row_numbers(bounds), [], []
+        least, greatest = shared(step, "low") << 32, (shared(step, "high") << 32) - 1
+        found = []
         for last, keys in _keys_by_length(tokens, order):
-            places = np.flatnonzero(wave.holds(keys))
-            places = places[~resident.knows(keys[places])]
-            open_keys.append(keys[places])
-            open_rows.append(row_of_token[places + last])
-
-        keys, row = np.concatenate(open_keys), np.concatenate(open_rows)
+            # Longer n-grams lie in the shard of their last two tokens.
+            if last < 2:
+                ends = np.flatnonzero((keys >= least) & (keys <= greatest)) + last
+                homes = keys[ends - last]
+            inside = slice(np.searchsorted(ends, last), None)
+            keys = keys[ends[inside] - last]
+            left = np.flatnonzero(~resident.knows(keys))
+            row = row_numbers(np.searchsorted(ends[inside][left], bounds))
+            found.append((keys[left], homes[inside][left], row))
+
+        keys, homes, row = map(np.concatenate, zip(*found, strict=True))
         doc_ids, copies = step["doc_id"].to_numpy(), shared(step, "copies")
-        to = shard_of(keys, shared(step, "shards")) * copies + _dealt(doc_ids, copies)[row]
-        yield from addressed(step, to, keys=keys, doc_ids=doc_ids[row]).to_batches()
-
-
-def _by_key(wave: Wave, batches: Batches) -> Batches:
-    """Send the model's `weights` in the wave to the shards of their `keys`."""
-    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        keys, weights = unpack(shard, "keys", np.uint64), unpack(shard, "weights", np.int32)
-        here = np.flatnonzero(wave.holds(keys))
-        to = shard_of(keys[here], shared(shard, "shards"))
-        parcels = addressed(shard, to, keys=keys[here], weights=weights[here])
-        for name in ("blocks", "copies"):
-            parcels = parcels.append_column(name, pa.repeat(shard[name][0], len(parcels)))
-        yield from parcels.to_batches()
-
-
-def _join_shard(questions: pa.Table, grams: pa.Table) -> pa.Table:
-    """Send each document's block the weight of those of its keys that this shard has."""
-    asked, known = (pa.array(unpack(side, "keys", np.int64)) for side in (questions, grams))
-    places = pc.index_in(asked, known).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    weights = unpack(grams, "weights", np.int32)[places[found]].astype(np.int64)
-    doc_ids, weights = summed(unpack(questions, "doc_ids", np.int64)[found], weights)
+        to = shard_of(homes, shared(step, "shards")) * copies + _dealt(doc_ids, copies)[row]
+        in_order = stable_order(row)
+        in_order = in_order[stable_order(to[in_order])]
+        keys, to, row = keys[in_order], to[in_order], row[in_order]
+        runs = run_bounds(to, row)
+        lengths, first = np.diff(runs).astype(np.uint32), runs[:-1]
+        parcels = addressed(step, to[first], doc_ids=doc_ids[row[first]], lengths=lengths)
+        at = parcels.column_names.index("doc_ids")
+        yield from parcels.add_column(at, "keys", binary_column(keys, run_bounds(to))).to_batches()
+
+
+def _join_shard(training: Training, questions: pa.Table, grams: pa.Table) -> pa.Table:
+    """Send each document's block the weights of those of its keys that this shard has."""
+    known, weights = training.entries(grams)
+    found, places = matches(unpack(questions, "keys", np.uint64), known)
+    runs = np.searchsorted(found, bounds_of(unpack(questions, "lengths", np.uint32)))
+    weights, some = run_sums(weights.take(places, axis=1), runs), np.diff(runs) > 0
+    doc_ids, weights = summed(unpack(questions, "doc_ids", np.int64)[some], weights[:, some])
     source, blocks = (grams, shared(grams, "blocks")) if len(grams) else (questions, 1)
-    return addressed(source, _dealt(doc_ids, blocks), doc_ids=doc_ids, weights=weights)
+    return addressed(source, _dealt(doc_ids, blocks), doc_ids=doc_ids, weights=weights.T)
 
 
-def _sum_block(answers: pa.Table) -> pa.Table:
-    doc_ids, weights = summed(*(unpack(answers, name, np.int64) for name in ("doc_ids", "weights")))
+def _sum_block(training: Training, answers: pa.Table) -> pa.Table:
+    weights = unpack(answers, "weights", np.int64).reshape(-1, training.models).T
+    doc_ids, weights = summed(unpack(answers, "doc_ids", np.int64), weights)
     language = pa.repeat(answers["language"][0], len(doc_ids))
-    return pa.table({"doc_id": doc_ids, "language": language, "weight": weights})
+    return pa.table({"doc_id": doc_ids, "language": language} | _by_name(training, weights))
 
 
 def _dealt(doc_ids: np.ndarray, hands: int) -> np.ndarray:

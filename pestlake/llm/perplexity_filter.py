@@ -1,7 +1,7 @@
 """A quality classifier: reject documents that a model of trusted text finds too surprising."""
 
 import warnings
-from itertools import permutations
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ _DOCUMENT = ["doc_id", "language"]
 # Quantiles are taken over log-perplexities rounded to this many steps per nat.
 _STEPS_PER_NAT = 1000
 
-# Half of the trusted text needs much less disk than all of it, and so fewer waves.
-_HALF_WAVES = 2
+# The corpus is joined with the trusted ids in parts, so that it is never in shuffle files whole.
+_JOIN_PARTS = 2
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -63,24 +63,23 @@ def classify_by_perplexity(
     rows = identified(docs, [F.col("lang").cast("string")])
     names = rows.select("doc_id", "lang", kneser_ney.language_key()).distinct()
     with Scratch(docs.sparkSession) as scratch, Scratch(docs.sparkSession) as training:
-        # This join shuffles the whole corpus, so it is made only once.
         with Scratch(docs.sparkSession) as choosing:
-            texts = choosing.save(rows.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+            texts = _trusted_texts(rows, trusted, choosing)
             chosen = _distinct_trusted(texts, scratch)
             if max_trusted_documents is not None:
                 by_lot = [F.xxhash64("doc_id"), "doc_id"]
                 drawn = top_k(chosen, ["language"], by_lot, max_trusted_documents, "rank")
                 chosen = scratch.save(drawn.drop("rank"))
             texts = training.save(_texts_of(texts, chosen))
-        limits = scratch.save(_limits(_held_out_scores(texts, chosen, scratch, order), fence))
 
         with scratch_scope():
-            model = kneser_ney.train(texts, Scratch(docs.sparkSession), order)
-            training.release()
+            store, half = Scratch(docs.sparkSession), F.pmod(F.xxhash64("doc_id"), F.lit(2))
+            model = kneser_ney.train(texts, store, order, kneser_ney.WAVES, half, training.release)
             scored = kneser_ney.score(rows, model).join(names, _DOCUMENT)
             marked = chosen.withColumn("trained_on", F.lit(True)).hint("merge")
             scores = results.save(scored.join(marked, _DOCUMENT, "left").fillna(False))
 
+        limits = scratch.save(_limits(_held_out_scores(scores, chosen, scratch), fence))
         unseen = scores.where(~F.col("trained_on"))
         others = lookup(unseen, limits, ["language"], "doc_id").where(F.col("limit").isNull())
         unsure, languages = scratch.save_counted(_limits(others, fence))
@@ -104,6 +103,13 @@ def classify_by_perplexity(
     )
 
 
+def _trusted_texts(rows: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose `doc_id` is trusted, stored so that the corpus is shuffled only once."""
+    ids, part = trusted.select("doc_id"), F.pmod(F.xxhash64("doc_id"), F.lit(_JOIN_PARTS))
+    joined = (rows.where(part == n).join(ids, "doc_id", "left_semi") for n in range(_JOIN_PARTS))
+    return reduce(DataFrame.union, map(scratch.save, joined))
+
+
 def _distinct_trusted(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """`language` and `doc_id` of the first trusted document of each group of near copies."""
     texts = texts.where(F.col("text").rlike(WORD))
@@ -118,18 +124,12 @@ def _texts_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.select("*", kneser_ney.language_key()).join(chosen, _DOCUMENT, "left_semi")
 
 
-def _held_out_scores(rows: DataFrame, chosen: DataFrame, scratch: Scratch, order: int) -> DataFrame:
-    """Each chosen document's score under a model of the half of their `rows` that it is not in."""
+def _held_out_scores(scores: DataFrame, chosen: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each chosen document's score under the model of the half that it is not in."""
     counts = scratch.save(chosen.groupBy("language").count().coalesce(1))
-    counted = lookup(rows, counts, ["language"], "doc_id")
+    counted = lookup(scores.where("trained_on"), counts, ["language"], "doc_id")
     enough = counted.where(F.col("count") >= 2 * MIN_DISTINCT_SCORES)
-    halves = [enough.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1)]
-    scores = []
-    for seen, unseen in permutations(halves):
-        with scratch_scope():
-            model = kneser_ney.train(seen, Scratch(rows.sparkSession), order, _HALF_WAVES)
-            scores.append(scratch.save(kneser_ney.score(unseen, model, max_waves=_HALF_WAVES)))
-    return scores[0].union(scores[1])
+    return enough.select("language", F.col("held_out").alias("log_perplexity"))
 
 
 def _limits(scores: DataFrame, fence: float) -> DataFrame:

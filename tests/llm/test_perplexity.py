@@ -120,6 +120,41 @@ def test_training_stores_at_most_twice_the_keys_and_weights(spark, monkeypatch,
     assert max(stored) / grams < 2 * (8 + 4)
 
 
+def test_a_stored_model_is_smaller_than_its_keys_alone(spark, monkeypatch, tmp_path):
+    folders = iter(range(1000))
+    monkeypatch.setattr(runtime, "work_folder", lambda *_: f"{tmp_path}/{next(folders)}")
+    texts = [prose(n, 1000, vocabulary=2000) for n in range(100)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "lang string")
+    kneser_ney.train(docs, Scratch(spark))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 8 * sum(map(len, TextbookModel(texts, 3).followers.values()))
+
+
+@pytest.mark.parametrize(("order", "waves"), [(1, 2), (2, 1), (4, 4)])
+def test_one_training_scores_each_half_by_the_other(spark, monkeypatch, order, waves):
+    monkeypatch.setattr(kneser_ney, "_WAVE_TEXT_BYTES", 100)
+    monkeypatch.setattr(kneser_ney, "_SHARD_GRAMS", 1500)
+    monkeypatch.setattr(kneser_ney, "_JOIN_TEXT_BYTES", 2000)
+    # A few n-grams are counted hundreds of times, and one language lies in a single half.
+    rows = [(n, skewed(n, 300) + " x y" * 300 * (n < 6), "aab"[n % 3]) for n in range(40)]
+    rows.append((40, "on its own", None))
+    docs = documents(spark, rows, "lang string")
+    with Scratch(spark) as copy:
+        model = kneser_ney.train(
+            copy.save(docs), Scratch(spark), order, waves, F.col("doc_id") % 2, copy.release
+        )
+    found = kneser_ney.score(docs, model, 50, 3).orderBy("doc_id").collect()
+
+    for (number, text, lang), scores in zip(rows, found, strict=True):
+        alike = {n: other for n, other, other_lang in rows if other_lang == lang}
+        others = [other for n, other in alike.items() if n % 2 != number % 2]
+        expected = [
+            TextbookModel(texts, order).log_perplexity(text) if texts else None
+            for texts in (alike.values(), others)
+        ]
+        assert [scores.log_perplexity, scores.held_out] == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_rows_get_their_stated_verdicts(spark):
     clean = [(n, skewed(n, 200), "a") for n in range(60)]
     copies = [(n, clean[50][1], "a") for n in range(1000, 1200)]
